@@ -123,11 +123,13 @@ def _search_radii(sites: DataFrame, n_wanted: int) -> DataFrame:
     # A coarse cell holds a large share of all sites, so its box is copied to several lanes.
     n_lanes = F.when(F.col("_width") >= _COARSE_KM, _COARSE_LANES).otherwise(1)
     lanes = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    # The corner of a box can lie outside the Earth, farther away than any station.
+    radius = F.least(geo.longest_chord("point", "_box"), F.lit(_SEARCH_WIDTHS_KM[-1]))
     return (
         nested.withColumn("_lane", F.pmod(F.hash("id"), n_lanes))
         .join(full_cells.withColumn("_lane", lanes), ["_width", "_cell", "_lane"])
         .groupBy("point")
-        .agg(F.min(geo.longest_chord("point", "_box")).alias("_radius"))
+        .agg(F.min(radius).alias("_radius"))
     )
 
 

@@ -41,7 +41,8 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/inbox",
         lambda polls: dashboard.stream_history(polls, folder),
     )
-    return dashboard.history_table(folder).scan(spark).drop("batch_id")
+    history = dashboard.history_table(folder).scan(spark).drop("batch_id")
+    return history.withColumn("first_poll", history.first_poll.cast("int"))
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,12 @@ class DatedTable:
         )
         return reader.parquet(pattern).where(on_dates).select(*self.schema.names)
 
+    def follow(self, spark: SparkSession) -> DataFrame:
+        """A stream of the rows added so far and from now on."""
+        folders.make_folder(spark, self.path)
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path)
+
     def _folder_values(self, dates: Dates) -> list[str]:
         starts = {day.replace(day=1) if day and self.monthly else day for day in dates}
         return sorted(day.isoformat() if day else _UNDATED_PARTITION for day in starts)
@@ -126,6 +132,9 @@ class KeyedTable:
             f"CREATE TABLE IF NOT EXISTS {self.name}_log ({self.log.stored_schema.toDDL()}) "
             f"USING parquet PARTITIONED BY ({self.log.partition_column}) LOCATION '{location}'"
         )
+        described = spark.sql(f"DESCRIBE EXTENDED {self.name}_log").where("col_name = 'Location'")
+        if folders.matching(spark, described.first().data_type) != [location]:
+            raise ValueError(f"{self.name} already names a table in another folder")
         order = ", ".join(filter(None, [f"{self.version} DESC NULLS LAST", self.tiebreak]))
         ranked = (
             f"SELECT *, row_number() OVER (PARTITION BY obs_date, {', '.join(self.key)} "

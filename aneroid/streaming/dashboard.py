@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +17,10 @@ from aneroid.functions.measures import hundredths, round_measures
 from aneroid.operators.history import dedup_first_seen
 from aneroid.operators.readings import readings
 from aneroid.operators.summary import BY_STATION, mean_of_hundredths
-from aneroid.schema import DOUBLE, INT, LONG, OBSERVATION, TIMESTAMP, pick, record
+from aneroid.schema import DOUBLE, LONG, OBSERVATION, TIMESTAMP, pick, record
 from aneroid.session import cached
 from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.tables import DatedTable, Dates
+from aneroid.sources.tables import DatedTable, Dates, KeyedTable
 from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch
 
 REFRESH_SECONDS = 2.0
@@ -37,10 +37,15 @@ _COPIED = pick(
     "sys_sunrise",
     "sys_sunset",
 )
-HISTORY = record(record(id=LONG, observed_at=TIMESTAMP, first_poll=INT, temp_celsius=DOUBLE), _COPIED)
+HISTORY = record(record(id=LONG, observed_at=TIMESTAMP, first_poll=LONG, temp_celsius=DOUBLE), _COPIED)
 _LATEST = record(record(temp_celsius=DOUBLE), _COPIED)
 
 
+def polls_of(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """The consumer's table as a stream of polls that hold only what is new, so nothing is rescanned."""
+    return table.log.follow(spark).withColumnRenamed(table.version, "poll")
+
+
 def history_table(folder: str) -> DatedTable:
     """Every reading once, as first seen, with the batch that brought it."""
     return DatedTable(f"{folder}/history", record(HISTORY, batch_id=LONG), time="observed_at")
