@@ -94,7 +94,6 @@ class DatedTable:
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of the rows added so far and from now on."""
-        folders.make_folder(spark, self.path)
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.path)
 

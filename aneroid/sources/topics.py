@@ -25,16 +25,16 @@ class FolderTopic:
     path: str
     max_files_per_batch: int | None = None
 
+    def ensure_topic(self, spark: SparkSession) -> None:
+        """Create the folder, so that readers can start before anything is sent."""
+        folders.make_folder(spark, self.path)
+
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        """The stream of messages from the first one on. It may start before anything is sent."""
-        if not folders.exists(spark, self.path):
-            folders.make_folder(spark, self.path)
+        """The stream of messages from the first one on."""
         return folders.stream_files(spark, self.path, MESSAGE, "parquet", self.max_files_per_batch)
 
     def scan_messages(self, spark: SparkSession) -> DataFrame:
         """All messages sent so far."""
-        if not folders.exists(spark, self.path):
-            return folders.no_rows(spark, MESSAGE)
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def publish_messages(self, messages: DataFrame) -> None:
@@ -71,6 +71,9 @@ class KafkaTopic:
             "kafka.max.block.ms": str(self.max_block_ms),
         }
 
+    def ensure_topic(self, spark: SparkSession) -> None:
+        """Nothing to do: topics are the broker's to create."""
+
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """The stream of messages from the earliest retained one on."""
         reader = spark.readStream.format("kafka").options(**self.read_options)

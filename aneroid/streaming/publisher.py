@@ -42,6 +42,7 @@ def start_publisher(
     To recognise a response that lands twice, the job remembers every ``seq``. ``forget_after``,
     such as ``"2 days"``, bounds that memory but drops responses that land later than that.
     """
+    topic.ensure_topic(responses.sparkSession)
     if forget_after:
         responses = responses.withWatermark("fetched_at", forget_after)
     parsed = parse_responses(responses.dropDuplicates(["seq", "fetched_at"]))

@@ -45,6 +45,7 @@ def stop_and_resume(messages: DataFrame, stop_at: str, folder: str) -> DataFrame
     """
     spark = messages.sparkSession
     topic = FolderTopic(f"{folder}/topic")
+    topic.ensure_topic(spark)
     log = DatedTable(f"{folder}/table", record(STORED_OBSERVATION, run_no=INT), "dt", monthly=True)
     flat = flat_conditions(topic.read_messages(spark))
 

@@ -166,6 +166,7 @@ def test_responses_may_land_as_json_lines(spark, tmp_path):
 
 def test_the_live_summary_follows_a_running_consumer(spark, tmp_path):
     table, topic = observation_table(str(tmp_path / "table")), FolderTopic(str(tmp_path / "topic"))
+    topic.ensure_topic(spark)
     queries = [
         consumer.start_consumer(spark, topic, table, str(tmp_path / "progress"), every=0.1),
         dashboard.stream_summary(dashboard.polls_of(spark, table), str(tmp_path / "live"), every=0.1),

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from aneroid import maintenance, session
 from aneroid.analytics import feed, quality
@@ -166,6 +167,14 @@ def test_cleaning_blanks_only_the_impossible_values(spark):
     assert rows_of(cleaned, "temp_celsius", "humidity", "wind_speed", "pressure") == [(60.0, None, None, 850)]
 
 
+def test_reading_a_missing_topic_fails_and_creates_nothing(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "mistyped"))
+    for read in (topic.read_messages, topic.scan_messages):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read(spark)
+    assert not list(tmp_path.iterdir())
+
+
 def test_locations_choose_the_connector():
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     topic = open_topic("kafka://a.example:9092,b.example:9092/weather")
