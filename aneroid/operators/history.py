@@ -38,8 +38,12 @@ def union_snapshots(history: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def merge_polls(history: DataFrame, polls: DataFrame) -> DataFrame:
-    """The history after the polls: every reading as first seen, with its ``first_poll``."""
-    merged = dedup_first_seen(readings(union_snapshots(history, polls)).drop("observed_at"))
+    """The history after the polls: every reading as first seen, with its ``first_poll``.
+
+    The history holds each key once already, so only its keys are shuffled, not its rows.
+    """
+    unseen = dedup_first_seen(polls).join(history, list(STATION_KEY), "left_anti")
+    merged = readings(union_snapshots(history, unseen))
     return merged.select(*FLAT_COLUMNS, F.col("poll").alias("first_poll"))
 
 

@@ -36,12 +36,15 @@ def running_totals(
     by: Sequence[str] = ("id",),
     order: str = "observed_at",
     block: Column | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add totals over the ``earlier`` rows, the ``later`` rows or all rows of each row's series.
 
     A total over no rows is null. ``order`` must be unique within a series. ``block`` cuts the
     series into stretches of bounded size and must not fall as ``order`` rises; it defaults to
     the day. Each block is seeded with one row that holds the totals of the other blocks.
+
+    ``in_order`` also sorts the result, at no further shuffle: tasks then get ranges of blocks.
     """
     earlier, later, overall = earlier or {}, later or {}, overall or {}
     totals = {**earlier, **later, **overall}
@@ -71,13 +74,11 @@ def running_totals(
         **{name: total.merge(name).over(falling) for name, total in later.items()},
         **{name: F.max(F.when(F.col("_seed"), F.col(name))).over(own_block) for name in overall},
     }
-    return (
-        valued.withColumn("_seed", F.lit(False))
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumns(results)
-        .where(~F.col("_seed"))
-        .drop("_seed", "_block")
-    )
+    seeded = valued.withColumn("_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+    if in_order:
+        seeded = seeded.repartitionByRange(*by, "_block")
+    totalled = seeded.withColumns(results).where(~F.col("_seed"))
+    return (totalled.orderBy(*by, "_block", order) if in_order else totalled).drop("_seed", "_block")
 
 
 def days_in_reach(second: Column, back: int = 0, ahead: int = 0) -> Column:

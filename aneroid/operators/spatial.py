@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions import geo
+from aneroid.session import materialize
 
 _MEMBERS_PER_BLOCK = 256
 # Cube widths for the nearest-station search: from under a millimetre to the whole Earth.
@@ -169,19 +170,30 @@ def nearest_others(placed: DataFrame, k: int) -> DataFrame:
     )
 
 
+def neighbour_pools(placed: DataFrame, km: float) -> DataFrame:
+    """``(pool, id, is_own)``: the stations of each pool, which is all that some site has in reach.
+
+    Sites with the same stations in reach share a pool, so a tight cluster makes just one.
+    """
+    index = PatchIndex(placed, km)
+    covered = F.xxhash64("patch", "neighbour_id")
+    sites = materialize(
+        index.coverage(placed.select("point").distinct())
+        .groupBy("point")
+        .agg(F.bit_xor(covered).alias("pool"))
+    )
+    centres = sites.groupBy("pool").agg(F.min("point").alias("point"))
+    members = index.pairs(centres).join(sites.toDF("neighbour_point", "own_pool"), "neighbour_point")
+    return members.selectExpr("pool", "neighbour_id id", "pool = own_pool is_own")
+
+
 def neighbour_medians(values: DataFrame, placed: DataFrame, km: float, period: str) -> DataFrame:
     """Add to ``(id, period, celsius)`` the ``neighbour_median`` of the other stations in reach.
 
-    Also adds ``n_neighbours``; the median is null without any. A site's surroundings are sorted
-    once per period, and each of its stations reads off the middle with its own value left out.
+    Also adds ``n_neighbours``; the median is null without any. A pool is sorted once per period,
+    and each of its own stations reads off the middle with its own value left out.
     """
-    links = PatchIndex(placed, km).pairs(sites_of(placed).select("id", "point"))
-    around = links.select(
-        F.col("id").alias("_site"),
-        F.col("neighbour_id").alias("id"),
-        (F.col("point") == F.col("neighbour_point")).alias("_at_site"),
-    )
-    pool = Window.partitionBy("_site", period).orderBy("celsius")
+    pool = Window.partitionBy("pool", period).orderBy("celsius")
     whole_pool = pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, n = F.col("_rank"), F.col("n_neighbours")
     lower = F.floor((n + 1) / 2)
@@ -193,11 +205,11 @@ def neighbour_medians(values: DataFrame, placed: DataFrame, km: float, period: s
 
     median = (other_at(F.lit(0)) + other_at(1 - n % 2)) / 2
     return (
-        values.join(around, "id")
+        values.join(neighbour_pools(placed, km), "id")
         .withColumns(
             {"_rank": F.row_number().over(pool), "n_neighbours": F.count("*").over(whole_pool) - 1}
         )
         .withColumn("_middle", F.array(*middle))
-        .where("_at_site")
+        .where("is_own")
         .select(*values.columns, F.when(n > 0, median).alias("neighbour_median"), "n_neighbours")
     )

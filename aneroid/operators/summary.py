@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from aneroid.functions.labels import UNITS, average_label, unit_labels
 from aneroid.functions.measures import hundredths, round_measures
 from aneroid.functions.times import sun_clock_times
-from aneroid.operators.history import order_by_time
 from aneroid.operators.series import Total, running_totals
 
 BY_STATION = ("id",)
@@ -100,7 +99,9 @@ def cards(history: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC")
     )
 
 
-def series_with_average(history: DataFrame, by: Sequence[str] = BY_STATION) -> DataFrame:
+def series_with_average(
+    history: DataFrame, by: Sequence[str] = BY_STATION, in_order: bool = False
+) -> DataFrame:
     """Every reading's number within its series, its temperature and the series' mean."""
     shown = hundredths("temp_celsius")
     points = running_totals(
@@ -108,6 +109,7 @@ def series_with_average(history: DataFrame, by: Sequence[str] = BY_STATION) -> D
         earlier={"n_earlier": Total(F.sum, F.lit(1))},
         overall={"total": Total(F.sum, shown), "n": Total(F.sum, shown.isNotNull().cast("int"))},
         by=by,
+        in_order=in_order,
     )
     return points.select(
         *by,
@@ -120,4 +122,4 @@ def series_with_average(history: DataFrame, by: Sequence[str] = BY_STATION) -> D
 
 def temperature_chart(history: DataFrame, by: Sequence[str] = BY_STATION) -> DataFrame:
     """The points of the dashboard's chart, in drawing order."""
-    return order_by_time(series_with_average(history, by), by)
+    return series_with_average(history, by, in_order=True)

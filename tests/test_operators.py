@@ -159,3 +159,22 @@ def test_pairs_and_networks_with_a_crowded_patch(spark):
     assert rows_of(neighbours.networks(table)) == [
         (number, min(network), len(network), n_links[number]) for number, network in network_of.items()
     ]
+
+
+def test_neighbour_medians_in_and_around_a_tight_cluster(spark):
+    rng = random.Random(7)
+    island = [station(1000 + n, rng.gauss(-40, 0.02), rng.gauss(60, 0.02)) for n in range(300)]
+    stations = _scattered(7, 100) + island
+    values = {(s["id"], hour): float(rng.randrange(40)) for s in stations for hour in (0, 1) if rng.random() < 0.8}
+    table = spark.createDataFrame([(*key, value) for key, value in values.items()], "id long, hour int, celsius double")
+    placed = spatial.placed_stations(station_frame(spark, stations))
+
+    expected = []
+    for own in stations:
+        near = [other["id"] for other in stations if other is not own and _km(own, other) <= 50]
+        for hour in (hour for hour in (0, 1) if (own["id"], hour) in values):
+            others = [values[other, hour] for other in near if (other, hour) in values]
+            expected.append((own["id"], hour, np.median(others) if others else None, len(others)))
+    found = spatial.neighbour_medians(table, placed, 50, "hour")
+    assert rows_of(found, "id", "hour", "neighbour_median", "n_neighbours") == expected
+    assert spatial.neighbour_pools(placed, 50).where("id >= 1000").count() == len(island)
