@@ -64,8 +64,7 @@ def _writes(spark: SparkSession, args: Arguments) -> DataFrame:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Turn landed responses into topic messages."""
     responses = stream_responses(spark, args.responses, args.format)
-    topic = open_topic(args.topic)
-    start_publisher(responses, topic, args.state, args.every, args.forget_after).awaitTermination()
+    start_publisher(responses, open_topic(args.topic), args.state, args.every).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -176,8 +175,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    publish = add("publish", _publish, "responses format topic state every")
-    publish.add_argument("--forget-after", help='how long to remember a call, such as "2 days"')
+    add("publish", _publish, "responses format topic state every")
     add("ingest", _ingest, "topic table progress name single-city every")
     show = add("dashboard", _dashboard, "table single-city output")
     show.add_argument("--view", choices=["summary", "cards", "chart"], default="summary")

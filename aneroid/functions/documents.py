@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aneroid.functions.columns import as_column
-from aneroid.schema import MESSAGE_DOCUMENT, TEXT, record
+from aneroid.schema import BOOLEAN, MESSAGE_DOCUMENT, TEXT, record
 
 # Where the weather service keeps the picture for an icon code.
 ICON_URL = "https://openweathermap.org/img/wn/%s@2x.png"
@@ -54,7 +54,7 @@ def parse_observation(text: str, schema: T.StructType = MESSAGE_DOCUMENT) -> Col
     SQL because it has hundreds of nodes, which would each cost a call into the JVM.
     """
     wrapped = f"""concat('{{"documents":[', `{text}`, '],"closed":true}}')"""
-    envelope = record(documents=T.ArrayType(schema), closed=T.BooleanType(), misfit=TEXT)
+    envelope = record(documents=T.ArrayType(schema), closed=BOOLEAN, misfit=TEXT)
     quick = f"from_json({wrapped}, '{envelope.simpleString()}', {_STRICT_JSON})"
     well_formed = f"from_json({wrapped}, 'closed BOOLEAN', {_STRICT_JSON}).closed"
     first = "get(quick.documents, 0)"

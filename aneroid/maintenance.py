@@ -27,8 +27,8 @@ _DAILY = record(
 
 
 def seed_table(table: KeyedTable, observations: DataFrame) -> None:
-    """Load exported rows. They have no ``seq``, so any message replaces them."""
-    table.upsert(observations.withColumn("seq", F.lit(None)))
+    """Load exported rows, one per key. They have no ``seq``, so any message replaces them."""
+    table.load(observations.withColumn("seq", F.lit(None)))
 
 
 def backfill(table: KeyedTable, messages: DataFrame) -> DataFrame:
@@ -79,10 +79,7 @@ def archive_before(observations: DataFrame, cutoff: str, folder: str) -> None:
     archive = archive_table(folder)
     is_old = F.coalesce(parse_time("dt") < utc_time(cutoff), F.lit(False))
     old = observations.where(is_old)
-    row = F.struct(*FLAT_COLUMNS)
-    archived = archive.scan(observations.sparkSession, archive.dates_in(old)).select(
-        "id", "dt", row.alias("archived_row")
-    )
+    archived = archive.scan_dates_of(old).select("id", "dt", F.struct(*FLAT_COLUMNS).alias("archived_row"))
     is_archived = (
         (old.id == archived.id)
         & (old.dt == archived.dt)

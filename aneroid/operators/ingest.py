@@ -66,15 +66,19 @@ def filter_complete(
     return parsed.where(documents.is_complete("document", required))
 
 
-def to_messages(parsed: DataFrame) -> DataFrame:
-    """``(seq, value)`` for each complete response, with its fetch time and icon link."""
+def message_value() -> Column:
+    """The message for a parsed response: its document with the fetch time and the icon link."""
     edited = (
         F.col("document")
         .withField("dt", stamp_time("fetched_at"))
         .withField("weather", documents.expand_icon_url("document.weather"))
     )
-    value = documents.encode_observation(edited)
-    return filter_complete(parsed).select("seq", value.alias("value"))
+    return documents.encode_observation(edited)
+
+
+def to_messages(parsed: DataFrame) -> DataFrame:
+    """``(seq, value)`` for each complete response."""
+    return filter_complete(parsed).select("seq", message_value().alias("value"))
 
 
 def flatten_observation(parsed: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_sliding_peak_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's strongest wind over three-hour windows that start every hour."""
     folder = new_workspace(spark, "peak_wind")
     windows.start_peak_wind(stream(spark, data_dir, "sink_writes"), folder).awaitTermination()
-    return windows.peak_wind_table(folder).read(spark).drop("batch_id")
+    return windows.peak_wind_table(folder).read(spark)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,11 @@ def backfill_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     table = observation_table(f"{new_workspace(spark, 'backfill')}/observations")
     maintenance.seed_table(table, load(spark, data_dir, "observations"))
     actions = maintenance.backfill(table, load(spark, data_dir, "topic_messages"))
-    merged = table.read(spark).join(actions, list(STATION_KEY), "left")
-    return merged.select(*FLAT_COLUMNS, "merge_action").fillna({"merge_action": "kept"})
+    merged = table.read(spark)
+    # Only rows from the topic have a seq, so the bulk of the table stays out of the join.
+    kept = merged.where(F.col("seq").isNull()).withColumn("merge_action", F.lit("kept"))
+    written = merged.where(F.col("seq").isNotNull()).join(actions, list(STATION_KEY))
+    return kept.unionByName(written).select(*FLAT_COLUMNS, "merge_action")
 
 
 def single_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:

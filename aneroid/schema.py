@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 FLOAT = T.FloatType()

@@ -30,7 +30,7 @@ def observation_table(
     path: str, key: Sequence[str] = STATION_KEY, name: str | None = None
 ) -> KeyedTable:
     """The keyed Parquet table at ``path``, in which the message of the highest ``seq`` wins."""
-    log = DatedTable(path, STORED_OBSERVATION, time="dt", monthly=True)
+    log = DatedTable(path, STORED_OBSERVATION, time="dt", monthly=True, gather=False)
     return KeyedTable(log, key, version="seq", name=name)
 
 

@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 
 from aneroid.functions.times import calendar_date, parse_time
 from aneroid.operators.history import first_per_key
-from aneroid.schema import DATE, TEXT
+from aneroid.schema import BOOLEAN, DATE, TEXT, record
 from aneroid.sources import folders
 
 Dates = Collection[date | None]
 
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOADED_MARKER = "_LOADED"
 
 
 def distinct_dates(rows: DataFrame, value: Column) -> set[date | None]:
@@ -30,18 +31,27 @@ def distinct_dates(rows: DataFrame, value: Column) -> set[date | None]:
     return {row[0] for row in rows.select(value).distinct().collect()}
 
 
+def _is_on(dates: Dates) -> Column:
+    listed = F.col("obs_date").isin([day for day in dates if day])
+    return (listed | F.col("obs_date").isNull()) if None in dates else listed
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """Rows filed under the UTC date of their ``time`` column, so dates can be read alone.
 
     There is one folder per day, or per month for tables that span years. Inside a month the rows
     are sorted by date, and Parquet's statistics skip the other days.
+
+    ``gather`` shuffles rows by folder before they are written, to make few and even files. Rows
+    that come in order of arrival do not need it: each task has only a folder or two.
     """
 
     path: str
     schema: T.StructType
     time: str
     monthly: bool = False
+    gather: bool = True
 
     @property
     def partition_column(self) -> str:
@@ -66,16 +76,22 @@ class DatedTable:
         """The dates under which ``rows`` would be filed."""
         return distinct_dates(rows, self.date_of_row())
 
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The folders that hold rows."""
+        return folders.matching(spark, f"{self.path}/{self.partition_column}=*")
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        typed = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
-        dated = rows.selectExpr(*typed).withColumn("obs_date", self.date_of_row())
+        dated = rows.withColumn("obs_date", self.date_of_row())
         if self.monthly:
             dated = dated.withColumn("obs_month", F.trunc("obs_date", "month"))
-        # Rebalancing makes few, even files, but only adaptive execution can split a busy date.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            dated = dated.hint("rebalance", self.partition_column)
-        writer = dated.sortWithinPartitions(self.partition_column, "obs_date").write
+        typed = dated.selectExpr(
+            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.stored_schema]
+        )
+        # Only adaptive execution can split a busy folder's rows among tasks again.
+        if self.gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            typed = typed.hint("rebalance", self.partition_column)
+        writer = typed.sortWithinPartitions(self.partition_column, "obs_date").write
         writer.mode("append").partitionBy(self.partition_column).parquet(self.path)
 
     def scan(self, spark: SparkSession, dates: Dates | None = None) -> DataFrame:
@@ -85,12 +101,13 @@ class DatedTable:
         if (dates is not None and not dates) or not folders.exists(spark, pattern):
             return folders.no_rows(spark, self.schema)
         reader = spark.read.schema(self.stored_schema).option("basePath", self.path)
-        if dates is None:
-            return reader.parquet(self.path).select(*self.schema.names)
-        on_dates = F.col("obs_date").isin([day for day in dates if day]) | (
-            F.col("obs_date").isNull() & F.lit(None in dates)
-        )
-        return reader.parquet(pattern).where(on_dates).select(*self.schema.names)
+        rows = reader.parquet(self.path) if dates is None else reader.parquet(pattern).where(_is_on(dates))
+        return rows.select(*self.schema.names)
+
+    def scan_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the dates that ``rows`` have."""
+        spark = rows.sparkSession
+        return self.scan(spark, self.dates_in(rows) if self.partitions(spark) else set())
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of the rows added so far and from now on."""
@@ -110,6 +127,9 @@ class KeyedTable:
     order nor the repetition of upserts matters. Reading picks each key's winner; among equal
     versions that is the lowest ``tiebreak``. All rows of a key must be filed under one date.
 
+    Picking winners takes a shuffle. A loaded or compacted table needs it only for the dates that
+    were upserted to since; the rest of its history is read as it lies.
+
     With a ``name`` of the form ``namespace.table``, the table can also be queried in SQL.
     """
 
@@ -144,29 +164,58 @@ class KeyedTable:
             f"CREATE VIEW IF NOT EXISTS {self.name} AS "
             f"SELECT {columns} FROM ({ranked}) WHERE version_rank = 1"
         )
-        self._register_folders(spark)
+        spark.catalog.recoverPartitions(f"{self.name}_log")
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows. Each replaces the whole stored row of its key unless that is newer."""
-        self.log.append(rows)
-        self._register_folders(rows.sparkSession)
+        self._append(self.log, rows)
+
+    def load(self, rows: DataFrame) -> None:
+        """Upsert in bulk. ``rows`` must hold no key twice, like the export of a keyed table."""
+        spark = rows.sparkSession
+        is_first = not self.log.partitions(spark)
+        flagged = rows.withColumn("loaded", F.when(F.lit(is_first), True))
+        self._append(self._flagged_log, flagged)
+        if is_first:
+            folders.make_marker(spark, f"{self.log.path}/{_LOADED_MARKER}")
 
     def read(
         self, spark: SparkSession, dates: Dates | None = None, before: int | None = None
     ) -> DataFrame:
         """The current rows, of ``dates`` only if given, and as they stood ``before`` a version."""
-        rows = self.log.scan(spark, dates)
         if before is not None:
-            rows = rows.where(F.col(self.version) < before)
-        order = [F.desc_nulls_last(self.version), *filter(None, [self.tiebreak])]
-        return first_per_key(rows, self.key, order)
+            return self._winners(self.log.scan(spark, dates).where(F.col(self.version) < before))
+        if not folders.exists(spark, f"{self.log.path}/{_LOADED_MARKER}"):
+            return self._winners(self.log.scan(spark, dates))
+        rows = self._flagged_log.scan(spark, dates)
+        upserted = distinct_dates(rows.where(F.col("loaded").isNull()), F.col("obs_date"))
+        untouched = rows.where(F.col("loaded") & ~F.coalesce(_is_on(upserted), F.lit(False)))
+        contested = self._winners(self.log.scan(spark, upserted))
+        return untouched.select(*contested.columns).unionByName(contested)
 
     def compact_into(self, spark: SparkSession, path: str) -> KeyedTable:
         """A copy at ``path`` without the replaced rows and the many small files."""
         compact = replace(self, log=replace(self.log, path=path), name=None)
-        compact.upsert(self.read(spark))
+        compact.load(self.read(spark))
         return compact
 
-    def _register_folders(self, spark: SparkSession) -> None:
-        if self.name is not None:
+    @property
+    def _flagged_log(self) -> DatedTable:
+        """The log with its dates, and with ``loaded``: true in the first load's files, else null."""
+        dated = [field for field in self.log.stored_schema if field.name != "obs_month"]
+        return replace(self.log, schema=record(dated, loaded=BOOLEAN), gather=True)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        order = [F.desc_nulls_last(self.version), *filter(None, [self.tiebreak])]
+        return first_per_key(rows, self.key, order)
+
+    def _append(self, log: DatedTable, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        known = log.partitions(spark) if self.name else None
+        log.append(rows)
+        if self.name is None:
+            return
+        if log.partitions(spark) == known:
+            spark.catalog.refreshTable(f"{self.name}_log")
+        else:
             spark.catalog.recoverPartitions(f"{self.name}_log")

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.measures import hundredths, round_measures
-from aneroid.operators.history import dedup_first_seen
 from aneroid.operators.readings import readings
 from aneroid.operators.summary import BY_STATION, mean_of_hundredths
 from aneroid.schema import DOUBLE, LONG, OBSERVATION, TIMESTAMP, pick, record
-from aneroid.session import cached
 from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.tables import DatedTable, Dates, KeyedTable
-from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch
+from aneroid.sources.tables import DatedTable, KeyedTable
+from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch, record_unseen
 
 REFRESH_SECONDS = 2.0
 
@@ -65,20 +63,15 @@ def summary_table(folder: str, by: Sequence[str] = BY_STATION) -> Snapshots:
     return Snapshots(f"{folder}/summary", record(pick(HISTORY, *by), figures), keep=LIVE_VERSIONS)
 
 
-def _append_unseen(polls: DataFrame, history: DatedTable, batch_id: int, by: Sequence[str]) -> Dates:
-    """Append the readings that the history lacks, and return the dates that the polls touch."""
+def _extend_history(polled: DataFrame, folder: str, batch_id: int, by: Sequence[str]) -> DataFrame:
+    """Append the polled readings that the history lacks, and return them."""
     key = [*by, "observed_at"]
-    with cached(readings(polls).select("id", "observed_at", "poll", *_LATEST.names)) as polled:
-        dates = history.dates_in(polled)
-        stored = history.scan(polls.sparkSession, dates)
-        unseen = dedup_first_seen(polled, key).join(stored, key, "left_anti")
-        added = {
-            "first_poll": F.col("poll"),
-            "temp_celsius": round_measures("temp_celsius"),
-            "batch_id": F.lit(batch_id),
-        }
-        history.append(unseen.withColumns(added))
-    return dates
+    return record_unseen(polled, history_table(folder), key, batch_id, order=["first_poll"])
+
+
+def _shown_values(polls: DataFrame) -> DataFrame:
+    shown = {"first_poll": F.col("poll"), "temp_celsius": round_measures("temp_celsius")}
+    return readings(polls).withColumns(shown).select(*HISTORY.names)
 
 
 def _add_to_summary(summary: DataFrame, added: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -111,12 +104,11 @@ def stream_history(
     polls: DataFrame, folder: str, every: float | None = None, by: Sequence[str] = BY_STATION
 ) -> StreamingQuery:
     """Append each reading to the history when it is first seen, and never again."""
-    history = history_table(folder)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(batch, history, batch_id, by)
+        _extend_history(batch, folder, batch_id, by)
 
-    return for_each_batch(polls, append, f"{folder}/progress", every)
+    return for_each_batch(_shown_values(polls), append, f"{folder}/progress", every)
 
 
 def stream_summary(
@@ -126,13 +118,11 @@ def stream_summary(
     by: Sequence[str] = BY_STATION,
 ) -> StreamingQuery:
     """Keep the history, and after each batch publish the summary with its new readings added."""
-    history, summaries = history_table(folder), summary_table(folder, by)
+    summaries = summary_table(folder, by)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dates = _append_unseen(batch, history, batch_id, by)
-        added = history.scan(spark, dates).where(F.col("batch_id") == batch_id)
-        summary = _add_to_summary(summaries.read(spark, before=batch_id), added, by)
+        added = _extend_history(batch, folder, batch_id, by)
+        summary = _add_to_summary(summaries.read(batch.sparkSession, before=batch_id), added, by)
         summaries.publish(summary, version=batch_id)
 
-    return for_each_batch(polls, refresh, f"{folder}/progress", every)
+    return for_each_batch(_shown_values(polls), refresh, f"{folder}/progress", every)

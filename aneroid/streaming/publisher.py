@@ -4,59 +4,56 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.operators.ingest import call_outcome, parse_responses, to_messages
+from aneroid.operators.ingest import call_outcome, message_value, parse_responses
 from aneroid.schema import RESPONSE, TEXT, record
 from aneroid.session import cached
-from aneroid.sources.tables import DatedTable, KeyedTable
+from aneroid.sources.tables import DatedTable
 from aneroid.sources.topics import Topic
 from aneroid.streaming.runner import for_each_batch
 
 logger = logging.getLogger(__name__)
 
 
-def _skipped_table(folder: str) -> KeyedTable:
-    log = DatedTable(f"{folder}/skipped", record(RESPONSE, outcome=TEXT), time="fetched_at")
-    return KeyedTable(log, key=["seq"], version="attempt")
+def call_log(folder: str) -> DatedTable:
+    """Every call that the publisher has handled, with its outcome. Skipped ones keep their body."""
+    return DatedTable(f"{folder}/calls", record(RESPONSE, outcome=TEXT), time="fetched_at")
 
 
-def skipped_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses that the publisher working in ``folder`` left out, each with its outcome."""
-    return _skipped_table(folder).read(spark)
+def _judge(responses: DataFrame) -> DataFrame:
+    """Add ``outcome``. A complete response gets its message, ``value``, in place of its body."""
+    is_complete = F.col("outcome") == "complete"
+    return (
+        parse_responses(responses)
+        .withColumn("outcome", call_outcome())
+        .withColumn("value", F.when(is_complete, message_value()))
+        .withColumn("body", F.when(~is_complete, F.col("body")))
+        .drop("document")
+    )
 
 
 def start_publisher(
-    responses: DataFrame,
-    topic: Topic,
-    folder: str,
-    every: float | None = None,
-    forget_after: str | None = None,
+    responses: DataFrame, topic: Topic, folder: str, every: float | None = None
 ) -> StreamingQuery:
-    """Publish each complete response once, stamped with its fetch time and with its icon link.
-
-    Other responses never stop the job: they are counted in the log and kept in ``folder``.
+    """Publish each complete response, stamped with its fetch time and with its icon link.
 
-    To recognise a response that lands twice, the job remembers every ``seq``. ``forget_after``,
-    such as ``"2 days"``, bounds that memory but drops responses that land later than that.
+    Other responses never stop the job: they are counted, and kept in the call log. A response
+    that lands again, however much later, is found in that log and passed over. Calls are logged
+    after they are sent, so a failure in between repeats a message rather than losing it.
     """
     topic.ensure_topic(responses.sparkSession)
-    if forget_after:
-        responses = responses.withWatermark("fetched_at", forget_after)
-    parsed = parse_responses(responses.dropDuplicates(["seq", "fetched_at"]))
-    skipped = _skipped_table(folder)
+    log = call_log(folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as calls:
-            topic.publish_messages(to_messages(calls))
+        unseen = batch.dropDuplicates(["seq"]).join(log.scan_dates_of(batch), "seq", "left_anti")
+        with cached(_judge(unseen)) as calls:
+            topic.publish_messages(calls.where(F.col("outcome") == "complete"))
             outcomes = dict(calls.groupBy("outcome").count().collect())
-            n_published = outcomes.pop("complete", 0)
-            if outcomes:
-                skipped.upsert(calls.where(F.col("outcome") != "complete"))
+            log.append(calls)
+        n_published = outcomes.pop("complete", 0)
         logger.info("batch %d: published %d, skipped %s", batch_id, n_published, outcomes or 0)
 
-    return for_each_batch(
-        parsed.withColumn("outcome", call_outcome()), publish, f"{folder}/progress", every
-    )
+    return for_each_batch(responses, publish, f"{folder}/progress", every)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aneroid.functions.times import HOUR, shifted, utc_time
 from aneroid.operators.ingest import flat_conditions
 from aneroid.schema import INT, STATION_KEY, record
-from aneroid.sources.observations import STORED_OBSERVATION
-from aneroid.sources.tables import DatedTable, KeyedTable
+from aneroid.sources.observations import observation_table
+from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import FolderTopic
 from aneroid.streaming.consumer import upsert_sink
 
@@ -46,7 +46,8 @@ def stop_and_resume(messages: DataFrame, stop_at: str, folder: str) -> DataFrame
     spark = messages.sparkSession
     topic = FolderTopic(f"{folder}/topic")
     topic.ensure_topic(spark)
-    log = DatedTable(f"{folder}/table", record(STORED_OBSERVATION, run_no=INT), "dt", monthly=True)
+    usual_log = observation_table(f"{folder}/table").log
+    log = replace(usual_log, schema=record(usual_log.schema, run_no=INT))
     flat = flat_conditions(topic.read_messages(spark))
 
     def table_of(kind: Callable[..., KeyedTable]) -> KeyedTable:

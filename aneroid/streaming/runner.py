@@ -6,13 +6,15 @@ and then stop. Either way a restart continues from the saved progress.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aneroid.operators.history import first_per_key
 from aneroid.sources.folders import stream_files
+from aneroid.sources.tables import DatedTable
 
 # How many versions of a live table stay for readers that are still busy with an older one.
 LIVE_VERSIONS = 100
@@ -43,6 +45,22 @@ def append_to_folder(
     return _writer(stream, progress, every).format("parquet").start(path)
 
 
+def record_unseen(
+    batch: DataFrame, log: DatedTable, key: Sequence[str], batch_id: int, order: Sequence[str] = ()
+) -> DataFrame:
+    """Append one row for each ``key`` that the log lacks: the first by ``order``, if rows differ.
+
+    Returns what this batch has added in any attempt, which the log's column ``batch_id`` tells.
+    Unlike ``dropDuplicates`` on the stream, this needs neither state that grows for ever nor a
+    watermark that drops late rows.
+    """
+    spark, dates = batch.sparkSession, log.dates_in(batch)
+    firsts = first_per_key(batch, key, order) if order else batch.distinct()
+    unseen = firsts.join(log.scan(spark, dates), list(key), "left_anti")
+    log.append(unseen.withColumn("batch_id", F.lit(batch_id)))
+    return log.scan(spark, dates).where(F.col("batch_id") == batch_id)
+
+
 def replay(
     rows: DataFrame,
     order: str,

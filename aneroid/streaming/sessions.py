@@ -1,7 +1,7 @@
 """Each station's periods of unbroken reporting, kept current as writes stream in.
 
-Spark's ``session_window`` either drops late rows or rewrites every session in every batch. Here
-a batch is merged into the stored sessions of its stations, and only the changed ones are written.
+Spark's ``session_window`` either drops late rows or keeps every session in memory. Here the
+readings that a batch is the first to bring are merged into the sessions published before it.
 """
 
 from __future__ import annotations
@@ -14,55 +14,35 @@ from aneroid.functions.times import HOUR, period_number, seconds_between
 from aneroid.operators.readings import readings
 from aneroid.operators.series import merge_spans
 from aneroid.schema import LONG, TIMESTAMP, record
-from aneroid.session import cached
-from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import for_each_batch
+from aneroid.sources.snapshots import Snapshots
+from aneroid.sources.tables import DatedTable
+from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch, record_unseen
 
-_SESSION = record(id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_readings=LONG, batch_id=LONG)
+_READING = record(id=LONG, observed_at=TIMESTAMP)
+_SESSION = record(id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_readings=LONG)
 
 
-def _session_table(folder: str) -> KeyedTable:
-    log = DatedTable(f"{folder}/sessions", _SESSION, time="first_at", monthly=True)
-    return KeyedTable(log, key=["id", "first_at"], version="batch_id")
-
-
-def _live(sessions: DataFrame) -> DataFrame:
-    """A session that another has swallowed is overwritten with one of no readings."""
-    return sessions.where(F.col("n_readings") > 0).drop("batch_id")
+def _session_table(folder: str) -> Snapshots:
+    return Snapshots(f"{folder}/sessions", _SESSION, keep=LIVE_VERSIONS)
 
 
 def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions so far, open ones included."""
     names = {"first_at": "session_start", "last_at": "session_end"}
-    return _live(_session_table(folder).read(spark)).withColumnsRenamed(names)
+    return _session_table(folder).read(spark).withColumnsRenamed(names)
 
 
-def _changed_sessions(stored: DataFrame, fragments: DataFrame, max_gap: int) -> DataFrame:
-    earlier = Window.partitionBy("id").orderBy("first_at").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
-        stored.withColumn("stored_start", F.col("first_at"))
-        .unionByName(fragments, allowMissingColumns=True)
-        .withColumn("reached", F.max("last_at").over(earlier))
-    )
-    merged = merge_spans(
-        spans,
-        ["id"],
-        seconds_between("reached", "first_at") <= max_gap,
-        F.collect_list("stored_start").alias("swallowed"),
-        F.bool_or(F.col("stored_start").isNull()).alias("changed"),
-    )
-    starts = F.explode(F.array_union("swallowed", F.array("first_at")))
-    survives = F.col("start") == F.col("first_at")
-    return (
-        merged.where("changed")
-        .withColumn("start", starts)
-        .select(
-            "id",
-            F.col("start").alias("first_at"),
-            "last_at",
-            F.when(survives, F.col("n_readings")).otherwise(0).alias("n_readings"),
-        )
+def _add_to_sessions(sessions: DataFrame, added: DataFrame, max_gap: int) -> DataFrame:
+    """Readings are first condensed to one span per ``max_gap``: a few rows per station and day."""
+    fragments = added.groupBy("id", period_number("observed_at", max_gap)).agg(
+        F.min("observed_at").alias("first_at"),
+        F.max("observed_at").alias("last_at"),
+        F.count("*").alias("n_readings"),
     )
+    earlier = Window.partitionBy("id").orderBy("first_at").rowsBetween(Window.unboundedPreceding, -1)
+    spans = sessions.unionByName(fragments.select(*_SESSION.names))
+    reached = spans.withColumn("reached", F.max("last_at").over(earlier))
+    return merge_spans(reached, ["id"], seconds_between("reached", "first_at") <= max_gap)
 
 
 def start_sessions(
@@ -70,24 +50,15 @@ def start_sessions(
 ) -> StreamingQuery:
     """Follow the sessions; a silence of more than ``max_gap`` seconds starts a new one.
 
-    A late reading may join two sessions. Readings are first condensed into one fragment per
-    ``max_gap``, so a station's task gets a few rows per day however often it reports.
+    A late reading may join two sessions.
     """
     table = _session_table(folder)
-    first_seen = (
-        readings(writes.where(F.col("id").isNotNull())).select("id", "observed_at").dropDuplicates()
-    )
+    seen = DatedTable(f"{folder}/readings", record(_READING, batch_id=LONG), time="observed_at")
+    times = readings(writes.where(F.col("id").isNotNull())).select(*_READING.names)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        condensed = batch.groupBy("id", period_number("observed_at", max_gap).alias("period")).agg(
-            F.min("observed_at").alias("first_at"),
-            F.max("observed_at").alias("last_at"),
-            F.count("*").alias("n_readings"),
-        )
-        with cached(condensed.drop("period")) as fragments:
-            stored = _live(table.read(batch.sparkSession, before=batch_id))
-            affected = stored.join(fragments.select("id").distinct(), "id", "left_semi")
-            changed = _changed_sessions(affected, fragments, max_gap)
-            table.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
-
-    return for_each_batch(first_seen, update, f"{folder}/progress", every)
+        added = record_unseen(batch, seen, _READING.names, batch_id)
+        sessions = _add_to_sessions(table.read(batch.sparkSession, before=batch_id), added, max_gap)
+        table.publish(sessions, version=batch_id)
+
+    return for_each_batch(times, update, f"{folder}/progress", every)

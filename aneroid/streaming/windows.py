@@ -27,12 +27,7 @@ _HOUR = record(
     batch_id=LONG,
 )
 _PEAK = record(
-    id=LONG,
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
-    peak_wind_speed=FLOAT,
-    peak_at=TIMESTAMP,
-    batch_id=LONG,
+    id=LONG, window_start=TIMESTAMP, window_end=TIMESTAMP, peak_wind_speed=FLOAT, peak_at=TIMESTAMP
 )
 
 
@@ -43,9 +38,9 @@ def hourly_table(folder: str) -> KeyedTable:
 
 
 def peak_wind_table(folder: str) -> KeyedTable:
-    """The strongest wind per station and window."""
+    """The strongest wind per station and window: a stronger or else earlier peak replaces it."""
     log = DatedTable(f"{folder}/peaks", _PEAK, time="window_start")
-    return KeyedTable(log, key=["id", "window_start"], version="batch_id")
+    return KeyedTable(log, key=["id", "window_start"], version="peak_wind_speed", tiebreak="peak_at")
 
 
 def _message_temperatures(messages: DataFrame) -> DataFrame:
@@ -103,24 +98,24 @@ def start_peak_wind(
 ) -> StreamingQuery:
     """Keep each station's strongest wind, and when it first blew, over sliding windows.
 
-    Every version of a reading counts. Each batch rewrites only the windows that it falls in.
+    Every version of a reading counts. A batch upserts just its own peaks and the table keeps the
+    strongest, so the job holds no state.
     """
+    table = peak_wind_table(folder)
     winds = readings(writes.where(F.col("id").isNotNull() & is_plausible("wind_speed")))
+    windowed = winds.select("id", "observed_at", "wind_speed", F.window("observed_at", length, slide))
     strongest_first = F.struct((-F.col("wind_speed")).alias("negated"), "observed_at")
-    peaks = (
-        winds.groupBy("id", F.window("observed_at", length, slide))
-        .agg(F.min(strongest_first).alias("peak"))
-        .select(
-            "id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            (-F.col("peak.negated")).alias("peak_wind_speed"),
-            F.col("peak.observed_at").alias("peak_at"),
-        )
-    )
-    table = peak_wind_table(folder)
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+    def update(batch: DataFrame, _: int) -> None:
+        peaks = batch.groupBy("id", "window").agg(F.min(strongest_first).alias("peak"))
+        table.upsert(
+            peaks.select(
+                "id",
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                (-F.col("peak.negated")).alias("peak_wind_speed"),
+                F.col("peak.observed_at").alias("peak_at"),
+            )
+        )
 
-    return for_each_batch(peaks, update, f"{folder}/progress", every, mode="update")
+    return for_each_batch(windowed, update, f"{folder}/progress", every)

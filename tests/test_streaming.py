@@ -94,7 +94,7 @@ def test_hourly_windows(spark, tmp_path, awkward_dir):
 
 def test_peak_wind(spark, tmp_path, awkward_dir):
     _feed(spark, tmp_path, windows.start_peak_wind, sink_writes=ROWS["sink_writes"])
-    peaks = windows.peak_wind_table(str(tmp_path)).read(spark).drop("batch_id")
+    peaks = windows.peak_wind_table(str(tmp_path)).read(spark)
     assert_matches_sql(peaks, SQL["stream_sliding_peak_wind"], awkward_dir)
 
 
@@ -143,16 +143,19 @@ def test_lookup_answers(spark, tmp_path, awkward_dir):
     assert_matches_sql(answers, SQL["stream_answer_lookups"], awkward_dir)
 
 
-@pytest.mark.parametrize("forget_after", [None, "2 days"])
-def test_publisher_sends_a_response_once_and_keeps_what_it_skips(spark, tmp_path, forget_after):
+def test_publisher_sends_a_response_once_and_keeps_what_it_skips(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    good, bad, later = response(1, document()), response(2, "made-up junk"), response(3, document(), at(5))
-    for batch in ([good, good, bad], [good, bad, later]):
+    good, bad = response(1, document()), response(2, "made-up junk")
+    much_later, overdue = response(4, document(), at(days=90)), response(3, document(), at(5))
+    for number, batch in enumerate([[good, good, bad], [much_later], [good, bad, overdue]]):
         responses = stream_responses(spark, land(tmp_path / "in", batch, schema.RESPONSE))
-        publisher.start_publisher(responses, topic, str(tmp_path), None, forget_after).awaitTermination()
-    assert rows_of(topic.scan_messages(spark), "seq") == [(1,), (3,)]
-    skipped = publisher.skipped_responses(spark, str(tmp_path))
-    assert rows_of(skipped, "body", "outcome") == [("made-up junk", "malformed")]
+        publisher.start_publisher(responses, topic, str(tmp_path)).awaitTermination()
+        if number == 1:
+            _forget_last_batch(tmp_path / "progress")
+    assert rows_of(topic.scan_messages(spark), "seq") == [(1,), (3,), (4,)]
+    calls = publisher.call_log(str(tmp_path)).scan(spark)
+    assert rows_of(calls, "seq") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(calls.dropna(subset=["body"]), "body", "outcome") == [("made-up junk", "malformed")]
 
 
 def test_responses_may_land_as_json_lines(spark, tmp_path):

@@ -46,6 +46,24 @@ def test_the_highest_seq_supplies_the_whole_row_in_any_order(spark, tmp_path):
     assert rows_of(compact.log.scan(spark), "id", "dt", "temp_celsius") == expected
 
 
+def test_a_loaded_table_shuffles_only_the_dates_upserted_to_since(spark, tmp_path):
+    table = observation_table(str(tmp_path))
+    times = [at(), at(days=1), at(days=40), "not a time"]
+    export = frame(spark, [reading(1, time, float(n)) for n, time in enumerate(times)])
+    maintenance.seed_table(table, export)
+    assert "Exchange" not in table.read(spark)._jdf.queryExecution().executedPlan().toString()
+
+    _upsert(spark, table, reading(1, at(days=1), 11.0, seq=1))
+    assert rows_of(table.read(spark), "temp_celsius") == [(0.0,), (2.0,), (3.0,), (11.0,)]
+    _upsert(spark, table, reading(1, "not a time", 13.0, seq=2))
+    expected = [(0.0,), (2.0,), (11.0,), (13.0,)]
+    assert rows_of(table.read(spark), "temp_celsius") == expected
+    assert rows_of(table.read(spark, {date(2024, 4, 1), None}), "temp_celsius") == [(0.0,), (13.0,)]
+
+    maintenance.seed_table(table, export)
+    assert rows_of(table.read(spark), "temp_celsius") == expected
+
+
 def test_reading_some_dates_opens_only_their_folders(spark, tmp_path):
     table = observation_table(str(tmp_path))
     times = [at(), at(days=1), at(days=40), "not a time"]
