@@ -1,4 +1,4 @@
-"""Weather as episodes: spells of one condition, changes between conditions, and heat waves."""
+"""Weather as episodes: spells of one condition, changes between conditions, heat waves, records."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.analytics.rollups import local_date
-from aneroid.functions.times import HOUR, period_number, seconds_between
+from aneroid.functions.times import HOUR, calendar_date, period_number, seconds_between
 from aneroid.operators.readings import readings, temperature_readings
 from aneroid.operators.series import runs
 
@@ -47,8 +47,9 @@ def hourly_transitions(observations: DataFrame) -> DataFrame:
 
 def hot_spells(observations: DataFrame, celsius: float = 30, min_days: int = 3) -> DataFrame:
     """Heat waves: at least ``min_days`` local dates in a row that reach ``celsius``."""
+    hot = observations.dropna(subset=["timezone"]).where(F.col("temp_celsius") >= celsius)
     hot_days = (
-        temperature_readings(observations.dropna(subset=["timezone"]).where(F.col("temp_celsius") >= celsius))
+        temperature_readings(hot)
         .groupBy("id", local_date())
         .agg(F.max("celsius").alias("high"))
     )
@@ -67,3 +68,30 @@ def hot_spells(observations: DataFrame, celsius: float = 30, min_days: int = 3)
         .where(F.col("n_days") >= min_days)
         .drop("wave")
     )
+
+
+def broken_records(observations: DataFrame, min_days: int = 7) -> DataFrame:
+    """The UTC dates on which a station beat its highest or lowest temperature so far.
+
+    ``kind`` is ``high`` or ``low``. A record counts once ``min_days`` dates have come before it;
+    equalling one does not break it.
+    """
+    extremes = (
+        temperature_readings(observations)
+        .groupBy("id", calendar_date("observed_at").alias("obs_date"))
+        .agg(F.max("celsius").alias("high"), F.min("celsius").alias("low"))
+        .unpivot(["id", "obs_date"], ["high", "low"], "kind", "celsius")
+    )
+    mildness = F.when(F.col("kind") == "high", -F.col("celsius")).otherwise(F.col("celsius"))
+    in_order = Window.partitionBy("id", "kind").orderBy("obs_date")
+    standing = F.min(F.struct(mildness.alias("mildness"), "obs_date", "celsius"))
+    return (
+        extremes.withColumn("day_no", F.row_number().over(in_order))
+        .withColumn("record", standing.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .where((F.col("day_no") > min_days) & (mildness < F.col("record.mildness")))
+        .select(
+            *extremes.columns,
+            F.col("record.celsius").alias("previous_celsius"),
+            F.col("record.obs_date").alias("previous_date"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.functions.geo import great_circle_km
@@ -23,6 +23,8 @@ NEIGHBOUR_KM = 50
 MIN_NEIGHBOURS = 3
 
 _HOURS_PER_PACK = 7 * 24
+# No two thermometers agree better than this variance, in square degrees.
+_LEAST_VARIANCE = 0.01
 
 
 def nearest(stations: DataFrame, k: int = 3) -> DataFrame:
@@ -101,6 +103,60 @@ def correlations(
     )
 
 
+def _with_missed_hours(hours: DataFrame, max_missed: int) -> DataFrame:
+    """Add a row without ``celsius`` for each hour of the gaps of at most ``max_missed`` hours."""
+    hour = F.col("hour")
+    last_missed = F.lead(hour).over(Window.partitionBy("id").orderBy(hour)) - 1
+    return (
+        hours.withColumn("last", F.when(last_missed - hour <= max_missed, last_missed).otherwise(hour))
+        .withColumn("at", F.explode(F.sequence(hour, F.col("last"))))
+        .selectExpr("id", "at hour", "if(at = hour, celsius, NULL) celsius")
+    )
+
+
+def filled_gaps(
+    observations: DataFrame,
+    stations: DataFrame,
+    k: int = 3,
+    km: float = 100,
+    max_missed: int = 72,
+    min_shared: int = 12,
+) -> DataFrame:
+    """Estimate the hours that a station missed from its ``k`` stand-ins: the nearest within ``km``.
+
+    A stand-in gives its own temperature plus its usual difference from the station, learned over
+    at least ``min_shared`` hours. The steadier that difference, the more the stand-in weighs.
+    """
+    hours = materialize(
+        hourly_temperatures(observations).select(
+            "id", period_number("hour_start", HOUR).alias("hour"), "celsius"
+        )
+    )
+    stand_ins = nearest(stations, k).where(F.col("distance_km") <= km).select("id", "neighbour_id")
+    beside = (
+        _with_missed_hours(hours, max_missed)
+        .join(stand_ins, "id")
+        .join(hours.toDF("neighbour_id", "hour", "neighbour_celsius"), ["neighbour_id", "hour"])
+    )
+    pair = Window.partitionBy("id", "neighbour_id")
+    difference = F.col("celsius") - F.col("neighbour_celsius")
+    guesses = beside.withColumns(
+        {
+            "guess": F.col("neighbour_celsius") + F.avg(difference).over(pair),
+            "weight": 1 / (F.var_pop(difference).over(pair) + _LEAST_VARIANCE),
+            "n_shared": F.count(difference).over(pair),
+        }
+    )
+    return (
+        guesses.where(F.col("celsius").isNull() & (F.col("n_shared") >= min_shared))
+        .groupBy("id", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_stand_ins"),
+            (F.sum(F.col("weight") * F.col("guess")) / F.sum("weight")).alias("estimated_celsius"),
+        )
+    )
+
+
 def networks(stations: DataFrame, km: float = 30) -> DataFrame:
     """Group the placed stations into networks: those joined by chains of links of at most ``km``.
 

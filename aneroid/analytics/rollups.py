@@ -18,6 +18,9 @@ COMPASS_SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 # Each class of wind and the speed, in m/s, below which it lies.
 WIND_CLASSES = {"calm": 0.5, "light": 4, "moderate": 8, "strong": float("inf")}
 
+# A net wind below this many m/s is rounding error, and has no direction.
+_STILL_AIR = 1e-6
+
 
 def local_date() -> Column:
     """A reading's date on its station's own clock."""
@@ -181,6 +184,33 @@ def wind_frequencies(observations: DataFrame) -> DataFrame:
     )
 
 
+def daily_winds(observations: DataFrame) -> DataFrame:
+    """Each station's wind per UTC date, averaged as vectors so that 350° and 10° give north.
+
+    ``steadiness`` runs from 0, for winds that cancel out, to 1 for a wind from one direction.
+    """
+    speed, angle = F.col("wind_speed").cast("double"), F.radians("wind_deg")
+    days = (
+        readings(observations.where(is_plausible("wind_speed") & is_plausible("wind_deg")))
+        .groupBy("id", _obs_date())
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.avg(speed).alias("avg_wind_speed"),
+            F.avg(speed * F.sin(angle)).alias("east"),
+            F.avg(speed * F.cos(angle)).alias("north"),
+        )
+    )
+    net_speed = F.hypot("east", "north")
+    direction = (F.round(F.degrees(F.atan2("east", "north")), 3) + 360) % 360
+    return days.withColumns(
+        {
+            "net_wind_speed": net_speed,
+            "net_wind_deg": F.when(net_speed >= _STILL_AIR, direction),
+            "steadiness": F.try_divide(net_speed, F.col("avg_wind_speed")),
+        }
+    ).drop("east", "north")
+
+
 def day_and_night(observations: DataFrame) -> DataFrame:
     """Each station's mean temperature in daylight and in darkness, polar days left out."""
     sunrise, sunset, second = F.col("sys_sunrise"), F.col("sys_sunset"), F.unix_seconds("observed_at")

@@ -183,7 +183,11 @@ def daily_cycles(observations: DataFrame, min_readings: int = 24, min_hours: int
     angle = second_of_day("observed_at") * (2 * math.pi / DAY)
     hour_bit = F.call_function("shiftleft", F.lit(1), (second_of_day("observed_at") / HOUR).cast("int"))
     series = temperature_series(observations).select(
-        "id", F.cos(angle).alias("c"), F.sin(angle).alias("s"), F.col("celsius").alias("t"), hour_bit.alias("hour")
+        "id",
+        F.cos(angle).alias("c"),
+        F.sin(angle).alias("s"),
+        F.col("celsius").alias("t"),
+        hour_bit.alias("hour"),
     )
     products = ("cc", "cs", "ss", "ct", "st", "tt")
     moments = (
@@ -198,7 +202,8 @@ def daily_cycles(observations: DataFrame, min_readings: int = 24, min_hours: int
     )
     cc, cs, ss, ct, st, tt = map(F.col, products)
     determinant = cc * ss - cs * cs
-    cosine, sine = F.try_divide(ct * ss - st * cs, determinant), F.try_divide(st * cc - ct * cs, determinant)
+    cosine = F.try_divide(ct * ss - st * cs, determinant)
+    sine = F.try_divide(st * cc - ct * cs, determinant)
     amplitude = F.hypot(cosine, sine)
     peak_hour = (F.atan2(sine, cosine) * (12 / math.pi) + 24) % 24
     return moments.select(

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid import maintenance, schema
@@ -222,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(f"aneroid {args.command}"), args)
-    except TableReadError as error:
+    except (TableReadError, AnalysisException, StreamingQueryException) as error:
         logger.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

@@ -145,7 +145,8 @@ def rank_station_days(observations: DataFrame, stations: DataFrame) -> DataFrame
     for row in ordinary:
         scatter = max(row.high - row.typical, _SYMPTOMS[row.symptom])
         score = F.round((F.col(row.symptom) - row.typical) / scatter, 4)
-        scores.append(F.when(score > 0, F.struct(score.alias("score"), F.lit(row.symptom).alias("symptom"))))
+        named = F.struct(score.alias("score"), F.lit(row.symptom).alias("symptom"))
+        scores.append(F.when(score > 0, named))
 
     scored = days.select(*_STATION_DAY, "n_readings", F.array_max(F.array(*scores)).alias("worst"))
     score = F.col("worst.score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.analytics import changes, feed, quality
+from aneroid.analytics import changes, feed, quality, repair
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import load
 from aneroid.sources.snapshots import store
@@ -39,6 +39,11 @@ def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.missing_offsets(load(spark, data_dir, "topic_messages"))
 
 
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, rejects and bytes per topic partition and hour, for sizing the consumer."""
+    return feed.throughput(load(spark, data_dir, "topic_messages"))
+
+
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, and how often out of order, each station's messages arrive."""
     return feed.arrival_delays(load(spark, data_dir, "topic_messages"))
@@ -77,6 +82,15 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(quality.impossible_values(observations), f"{workspace}/violations")
 
 
+def repair_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table with misspelled times and mistaken units mended, and list the mended rows."""
+    mended = repair.mend_units(repair.mend_times(load(spark, data_dir, "observations")))
+    changed = store(mended, new_workspace(spark, "repaired")).dropna(
+        "all", subset=["stored_dt", "stored_temp"]
+    )
+    return changed.select("id", "dt", "stored_dt", "temp", "temp_celsius", "stored_temp")
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than four hours in each station's series."""
     return quality.silences(load(spark, data_dir, "observations"))

@@ -45,6 +45,11 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.wind_frequencies(_observations(spark, data_dir))
 
 
+def daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's net wind per day: its speed, its direction and how steady it was."""
+    return rollups.daily_winds(_observations(spark, data_dir))
+
+
 def day_night_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean temperature in daylight and in darkness."""
     return rollups.day_and_night(_observations(spark, data_dir))
@@ -100,6 +105,11 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.hot_spells(_observations(spark, data_dir))
 
 
+def temperature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a station broke its own record high or low, with the record it broke."""
+    return episodes.broken_records(_observations(spark, data_dir))
+
+
 def temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact temperature percentiles per station."""
     return statistics.percentiles(_observations(spark, data_dir))

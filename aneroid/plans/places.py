@@ -34,6 +34,11 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.correlations(*_network(spark, data_dir))
 
 
+def fill_missed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the temperature in the hours that a station missed, from its nearest stations."""
+    return neighbours.filled_gaps(*_network(spark, data_dir))
+
+
 def precipitation_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas of rain and snow traced through space and time, with their duration and reach."""
     return neighbours.wet_systems(*_network(spark, data_dir))

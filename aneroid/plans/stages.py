@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aneroid import maintenance
 from aneroid.functions import documents, labels, measures, noise, times
@@ -170,12 +171,11 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic in several runs that share their progress; every row that was written."""
     folder = new_workspace(spark, "resumed")
     table = observations.observation_table(f"{folder}/observations")
-    replay(
-        _topic(data_dir).scan_messages(spark),
-        "seq",
-        f"{folder}/topic",
-        lambda messages: consumer.upsert_sink(ingest.flat_conditions(messages), table, f"{folder}/progress"),
-    )
+
+    def run(messages: DataFrame) -> StreamingQuery:
+        return consumer.upsert_sink(ingest.flat_conditions(messages), table, f"{folder}/progress")
+
+    replay(_topic(data_dir).scan_messages(spark), "seq", f"{folder}/topic", run)
     return table.log.scan(spark).select("seq", "id", "dt", "temp_celsius")
 
 
@@ -190,7 +190,8 @@ def dedup_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and all polls in one table."""
-    return history.union_snapshots(load(spark, data_dir, "observations"), load(spark, data_dir, "table_polls"))
+    stored, polls = load(spark, data_dir, "observations"), load(spark, data_dir, "table_polls")
+    return history.union_snapshots(stored, polls)
 
 
 def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

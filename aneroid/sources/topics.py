@@ -77,11 +77,13 @@ class KafkaTopic:
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """The stream of messages from the earliest retained one on."""
         reader = spark.readStream.format("kafka").options(**self.read_options)
-        return from_kafka(reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch).load())
+        limits = {"maxOffsetsPerTrigger": self.max_messages_per_batch, **_one_task_per_core(spark)}
+        return from_kafka(reader.options(**limits).load())
 
     def scan_messages(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
-        return from_kafka(spark.read.format("kafka").options(**self.read_options).load())
+        reader = spark.read.format("kafka").options(**self.read_options, **_one_task_per_core(spark))
+        return from_kafka(reader.load())
 
     def publish_messages(self, messages: DataFrame) -> None:
         """Send each ``value``. There is no key, so a busy station fills no single partition."""
@@ -91,6 +93,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def _one_task_per_core(spark: SparkSession) -> dict[str, int]:
+    """Split offset ranges, so that neither few partitions nor one busy one holds up the parsing."""
+    return {"minPartitions": spark.sparkContext.defaultParallelism}
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages.
 

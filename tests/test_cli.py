@@ -57,6 +57,7 @@ def test_the_condition_log_feeds_the_live_jobs(spark, run, tmp_path):
 
 def test_a_failed_read_gives_a_failure_status(run):
     run("dashboard --table @in", status=1)
+    run("ingest --topic @mistyped --table @table --progress @progress", status=1)
 
 
 def test_named_queries_can_be_listed_and_run(run, sample_dir):

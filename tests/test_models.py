@@ -130,6 +130,8 @@ def test_planted_faults_rank_first_under_their_symptoms(spark):
 
     assert len(ranked) == 8 * 8 + 1
     worst = ranked[ranked["fault_rank"] <= 4].sort_values("id")
-    assert list(zip(worst["id"], (day.day - 1 for day in worst["obs_date"]))) == [(0, 2), (1, 3), (2, 4), (3, 5)]
-    assert worst["symptom"].iloc[[0, 1, 3]].tolist() == ["thermometer_biased", "thermometer_stuck", "impossible_values"]
+    days = [day.day - 1 for day in worst["obs_date"]]
+    assert list(zip(worst["id"], days)) == [(0, 2), (1, 3), (2, 4), (3, 5)]
+    symptoms = worst["symptom"].iloc[[0, 1, 3]].tolist()
+    assert symptoms == ["thermometer_biased", "thermometer_stuck", "impossible_values"]
     assert ranked.loc[ranked["fault_rank"] > 4, "fault_score"].max() < 3 < worst["fault_score"].min()

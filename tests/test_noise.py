@@ -94,7 +94,8 @@ def test_the_jitter_stages_cover_the_whole_table(spark, awkward_dir):
     floats, integers = stages.perturb_float(spark, awkward_dir), stages.perturb_int(spark, awkward_dir)
     assert floats.count() == integers.count() == n_rows
     assert floats.where("abs(noisy_wind_speed - wind_speed) > 0.5").isEmpty()
-    assert rows_of(integers.selectExpr("abs(humidity) - abs(noisy_humidity) d").distinct()) == [(None,), (0,), (1,)]
+    steps = integers.selectExpr("abs(humidity) - abs(noisy_humidity)").distinct()
+    assert rows_of(steps) == [(None,), (0,), (1,)]
     drift = _sorted(stages.cumulative_drift(spark, awkward_dir)).groupby("id")
     assert drift["drifted_temp_celsius"].diff().abs().max() <= 0.5
     assert (drift["drifted_temp_celsius"].first() == drift["temp_celsius"].first()).all()

@@ -134,10 +134,11 @@ def _scattered(seed: int, n_crowded: int) -> list[dict]:
 )
 def test_nearest_stations_at_any_distance(spark, stations):
     found = rows_of(neighbours.nearest(station_frame(spark, stations)))
+    others = {a["id"]: sorted((_km(a, b), b["id"]) for b in stations if b is not a) for a in stations}
     expected = [
-        (a["id"], place, other, pytest.approx(km, abs=1e-3))
-        for a in stations
-        for place, (km, other) in enumerate(sorted((_km(a, b), b["id"]) for b in stations if b is not a)[:3], 1)
+        (number, place, other, pytest.approx(km, abs=1e-3))
+        for number, by_distance in others.items()
+        for place, (km, other) in enumerate(by_distance[:3], 1)
     ]
     assert found == expected
 
@@ -165,8 +166,10 @@ def test_neighbour_medians_in_and_around_a_tight_cluster(spark):
     rng = random.Random(7)
     island = [station(1000 + n, rng.gauss(-40, 0.02), rng.gauss(60, 0.02)) for n in range(300)]
     stations = _scattered(7, 100) + island
-    values = {(s["id"], hour): float(rng.randrange(40)) for s in stations for hour in (0, 1) if rng.random() < 0.8}
-    table = spark.createDataFrame([(*key, value) for key, value in values.items()], "id long, hour int, celsius double")
+    reported = [(s["id"], hour) for s in stations for hour in (0, 1) if rng.random() < 0.8]
+    values = {key: float(rng.randrange(40)) for key in reported}
+    rows = [(*key, value) for key, value in values.items()]
+    table = spark.createDataFrame(rows, "id BIGINT, hour INT, celsius DOUBLE")
     placed = spatial.placed_stations(station_frame(spark, stations))
 
     expected = []

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from aneroid.analytics import homogenise, isotherms, sketches, statistics, timeseries
+from aneroid.analytics import homogenise, isotherms, neighbours, rollups, sketches, statistics, timeseries
 from aneroid.sources.datasets import load
 from tests.builders import at, frame, reading, rows_of, station, station_frame
 from tests.comparison import duckdb_over
@@ -36,7 +36,8 @@ def test_clipping_is_exact_however_coarse_the_bins(spark, n_bins):
         [5.0],
     ]
     series = [list(map(_single, values)) for values in series]
-    rows = [reading(s, at(i), v) for s, values in enumerate(series) for i, v in enumerate([*values, math.nan])]
+    padded = [[*values, math.nan] for values in series]
+    rows = [reading(s, at(i), v) for s, values in enumerate(padded) for i, v in enumerate(values)]
     found = rows_of(statistics.clipped_means(frame(spark, rows), n_bins=n_bins))
     assert found == [pytest.approx((number, *_clip(values))) for number, values in enumerate(series)]
 
@@ -80,7 +81,8 @@ def test_the_daily_cycle_is_the_least_squares_fit(spark, awkward_dir):
             level, b, c = weights = np.linalg.lstsq(design, rows["t"], rcond=None)[0]
             peak = math.atan2(c, b) * 12 / math.pi % 24 if math.hypot(b, c) > 1e-6 else None
             error = math.sqrt(((design @ weights - rows["t"]) ** 2).mean())
-            expected.append(pytest.approx((number, len(rows), level, math.hypot(b, c), peak, error), abs=1e-7))
+            fit = (number, len(rows), level, math.hypot(b, c), peak, error)
+            expected.append(pytest.approx(fit, abs=1e-7))
     assert rows_of(statistics.daily_cycles(load(spark, awkward_dir, "observations"))) == expected
 
 
@@ -111,7 +113,8 @@ def _field(spark, centre_lon: float, temperature) -> tuple:
     stations = [station(n, y, (centre_lon + x + 180) % 360 - 180) for n, (y, x) in enumerate(offsets)]
     rows = [reading(n, at(), temperature(y, x)) for n, (y, x) in enumerate(offsets)]
     odd = [station(-1, None, None), station(-2, 90.0, 0.0)]
-    return frame(spark, [*rows, reading(-1, at(), 50.0), reading(-2, at(), -30.5)]), station_frame(spark, stations + odd)
+    rows += [reading(-1, at(), 50.0), reading(-2, at(), -30.5)]
+    return frame(spark, rows), station_frame(spark, stations + odd)
 
 
 def test_isotherms_of_a_slope_run_east_to_west_with_the_warm_side_on_the_left(spark):
@@ -129,7 +132,8 @@ def test_isotherms_close_around_a_warm_spot_on_the_date_line(spark):
     assert ring["is_closed"].all() and set(ring["line_no"]) == {1}
     assert (ring["start_lon"] - ring["end_lon"]).abs().max() < 0.2
     starts, ends = (
-        sorted(zip(ring[f"{end}_lat"].round(9), (ring[f"{end}_lon"] % 360).round(9))) for end in ("start", "end")
+        sorted(zip(ring[f"{end}_lat"].round(9), (ring[f"{end}_lon"] % 360).round(9)))
+        for end in ("start", "end")
     )
     assert starts == ends
 
@@ -161,3 +165,33 @@ def test_a_lasting_shift_is_removed_but_a_bad_day_and_a_steady_bias_are_not(spar
     assert len(adjusted) == len(rows)
     remainder = np.array([value for number, _, value in adjusted if number == 0]) - weather
     assert remainder.mean() == pytest.approx(10 - 1.5, abs=0.2) and remainder.std() < 0.3
+
+
+def test_missed_hours_are_filled_close_to_the_held_back_values(spark):
+    rng = random.Random(8)
+    weather = np.cumsum([rng.gauss(0, 1) for _ in range(240)])
+    bias, scatter = (0.0, 3.0, -2.0, 1.0, 0.0), (0.1, 0.1, 0.1, 5.0, 0.1)
+    truth = {(s, h): w + bias[s] + rng.gauss(0, scatter[s]) for s in range(5) for h, w in enumerate(weather)}
+    short_gap, long_gap = range(20, 50), range(100, 173)
+    held_back = {(s, hour) for s in (0, 4) for hour in (*short_gap, *long_gap)}
+    rows = [reading(s, at(hours=h), value) for (s, h), value in truth.items() if (s, h) not in held_back]
+    stations = station_frame(spark, [station(s, 0.1 * s + 30 * (s == 4), 0.0) for s in range(5)])
+
+    filled = neighbours.filled_gaps(frame(spark, [*rows, reading(0, at(hours=30), math.nan)]), stations)
+    assert rows_of(filled) == [
+        (0, at(hours=hour), 3, pytest.approx(truth[0, hour], abs=0.5)) for hour in short_gap
+    ]
+
+
+def test_winds_are_averaged_as_vectors(spark):
+    directions = {1: (350, 10), 2: (90, 270), 3: (225, 225)}
+    rows = [
+        reading(number, at(i), wind_speed=4.0, wind_deg=degrees)
+        for number, pair in directions.items()
+        for i, degrees in enumerate(pair)
+    ]
+    assert rows_of(rollups.daily_winds(frame(spark, rows)), "id", "net_wind_deg", "steadiness") == [
+        (1, 0.0, pytest.approx(math.cos(math.radians(10)))),
+        (2, None, pytest.approx(0, abs=1e-9)),
+        (3, 225.0, pytest.approx(1)),
+    ]

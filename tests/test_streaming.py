@@ -80,7 +80,8 @@ def test_history_and_summary(spark, tmp_path, awkward_dir):
     assert_matches_sql(history, SQL["stream_history"], awkward_dir)
 
     summaries = dashboard.summary_table(str(tmp_path))
-    start(stream_files(spark, land(tmp_path / "table_polls", [], schema.POLL), schema.POLL), str(tmp_path)).awaitTermination()
+    inbox = land(tmp_path / "table_polls", [], schema.POLL)
+    start(stream_files(spark, inbox, schema.POLL), str(tmp_path)).awaitTermination()
     assert list(summaries.versions(spark)) == [0, 1, 2, 3]
     after_empty_poll = summaries.read(spark).select("id", "n_obs", "last_dt", "avg_temp_celsius", "latest.*")
     assert_matches_sql(after_empty_poll, SQL["stream_summary"], awkward_dir)

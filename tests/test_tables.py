@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from aneroid import maintenance, session
-from aneroid.analytics import feed, quality
+from aneroid.analytics import feed, quality, repair
 from aneroid.schema import LONG, MESSAGE, OBSERVATION, STATION, WRITE, record
 from aneroid.sources.cassandra import CassandraTable
 from aneroid.sources.observations import (
@@ -136,7 +136,8 @@ def test_archiving_again_adds_only_what_has_aged_since(spark, tmp_path):
     folder = str(tmp_path)
 
     def counts() -> list[int]:
-        return [maintenance.archive_table(folder).scan(spark).count(), maintenance.live_table(folder).read(spark).count()]
+        areas = maintenance.archive_table(folder).scan(spark), maintenance.live_table(folder).read(spark)
+        return [area.count() for area in areas]
 
     for _ in range(2):
         maintenance.archive_before(frame(spark, rows), dt(at(days=2)), folder)
@@ -185,6 +186,30 @@ def test_cleaning_blanks_only_the_impossible_values(spark):
     assert rows_of(cleaned, "temp_celsius", "humidity", "wind_speed", "pressure") == [(60.0, None, None, 850)]
 
 
+def test_mending_times_keeps_every_row_and_one_row_per_key(spark):
+    # Made-up misspellings: two of a free second, one of a taken second and one of no real time.
+    texts = ["1711929605", "01/04/2024 00:00:05", "2024-04-01T00:00:00Z", "31/02/2024 00:00:00", dt(at())]
+    mended = repair.mend_times(frame(spark, [reading(1, text) for text in texts]))
+    assert rows_of(mended, "dt", "stored_dt") == [
+        ("1711929605", None),
+        ("2024-04-01 00:00:00", None),
+        ("2024-04-01 00:00:05", "01/04/2024 00:00:05"),
+        ("2024-04-01T00:00:00Z", None),
+        ("31/02/2024 00:00:00", None),
+    ]
+
+
+def test_celsius_sent_as_kelvin_is_mended_only_if_the_reading_bears_it_out(spark):
+    sent = [(21.5, 294.0), (0.0, 305.0), (21.5, None), (294.5, 294.0)]
+    rows = [reading(n, at(), -1.0, temp=temp, feels_like=felt) for n, (temp, felt) in enumerate(sent)]
+    assert rows_of(repair.mend_units(frame(spark, rows)), "id", "temp", "temp_celsius", "stored_temp") == [
+        (0, pytest.approx(294.65), 21.5, 21.5),
+        (1, 0.0, -1.0, None),
+        (2, 21.5, -1.0, None),
+        (3, 294.5, -1.0, None),
+    ]
+
+
 def test_reading_a_missing_topic_fails_and_creates_nothing(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "mistyped"))
     for read in (topic.read_messages, topic.scan_messages):
