@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aneroid.functions import geo
 from aneroid.session import materialize
 
-_MEMBERS_PER_BLOCK = 256
+_PATCH_LANES = 256
 # Cube widths for the nearest-station search: from under a millimetre to the whole Earth.
 _SEARCH_WIDTHS_KM = [4.0**level for level in range(-10, 8)]
 _COARSE_KM = 64
@@ -36,7 +36,7 @@ class PatchIndex:
 
     A *patch* is a cube so small that all its members are within reach of one another. A search
     first tests the bounding boxes of the patches around it, and opens only those it must. A
-    crowded patch is opened in blocks, which go to different tasks.
+    patch's members are dealt into lanes, so a crowded one is opened by many tasks.
     """
 
     def __init__(self, members: DataFrame, km: float) -> None:
@@ -49,11 +49,12 @@ class PatchIndex:
             F.col("id").alias("neighbour_id"),
             F.col("point").alias("neighbour_point"),
             weight.alias("neighbour_weight"),
+            F.pmod(F.hash("id"), F.lit(_PATCH_LANES)).alias("_lane"),
         )
         self._patches = self._members.groupBy("patch").agg(
             geo.bounding_box("neighbour_point").alias("_box"),
             F.sum("neighbour_weight").alias("_patch_weight"),
-            F.ceil(F.count("*") / _MEMBERS_PER_BLOCK).cast("int").alias("_n_blocks"),
+            F.collect_set("_lane").alias("_lanes"),
         )
 
     @property
@@ -97,11 +98,9 @@ class PatchIndex:
         )
 
     def _open(self, near: DataFrame) -> DataFrame:
-        block = F.pmod(F.hash("neighbour_id"), F.col("_n_blocks"))
-        members = self._members.join(self._patches.select("patch", "_n_blocks"), "patch")
         return (
-            near.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
-            .join(members.withColumn("_block", block).drop("_n_blocks"), ["patch", "_block"])
+            near.withColumn("_lane", F.explode("_lanes"))
+            .join(self._members, ["patch", "_lane"])
             .where(geo.chord("point", "neighbour_point") <= self._reach)
         )
 

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over a stored table until it has caught up."""
+"""The streaming jobs, each run over a stored table until it has caught up.
+
+All of a table's files arrive in one batch, so the order that some jobs need of their batches holds.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import load, stream
 from aneroid.streaming import alerts, board, dashboard, lookups, sessions, windows
-from aneroid.streaming.runner import replay
 
 
 def dashboard_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's average, time span and latest values current as polls arrive."""
     folder = new_workspace(spark, "live_summary")
-    replay(
-        load(spark, data_dir, "table_polls"),
-        "poll",
-        f"{folder}/inbox",
-        lambda polls: dashboard.stream_summary(polls, folder, every=None),
-    )
+    dashboard.stream_summary(stream(spark, data_dir, "table_polls"), folder, every=None).awaitTermination()
     return dashboard.summary_table(folder).read(spark).selectExpr(
         "id",
         "n_obs",
@@ -35,12 +32,7 @@ def dashboard_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each polled reading once, when it is first seen."""
     folder = new_workspace(spark, "history")
-    replay(
-        load(spark, data_dir, "table_polls"),
-        "poll",
-        f"{folder}/inbox",
-        lambda polls: dashboard.stream_history(polls, folder),
-    )
+    dashboard.stream_history(stream(spark, data_dir, "table_polls"), folder).awaitTermination()
     history = dashboard.history_table(folder).scan(spark).drop("batch_id")
     return history.withColumn("first_poll", history.first_poll.cast("int"))
 
@@ -70,12 +62,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that open when a station freezes and clear after a real thaw."""
     folder = new_workspace(spark, "frost_alerts")
-    replay(
-        load(spark, data_dir, "sink_writes").select(*alerts.INPUT_COLUMNS),
-        "seq",
-        f"{folder}/inbox",
-        lambda writes: alerts.start_frost_alerts(writes, folder),
-    )
+    alerts.start_frost_alerts(stream(spark, data_dir, "sink_writes"), folder).awaitTermination()
     return alerts.alert_table(folder).read(spark).drop("batch_id")
 
 

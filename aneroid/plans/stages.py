@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,9 +258,10 @@ def average_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live summary's average and all its card values, once the polls so far are taken in."""
+    """The live summary's average and card values, after taking in the polls over several runs."""
     folder = new_workspace(spark, "summary")
-    dashboard.stream_summary(stream(spark, data_dir, "table_polls"), folder, every=None).awaitTermination()
+    run = partial(dashboard.stream_summary, folder=folder, every=None)
+    replay(load(spark, data_dir, "table_polls"), "poll", f"{folder}/inbox", run)
     summaries = dashboard.summary_table(folder).read(spark)
     return summaries.select("id", "n_obs", "last_dt", "avg_temp_celsius", "latest.*")
 

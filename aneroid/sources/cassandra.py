@@ -41,7 +41,10 @@ class CassandraTable:
             spark.sql(statement)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store the rows with ``seq`` as their write time, so the highest ``seq`` wins."""
+        """Store the rows with ``seq`` as their write time, so the highest ``seq`` wins.
+
+        Such write times do not follow the clock: an edit by hand must name a higher one.
+        """
         rows.select(*FLAT_COLUMNS, "seq").writeTo(self.name).option("writetime", "seq").append()
 
     def read(self, spark: SparkSession) -> DataFrame:

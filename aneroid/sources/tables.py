@@ -6,7 +6,6 @@ nothing, and readers never see a table in the middle of being replaced.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -142,29 +141,8 @@ class KeyedTable:
     def ensure_table(self, spark: SparkSession) -> None:
         """Create the folder, the namespace and the table where absent. Stored rows stay."""
         folders.make_folder(spark, self.log.path)
-        if self.name is None:
-            return
-        namespace, _, _ = self.name.rpartition(".")
-        location = folders.matching(spark, self.log.path)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{posixpath.dirname(location)}'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_log ({self.log.stored_schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({self.log.partition_column}) LOCATION '{location}'"
-        )
-        described = spark.sql(f"DESCRIBE EXTENDED {self.name}_log").where("col_name = 'Location'")
-        if folders.matching(spark, described.first().data_type) != [location]:
-            raise ValueError(f"{self.name} already names a table in another folder")
-        order = ", ".join(filter(None, [f"{self.version} DESC NULLS LAST", self.tiebreak]))
-        ranked = (
-            f"SELECT *, row_number() OVER (PARTITION BY obs_date, {', '.join(self.key)} "
-            f"ORDER BY {order}) AS version_rank FROM {self.name}_log"
-        )
-        columns = ", ".join(dict.fromkeys([*self.log.schema.names, "obs_date"]))
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
-            f"SELECT {columns} FROM ({ranked}) WHERE version_rank = 1"
-        )
-        spark.catalog.recoverPartitions(f"{self.name}_log")
+        if self.name is not None:
+            self._register(spark)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows. Each replaces the whole stored row of its key unless that is newer."""
@@ -209,6 +187,31 @@ class KeyedTable:
         order = [F.desc_nulls_last(self.version), *filter(None, [self.tiebreak])]
         return first_per_key(rows, self.key, order)
 
+    def _register(self, spark: SparkSession) -> None:
+        """Declare the files as the table ``<name>_log``, and their winners as the view ``name``."""
+        namespace, _, _ = self.name.rpartition(".")
+        location = folders.matching(spark, self.log.path)[0]
+        # Dropping a namespace deletes its folder, so it gets one that holds nothing else.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}/_namespace'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name}_log ({self.log.stored_schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY ({self.log.partition_column}) LOCATION '{location}'"
+        )
+        described = spark.sql(f"DESCRIBE EXTENDED {self.name}_log").where("col_name = 'Location'")
+        if folders.matching(spark, described.first().data_type) != [location]:
+            raise ValueError(f"{self.name} already names a table in another folder")
+        order = ", ".join(filter(None, [f"{self.version} DESC NULLS LAST", self.tiebreak]))
+        ranked = (
+            f"SELECT *, row_number() OVER (PARTITION BY obs_date, {', '.join(self.key)} "
+            f"ORDER BY {order}) AS version_rank FROM {self.name}_log"
+        )
+        columns = ", ".join(dict.fromkeys([*self.log.schema.names, "obs_date"]))
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
+            f"SELECT {columns} FROM ({ranked}) WHERE version_rank = 1"
+        )
+        spark.catalog.recoverPartitions(f"{self.name}_log")
+
     def _append(self, log: DatedTable, rows: DataFrame) -> None:
         spark = rows.sparkSession
         known = log.partitions(spark) if self.name else None

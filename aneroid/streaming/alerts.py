@@ -22,8 +22,6 @@ from aneroid.sources.snapshots import Snapshots
 from aneroid.sources.tables import DatedTable, KeyedTable
 from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch
 
-INPUT_COLUMNS = ("seq", "pos", "id", "dt", "temp_celsius")
-
 _BEFORE_ANY_SEQ = -(2**63)
 _ALERT = record(
     id=LONG,

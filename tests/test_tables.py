@@ -85,6 +85,16 @@ def test_creating_the_table_again_keeps_its_rows_even_for_a_new_catalog(spark, t
         assert rows_of(spark.table(name), "id", "temp_celsius") == [(1, 2.0)]
 
 
+def test_dropping_the_namespace_leaves_the_stored_rows(spark, tmp_path):
+    table = observation_table(str(tmp_path / "table"), name="dropped.readings")
+    table.ensure_table(spark)
+    for seq in (1, 2):
+        _upsert(spark, table, reading(seq, at(), seq=seq))
+        assert spark.table(table.name).count() == seq
+    spark.sql("DROP DATABASE dropped CASCADE")
+    assert rows_of(scan_table(spark, table.log.path), "id") == [(1,), (2,)]
+
+
 def test_a_name_that_belongs_to_another_folder_is_refused(spark, tmp_path):
     observation_table(str(tmp_path / "a"), name="taken.readings").ensure_table(spark)
     with pytest.raises(ValueError, match="taken.readings"):
