@@ -37,7 +37,6 @@ _ACCEPTED_KINDS = {
     "float": _NUMBER_KINDS,
     "double": _NUMBER_KINDS,
     "string": f"STRING|{_NUMBER_KINDS}",
-    "struct": "OBJECT",
 }
 
 
@@ -58,17 +57,18 @@ def parse_observation(text: str, schema: T.StructType = MESSAGE_DOCUMENT) -> Col
     quick = f"from_json({wrapped}, '{envelope.simpleString()}', {_STRICT_JSON})"
     well_formed = f"from_json({wrapped}, 'closed BOOLEAN', {_STRICT_JSON}).closed"
     first = "get(quick.documents, 0)"
+    untyped = T.ArrayType(_with_variant_leaves(schema)).simpleString()
+    careful = f"try_variant_get(try_parse_json({wrapped}), '$.documents', '{untyped}')"
     texts = ", ".join(["''", *_text_fields(first, schema)])
     looks_like_json = rf"concat_ws('\n', {texts}) RLIKE r'\n(?:[{{\[]|true|false)'"
     return F.expr(
         f"""transform(array({quick}), quick -> CASE
             WHEN quick.misfit IS NULL AND NOT {looks_like_json}
                 THEN if(quick.closed AND size(quick.documents) = 1, {first}, NULL)
-            WHEN {well_formed} THEN transform(array(try_parse_json({wrapped})), careful -> CASE
+            WHEN {well_formed} THEN transform(array({careful}), careful -> CASE
                 -- Of well-formed texts, only those that repeat a key give no variant.
                 WHEN careful IS NULL THEN if(size(quick.documents) = 1, {first}, NULL)
-                WHEN try_variant_get(careful, '$.documents[1]') IS NULL
-                    THEN {_read_field("careful", "$.documents[0]", schema)}
+                WHEN size(careful) = 1 THEN {_typed("careful[0]", schema)}
             END)[0]
         END)[0]"""
     )
@@ -83,19 +83,23 @@ def _text_fields(value: str, kind: T.DataType) -> Iterator[str]:
             yield from _text_fields(f"{value}.`{field.name}`", field.dataType)
 
 
-def _read_field(variant: str, path: str, kind: T.DataType) -> str:
-    """SQL for the part of a variant at ``path``, as ``kind``; null if it is of another kind."""
+def _with_variant_leaves(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.ArrayType):
-        element = _read_field("element", "$", kind.elementType)
-        elements = f"try_variant_get({variant}, '{path}', 'array<variant>')"
-        return f"transform({elements}, element -> {element})"
+        return T.ArrayType(_with_variant_leaves(kind.elementType))
     if isinstance(kind, T.StructType):
-        fields = [f"'{f.name}', {_read_field(variant, f'{path}.{f.name}', f.dataType)}" for f in kind]
-        value = f"named_struct({', '.join(fields)})"
-    else:
-        value = f"try_variant_get({variant}, '{path}', '{kind.simpleString()}')"
-    found = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    return f"if({found} RLIKE '^(?:{_ACCEPTED_KINDS[kind.typeName()]})', {value}, NULL)"
+        return record(**{field.name: _with_variant_leaves(field.dataType) for field in kind})
+    return T.VariantType()
+
+
+def _typed(value: str, kind: T.DataType) -> str:
+    """SQL that turns a value with variant leaves into ``kind``; a leaf of another kind is null."""
+    if isinstance(kind, T.ArrayType):
+        return f"transform({value}, element -> {_typed('element', kind.elementType)})"
+    if isinstance(kind, T.StructType):
+        fields = [f"'{f.name}', {_typed(f'{value}.`{f.name}`', f.dataType)}" for f in kind]
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    fits = f"schema_of_variant({value}) RLIKE '^(?:{_ACCEPTED_KINDS[kind.typeName()]})'"
+    return f"if({fits}, try_variant_get({value}, '$', '{kind.simpleString()}'), NULL)"
 
 
 def is_mistyped(value: Column, type_name: Column) -> Column:

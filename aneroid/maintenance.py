@@ -12,7 +12,7 @@ from aneroid.operators.readings import readings, temperature_readings
 from aneroid.schema import DATE, DOUBLE, FLAT_COLUMNS, LONG, OBSERVATION, record
 from aneroid.session import materialize
 from aneroid.sources.snapshots import Snapshots, store
-from aneroid.sources.tables import DatedTable, KeyedTable
+from aneroid.sources.tables import DatedTable, KeyedTable, distinct_dates
 
 _STATION_DAY = ["id", "obs_date"]
 _DAILY = record(
@@ -141,10 +141,13 @@ def refresh_daily_rollup(observations: DataFrame, writes: DataFrame, path: str)
     """
     written = _with_date(readings(writes.dropna(subset=["id"])))
     touched = written.groupBy(*_STATION_DAY).agg(F.max("seq").alias("last_seq"))
-    stored = _with_date(readings(observations)).join(touched, _STATION_DAY, "left_semi")
+    on_touched_dates = F.col("obs_date").isin(distinct_dates(written, F.col("obs_date")))
+    stored = _with_date(readings(observations)).where(on_touched_dates)
     columns = ["id", "dt", "temp_celsius"]
-    versions = stored.select(*columns).unionByName(
-        written.select(*columns, "seq", "pos"), allowMissingColumns=True
+    versions = (
+        stored.join(touched, _STATION_DAY, "left_semi")
+        .select(*columns)
+        .unionByName(written.select(*columns, "seq", "pos"), allowMissingColumns=True)
     )
     days = touched.join(_daily_statistics(dedup_last_write(versions)), _STATION_DAY, "left")
     _rollup_table(path).upsert(days.fillna({"n_readings": 0}))

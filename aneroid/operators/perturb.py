@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from aneroid.functions.measures import finite, is_finite
 from aneroid.functions.noise import DEFAULT_SEED, perturb_float, perturb_int, uniform_noise
+from aneroid.functions.times import DAY, period_number
+from aneroid.operators.joins import attach
 from aneroid.operators.series import Total, running_totals
 
 # How far the noise may move each measure, in the measure's own unit.
@@ -27,11 +29,10 @@ INTEGER_NOISE = {
 
 
 def _mark_first(readings: DataFrame) -> DataFrame:
-    """Add ``is_first``. The join includes the time, which spreads a busy station over all tasks."""
-    firsts = readings.groupBy("id").agg(
-        F.min("observed_at").alias("observed_at"), F.lit(True).alias("is_first")
-    )
-    return readings.join(firsts, ["id", "observed_at"], "left")
+    """Add ``is_first``: whether the reading is its station's earliest."""
+    firsts = readings.groupBy("id").agg(F.min("observed_at").alias("first_at"))
+    marked = attach(readings, firsts, ["id"], lane=period_number("observed_at", DAY))
+    return marked.withColumn("is_first", F.col("observed_at") == F.col("first_at"))
 
 
 def cumulative_drift(

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aneroid.functions.documents import parse_observation
 from aneroid.operators import ingest
-from aneroid.schema import FLAT_COLUMNS, MESSAGE, RESPONSE, STATION_KEY
+from aneroid.schema import FLAT_COLUMNS, FLOAT, INT, MESSAGE, MESSAGE_DOCUMENT, RESPONSE, STATION_KEY, TEXT
 from tests.builders import at, document, frame, message, response, rows_of
 
 WHOLE = json.dumps(document())
@@ -52,6 +55,8 @@ READ_AS = {
     '{"name": "Ålesund \\ud83c\\udf27"}': {"name": "Ålesund 🌧"},
 }
 
+STRANGERS = [None, True, 7, -2.5, 2**31, 2**63, "", "12", "NaN", "-INF", "[x", [], [1], [{}], {}, {"id": 1}]
+
 
 def _parse(spark, texts) -> dict:
     table = spark.createDataFrame([(text,) for text in texts], "text STRING")
@@ -67,6 +72,39 @@ def test_only_the_mistyped_field_is_null(spark):
     assert _parse(spark, READ_AS) == READ_AS
 
 
+def _scrambled(value, rng: random.Random):
+    """A made-up corruption: now and then a part of the value becomes something of another kind."""
+    if rng.random() < 0.04:
+        return rng.choice(STRANGERS)
+    if isinstance(value, dict):
+        return {key: _scrambled(part, rng) for key, part in value.items() if rng.random() > 0.02}
+    return [_scrambled(part, rng) for part in value] if isinstance(value, list) else value
+
+
+def _as_declared(value, kind: T.DataType):
+    if isinstance(kind, T.StructType):
+        is_object = isinstance(value, dict)
+        return {f.name: _as_declared(value.get(f.name), f.dataType) for f in kind} if is_object else None
+    if isinstance(kind, T.ArrayType):
+        return [_as_declared(part, kind.elementType) for part in value] if isinstance(value, list) else None
+    if kind == TEXT:
+        return str(value) if type(value) in (str, int, float) else None
+    if kind == FLOAT:
+        return float(np.float32(value)) if type(value) in (int, float) else None
+    limit = 2**31 if kind == INT else 2**63
+    return value if type(value) is int and -limit <= value < limit else None
+
+
+def test_scrambled_documents_are_read_field_by_field(spark):
+    rng = random.Random(3)
+    two_conditions = document(weather=document()["weather"] * 2)
+    documents = [_scrambled(two_conditions, rng) for _ in range(3000)]
+    messages = [message(seq, json.dumps(value).encode()) for seq, value in enumerate(documents)]
+    found = ingest.parse_messages(frame(spark, messages, MESSAGE)).orderBy("seq").toArrow()["document"].to_pylist()
+    for given, got in zip(documents, found, strict=True):
+        assert got == _as_declared(given, MESSAGE_DOCUMENT), given
+
+
 def test_each_condition_gives_a_row_and_no_condition_gives_none(spark):
     two = [{"id": 500, "icon": "10d"}, {"id": 701, "icon": "50d"}]
     messages = [
