@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aneroid.functions.columns import as_column
 
-MINUTE = 60
 HOUR = 3600
 DAY = 86400
 

@@ -11,7 +11,7 @@ moves AS (
     WHERE new_dt IS NOT NULL AND NOT EXISTS (FROM observations o WHERE o.id = c.id AND o.dt = c.new_dt)
     GROUP BY ALL
 ),
-judged AS (
+checked AS (
     SELECT *, coalesce(
         isfinite(temp) AND temp BETWEEN -90 AND 60 AND abs(temp::DOUBLE + 273.15 - feels_like) <= 15, false
     ) AS is_celsius
@@ -20,5 +20,5 @@ judged AS (
 SELECT id, coalesce(new_dt, j.dt) AS dt, if(new_dt IS NULL, NULL, j.dt) AS stored_dt,
     if(is_celsius, (j.temp::DOUBLE + 273.15)::FLOAT, j.temp) AS temp,
     if(is_celsius, j.temp, temp_celsius) AS temp_celsius, if(is_celsius, j.temp, NULL) AS stored_temp
-FROM judged j
+FROM checked j
 WHERE is_celsius OR new_dt IS NOT NULL

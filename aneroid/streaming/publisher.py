@@ -23,7 +23,7 @@ def call_log(folder: str) -> DatedTable:
     return DatedTable(f"{folder}/calls", record(RESPONSE, outcome=TEXT), time="fetched_at")
 
 
-def _judge(responses: DataFrame) -> DataFrame:
+def _with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``outcome``. A complete response gets its message, ``value``, in place of its body."""
     is_complete = F.col("outcome") == "complete"
     return (
@@ -49,7 +49,7 @@ def start_publisher(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.dropDuplicates(["seq"]).join(log.scan_dates_of(batch), "seq", "left_anti")
-        with cached(_judge(unseen)) as calls:
+        with cached(_with_outcome(unseen)) as calls:
             topic.publish_messages(calls.where(F.col("outcome") == "complete"))
             outcomes = dict(calls.groupBy("outcome").count().collect())
             log.append(calls)

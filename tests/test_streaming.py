@@ -7,7 +7,6 @@ import random
 from collections.abc import Callable
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from aneroid import schema
