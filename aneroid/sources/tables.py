@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +18,26 @@ from aneroid.operators.history import first_per_key
 from aneroid.schema import BOOLEAN, DATE, TEXT, record
 from aneroid.sources import folders
 
-Dates = Collection[date | None]
+# Dates as yyyy-MM-dd, and None for the rows without one. They stay text because Python's dates
+# cannot carry every year that a stray row may name.
+Dates = Collection[str | None]
 
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LOADED_MARKER = "_LOADED"
 
 
-def distinct_dates(rows: DataFrame, value: Column) -> set[date | None]:
+def distinct_dates(rows: DataFrame, value: Column) -> Dates:
     """The dates that ``value`` takes. The calendar bounds their number, not the row count."""
-    return {row[0] for row in rows.select(value).distinct().collect()}
+    distinct = rows.select(value.alias("day")).distinct()
+    return {row.day for row in distinct.select(F.col("day").cast("string")).collect()}
 
 
-def _is_on(dates: Dates) -> Column:
-    listed = F.col("obs_date").isin([day for day in dates if day])
+def is_on(dates: Dates) -> Column:
+    """Whether the column ``obs_date`` holds one of the dates."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
+    # Parquet's filters miss the days skipped in October 1582; a sum is not pushed down to them.
+    column = "obs_date + 0" if "1582-10" in literals else "obs_date"
+    listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
     return (listed | F.col("obs_date").isNull()) if None in dates else listed
 
 
@@ -71,7 +77,7 @@ class DatedTable:
             return F.col(self.time)
         return calendar_date(parse_time(self.time) if kind == TEXT else self.time)
 
-    def dates_in(self, rows: DataFrame) -> set[date | None]:
+    def dates_in(self, rows: DataFrame) -> Dates:
         """The dates under which ``rows`` would be filed."""
         return distinct_dates(rows, self.date_of_row())
 
@@ -100,7 +106,7 @@ class DatedTable:
         if (dates is not None and not dates) or not folders.exists(spark, pattern):
             return folders.no_rows(spark, self.schema)
         reader = spark.read.schema(self.stored_schema).option("basePath", self.path)
-        rows = reader.parquet(self.path) if dates is None else reader.parquet(pattern).where(_is_on(dates))
+        rows = reader.parquet(self.path) if dates is None else reader.parquet(pattern).where(is_on(dates))
         return rows.select(*self.schema.names)
 
     def scan_dates_of(self, rows: DataFrame) -> DataFrame:
@@ -114,8 +120,8 @@ class DatedTable:
         return reader.parquet(self.path)
 
     def _folder_values(self, dates: Dates) -> list[str]:
-        starts = {day.replace(day=1) if day and self.monthly else day for day in dates}
-        return sorted(day.isoformat() if day else _UNDATED_PARTITION for day in starts)
+        starts = {f"{day[:-2]}01" if day and self.monthly else day for day in dates}
+        return sorted(day or _UNDATED_PARTITION for day in starts)
 
 
 @dataclass(frozen=True)
@@ -167,7 +173,7 @@ class KeyedTable:
             return self._winners(self.log.scan(spark, dates))
         rows = self._flagged_log.scan(spark, dates)
         upserted = distinct_dates(rows.where(F.col("loaded").isNull()), F.col("obs_date"))
-        untouched = rows.where(F.col("loaded") & ~F.coalesce(_is_on(upserted), F.lit(False)))
+        untouched = rows.where(F.col("loaded") & ~F.coalesce(is_on(upserted), F.lit(False)))
         contested = self._winners(self.log.scan(spark, upserted))
         return untouched.select(*contested.columns).unionByName(contested)
 

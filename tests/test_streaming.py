@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -143,6 +144,23 @@ def test_lookup_answers(spark, tmp_path, awkward_dir):
     assert_matches_sql(answers, SQL["stream_answer_lookups"], awkward_dir)
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, tmp_path):
+    ends = {1: "0001-01-01 00:00:00", 2: "9999-12-31 23:59:59"}
+    requests = [
+        {"lookup_id": number, "station_id": 1, "wanted_at": datetime.fromisoformat(f"{text}+00:00")}
+        for number, text in ends.items()
+    ]
+    rows = [reading(1, text, float(number), poll=1) for number, text in ends.items()]
+    for _ in range(2):
+        polls = stream_files(spark, land(tmp_path / "polls", rows, schema.POLL), schema.POLL)
+        asked = stream_files(spark, land(tmp_path / "asked", requests, schema.LOOKUP), schema.LOOKUP)
+        dashboard.stream_summary(polls, str(tmp_path / "live"), every=None).awaitTermination()
+        lookups.start_lookup_answers(asked, polls, str(tmp_path / "answers")).awaitTermination()
+    assert rows_of(dashboard.summary_table(str(tmp_path / "live")).read(spark), "n_obs") == [(2,)]
+    answers = lookups.answer_table(str(tmp_path / "answers")).read(spark)
+    assert rows_of(answers, "lookup_id", "temp_celsius") == [(1, 1.0), (2, 2.0)]
+
+
 def test_publisher_sends_a_response_once_and_keeps_what_it_skips(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     good, bad = response(1, document()), response(2, "made-up junk")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -58,7 +57,7 @@ def test_a_loaded_table_shuffles_only_the_dates_upserted_to_since(spark, tmp_pat
     _upsert(spark, table, reading(1, "not a time", 13.0, seq=2))
     expected = [(0.0,), (2.0,), (11.0,), (13.0,)]
     assert rows_of(table.read(spark), "temp_celsius") == expected
-    assert rows_of(table.read(spark, {date(2024, 4, 1), None}), "temp_celsius") == [(0.0,), (13.0,)]
+    assert rows_of(table.read(spark, {"2024-04-01", None}), "temp_celsius") == [(0.0,), (13.0,)]
 
     maintenance.seed_table(table, export)
     assert rows_of(table.read(spark), "temp_celsius") == expected
@@ -68,11 +67,13 @@ def test_reading_some_dates_opens_only_their_folders(spark, tmp_path):
     table = observation_table(str(tmp_path))
     times = [at(), at(days=1), at(days=40), "not a time"]
     _upsert(spark, table, *[reading(1, time, seq=seq) for seq, time in enumerate(times)])
-    first_day = table.read(spark, {date(2024, 4, 1)})
+    first_day = table.read(spark, {"2024-04-01"})
     assert rows_of(first_day, "seq") == [(0,)]
     assert all("obs_month=2024-04-01" in path for path in first_day.inputFiles())
-    assert rows_of(table.read(spark, {None, date(2024, 5, 11)}), "seq") == [(2,), (3,)]
-    assert table.read(spark, {date(1999, 1, 1)}).isEmpty() and table.read(spark, set()).isEmpty()
+    assert rows_of(table.read(spark, {None, "2024-05-11"}), "seq") == [(2,), (3,)]
+    _upsert(spark, table, reading(1, "1582-10-10 12:00:00", seq=4))
+    assert rows_of(table.read(spark, {"1582-10-10"}), "seq") == [(4,)]
+    assert table.read(spark, {"1999-01-01"}).isEmpty() and table.read(spark, set()).isEmpty()
 
 
 def test_creating_the_table_again_keeps_its_rows_even_for_a_new_catalog(spark, tmp_path):
@@ -154,7 +155,7 @@ def test_archiving_again_adds_only_what_has_aged_since(spark, tmp_path):
         assert counts() == [2, 3]
     maintenance.archive_before(maintenance.live_table(folder).read(spark), dt(at(days=3)), folder)
     assert counts() == [3, 2]
-    assert len(maintenance.archive_table(folder).scan(spark, {date(2024, 4, 2)}).inputFiles()) == 1
+    assert len(maintenance.archive_table(folder).scan(spark, {"2024-04-02"}).inputFiles()) == 1
 
 
 def test_refreshing_the_rollup_replaces_values_and_drops_emptied_days(spark, tmp_path):
@@ -168,8 +169,8 @@ def test_refreshing_the_rollup_replaces_values_and_drops_emptied_days(spark, tmp
     for _ in range(2):
         maintenance.refresh_daily_rollup(stored, frame(spark, writes, WRITE), str(tmp_path))
         assert rows_of(maintenance.daily_rollup(spark, str(tmp_path))) == [
-            (1, date(2024, 4, 1), 2, 20.0, 30.0, 25.0, True),
-            (1, date(2024, 4, 3), 1, 10.0, 10.0, 10.0, False),
+            (1, "2024-04-01", 2, 20.0, 30.0, 25.0, True),
+            (1, "2024-04-03", 1, 10.0, 10.0, 10.0, False),
         ]
 
 
