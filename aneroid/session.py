@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, even a tiny cached batch keeps all its shuffle partitions, and writes as many files.
+_FIT_CACHE_TO_DATA = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -61,7 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block that reads them twice."""
-    rows = rows.persist()
+    conf = rows.sparkSession.conf
+    usual = conf.get(_FIT_CACHE_TO_DATA)
+    conf.set(_FIT_CACHE_TO_DATA, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_FIT_CACHE_TO_DATA, usual)
     try:
         yield rows
     finally:
