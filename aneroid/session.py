@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,6 +35,33 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, once per application.
+
+    A package that was itself imported from an archive is taken to be shipped already.
+    """
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory()) / "shipped" / f"{package.name}-code.zip"
+    if archive.exists() or not package.is_dir():
+        return
+    archive.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for module in package.rglob("*.py"):
+            zipped.write(module, module.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -62,13 +92,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block that reads them twice."""
-    conf = rows.sparkSession.conf
-    usual = conf.get(_FIT_CACHE_TO_DATA)
-    conf.set(_FIT_CACHE_TO_DATA, "true")
-    try:
+    with setting(rows.sparkSession, _FIT_CACHE_TO_DATA, "true"):
         rows.persist()
-    finally:
-        conf.set(_FIT_CACHE_TO_DATA, usual)
     try:
         yield rows
     finally:
