@@ -126,3 +126,24 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Sequences:
     text = utf8_bytes(texts)
     starts, ends = word_spans(text, in_word)
     return Sequences(span_hashes(text.values, starts, ends), np.searchsorted(starts, text.bounds))
+
+
+def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of ``length`` places, whether it lies in any of the ranges."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    starts = np.maximum(starts, np.append(0, reach[:-1]))
+    inside = np.zeros(length, bool)
+    inside[ranges(starts, np.maximum(reach - starts, 0))] = True
+    return inside
+
+
+def without(text: Sequences, removed: np.ndarray) -> Sequences:
+    """The sequences less the values marked ``removed``."""
+    gone = np.searchsorted(np.flatnonzero(removed), text.bounds)
+    return Sequences(text.values[~removed], text.bounds - gone)
+
+
+def list_items(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each item of an array of lists, and the items."""
+    return pc.list_parent_indices(lists).to_numpy(), lists.flatten()

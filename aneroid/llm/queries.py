@@ -11,12 +11,50 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.llm import language, licences, packing, quality, secret_scan
+from aneroid.llm import (
+    decontamination,
+    html_extraction,
+    language,
+    licences,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+)
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# What repeated_words returns, as plain DuckDB SQL over a view named documents.
+REPEATED_WORDS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS spelling
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20
+), later AS (
+    SELECT doc_id, place FROM windows
+    QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY doc_id, place) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
+    FROM words
+    ANTI JOIN (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM later)
+        USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One table of the data folder."""
@@ -83,6 +121,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 20 earlier words in a row, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_words(read(spark, data_dir))
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    digest = F.sha2(F.array_join(words, " "), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which it comes closest to."""
+    return decontamination.flag_contaminated(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read(spark, data_dir, "pages")
+    extracted = html_extraction.extract(pages, html_extraction.fit(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_dedup.near_copies(read(spark, data_dir))
+
+
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where the word-for-word notices stand."""
     found = licences.find_notices(read(spark, data_dir))
@@ -101,3 +164,9 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read(spark, data_dir))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
