@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aneroid.functions.columns import as_column
-from aneroid.schema import BOOLEAN, MESSAGE_DOCUMENT, TEXT, record
+from aneroid.schema import MESSAGE_DOCUMENT, TEXT, record
 
 # Where the weather service keeps the picture for an icon code.
 ICON_URL = "https://openweathermap.org/img/wn/%s@2x.png"
@@ -29,49 +29,54 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit')"
 )
-# For each type of field, how schema_of_variant names the JSON values that it takes.
+# How schema_of_variant names the kinds of JSON number.
 _NUMBER_KINDS = "BIGINT|DECIMAL|DOUBLE"
-_ACCEPTED_KINDS = {
-    "integer": "BIGINT",
-    "long": "BIGINT",
-    "float": _NUMBER_KINDS,
-    "double": _NUMBER_KINDS,
-    "string": f"STRING|{_NUMBER_KINDS}",
-}
+# A JSON string's content or a number, and their rewriting as the strings ":content" and "number:".
+_SCALAR = r'''"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'''
+_TAGGED_SCALAR = '"$2:$1"'
+# How a text field begins when from_json has filled it with something other than a string or integer.
+_NOT_PLAIN_TEXT = r'''\n(?:[{\[]|true|false|-?\d+\.\d|"?-?Infinity)'''
 
 
 def parse_observation(text: str, schema: T.StructType = MESSAGE_DOCUMENT) -> Column:
     """The document in the column named ``text``; null unless that is exactly one JSON object.
 
     Unknown fields are ignored, and a missing or mistyped field alone is null. A text field also
-    takes a number, as its digits.
+    takes a number, as its digits. Of a repeated key, the last value counts.
 
     ``from_json`` is more lenient than that: it salvages the start of a cut-off document, ignores
-    whatever follows the object, and puts objects and booleans into text fields. So the text is
-    wrapped in an envelope that only one whole value lets close, and the few documents that
-    ``from_json`` has doubts about are read again, field by field. The expression is written as
-    SQL because it has hundreds of nodes, which would each cost a call into the JVM.
+    whatever follows the object, and puts objects and booleans into text fields. So the text is set
+    in an array between two seals. They hold its own hash, which it cannot forge, and only one whole
+    value leaves both in place. The few documents that ``from_json`` has doubts about are read
+    again, field by field. The expression is written as SQL because it has hundreds of nodes, which
+    would each cost a call into the JVM.
     """
-    wrapped = f"""concat('{{"documents":[', `{text}`, '],"closed":true}}')"""
-    envelope = record(documents=T.ArrayType(schema), closed=BOOLEAN, misfit=TEXT)
-    quick = f"from_json({wrapped}, '{envelope.simpleString()}', {_STRICT_JSON})"
-    well_formed = f"from_json({wrapped}, 'closed BOOLEAN', {_STRICT_JSON}).closed"
-    first = "get(quick.documents, 0)"
-    untyped = T.ArrayType(_with_variant_leaves(schema)).simpleString()
-    careful = f"try_variant_get(try_parse_json({wrapped}), '$.documents', '{untyped}')"
-    texts = ", ".join(["''", *_text_fields(first, schema)])
-    looks_like_json = rf"concat_ws('\n', {texts}) RLIKE r'\n(?:[{{\[]|true|false)'"
-    return F.expr(
-        f"""transform(array({quick}), quick -> CASE
-            WHEN quick.misfit IS NULL AND NOT {looks_like_json}
-                THEN if(quick.closed AND size(quick.documents) = 1, {first}, NULL)
-            WHEN {well_formed} THEN transform(array({careful}), careful -> CASE
-                -- Of well-formed texts, only those that repeat a key give no variant.
-                WHEN careful IS NULL THEN if(size(quick.documents) = 1, {first}, NULL)
-                WHEN size(careful) = 1 THEN {_typed("careful[0]", schema)}
-            END)[0]
-        END)[0]"""
-    )
+    seal = """'{"seal":"', seal, '"}'"""
+    sealed = f"'[', {seal}, ',', `{text}`, ',', {seal}, ']'"
+    envelope = record(documents=T.ArrayType(record(schema, seal=TEXT)), misfit=TEXT).simpleString()
+    quick = f"""from_json(concat('{{"documents":', {sealed}, '}}'), '{envelope}', {_STRICT_JSON})"""
+    seals = f"from_json(concat({sealed}), 'ARRAY<STRUCT<seal STRING>>', {_STRICT_JSON})"
+
+    def is_intact(array: str) -> str:
+        return f"size({array}) = 3 AND {array}[0].seal = seal AND {array}[2].seal = seal"
+
+    document = "get(quick.documents, 1)"
+    texts = ", ".join(["''", *_text_fields(document, schema)])
+    fields = ", ".join(f"'{name}', {document}.`{name}`" for name in schema.names)
+    tagged = f"regexp_replace(`{text}`, r'{_SCALAR}', '{_TAGGED_SCALAR}')"
+    chosen = f"""CASE
+        WHEN quick.misfit IS NULL AND NOT concat_ws('\\n', {texts}) RLIKE r'{_NOT_PLAIN_TEXT}'
+            THEN if({is_intact("quick.documents")} AND {document} IS NOT NULL,
+                named_struct({fields}), NULL)
+        WHEN {_let("seals", seals, is_intact("seals") + " AND seals[1] IS NOT NULL")}
+            THEN {_fields(tagged, schema, 0)}
+    END"""
+    return F.expr(_let("seal", f"md5(`{text}`)", _let("quick", quick, chosen)))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` computed once and known by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _text_fields(value: str, kind: T.DataType) -> Iterator[str]:
@@ -83,23 +88,24 @@ def _text_fields(value: str, kind: T.DataType) -> Iterator[str]:
             yield from _text_fields(f"{value}.`{field.name}`", field.dataType)
 
 
-def _with_variant_leaves(kind: T.DataType) -> T.DataType:
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_with_variant_leaves(kind.elementType))
-    if isinstance(kind, T.StructType):
-        return record(**{field.name: _with_variant_leaves(field.dataType) for field in kind})
-    return T.VariantType()
+def _fields(tagged: str, kind: T.StructType, depth: int) -> str:
+    """SQL that reads a JSON object with tagged scalars as ``kind``, one level at a time."""
+    raw, layout = f"raw{depth}", ", ".join(f"`:{name}` STRING" for name in kind.names)
+    fields = [f"'{f.name}', {_typed(f'{raw}.`:{f.name}`', f.dataType, depth + 1)}" for f in kind]
+    return _let(raw, f"from_json({tagged}, '{layout}')", f"named_struct({', '.join(fields)})")
 
 
-def _typed(value: str, kind: T.DataType) -> str:
-    """SQL that turns a value with variant leaves into ``kind``; a leaf of another kind is null."""
-    if isinstance(kind, T.ArrayType):
-        return f"transform({value}, element -> {_typed('element', kind.elementType)})"
+def _typed(raw: str, kind: T.DataType, depth: int) -> str:
+    """SQL that turns a tagged scalar, or the text of any other JSON value, into ``kind`` or null."""
     if isinstance(kind, T.StructType):
-        fields = [f"'{f.name}', {_typed(f'{value}.`{f.name}`', f.dataType)}" for f in kind]
-        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
-    fits = f"schema_of_variant({value}) RLIKE '^(?:{_ACCEPTED_KINDS[kind.typeName()]})'"
-    return f"if({fits}, try_variant_get({value}, '$', '{kind.simpleString()}'), NULL)"
+        return f"if(startswith({raw}, '{{'), {_fields(raw, kind, depth)}, NULL)"
+    if isinstance(kind, T.ArrayType):
+        element = f"item{depth} -> {_typed(f'item{depth}', kind.elementType, depth + 1)}"
+        return f"if(startswith({raw}, '['), transform(from_json({raw}, 'ARRAY<STRING>'), {element}), NULL)"
+    number = r"^-?\d+:" if isinstance(kind, T.IntegralType) else r"^-?\d"
+    as_number = f"try_cast(substring_index({raw}, ':', 1) AS {kind.simpleString()})"
+    as_text = f"WHEN startswith({raw}, ':') THEN substr({raw}, 2)" if kind == TEXT else ""
+    return f"CASE {as_text} WHEN {raw} RLIKE r'{number}' THEN {as_number} END"
 
 
 def is_mistyped(value: Column, type_name: Column) -> Column:

@@ -22,6 +22,7 @@ from aneroid.schema import (
     RESPONSE_DOCUMENT,
     flat_name,
     pick,
+    record,
 )
 
 
@@ -30,12 +31,13 @@ def decode_value(value: str = "value") -> Column:
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
-def parse_messages(messages: DataFrame, *fields: str) -> DataFrame:
+def parse_messages(messages: DataFrame, *fields: str, **more: T.DataType) -> DataFrame:
     """Add ``document``: the message's value, or null if that is not one JSON object.
 
-    Name the top-level ``fields`` that you need, and the parser skips over the others.
+    Name the top-level ``fields`` that you need, and the parser skips over the others. ``more``
+    declares fields that the usual document lacks.
     """
-    schema = pick(MESSAGE_DOCUMENT, *fields) if fields else MESSAGE_DOCUMENT
+    schema = record(pick(MESSAGE_DOCUMENT, *fields) if fields else MESSAGE_DOCUMENT, **more)
     parsed = evaluate_once(documents.parse_observation("_text", schema))
     return messages.withColumn("_text", decode_value()).withColumn("document", parsed).drop("_text")
 

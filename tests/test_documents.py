@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aneroid.analytics import feed
 from aneroid.functions.documents import parse_observation
 from aneroid.operators import ingest
 from aneroid.schema import FLAT_COLUMNS, FLOAT, INT, MESSAGE, MESSAGE_DOCUMENT, RESPONSE, STATION_KEY, TEXT
@@ -28,6 +29,10 @@ NOT_ONE_OBJECT = [
     f"{WHOLE}{WHOLE}",
     f"{WHOLE},{WHOLE}",
     f'{WHOLE},"id":2',
+    '{"id":1}],"x":[1',
+    f'{WHOLE}],"closed":true}} junk',
+    f'{WHOLE},{{"seal":"forged"}}]}} junk',
+    f'1],"documents":[{{}},{WHOLE}',
     "{'id': 1}",
     '{"id": 1,}',
     '{"main": {"temp": NaN}, "id": 1}',
@@ -52,6 +57,11 @@ READ_AS = {
     '{"weather": {"id": 800}}': {},
     '{"weather": [5, null, {"id": "x", "icon": "01d"}]}': {"weather": [None, None, {"icon": "01d"}]},
     '{"id": 1, "id": 2, "cod": "x"}': {"id": 2},
+    '{"id":1,"name":true,"base":{"a":1,"a":2},"x":1,"x":2}': {"id": 1},
+    '{"id":1,"weather":[5,{"id":800}],"x":1,"x":2}': {"id": 1, "weather": [None, {"id": 800}]},
+    '{"dt":1712345678.5}': {"dt": "1712345678.5"},
+    '{"dt":1712345678.5,"cod":"x"}': {"dt": "1712345678.5"},
+    '{"seal": [1], "name": "a:\\"5\\" \\\\", "base": "", "id": -1}': {"name": 'a:"5" \\', "base": "", "id": -1},
     '{"name": "Ålesund \\ud83c\\udf27"}': {"name": "Ålesund 🌧"},
 }
 
@@ -72,6 +82,13 @@ def test_only_the_mistyped_field_is_null(spark):
     assert _parse(spark, READ_AS) == READ_AS
 
 
+def test_the_quarantine_calls_the_same_texts_malformed(spark, tmp_path):
+    texts = [text for text in NOT_ONE_OBJECT[:20] if text] + list(READ_AS)
+    messages = frame(spark, [message(seq, text.encode()) for seq, text in enumerate(texts)], MESSAGE)
+    malformed = feed.quarantine(messages, str(tmp_path)).where("reason = 'malformed'")
+    assert rows_of(malformed, "seq") == [(seq,) for seq, text in enumerate(texts) if text not in READ_AS]
+
+
 def _scrambled(value, rng: random.Random):
     """A made-up corruption: now and then a part of the value becomes something of another kind."""
     if rng.random() < 0.04:
