@@ -70,11 +70,11 @@ def hot_spells(observations: DataFrame, celsius: float = 30, min_days: int = 3)
     )
 
 
-def broken_records(observations: DataFrame, min_days: int = 7) -> DataFrame:
+def broken_records(observations: DataFrame) -> DataFrame:
     """The UTC dates on which a station beat its highest or lowest temperature so far.
 
-    ``kind`` is ``high`` or ``low``. A record counts once ``min_days`` dates have come before it;
-    equalling one does not break it.
+    ``kind`` is ``high`` or ``low``. Equalling a record does not break it. ``n_earlier_days`` tells
+    on how many dates the record rested, since a young series breaks records easily.
     """
     extremes = (
         temperature_readings(observations)
@@ -86,12 +86,13 @@ def broken_records(observations: DataFrame, min_days: int = 7) -> DataFrame:
     in_order = Window.partitionBy("id", "kind").orderBy("obs_date")
     standing = F.min(F.struct(mildness.alias("mildness"), "obs_date", "celsius"))
     return (
-        extremes.withColumn("day_no", F.row_number().over(in_order))
+        extremes.withColumn("n_earlier_days", F.row_number().over(in_order).cast("long") - 1)
         .withColumn("record", standing.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-        .where((F.col("day_no") > min_days) & (mildness < F.col("record.mildness")))
+        .where(mildness < F.col("record.mildness"))
         .select(
             *extremes.columns,
             F.col("record.celsius").alias("previous_celsius"),
             F.col("record.obs_date").alias("previous_date"),
+            "n_earlier_days",
         )
     )

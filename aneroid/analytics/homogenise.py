@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.analytics.neighbours import hourly_departures
-from aneroid.functions.times import HOUR, period_number
+from aneroid.functions.times import HOUR, calendar_date, period_number
+from aneroid.operators.joins import attach
 from aneroid.operators.readings import temperature_series
 from aneroid.operators.series import Total, running_totals
+from aneroid.session import materialize
 
 
 @dataclass(frozen=True)
@@ -82,17 +84,26 @@ def _find_shifts(test: ShiftTest) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return find
 
 
-def level_shifts(
-    observations: DataFrame, stations: DataFrame, test: ShiftTest = ShiftTest()
-) -> DataFrame:
-    """``(id, shifted_at, shift_celsius, score)`` for each lasting step against the neighbours.
+def departures(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """``(id, hour, departure)`` for the hours in which a station has three neighbours.
 
-    Stations without three neighbours are not judged: the step could be the neighbour's. A task
-    gets one value per station and hour.
+    With fewer, a step could be the neighbour's.
+    """
+    hour = period_number("hour_start", HOUR).alias("hour")
+    return materialize(hourly_departures(observations, stations).select("id", hour, "departure"))
+
+
+def judged_stations(hours: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
+    """The ids of the stations that have departures on enough days for a shift to show."""
+    days = hours.groupBy("id").agg(F.count_distinct(F.floor(F.col("hour") / 24)).alias("n_days"))
+    return days.where(F.col("n_days") >= 2 * test.min_days).select("id")
+
+
+def level_shifts(hours: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
+    """``(id, shifted_at, shift_celsius, score)`` for each lasting step in the ``departures``.
+
+    A task gets one value per station and hour.
     """
-    hours = hourly_departures(observations, stations).select(
-        "id", period_number("hour_start", HOUR).alias("hour"), "departure"
-    )
     found = hours.groupBy("id").applyInPandas(
         _find_shifts(test), "id BIGINT, hour BIGINT, shift_celsius DOUBLE, score DOUBLE"
     )
@@ -100,18 +111,25 @@ def level_shifts(
     return found.select("id", shifted_at, F.round("shift_celsius", 3).alias("shift_celsius"), "score")
 
 
-def adjust(observations: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Every temperature reading, with the sum of its station's later shifts added."""
+def adjust(observations: DataFrame, shifts: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every temperature reading, with the sum of its station's later shifts added.
+
+    ``judged`` tells a station that was found sound from one that could not be compared.
+    """
     just_before = F.timestamp_micros(F.unix_micros("shifted_at") - 1).alias("observed_at")
     timeline = temperature_series(observations).unionByName(
         shifts.select("id", just_before, "shift_celsius"), allowMissingColumns=True
     )
     ahead = running_totals(timeline, later={"ahead": Total(F.sum, F.col("shift_celsius"))})
     adjustment = F.round(F.coalesce("ahead", F.lit(0.0)), 3)
-    return ahead.where(F.col("celsius").isNotNull()).select(
+    ids = temperature_series(observations).select("id").distinct()
+    verdicts = ids.join(judged.withColumn("judged", F.lit(True)), "id", "left").fillna({"judged": False})
+    adjusted = ahead.where(F.col("celsius").isNotNull())
+    return attach(adjusted, verdicts, ["id"], calendar_date("observed_at")).select(
         "id",
         "observed_at",
         "celsius",
         adjustment.alias("adjustment_celsius"),
         (F.col("celsius") + adjustment).alias("adjusted_celsius"),
+        "judged",
     )

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.geo import great_circle_km, has_position, to_point
-from aneroid.functions.times import HOUR
+from aneroid.functions.geo import EARTH_RADIUS_KM, chord_of, has_position, to_point
+from aneroid.functions.times import DAY, HOUR, period_number
 from aneroid.operators.joins import as_of_join
 from aneroid.operators.readings import readings, temperature_series
-from aneroid.operators.spatial import PatchIndex, placed_stations
-from aneroid.session import materialize
+from aneroid.operators.series import days_in_reach
+from aneroid.operators.spatial import chords, meet_nearby, placed_stations, points_of
 
 MAX_AGE = 3 * HOUR
 
+_FULL_WEIGHT_KM = 1.0
 _ANSWER_COLUMNS = ("observed_at", "temp_celsius", "humidity", "wind_speed", "weather_main")
 
 
 def inverse_square_weight(distance_km: Column) -> Column:
     """A station's weight in an estimate. Within one km it stops growing."""
-    return F.pow(F.greatest(distance_km, F.lit(1.0)), -2)
+    return F.pow(F.greatest(distance_km, F.lit(_FULL_WEIGHT_KM)), -2)
 
 
 def at_station(lookups: DataFrame, observations: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
@@ -28,6 +33,27 @@ def at_station(lookups: DataFrame, observations: DataFrame, max_age: int = MAX_A
     return as_of_join(requests, readings(observations).select("id", *_ANSWER_COLUMNS), max_age)
 
 
+def _estimates(requests: pa.Table, series: pa.Table, reach: float, max_age: int) -> pa.Table:
+    """For each request, the weighted mean of what the stations in reach last read."""
+    points, wanted = points_of(requests), requests["micros"].to_numpy()
+    count, weights, total = np.zeros(len(wanted), np.int64), *np.zeros((2, len(wanted)))
+    for station, packed in zip(points_of(series), series["readings"]):
+        micros, celsius = (field.to_numpy() for field in packed.values.flatten())
+        chord = chords(points, station[None]).ravel()
+        near = np.flatnonzero(chord <= reach)
+        latest = np.searchsorted(micros, wanted[near], side="right") - 1
+        current = (latest >= 0) & (wanted[near] - micros[latest] <= max_age * 1_000_000)
+        near, latest = near[current], latest[current]
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord[near] / (2 * EARTH_RADIUS_KM), 1))
+        weight = np.maximum(km, _FULL_WEIGHT_KM) ** -2
+        count[near] += 1
+        weights[near] += weight
+        total[near] += weight * celsius[latest]
+    mean = np.divide(total, weights, out=total, where=count > 0)
+    estimates = {"n_stations": count, "celsius": pa.array(mean, mask=count == 0)}
+    return pa.table({"lookup_id": requests["lookup_id"], **estimates})
+
+
 def at_point(
     lookups: DataFrame,
     observations: DataFrame,
@@ -37,24 +63,24 @@ def at_point(
 ) -> DataFrame:
     """For each request, the temperature estimated from the current readings within ``km``.
 
-    Requests for the same place and moment are answered once.
+    Requests and the stations' packed readings meet by grid cell and day, and are never paired up.
     """
-    request = ["coord_lat", "coord_lon", "wanted_at"]
-    distinct = lookups.where(has_position()).select(*request).dropna().distinct()
-    around = PatchIndex(placed_stations(stations), km).pairs(distinct.withColumn("point", to_point()))
-    weight = inverse_square_weight(great_circle_km("point", "neighbour_point"))
-    candidates = materialize(
-        around.select(*request, F.col("neighbour_id").alias("station_id"), weight.alias("weight"))
-    )
-    estimates = (
-        as_of_join(candidates, temperature_series(observations), max_age)
-        .dropna(subset=["celsius"])
-        .groupBy(*request)
-        .agg(
-            F.count("*").alias("n_stations"),
-            (F.sum(F.col("weight") * F.col("celsius")) / F.sum("weight")).alias("celsius"),
-        )
+    requests = lookups.where(has_position() & F.col("wanted_at").isNotNull()).select(
+        "lookup_id",
+        to_point().alias("point"),
+        F.unix_micros("wanted_at").alias("micros"),
+        period_number("wanted_at", DAY).alias("block"),
     )
-    return lookups.join(estimates, request, "left").select(
-        "lookup_id", F.coalesce("n_stations", F.lit(0)).alias("n_stations"), "celsius"
+    reading = F.struct(F.unix_micros("observed_at").alias("micros"), "celsius")
+    series = (
+        temperature_series(observations)
+        .withColumn("block", F.explode(days_in_reach(F.unix_seconds("observed_at"), back=max_age)))
+        .groupBy("id", "block")
+        .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+        .join(placed_stations(stations), "id")
     )
+    estimate = partial(_estimates, reach=chord_of(km), max_age=max_age)
+    schema = "lookup_id BIGINT, n_stations BIGINT, celsius DOUBLE"
+    estimates = meet_nearby(requests, series, km, F.col("lookup_id"), estimate, schema)
+    answered = lookups.select("lookup_id").join(estimates, "lookup_id", "left")
+    return answered.fillna({"n_stations": 0})

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.functions.geo import great_circle_km
+from aneroid.functions.geo import chord_of, great_circle_km
 from aneroid.functions.measures import is_precipitation
 from aneroid.functions.times import HOUR, period_number
 from aneroid.operators.components import with_component
 from aneroid.operators.readings import hourly_temperatures, readings
 from aneroid.operators.spatial import (
     PatchIndex,
+    chords,
+    in_chunks,
+    meet_nearby,
     nearest_others,
     neighbour_medians,
     placed_stations,
+    points_of,
     sites_of,
 )
 from aneroid.session import materialize
@@ -23,6 +31,8 @@ NEIGHBOUR_KM = 50
 MIN_NEIGHBOURS = 3
 
 _HOURS_PER_PACK = 7 * 24
+# The wet hours of a block, and the first of the next, are the bits of one integer.
+_HOURS_PER_MASK = 60
 # No two thermometers agree better than this variance, in square degrees.
 _LEAST_VARIANCE = 0.01
 
@@ -32,6 +42,11 @@ def nearest(stations: DataFrame, k: int = 3) -> DataFrame:
     return nearest_others(placed_stations(stations), k)
 
 
+def _numbered_hours(observations: DataFrame) -> DataFrame:
+    hour = period_number("hour_start", HOUR).alias("hour")
+    return hourly_temperatures(observations).select("id", hour, "celsius")
+
+
 def hourly_departures(
     observations: DataFrame,
     stations: DataFrame,
@@ -39,11 +54,13 @@ def hourly_departures(
     min_neighbours: int = MIN_NEIGHBOURS,
 ) -> DataFrame:
     """Each station-hour's ``departure`` from the median of enough neighbours within ``km``."""
-    hours = hourly_temperatures(observations)
-    compared = neighbour_medians(hours, placed_stations(stations), km, "hour_start")
-    return compared.where(F.col("n_neighbours") >= min_neighbours).withColumn(
-        "departure", F.col("celsius") - F.col("neighbour_median")
-    )
+    compared = neighbour_medians(_numbered_hours(observations), placed_stations(stations), km, "hour")
+    return compared.where(F.col("n_neighbours") >= min_neighbours).withColumns(
+        {
+            "hour_start": F.timestamp_seconds(F.col("hour") * HOUR),
+            "departure": F.col("celsius") - F.col("neighbour_median"),
+        }
+    ).drop("hour")
 
 
 def disagreements(observations: DataFrame, stations: DataFrame, degrees: float = 4) -> DataFrame:
@@ -103,56 +120,41 @@ def correlations(
     )
 
 
-def _with_missed_hours(hours: DataFrame, max_missed: int) -> DataFrame:
-    """Add a row without ``celsius`` for each hour of the gaps of at most ``max_missed`` hours."""
-    hour = F.col("hour")
-    last_missed = F.lead(hour).over(Window.partitionBy("id").orderBy(hour)) - 1
-    return (
-        hours.withColumn("last", F.when(last_missed - hour <= max_missed, last_missed).otherwise(hour))
-        .withColumn("at", F.explode(F.sequence(hour, F.col("last"))))
-        .selectExpr("id", "at hour", "if(at = hour, celsius, NULL) celsius")
-    )
-
-
 def filled_gaps(
-    observations: DataFrame,
-    stations: DataFrame,
-    k: int = 3,
-    km: float = 100,
-    max_missed: int = 72,
-    min_shared: int = 12,
+    observations: DataFrame, stations: DataFrame, k: int = 3, km: float = 100, min_shared: int = 12
 ) -> DataFrame:
     """Estimate the hours that a station missed from its ``k`` stand-ins: the nearest within ``km``.
 
     A stand-in gives its own temperature plus its usual difference from the station, learned over
     at least ``min_shared`` hours. The steadier that difference, the more the stand-in weighs.
+
+    Gaps of any length are filled. The candidates are the stand-ins' own hours between the station's
+    first and last, so a reading from a reset clock does not conjure up the years in between.
     """
-    hours = materialize(
-        hourly_temperatures(observations).select(
-            "id", period_number("hour_start", HOUR).alias("hour"), "celsius"
-        )
-    )
+    hours = materialize(_numbered_hours(observations))
+    spans = hours.groupBy("id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
     stand_ins = nearest(stations, k).where(F.col("distance_km") <= km).select("id", "neighbour_id")
-    beside = (
-        _with_missed_hours(hours, max_missed)
-        .join(stand_ins, "id")
-        .join(hours.toDF("neighbour_id", "hour", "neighbour_celsius"), ["neighbour_id", "hour"])
+    beside = materialize(
+        stand_ins.join(spans, "id")
+        .join(hours.toDF("neighbour_id", "hour", "neighbour_celsius"), "neighbour_id")
+        .where(F.col("hour").between(F.col("first"), F.col("last")))
+        .join(hours, ["id", "hour"], "left")
+        .drop("first", "last")
     )
-    pair = Window.partitionBy("id", "neighbour_id")
     difference = F.col("celsius") - F.col("neighbour_celsius")
-    guesses = beside.withColumns(
-        {
-            "guess": F.col("neighbour_celsius") + F.avg(difference).over(pair),
-            "weight": 1 / (F.var_pop(difference).over(pair) + _LEAST_VARIANCE),
-            "n_shared": F.count(difference).over(pair),
-        }
+    habits = beside.groupBy("id", "neighbour_id").agg(
+        F.avg(difference).alias("usual"),
+        (1 / (F.var_pop(difference) + _LEAST_VARIANCE)).alias("weight"),
+        F.count(difference).alias("n_shared"),
     )
+    guess = F.col("neighbour_celsius") + F.col("usual")
     return (
-        guesses.where(F.col("celsius").isNull() & (F.col("n_shared") >= min_shared))
+        beside.where(F.col("celsius").isNull())
+        .join(habits.where(F.col("n_shared") >= min_shared), ["id", "neighbour_id"])
         .groupBy("id", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("n_stand_ins"),
-            (F.sum(F.col("weight") * F.col("guess")) / F.sum("weight")).alias("estimated_celsius"),
+            (F.sum(F.col("weight") * guess) / F.sum("weight")).alias("estimated_celsius"),
         )
     )
 
@@ -187,38 +189,47 @@ def networks(stations: DataFrame, km: float = 30) -> DataFrame:
     )
 
 
+def _wet_links(targets: pa.Table, sources: pa.Table, reach: float, n_patches: int) -> pa.Table:
+    """One edge for each two wet patches, in the same or the next hour, with sites within reach."""
+    sources = sources.sort_by("home")
+    patches, firsts = np.unique(sources["home"].to_numpy(), return_index=True)
+    homes, home_of = np.unique(targets["home"].to_numpy(), return_inverse=True)
+    points, source_points = points_of(targets), points_of(sources)
+    wet = targets["wet"].to_numpy()[:, None] & (1 << _HOURS_PER_MASK) - 1
+    linked = np.zeros((2, len(homes), len(patches)), np.int64)
+    for part in in_chunks(len(targets), len(sources)):
+        near = chords(points[part], source_points) <= reach
+        wet_near = np.bitwise_or.reduceat(near * sources["wet"].to_numpy(), firsts, axis=1)
+        for later, hours in enumerate(linked):
+            np.bitwise_or.at(hours, home_of[part], wet[part] & wet_near >> later)
+    later, home, patch, hour = np.nonzero(linked[..., None] >> np.arange(_HOURS_PER_MASK) & 1)
+    hour += targets["block"][0].as_py() * _HOURS_PER_MASK
+    return pa.table({"src": hour * n_patches + homes[home], "dst": (hour + later) * n_patches + patches[patch]})
+
+
 def wet_systems(observations: DataFrame, stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Areas of rain and snow, traced through space and time.
 
     Wet station-hours belong together if they are at most ``km`` and one hour apart. Those of one
-    patch and hour always do, so the graph has one node for each such group.
+    patch and hour always do, so the graph has one node for each such group. Only wet sites are
+    compared, and no more than one edge leaves a task for any two nodes.
     """
     placed = placed_stations(stations)
-    sites = materialize(sites_of(placed))
-    index = PatchIndex(sites, km)
+    index, hour = PatchIndex(placed, km), F.col("hour")
     wet = materialize(
         readings(observations.where(is_precipitation("weather_id")))
         .select("id", period_number("observed_at", HOUR).alias("hour"))
         .distinct()
-        .join(placed.join(sites.selectExpr("point", "id site"), "point"), "id")
-        .select("id", "site", "hour", index.patch_of("point").alias("home"))
-        .withColumn("node", F.col("hour") * index.n_patches + F.col("home"))
-    )
-    # What can be in a site's reach: a wet site, or with a null site a whole wet patch.
-    targets = wet.select(
-        F.col("node").alias("dst"), F.explode(F.array("site", F.lit(None))).alias("wet_site")
-    ).distinct()
-    in_reach = index.coverage(sites.select("id", "point")).selectExpr("id site", "patch", "neighbour_id")
-    this_or_next = F.explode(F.array(F.col("hour"), F.col("hour") + 1))
-    wanted = (
-        wet.select("site", "hour", F.col("node").alias("src"))
-        .distinct()
-        .join(in_reach, "site")
-        .withColumn("then", this_or_next)
-        .withColumn("wanted", F.col("then") * index.n_patches + F.col("patch"))
-    )
-    is_wet = (F.col("wanted") == F.col("dst")) & F.col("neighbour_id").eqNullSafe(F.col("wet_site"))
-    edges = wanted.join(targets, is_wet).select("src", "dst")
+        .join(placed, "id")
+        .withColumn("home", index.patch_of("point"))
+        .withColumn("node", hour * index.n_patches + F.col("home"))
+    )
+    blocks = F.sequence(F.floor((hour - 1) / _HOURS_PER_MASK), F.floor(hour / _HOURS_PER_MASK))
+    bit = F.expr(f"shiftleft(1L, CAST(hour - block * {_HOURS_PER_MASK} AS INT))")
+    masks = wet.withColumn("block", F.explode(blocks)).groupBy("point", "home", "block")
+    masks = materialize(masks.agg(F.bit_or(bit).alias("wet")))
+    link = partial(_wet_links, reach=chord_of(km), n_patches=index.n_patches)
+    edges = meet_nearby(masks, masks, km, F.col("point"), link, "src BIGINT, dst BIGINT")
 
     systems = (
         with_component(wet, "node", edges)

@@ -57,7 +57,9 @@ def _median_slope(max_listed: int) -> Callable[[Column, Column], Column]:
             middle = (low + high) / 2
             order = np.argsort(values - middle * (days - days.mean()), kind="stable")
             low, high = (middle, high) if count_inversions(order) <= rank else (low, middle)
-        return low
+        # The two points whose slope this is are about to change places, so they are neighbours.
+        slopes = np.diff(values[order]) / np.diff(days[order])
+        return slopes[np.argmin(np.abs(slopes - low))]
 
     def median(days: np.ndarray, values: np.ndarray) -> float | None:
         n_pairs = len(days) * (len(days) - 1) // 2
@@ -79,7 +81,7 @@ def trend(observations: DataFrame, max_listed_slopes: int = 250_000) -> DataFram
     """Each station's warming in degrees per day: the median slope between its daily means.
 
     A task gets one value per station and day. Where those give more than ``max_listed_slopes``
-    slopes, the median is found by bisection, without listing them.
+    slopes, the same median is found by bisection, without listing them.
     """
     day = F.struct(F.unix_date("obs_date").alias("day"), "celsius")
     slope = _median_slope(max_listed_slopes)(F.col("series.day"), F.col("series.celsius"))

@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.functions.measures import is_plausible
@@ -18,7 +18,6 @@ from aneroid.session import materialize
 TRAITS = ("mean_celsius", "stddev_celsius", "mean_humidity")
 
 _STATIONS_PER_TASK = 200_000
-_MAX_STARTS = 10
 
 
 def station_climates(observations: DataFrame, min_readings: int = 24) -> DataFrame:
@@ -49,6 +48,36 @@ def _standardised(climates: DataFrame) -> tuple[DataFrame, int]:
     return materialize(assembler.transform(laid_out)), scale["n"]
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    """``struct(distance, group)`` of the centre nearest to a station's scores."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(f"{trait}_score") - at) ** 2 for trait, at in zip(TRAITS, centre))
+
+    options = [F.struct(distance(c).alias("distance"), F.lit(n).alias("group")) for n, c in enumerate(centres)]
+    return F.array_min(F.array(*options))
+
+
+def _grouped(points: DataFrame, centres: list[list[float]], n_groups: int) -> DataFrame:
+    """The stations with their ``group``, of which there are ``n_groups``.
+
+    While there are too few, the station farthest from its centre founds one, and Lloyd's steps
+    settle the groups again. Each lowers the squared distances, so this ends.
+    """
+    scores, repairing = [f"{trait}_score" for trait in TRAITS], False
+    while True:
+        assigned = points.select("*", _nearest(centres).alias("nearest")).select("*", "nearest.*")
+        means = assigned.groupBy("group").agg(F.array(*(F.round(F.avg(s), 9) for s in scores)))
+        moved = [mean for _, mean in sorted(means.collect())]
+        if len(moved) < n_groups:
+            farthest = assigned.orderBy(F.desc("distance"), "id").select(*scores).first()
+            centres, repairing = [*moved, list(farthest)], True
+        elif repairing and moved != centres:
+            centres = moved
+        else:
+            return assigned
+
+
 def cluster(observations: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The traits with ``cluster_no``: ``k`` groups, numbered from 0 by their lowest station id."""
     climates = materialize(station_climates(observations))
@@ -56,13 +85,9 @@ def cluster(observations: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> Da
     if n_stations == 0:
         return climates.withColumn("cluster_no", F.lit(0))
     n_groups = points.select("features").distinct().limit(k).count()
-    # Now and then a start leaves a group empty; the next seed then gets a try.
-    for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, initSteps=4, maxIter=200, tol=1e-6).fit(points)
-        assigned = model.transform(points)
-        groups = assigned.groupBy("prediction").agg(F.min("id").alias("lowest_id")).collect()
-        if len(groups) == n_groups:
-            break
-    in_order = [group.prediction for group in sorted(groups, key=lambda group: group.lowest_id)]
-    number = F.array_position(F.lit(in_order), F.col("prediction")).cast("int") - 1
+    model = KMeans(k=k, seed=seed, initSteps=4, maxIter=200, tol=1e-6).fit(points)
+    assigned = _grouped(points, [centre.tolist() for centre in model.clusterCenters()], n_groups)
+    lowest_ids = dict(assigned.groupBy("group").min("id").collect())
+    in_order = sorted(lowest_ids, key=lowest_ids.get)
+    number = F.array_position(F.lit(in_order), F.col("group")).cast("int") - 1
     return assigned.select("id", *TRAITS, number.alias("cluster_no"))

@@ -13,6 +13,8 @@ from aneroid.operators.series import days_in_reach
 from aneroid.session import materialize
 
 BROADCAST_VALUES = 3_000_000
+# Over how many tasks a join spreads the rows that agree in its whole key.
+COPY_LANES = 256
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -57,14 +59,16 @@ def as_of_join(
     within ``tolerance`` seconds keeps nulls.
 
     Requests and readings are never paired up. The distinct seconds asked about are sorted in
-    among each station-day's readings, and each takes the reading that it follows.
+    among each station-day's readings, and each takes the reading that it follows. A second
+    that very many requests ask about is answered once for each of their lanes.
     """
     rounded_down = F.unix_seconds(moment)
     rounded_up = rounded_down + (F.pmod(F.unix_micros(moment), F.lit(1_000_000)) > 0).cast("int")
     start, limit = (rounded_up, rounded_down) if forward else (rounded_down, rounded_up)
     second = F.col("_second")
 
-    asked = requests.select(F.col(station).alias("_station"), start.alias("_second"))
+    lane = F.pmod(F.xxhash64(*requests.columns), F.lit(COPY_LANES))
+    asked = requests.select(F.col(station).alias("_station"), start.alias("_second"), lane.alias("_lane"))
     probes = asked.dropna().distinct().withColumn("_day", F.floor(second / DAY))
     reach = {"ahead" if forward else "back": tolerance}
     answer_columns = [name for name in readings.columns if name != "id"]
@@ -84,8 +88,8 @@ def as_of_join(
         marks.unionByName(probes, allowMissingColumns=True)
         .withColumn("_answer", F.last("_reading", ignorenulls=True).over(passed))
         .where(is_probe & F.col("_answer").isNotNull())
-        .select("_station", "_second", "_answer")
+        .select("_station", "_second", "_lane", "_answer")
     )
     in_time = F.abs(F.unix_seconds("_answer.observed_at") - limit) <= tolerance
-    matches = (F.col(station) == F.col("_station")) & (start == second) & in_time
-    return requests.join(answers, matches, "left").select(*requests.columns, "_answer.*")
+    same_key = (F.col(station) == F.col("_station")) & (start == second) & (lane == F.col("_lane"))
+    return requests.join(answers, same_key & in_time, "left").select(*requests.columns, "_answer.*")

@@ -7,13 +7,25 @@ form one *site*, which is searched from once however many they are.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aneroid.functions import geo
-from aneroid.session import materialize
+from aneroid.operators.joins import COPY_LANES, attach
+from aneroid.session import materialize, ship_package
 
+TARGETS_PER_LANE = 4096
+
+_PERIODS_PER_BLOCK = 72
+_VALUES_PER_CHUNK = 2_000_000
 _PATCH_LANES = 256
 # Cube widths for the nearest-station search: from under a millimetre to the whole Earth.
 _SEARCH_WIDTHS_KM = [4.0**level for level in range(-10, 8)]
@@ -83,10 +95,10 @@ class PatchIndex:
         whole = near.where(is_whole).select(
             *places.columns, "patch", F.col("_patch_weight").alias("neighbour_weight")
         )
-        partial = self._open(near.where(~is_whole)).select(
+        in_part = self._open(near.where(~is_whole)).select(
             *places.columns, "patch", "neighbour_id", "neighbour_weight"
         )
-        return partial.unionByName(whole, allowMissingColumns=True)
+        return in_part.unionByName(whole, allowMissingColumns=True)
 
     def _patches_near(self, places: DataFrame) -> DataFrame:
         width = 4 * self._width
@@ -169,46 +181,111 @@ def nearest_others(placed: DataFrame, k: int) -> DataFrame:
     )
 
 
-def neighbour_pools(placed: DataFrame, km: float) -> DataFrame:
-    """``(pool, id, is_own)``: the stations of each pool, which is all that some site has in reach.
+def meet_nearby(
+    targets: DataFrame,
+    sources: DataFrame,
+    km: float,
+    lane_key: Column,
+    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``combine(targets, sources)`` so that each target meets all sources within ``km`` once.
 
-    Sites with the same stations in reach share a pool, so a tight cluster makes just one.
+    Both have a ``point`` and a ``block`` of time, and only equal blocks meet. A target goes to the
+    grid cell that holds it, and a source to the few cells within its reach, so no pairs are ever
+    shuffled. The targets of a crowded cell are dealt over lanes by ``lane_key``.
     """
-    index = PatchIndex(placed, km)
-    covered = F.xxhash64("patch", "neighbour_id")
-    sites = materialize(
-        index.coverage(placed.select("point").distinct())
-        .groupBy("point")
-        .agg(F.bit_xor(covered).alias("pool"))
+    ship_package(targets.sparkSession)
+    reach, place = geo.chord_of(km), ["cell", "block"]
+    located = targets.withColumn("cell", F.xxhash64(geo.grid_cell("point", 2 * reach)))
+    n_lanes = F.ceil(F.count_distinct(lane_key) / TARGETS_PER_LANE).alias("n_lanes")
+    lanes = materialize(located.groupBy(*place).agg(n_lanes))
+    spread = F.xxhash64(lane_key)
+    dealt = attach(located, lanes, place, F.pmod(spread, F.lit(COPY_LANES)))
+    dealt = dealt.withColumn("lane", F.pmod(spread, F.col("n_lanes")))
+    copied = (
+        sources.withColumn("cell", F.explode(geo.grid_cells_around("point", reach, 2 * reach)))
+        .withColumn("cell", F.xxhash64("cell"))
+        .join(lanes, place)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1)))
     )
-    centres = sites.groupBy("pool").agg(F.min("point").alias("point"))
-    members = index.pairs(centres).join(sites.toDF("neighbour_point", "own_pool"), "neighbour_point")
-    return members.selectExpr("pool", "neighbour_id id", "pool = own_pool is_own")
+    # Fresh names keep the two sides apart where both come from one table.
+    left, right = (side.toDF(*side.columns).groupBy(*place, "lane") for side in (dealt, copied))
+    nothing = to_arrow_schema(T.StructType.fromDDL(schema)).empty_table()
 
+    def if_both(own: pa.Table, near: pa.Table) -> pa.Table:
+        return combine(own, near) if len(own) and len(near) else nothing
 
-def neighbour_medians(values: DataFrame, placed: DataFrame, km: float, period: str) -> DataFrame:
-    """Add to ``(id, period, celsius)`` the ``neighbour_median`` of the other stations in reach.
+    return left.cogroup(right).applyInArrow(if_both, schema)
+
+
+def points_of(table: pa.Table) -> np.ndarray:
+    """The table's points as rows of x, y and z."""
+    return np.column_stack([axis.to_numpy() for axis in table["point"].flatten()])
+
+
+def chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The straight-line distance from each point of ``a`` to each of ``b``."""
+    return np.sqrt(sum((a[:, None, axis] - b[:, axis]) ** 2 for axis in range(3)))
+
+
+def in_chunks(n_rows: int, row_size: int) -> Iterator[slice]:
+    """Slices of rows, each small enough to be worked on as one array."""
+    step = max(1, _VALUES_PER_CHUNK // max(row_size, 1))
+    return (slice(first, first + step) for first in range(0, n_rows, step))
 
-    Also adds ``n_neighbours``; the median is null without any. A pool is sorted once per period,
-    and each of its own stations reads off the middle with its own value left out.
+
+def _unpacked(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the period and the value of each packed value."""
+    values = packs["values"].combine_chunks()
+    period, celsius = (field.to_numpy() for field in values.flatten().flatten())
+    return pc.list_parent_indices(values).to_numpy(), period, celsius
+
+
+def _medians_of_others(targets: pa.Table, sources: pa.Table, reach: float) -> pa.Table:
+    """Each period's values are sorted once. A site counts its way through those in its reach to the
+    middle, and each of its stations reads the median off there with its own value left out.
     """
-    pool = Window.partitionBy("pool", period).orderBy("celsius")
-    whole_pool = pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank, n = F.col("_rank"), F.col("n_neighbours")
-    lower = F.floor((n + 1) / 2)
-    middle = [F.max(F.when(rank == lower + i, F.col("celsius"))).over(whole_pool) for i in range(3)]
+    row, period, own = _unpacked(targets)
+    source, source_period, value = _unpacked(sources)
+    periods, source_slot = np.unique(source_period, return_inverse=True)
+    grid = np.full((len(periods), len(sources)), np.nan)
+    grid[source_slot, source] = value
+    order = np.argsort(grid, axis=1)
+    ascending = np.take_along_axis(grid, order, axis=1)
+
+    sites, site_of = np.unique(points_of(targets), axis=0, return_inverse=True)
+    source_points = points_of(sources)
+    others = np.empty((len(sites), len(periods)), np.int64)
+    middles = np.empty((3, *others.shape))
+    for part in in_chunks(len(sites), grid.size):
+        near = (chords(sites[part], source_points) <= reach)[:, order] & ~np.isnan(ascending)
+        counted = np.cumsum(near, axis=2, dtype=np.int32)
+        others[part] = counted[..., -1] - 1
+        for step, middle in enumerate(middles):
+            rank = (others[part] - 1) // 2 + step
+            place = (counted > rank[..., None].astype(np.int32)).argmax(axis=2)
+            middle[part] = ascending[np.arange(len(periods)), place]
+
+    site, slot = site_of.ravel()[row], np.searchsorted(periods, period)
+    n, (low, mid, high) = others[site, slot], middles[:, site, slot]
+    lower, upper = np.where(low < own, low, mid), np.where(mid < own, mid, high)
+    median = (lower + np.where(n % 2 == 1, lower, upper)) / 2
+    columns = [targets["id"].take(row), period, own, pa.array(median, mask=n == 0), n]
+    return pa.table(columns, names=["id", "period", "celsius", "neighbour_median", "n_neighbours"])
 
-    def other_at(offset: Column) -> Column:
-        skips_own = (lower + offset >= rank).cast("int")
-        return F.get("_middle", (offset + skips_own).cast("int"))
 
-    median = (other_at(F.lit(0)) + other_at(1 - n % 2)) / 2
-    return (
-        values.join(neighbour_pools(placed, km), "id")
-        .withColumns(
-            {"_rank": F.row_number().over(pool), "n_neighbours": F.count("*").over(whole_pool) - 1}
-        )
-        .withColumn("_middle", F.array(*middle))
-        .where("is_own")
-        .select(*values.columns, F.when(n > 0, median).alias("neighbour_median"), "n_neighbours")
+def neighbour_medians(values: DataFrame, placed: DataFrame, km: float, period: str) -> DataFrame:
+    """Add to ``(id, period, celsius)`` the ``neighbour_median`` of the other stations in reach.
+
+    ``period`` names a whole number. Also adds ``n_neighbours``; the median is null without any.
+    """
+    number, reach = F.col(period).cast("long"), geo.chord_of(km)
+    packs = values.groupBy("id", F.floor(number / _PERIODS_PER_BLOCK).alias("block")).agg(
+        F.collect_list(F.struct(number.alias("period"), "celsius")).alias("values")
     )
+    packs = materialize(packs.join(placed, "id"))
+    schema = "id BIGINT, period BIGINT, celsius DOUBLE, neighbour_median DOUBLE, n_neighbours BIGINT"
+    combine = partial(_medians_of_others, reach=reach)
+    compared = meet_nearby(packs, packs, km, F.col("point"), combine, schema)
+    return compared.withColumnRenamed("period", period)

@@ -48,8 +48,10 @@ def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find level shifts against the neighbours; write them and the adjusted temperatures."""
     workspace = new_workspace(spark, "homogenised")
     observations, stations = _network(spark, data_dir)
-    shifts = store(homogenise.level_shifts(observations, stations), f"{workspace}/shifts")
-    return store(homogenise.adjust(observations, shifts), f"{workspace}/series")
+    hours = homogenise.departures(observations, stations)
+    shifts = store(homogenise.level_shifts(hours), f"{workspace}/shifts")
+    adjusted = homogenise.adjust(observations, shifts, homogenise.judged_stations(hours))
+    return store(adjusted, f"{workspace}/series")
 
 
 def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:

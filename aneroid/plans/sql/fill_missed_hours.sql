@@ -11,17 +11,11 @@ habits AS (
     JOIN station_hours b ON b.id = s.neighbour_id AND b.hour_start = a.hour_start
     GROUP BY ALL HAVING count(*) >= 12
 ),
-gaps AS (
-    SELECT id, hour_start AS gap_start, lead(hour_start) OVER (PARTITION BY id ORDER BY hour_start) AS gap_end
-    FROM station_hours
-    QUALIFY gap_end <= gap_start + INTERVAL 73 HOUR
-),
-missed AS (
-    SELECT id, unnest(range(gap_start + INTERVAL 1 HOUR, gap_end, INTERVAL 1 HOUR)) AS hour_start FROM gaps
-)
-SELECT m.id, m.hour_start, count(*) AS n_stand_ins,
+spans AS (SELECT id, min(hour_start) AS first, max(hour_start) AS last FROM station_hours GROUP BY id)
+SELECT h.id, b.hour_start, count(*) AS n_stand_ins,
     sum(weight * (b.celsius + difference)) / sum(weight) AS estimated_celsius
-FROM missed m
-JOIN habits h ON h.id = m.id
-JOIN station_hours b ON b.id = h.neighbour_id AND b.hour_start = m.hour_start
+FROM habits h
+JOIN spans s ON s.id = h.id
+JOIN station_hours b ON b.id = h.neighbour_id AND b.hour_start BETWEEN s.first AND s.last
+ANTI JOIN station_hours own ON own.id = h.id AND own.hour_start = b.hour_start
 GROUP BY ALL

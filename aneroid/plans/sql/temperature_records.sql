@@ -8,7 +8,8 @@ extremes AS (
 )
 SELECT a.id, a.obs_date, a.kind, a.celsius,
     first(b.celsius ORDER BY b.sign * b.celsius DESC, b.obs_date) AS previous_celsius,
-    first(b.obs_date ORDER BY b.sign * b.celsius DESC, b.obs_date) AS previous_date
+    first(b.obs_date ORDER BY b.sign * b.celsius DESC, b.obs_date) AS previous_date,
+    count(*) AS n_earlier_days
 FROM extremes a JOIN extremes b ON a.id = b.id AND a.kind = b.kind AND b.obs_date < a.obs_date
 GROUP BY ALL
-HAVING count(*) >= 7 AND bool_and(a.sign * a.celsius > b.sign * b.celsius)
+HAVING bool_and(a.sign * a.celsius > b.sign * b.celsius)

@@ -108,6 +108,13 @@ def test_fewer_distinct_climates_give_fewer_groups(spark):
     assert rows_of(found, "id", "cluster_no") == [(s, s % 2) for s in range(6)]
 
 
+def test_an_empty_climate_group_is_founded_again(spark):
+    columns = ["id", *(f"{trait}_score" for trait in climates.TRAITS)]
+    points = spark.createDataFrame([(n, x, 0.0, 0.0) for n, x in enumerate([0.0, 1.0, 8.0, 9.0])], columns)
+    grouped = climates._grouped(points, [[4.0, 0.0, 0.0], [99.0, 0.0, 0.0]], n_groups=2)
+    assert rows_of(grouped, "id", "group") == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
 def test_planted_faults_rank_first_under_their_symptoms(spark):
     rng = random.Random(1)
     rows = []

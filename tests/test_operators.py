@@ -7,15 +7,16 @@ import random
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aneroid.analytics import neighbours
-from aneroid.operators import spatial
+from aneroid.operators import history, spatial
 from aneroid.operators.components import connected_components
 from aneroid.operators.joins import attach
 from aneroid.operators.quantiles import exact_quantiles
-from aneroid.operators.readings import temperature_series
+from aneroid.operators.readings import readings, temperature_series
 from aneroid.operators.series import Total, running_totals, runs
 from tests.builders import at, frame, reading, rows_of, station, station_frame
 
@@ -162,7 +163,9 @@ def test_pairs_and_networks_with_a_crowded_patch(spark):
     ]
 
 
-def test_neighbour_medians_in_and_around_a_tight_cluster(spark):
+@pytest.mark.parametrize("per_lane", [spatial.TARGETS_PER_LANE, 40])
+def test_neighbour_medians_in_and_around_a_tight_cluster(spark, monkeypatch, per_lane):
+    monkeypatch.setattr(spatial, "TARGETS_PER_LANE", per_lane)
     rng = random.Random(7)
     island = [station(1000 + n, rng.gauss(-40, 0.02), rng.gauss(60, 0.02)) for n in range(300)]
     stations = _scattered(7, 100) + island
@@ -180,4 +183,23 @@ def test_neighbour_medians_in_and_around_a_tight_cluster(spark):
             expected.append((own["id"], hour, np.median(others) if others else None, len(others)))
     found = spatial.neighbour_medians(table, placed, 50, "hour")
     assert rows_of(found, "id", "hour", "neighbour_median", "n_neighbours") == expected
-    assert spatial.neighbour_pools(placed, 50).where("id >= 1000").count() == len(island)
+
+
+def test_the_rows_sent_to_meet_grow_in_proportion_to_the_stations_of_a_region(spark):
+    def rows_sent(n_stations: int) -> int:
+        rng = random.Random(n_stations)
+        stations = [station(n, rng.uniform(10, 10.9), rng.uniform(20, 20.9)) for n in range(n_stations)]
+        placed = spatial.placed_stations(station_frame(spark, stations)).withColumn("block", F.lit(0))
+        sizes = spatial.meet_nearby(
+            placed, placed, 50, F.col("point"), lambda a, b: pa.table({"n": [len(a) + len(b)]}), "n BIGINT"
+        )
+        return sizes.agg(F.sum("n")).first()[0]
+
+    assert rows_sent(2000) < 4.4 * rows_sent(500)
+
+
+def test_order_by_time_gives_the_rows_in_order(spark):
+    keys = [(number, at(second)) for number in (1, 2, 3) for second in range(40)]
+    rows = [reading(*key) for key in random.Random(1).sample(keys, len(keys))]
+    ordered = history.order_by_time(readings(frame(spark, rows).repartition(5))).toArrow()
+    assert list(zip(ordered["id"].to_pylist(), ordered["observed_at"].to_pylist())) == keys

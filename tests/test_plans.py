@@ -54,7 +54,28 @@ def test_readings_are_never_shuffled_by_station_alone(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["nearest_stations", "neighbour_check", "neighbour_correlation", "temperature_at_point"]
+    "name",
+    [
+        "nearest_stations",
+        "neighbour_check",
+        "neighbour_correlation",
+        "precipitation_systems",
+        "temperature_at_point",
+    ],
 )
-def test_places_are_matched_by_equal_keys(spark, sample_dir, name):
-    assert not re.search("CartesianProduct|NestedLoop", _plan(spark, sample_dir, name))
+def test_places_are_matched_by_equal_keys_before_and_after_checkpoints(spark, empty_dir, monkeypatch, name):
+    kind, plans = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows, *args)
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    plans.append(_plan(spark, empty_dir, name))
+    assert any("Join" in plan for plan in plans)
+    assert not re.search("CartesianProduct|NestedLoop", "".join(plans))
+
+
+def test_requests_for_one_station_and_second_are_joined_in_lanes(spark, sample_dir):
+    assert re.search(r"Join \[station_id.*pmod\(xxhash64", _plan(spark, sample_dir, "weather_at_time"))

@@ -8,7 +8,16 @@ import random
 import numpy as np
 import pytest
 
-from aneroid.analytics import homogenise, isotherms, neighbours, rollups, sketches, statistics, timeseries
+from aneroid.analytics import (
+    episodes,
+    homogenise,
+    isotherms,
+    neighbours,
+    rollups,
+    sketches,
+    statistics,
+    timeseries,
+)
 from aneroid.sources.datasets import load
 from tests.builders import at, frame, reading, rows_of, station, station_frame
 from tests.comparison import duckdb_over
@@ -156,12 +165,16 @@ def test_a_lasting_shift_is_removed_but_a_bad_day_and_a_steady_bias_are_not(spar
     observations = frame(spark, [*rows, reading(0, at(1), math.nan)])
     stations = station_frame(spark, [station(s, 0.02 * s + 40 * (s == 9), 0.0) for s in range(10)])
 
-    shifts = homogenise.level_shifts(observations, stations).cache()
+    hours = homogenise.departures(observations, stations)
+    shifts = homogenise.level_shifts(hours).cache()
     assert rows_of(shifts, "id", "shifted_at", "shift_celsius") == [
         (0, at(hours=moved_at), pytest.approx(2.0, abs=0.2)),
         (0, at(hours=replaced_at), pytest.approx(-3.5, abs=0.2)),
     ]
-    adjusted = rows_of(homogenise.adjust(observations, shifts), "id", "observed_at", "adjusted_celsius")
+    lonely = frame(spark, [reading(99, at(), 1.0)])
+    series = homogenise.adjust(observations.union(lonely), shifts, homogenise.judged_stations(hours)).cache()
+    assert {(0, True), (1, True), (99, False)} <= set(rows_of(series.select("id", "judged").distinct()))
+    adjusted = rows_of(series.where("id != 99"), "id", "observed_at", "adjusted_celsius")
     assert len(adjusted) == len(rows)
     remainder = np.array([value for number, _, value in adjusted if number == 0]) - weather
     assert remainder.mean() == pytest.approx(10 - 1.5, abs=0.2) and remainder.std() < 0.3
@@ -169,17 +182,27 @@ def test_a_lasting_shift_is_removed_but_a_bad_day_and_a_steady_bias_are_not(spar
 
 def test_missed_hours_are_filled_close_to_the_held_back_values(spark):
     rng = random.Random(8)
-    weather = np.cumsum([rng.gauss(0, 1) for _ in range(240)])
+    weather = np.cumsum([rng.gauss(0, 1) for _ in range(400)])
     bias, scatter = (0.0, 3.0, -2.0, 1.0, 0.0), (0.1, 0.1, 0.1, 5.0, 0.1)
     truth = {(s, h): w + bias[s] + rng.gauss(0, scatter[s]) for s in range(5) for h, w in enumerate(weather)}
-    short_gap, long_gap = range(20, 50), range(100, 173)
+    short_gap, long_gap = range(20, 50), range(100, 300)
     held_back = {(s, hour) for s in (0, 4) for hour in (*short_gap, *long_gap)}
     rows = [reading(s, at(hours=h), value) for (s, h), value in truth.items() if (s, h) not in held_back]
     stations = station_frame(spark, [station(s, 0.1 * s + 30 * (s == 4), 0.0) for s in range(5)])
 
-    filled = neighbours.filled_gaps(frame(spark, [*rows, reading(0, at(hours=30), math.nan)]), stations)
+    unusable, reset_clock = reading(0, at(hours=30), math.nan), reading(0, at(days=-23 * 365), 1.0)
+    filled = neighbours.filled_gaps(frame(spark, [*rows, unusable, reset_clock]), stations)
     assert rows_of(filled) == [
-        (0, at(hours=hour), 3, pytest.approx(truth[0, hour], abs=0.5)) for hour in short_gap
+        (0, at(hours=hour), 3, pytest.approx(truth[0, hour], abs=0.5)) for hour in (*short_gap, *long_gap)
+    ]
+
+
+def test_a_record_on_the_second_day_counts(spark):
+    rows = [reading(1, at(days=day), celsius) for day, celsius in enumerate([10.0, 12.0, 12.0, 9.0])]
+    records = episodes.broken_records(frame(spark, rows))
+    assert rows_of(records, "n_earlier_days", "kind", "celsius", "previous_celsius") == [
+        (1, "high", 12.0, 10.0),
+        (3, "low", 9.0, 10.0),
     ]
 
 
