@@ -15,9 +15,10 @@ from aneroid.operators.readings import readings
 from aneroid.plans.catalog import named_queries
 from aneroid.session import build_session
 from aneroid.sources.folders import stream_files
-from aneroid.sources.observations import TableReadError, observation_table, open_table, scan_table
+from aneroid.sources.observations import TableReadError, open_table, scan_table
 from aneroid.sources.responses import stream_responses
 from aneroid.sources.snapshots import store
+from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import open_topic
 from aneroid.streaming import alerts, board, consumer, dashboard, lookups, sessions, windows
 from aneroid.streaming.publisher import start_publisher
@@ -38,11 +39,17 @@ _OPTIONS = {
     "progress": {"required": True, "help": "folder in which the consumer saves its progress"},
     "every": {"type": float, "help": "seconds between batches; without it, catch up and stop"},
     "single-city": {"action": "store_true", "help": "key the table by time alone, as one series"},
+    "compact-every": {"type": int, "help": "compact a Parquet table after this many batches"},
+    "zone": {"default": "UTC", "help": "time zone of the sun times on the cards"},
     "into": {"required": True, "help": "folder to write to"},
     "output": {"help": "store the result in this folder instead of printing its first rows"},
 }
 
 
+class UsageError(ValueError):
+    """The arguments ask for something that the command cannot do."""
+
+
 def _key(args: Arguments) -> tuple[str, ...]:
     return schema.SINGLE_CITY_KEY if args.single_city else schema.STATION_KEY
 
@@ -51,6 +58,13 @@ def _by(args: Arguments) -> tuple[str, ...]:
     return () if args.single_city else summary.BY_STATION
 
 
+def _parquet_table(args: Arguments) -> KeyedTable:
+    table = open_table(args.table, _key(args))
+    if not isinstance(table, KeyedTable):
+        raise UsageError(f"{args.command} works on a Parquet table's folder, not on {args.table}")
+    return table
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         store(result, args.output)
@@ -71,7 +85,8 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the keyed table."""
     topic, table = open_topic(args.topic), open_table(args.table, _key(args), args.name)
-    consumer.start_consumer(spark, topic, table, args.progress, args.every).awaitTermination()
+    job = consumer.start_consumer(spark, topic, table, args.progress, args.every, args.compact_every)
+    job.awaitTermination()
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -94,13 +109,14 @@ def _run_all(spark: SparkSession, args: Arguments) -> None:
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
-    """Keep the history and the summary current, from the consumer's table or from polls."""
-    if args.table:
-        polls = dashboard.polls_of(spark, observation_table(args.table))
+    """Keep the history, the summary, the cards and the chart current, from a table or from polls."""
+    settings = (args.state, None if args.once else args.every, _by(args), args.views, args.zone)
+    if not args.table:
+        dashboard.stream_summary(stream_files(spark, args.polls, schema.POLL), *settings).awaitTermination()
+    elif isinstance(table := open_table(args.table, _key(args)), KeyedTable):
+        dashboard.stream_summary(dashboard.polls_of(spark, table), *settings).awaitTermination()
     else:
-        polls = stream_files(spark, args.polls, schema.POLL)
-    every = None if args.once else args.every
-    dashboard.stream_summary(polls, args.state, every, _by(args)).awaitTermination()
+        dashboard.poll_table(spark, table, *settings)
 
 
 def _conditions(spark: SparkSession, args: Arguments) -> None:
@@ -145,13 +161,16 @@ def _answer(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Merge the whole topic into a Parquet table in one batch."""
-    messages = open_topic(args.topic).scan_messages(spark)
-    _deliver(maintenance.backfill(observation_table(args.table, _key(args)), messages), args)
+    table = _parquet_table(args)
+    _deliver(maintenance.backfill(table, open_topic(args.topic).scan_messages(spark)), args)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Copy a Parquet table without its replaced rows and small files."""
-    observation_table(args.table, _key(args)).compact_into(spark, args.into)
+    """Compact a Parquet table where it lies, and print the files that can now be deleted."""
+    table = _parquet_table(args)
+    table.compact(spark)
+    for path in table.replaced_files(spark):
+        print(path)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -177,17 +196,17 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("publish", _publish, "responses format topic state every")
-    add("ingest", _ingest, "topic table progress name single-city every")
-    show = add("dashboard", _dashboard, "table single-city output")
+    add("ingest", _ingest, "topic table progress name single-city every compact-every")
+    show = add("dashboard", _dashboard, "table single-city zone output")
     show.add_argument("--view", choices=["summary", "cards", "chart"], default="summary")
-    show.add_argument("--zone", default="UTC", help="time zone of the sun times on the cards")
     add("run-all", _run_all, "responses format topic table state name single-city output")
 
-    live = add("live", _live, "state single-city")
+    live = add("live", _live, "state single-city zone")
     source = live.add_mutually_exclusive_group(required=True)
-    source.add_argument("--table", help="the Parquet table that the consumer writes")
+    source.add_argument("--table", help=_OPTIONS["table"]["help"])
     source.add_argument("--polls", help="folder of numbered reads of any table")
     live.add_argument("--every", type=float, default=dashboard.REFRESH_SECONDS, help="seconds")
+    live.add_argument("--views", nargs="*", choices=dashboard.VIEWS, default=["cards"])
     live.add_argument("--once", action="store_true", help="catch up and stop")
 
     add("conditions", _conditions, "topic state every")
@@ -201,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("--observations", required=True, help="folder of readings")
 
     add("backfill", _backfill, "topic table single-city output")
-    add("compact", _compact, "table into single-city")
+    add("compact", _compact, "table single-city")
     archive = add("archive", _archive, "table into output")
     archive.add_argument("--before", required=True, help="UTC time, as yyyy-MM-dd HH:mm:ss")
 
@@ -223,7 +242,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(f"aneroid {args.command}"), args)
-    except (TableReadError, AnalysisException, StreamingQueryException) as error:
+    except (UsageError, TableReadError, AnalysisException, StreamingQueryException) as error:
         logger.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

@@ -12,7 +12,7 @@ from aneroid.operators.readings import readings, temperature_readings
 from aneroid.schema import DATE, DOUBLE, FLAT_COLUMNS, LONG, OBSERVATION, record
 from aneroid.session import materialize
 from aneroid.sources.snapshots import Snapshots, store
-from aneroid.sources.tables import DatedTable, KeyedTable, distinct_dates, is_on
+from aneroid.sources.tables import DatedTable, KeyedTable, distinct_dates, on_dates
 
 _STATION_DAY = ["id", "obs_date"]
 _DAILY = record(
@@ -141,7 +141,7 @@ def refresh_daily_rollup(observations: DataFrame, writes: DataFrame, path: str)
     """
     written = _with_date(readings(writes.dropna(subset=["id"])))
     touched = written.groupBy(*_STATION_DAY).agg(F.max("seq").alias("last_seq"))
-    stored = _with_date(readings(observations)).where(is_on(distinct_dates(written, F.col("obs_date"))))
+    stored = _with_date(readings(on_dates(observations, distinct_dates(written, F.col("obs_date")))))
     columns = ["id", "dt", "temp_celsius"]
     versions = (
         stored.join(touched, _STATION_DAY, "left_semi")

@@ -88,7 +88,12 @@ def labelled_summary(history: DataFrame, by: Sequence[str] = BY_STATION) -> Data
 
 def cards(history: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC") -> DataFrame:
     """The current-conditions cards of each series, with sun times on the clocks of ``zone``."""
-    return latest_observation(history, by).select(
+    return label_cards(latest_observation(history, by), by, zone)
+
+
+def label_cards(latest: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC") -> DataFrame:
+    """The cards for rows that already hold each series' latest reading."""
+    return latest.select(
         *by,
         "observed_at",
         F.col("weather_icon").alias("icon_url"),
@@ -100,12 +105,15 @@ def cards(history: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC")
 
 
 def series_with_average(
-    history: DataFrame, by: Sequence[str] = BY_STATION, in_order: bool = False
+    history: DataFrame,
+    by: Sequence[str] = BY_STATION,
+    in_order: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every reading's number within its series, its temperature and the series' mean."""
     shown = hundredths("temp_celsius")
     points = running_totals(
-        history.select(*by, "observed_at", "temp_celsius"),
+        history.select(*by, "observed_at", *keep, "temp_celsius"),
         earlier={"n_earlier": Total(F.sum, F.lit(1))},
         overall={"total": Total(F.sum, shown), "n": Total(F.sum, shown.isNotNull().cast("int"))},
         by=by,
@@ -114,6 +122,7 @@ def series_with_average(
     return points.select(
         *by,
         "observed_at",
+        *keep,
         (F.coalesce("n_earlier", F.lit(0)) + 1).alias("point_no"),
         round_measures("temp_celsius").alias("temp_celsius"),
         mean_of_hundredths(F.col("total"), F.col("n")).alias("avg_temp_celsius"),

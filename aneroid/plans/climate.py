@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aneroid.analytics import episodes, rollups, sketches, statistics, timeseries
+from aneroid.analytics import episodes, precipitation, rollups, sketches, statistics, timeseries
 from aneroid.functions.noise import DEFAULT_SEED
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import load
@@ -45,6 +45,11 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.wind_frequencies(_observations(spark, data_dir))
 
 
+def daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rain and snow per day, from amounts that only the messages carry."""
+    return precipitation.daily_totals(load(spark, data_dir, "topic_messages"))
+
+
 def daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's net wind per day: its speed, its direction and how steady it was."""
     return rollups.daily_winds(_observations(spark, data_dir))

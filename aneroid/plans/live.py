@@ -6,10 +6,13 @@ All of a table's files arrive in one batch, so the order that some jobs need of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import load, stream
-from aneroid.streaming import alerts, board, dashboard, lookups, sessions, windows
+from aneroid.sources.folders import stream_files
+from aneroid.sources.observations import observation_table
+from aneroid.streaming import alerts, board, consumer, dashboard, lookups, sessions, windows
 
 
 def dashboard_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +32,35 @@ def dashboard_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each station's labelled current-conditions cards up to date as polls arrive."""
+    folder, polls = new_workspace(spark, "live_cards"), stream(spark, data_dir, "table_polls")
+    dashboard.stream_summary(polls, folder, every=None, views=["cards"]).awaitTermination()
+    return dashboard.LiveViews(spark, folder, views=["cards"]).tables["cards"].read(spark)
+
+
+def live_table_chart(spark: SparkSession, data_dir: str, batches_per_poll: int = 12) -> DataFrame:
+    """Poll the keyed table between the consumer's writes, and keep each station's chart current."""
+    folder, writes = new_workspace(spark, "live_chart"), load(spark, data_dir, "sink_writes")
+    table = observation_table(f"{folder}/observations")
+    live = dashboard.LiveViews(spark, f"{folder}/dashboard", views=["chart"])
+    poll = F.floor(F.col("batch") / batches_per_poll)
+    for (number,) in sorted(writes.select(poll).dropna().distinct().collect()):
+        first = number * batches_per_poll
+        arrivals = writes.where(F.col("batch").between(first, first + batches_per_poll - 1))
+        arrivals.write.mode("append").parquet(f"{folder}/inbox")
+        inbox = stream_files(spark, f"{folder}/inbox", writes.schema)
+        consumer.upsert_sink(inbox, table, f"{folder}/progress").awaitTermination()
+        if not live.poll(table, number):
+            raise RuntimeError(f"poll {number} of {table.log.path} failed")
+    return live.tables["chart"].read(spark).withColumn("first_poll", F.col("first_poll").cast("int"))
+
+
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each polled reading once, when it is first seen."""
     folder = new_workspace(spark, "history")
     dashboard.stream_history(stream(spark, data_dir, "table_polls"), folder).awaitTermination()
-    history = dashboard.history_table(folder).scan(spark).drop("batch_id")
+    history = dashboard.history_table(folder).scan(spark).drop("batch_id", "seq")
     return history.withColumn("first_poll", history.first_poll.cast("int"))
 
 

@@ -14,11 +14,18 @@ from aneroid.operators.summary import summarise
 from aneroid.schema import FLAT_COLUMNS, SINGLE_CITY_KEY, STATION_KEY
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import load, stream, table_path
+from aneroid.sources.folders import stream_files
 from aneroid.sources.observations import observation_table
 from aneroid.sources.responses import stream_responses
 from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import FolderTopic
-from aneroid.streaming.consumer import catch_up, condition_log, start_condition_log, start_consumer
+from aneroid.streaming.consumer import (
+    catch_up,
+    condition_log,
+    start_condition_log,
+    start_consumer,
+    upsert_sink,
+)
 from aneroid.streaming.publisher import start_publisher
 from aneroid.streaming.recovery import stop_and_resume
 
@@ -119,6 +126,20 @@ def compact_write_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_writes(writes, new_workspace(spark, "compacted"))
 
 
+def compact_table_in_place(spark: SparkSession, data_dir: str, pause_at: int = 48) -> DataFrame:
+    """Stream the logged writes into a filled table in two runs, and compact it after each."""
+    workspace, writes = new_workspace(spark, "in_place"), load(spark, data_dir, "sink_writes")
+    table = observation_table(f"{workspace}/observations")
+    maintenance.seed_table(table, load(spark, data_dir, "observations"))
+    for arrivals in (F.col("batch") < pause_at, F.col("batch") >= pause_at):
+        writes.where(arrivals).write.mode("append").parquet(f"{workspace}/inbox")
+        inbox = stream_files(spark, f"{workspace}/inbox", writes.schema)
+        upsert_sink(inbox, table, f"{workspace}/progress").awaitTermination()
+        table.compact(spark)
+        table.drop_replaced(spark)
+    return table.read(spark)
+
+
 def archive_old_observations(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-04-06 00:00:00"
 ) -> DataFrame:

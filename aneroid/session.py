@@ -54,12 +54,15 @@ def ship_package(spark: SparkSession) -> None:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a block."""
-    usual = spark.conf.get(name)
+    usual = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, usual)
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,6 +21,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that match a glob pattern, without fetching the others."""
+    file_system, located = _locate(spark, pattern)
+    found = file_system.globStatus(located)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     file_system, located = _locate(spark, pattern)
@@ -43,8 +52,33 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a path that is still free, in one step."""
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    folder, name = posixpath.split(path)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller itself created earlier in this run."""
+    """Remove a folder or file that the caller itself created earlier in this run."""
     file_system, located = _locate(spark, path)
     file_system.delete(located, True)
 

@@ -1,21 +1,25 @@
 """Stored tables on plain Parquet.
 
-Files are only ever added. A job that fails half way or repeats a batch therefore destroys
-nothing, and readers never see a table in the middle of being replaced.
+No file is ever changed. A job that fails half way or repeats a batch therefore destroys nothing,
+and readers never see a table in the middle of being replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+import json
+import posixpath
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aneroid.functions.times import calendar_date, parse_time
+from aneroid.functions.times import DAY, calendar_date, parse_time, period_number
 from aneroid.operators.history import first_per_key
-from aneroid.schema import BOOLEAN, DATE, TEXT, record
+from aneroid.schema import DATE, TEXT
 from aneroid.sources import folders
 
 # Dates as yyyy-MM-dd, and None for the rows without one. They stay text because Python's dates
@@ -23,7 +27,8 @@ from aneroid.sources import folders
 Dates = Collection[str | None]
 
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LOADED_MARKER = "_LOADED"
+_UNDATED_SLOT = "none"
+_WRITTEN_FILES, _COMPACTED_FILES = "part-*", "compact-*"
 
 
 def distinct_dates(rows: DataFrame, value: Column) -> Dates:
@@ -41,6 +46,17 @@ def is_on(dates: Dates) -> Column:
     return (listed | F.col("obs_date").isNull()) if None in dates else listed
 
 
+def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
+    """The rows whose ``dt`` begins with one of the dates, by a filter that reaches the scan."""
+    return rows.where(" OR ".join(["false", *(f"dt LIKE '{day} %'" for day in sorted(filter(None, dates)))]))
+
+
+def _is_among(value: str, texts: Iterable[str]) -> Column:
+    """A long ``IN`` list as one piece of SQL, since each literal would cost a call into the JVM."""
+    listed = ", ".join(map(repr, sorted(texts)))
+    return F.expr(f"{value} IN ({listed})") if listed else F.lit(False)
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """Rows filed under the UTC date of their ``time`` column, so dates can be read alone.
@@ -67,7 +83,7 @@ class DatedTable:
     def stored_schema(self) -> T.StructType:
         """The schema with the date columns, the partition column last."""
         dates = dict.fromkeys(["obs_date", self.partition_column])
-        own = [field for field in self.schema if field.name not in dates]
+        own = [column for column in self.schema if column.name not in dates]
         return T.StructType(own + [T.StructField(name, DATE) for name in dates])
 
     def date_of_row(self) -> Column:
@@ -85,29 +101,41 @@ class DatedTable:
         """The folders that hold rows."""
         return folders.matching(spark, f"{self.path}/{self.partition_column}=*")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
+    def append(self, rows: DataFrame, subfolder: Column | None = None) -> None:
+        """Add the rows; with ``subfolder``, in one more level of folders named by its value."""
         dated = rows.withColumn("obs_date", self.date_of_row())
         if self.monthly:
             dated = dated.withColumn("obs_month", F.trunc("obs_date", "month"))
         typed = dated.selectExpr(
             *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.stored_schema]
         )
+        levels = [self.partition_column]
+        if subfolder is not None:
+            typed, levels = typed.withColumn("subfolder", subfolder), [*levels, "subfolder"]
         # Only adaptive execution can split a busy folder's rows among tasks again.
         if self.gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            typed = typed.hint("rebalance", self.partition_column)
-        writer = typed.sortWithinPartitions(self.partition_column, "obs_date").write
-        writer.mode("append").partitionBy(self.partition_column).parquet(self.path)
+            typed = typed.hint("rebalance", *levels)
+        writer = typed.sortWithinPartitions(*levels, "obs_date").write
+        writer.mode("append").partitionBy(*levels).parquet(self.path)
+
+    def scan(
+        self,
+        spark: SparkSession,
+        dates: Dates | None = None,
+        files: str = "*",
+        chosen: Column | None = None,
+    ) -> DataFrame:
+        """Every row ever added, or those of ``dates``. Other dates' folders are not even listed.
 
-    def scan(self, spark: SparkSession, dates: Dates | None = None) -> DataFrame:
-        """Every row ever added, or those of ``dates``. Other dates' folders are not even listed."""
+        A pattern for the names of ``files``, and a condition on their ``_metadata``, narrow it.
+        """
         wanted = "*" if dates is None else "{" + ",".join(self._folder_values(dates)) + "}"
         pattern = f"{self.path}/{self.partition_column}={wanted}"
         if (dates is not None and not dates) or not folders.exists(spark, pattern):
             return folders.no_rows(spark, self.schema)
-        reader = spark.read.schema(self.stored_schema).option("basePath", self.path)
+        reader = spark.read.schema(self.stored_schema).options(basePath=self.path, pathGlobFilter=files)
         rows = reader.parquet(self.path) if dates is None else reader.parquet(pattern).where(is_on(dates))
-        return rows.select(*self.schema.names)
+        return (rows if chosen is None else rows.where(chosen)).select(*self.schema.names)
 
     def scan_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows on the dates that ``rows`` have."""
@@ -116,24 +144,42 @@ class DatedTable:
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of the rows added so far and from now on."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        # A file that a compaction removed has had its rows written to a newer one.
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        return spark.readStream.schema(self.schema).options(**options).parquet(self.path)
 
     def _folder_values(self, dates: Dates) -> list[str]:
         starts = {f"{day[:-2]}01" if day and self.monthly else day for day in dates}
         return sorted(day or _UNDATED_PARTITION for day in starts)
 
 
+class _Manifest(NamedTuple):
+    """What a compaction left: the mark on each slot's files, and the written files it replaced."""
+
+    number: int
+    marks: dict[str, str]
+    replaced: frozenset[str]
+
+    def is_replaced(self, path: str) -> bool:
+        """Whether readers pass over the file."""
+        name = posixpath.basename(path)
+        if not name.startswith("compact-"):
+            return name in self.replaced
+        _, mark, slot = name.partition("_")[0].split("-", 2)
+        return self.marks.get(slot) != mark
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``key``, in which the row of the highest ``version`` wins.
 
     An upsert only appends to ``log``, so its cost does not grow with the table, and neither the
     order nor the repetition of upserts matters. Reading picks each key's winner; among equal
-    versions that is the lowest ``tiebreak``. All rows of a key must be filed under one date.
+    versions that is the lowest ``tiebreak``. All rows of a key must have the same time.
 
-    Picking winners takes a shuffle. A loaded or compacted table needs it only for the dates that
-    were upserted to since; the rest of its history is read as it lies.
+    Picking winners takes a shuffle. ``compact`` stores the winners of each *slot*, a stretch of
+    ``slot_seconds`` that divides a day, and from then on a slot is read as it lies until it is
+    upserted to again. Upserts may go on meanwhile, but only one job at a time may compact.
 
     With a ``name`` of the form ``namespace.table``, the table can also be queried in SQL.
     """
@@ -143,6 +189,8 @@ class KeyedTable:
     version: str
     tiebreak: str | None = None
     name: str | None = None
+    slot_seconds: int = DAY
+    _own_files: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def ensure_table(self, spark: SparkSession) -> None:
         """Create the folder, the namespace and the table where absent. Stored rows stay."""
@@ -152,42 +200,139 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows. Each replaces the whole stored row of its key unless that is newer."""
-        self._append(self.log, rows)
+        self._add_files(rows)
 
     def load(self, rows: DataFrame) -> None:
         """Upsert in bulk. ``rows`` must hold no key twice, like the export of a keyed table."""
         spark = rows.sparkSession
-        is_first = not self.log.partitions(spark)
-        flagged = rows.withColumn("loaded", F.when(F.lit(is_first), True))
-        self._append(self._flagged_log, flagged)
-        if is_first:
-            folders.make_marker(spark, f"{self.log.path}/{_LOADED_MARKER}")
+        if self.log.partitions(spark):
+            self.upsert(rows)
+        else:
+            self._publish(rows, self._manifest(spark), replaced=())
 
     def read(
         self, spark: SparkSession, dates: Dates | None = None, before: int | None = None
     ) -> DataFrame:
-        """The current rows, of ``dates`` only if given, and as they stood ``before`` a version."""
-        if before is not None:
-            return self._winners(self.log.scan(spark, dates).where(F.col(self.version) < before))
-        if not folders.exists(spark, f"{self.log.path}/{_LOADED_MARKER}"):
-            return self._winners(self.log.scan(spark, dates))
-        rows = self._flagged_log.scan(spark, dates)
-        upserted = distinct_dates(rows.where(F.col("loaded").isNull()), F.col("obs_date"))
-        untouched = rows.where(F.col("loaded") & ~F.coalesce(is_on(upserted), F.lit(False)))
-        contested = self._winners(self.log.scan(spark, upserted))
-        return untouched.select(*contested.columns).unionByName(contested)
-
-    def compact_into(self, spark: SparkSession, path: str) -> KeyedTable:
-        """A copy at ``path`` without the replaced rows and the many small files."""
-        compact = replace(self, log=replace(self.log, path=path), name=None)
-        compact.load(self.read(spark))
-        return compact
+        """The current rows, of ``dates`` only if given, and as they stood ``before`` a version.
+
+        ``before`` reaches no further back than the last compaction.
+        """
+        while True:
+            manifest = self._manifest(spark)
+            rows = written = self._written(spark, manifest, dates)
+            if before is not None:
+                rows = written.where(F.col(self.version) < before)
+            if manifest.marks:
+                touched = self._slots_in(written)
+                rows = rows.unionByName(self._compacted(spark, manifest, touched, dates))
+            rows = self._winners(rows)
+            if manifest.marks:
+                settled = self._compacted(spark, manifest, set(manifest.marks) - touched, dates)
+                rows = settled.unionByName(rows) if touched else settled
+            if self._manifest(spark).number == manifest.number:
+                return rows
+
+    def read_near(self, rows: DataFrame, time: str, back: int = 0, ahead: int = 0) -> DataFrame:
+        """The current rows of the slots from ``back`` seconds before any ``time`` to ``ahead`` after.
+
+        This is for the job that compacts the table, since it does not look out for another's.
+        """
+        spark, second = rows.sparkSession, F.unix_seconds(time)
+        first, last = (F.floor((second + shift) / self.slot_seconds) for shift in (-back, ahead))
+        near = rows.select(F.explode(F.sequence(first, last)).alias("slot")).distinct()
+        day = calendar_date(F.timestamp_seconds(F.col("slot") * self.slot_seconds))
+        days = dict(near.select(F.col("slot").cast("string"), day.cast("string")).collect())
+        manifest, dates = self._manifest(spark), set(days.values())
+        written = self._written(spark, manifest, dates).withColumn("_slot", self._slot())
+        written = written.where(_is_among("_slot", days)).drop("_slot")
+        return self._winners(written.unionByName(self._compacted(spark, manifest, days, dates)))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite, where the table lies, the slots upserted to since the last compaction.
+
+        Readers switch over once a new manifest is written, so an interruption changes nothing for
+        them. The replaced files stay for readers that are under way, until ``drop_replaced``.
+        """
+        manifest = self._manifest(spark)
+        written = self._written(spark, manifest)
+        if touched := self._slots_in(written):
+            rows = self._winners(written.unionByName(self._compacted(spark, manifest, touched)))
+            self._publish(rows, manifest, map(posixpath.basename, written.inputFiles()))
+
+    def replaced_files(self, spark: SparkSession) -> list[str]:
+        """The files that no new reader opens. They can be deleted while no compaction runs."""
+        return list(filter(self._manifest(spark).is_replaced, self.log.scan(spark).inputFiles()))
+
+    def drop_replaced(self, spark: SparkSession) -> None:
+        """Delete the replaced files that this object wrote. Those of other runs are never touched."""
+        for path in list(filter(self._manifest(spark).is_replaced, self._own_files)):
+            folders.remove_own_folder(spark, path)
+            self._own_files.remove(path)
+        if self.name is not None:
+            spark.catalog.refreshTable(f"{self.name}_log")
 
-    @property
-    def _flagged_log(self) -> DatedTable:
-        """The log with its dates, and with ``loaded``: true in the first load's files, else null."""
-        dated = [field for field in self.log.stored_schema if field.name != "obs_month"]
-        return replace(self.log, schema=record(dated, loaded=BOOLEAN), gather=True)
+    def _slot(self) -> Column:
+        if self.slot_seconds == DAY:
+            number = F.unix_date(self.log.date_of_row())
+        else:
+            number = period_number(self.log.time, self.slot_seconds)
+        return F.coalesce(number.cast("string"), F.lit(_UNDATED_SLOT))
+
+    def _slots_in(self, rows: DataFrame) -> set[str]:
+        return {slot for (slot,) in rows.select(self._slot()).distinct().collect()}
+
+    def _manifest(self, spark: SparkSession) -> _Manifest:
+        pattern = f"{self.log.path}/_manifests/*.json"
+        if (latest := folders.last_matching(spark, pattern)) is None:
+            return _Manifest(-1, {}, frozenset())
+        stored = json.loads(folders.read_text(spark, latest))
+        return _Manifest(stored["number"], stored["marks"], frozenset(stored["replaced"]))
+
+    def _written(self, spark: SparkSession, manifest: _Manifest, dates: Dates | None = None) -> DataFrame:
+        """The rows upserted since the manifest's compaction."""
+        is_live = ~_is_among("_metadata.file_name", manifest.replaced)
+        return self.log.scan(spark, dates, _WRITTEN_FILES, is_live)
+
+    def _compacted(
+        self, spark: SparkSession, manifest: _Manifest, slots: Iterable[str], dates: Dates | None = None
+    ) -> DataFrame:
+        """The rows that the manifest's compaction left in the slots."""
+        stems = [f"compact-{manifest.marks[slot]}-{slot}" for slot in slots if slot in manifest.marks]
+        if not stems:
+            return folders.no_rows(spark, self.log.schema)
+        is_live = _is_among("substring_index(_metadata.file_name, '_', 1)", stems)
+        return self.log.scan(spark, dates, _COMPACTED_FILES, is_live)
+
+    def _publish(self, rows: DataFrame, last: _Manifest, replaced: Iterable[str]) -> None:
+        mark, number = uuid.uuid4().hex[:12], last.number + 1
+        marks = last.marks | dict.fromkeys(self._add_files(rows, mark), mark)
+        text = json.dumps({"number": number, "marks": marks, "replaced": sorted(replaced)})
+        folders.write_text(rows.sparkSession, f"{self.log.path}/_manifests/{number:010d}.json", text)
+
+    def _add_files(self, rows: DataFrame, mark: str | None = None) -> set[str]:
+        """Write the rows aside and move their files in; with a ``mark``, as these slots' files."""
+        spark, slots = rows.sparkSession, set()
+        known = self.log.partitions(spark) if self.name else None
+        aside = replace(self.log, path=f"{self.log.path}/_aside/{uuid.uuid4().hex}")
+        if mark is None:
+            aside.append(rows)
+        else:
+            replace(aside, gather=True).append(rows, self._slot())
+        for path in folders.matching(spark, f"{aside.path}/*/{'*/' if mark else ''}{_WRITTEN_FILES}"):
+            folder, name = posixpath.split(path)
+            if mark is not None:
+                folder, _, slot = folder.rpartition("/subfolder=")
+                name = f"compact-{mark}-{slot}_{name}"
+                slots.add(slot)
+            target = f"{self.log.path}/{posixpath.basename(folder)}/{name}"
+            folders.move(spark, path, target)
+            self._own_files.add(target)
+        folders.remove_own_folder(spark, aside.path)
+        if self.name is not None and self.log.partitions(spark) == known:
+            spark.catalog.refreshTable(f"{self.name}_log")
+        elif self.name is not None:
+            spark.catalog.recoverPartitions(f"{self.name}_log")
+        return slots
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = [F.desc_nulls_last(self.version), *filter(None, [self.tiebreak])]
@@ -217,14 +362,3 @@ class KeyedTable:
             f"SELECT {columns} FROM ({ranked}) WHERE version_rank = 1"
         )
         spark.catalog.recoverPartitions(f"{self.name}_log")
-
-    def _append(self, log: DatedTable, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        known = log.partitions(spark) if self.name else None
-        log.append(rows)
-        if self.name is None:
-            return
-        if log.partitions(spark) == known:
-            spark.catalog.refreshTable(f"{self.name}_log")
-        else:
-            spark.catalog.recoverPartitions(f"{self.name}_log")

@@ -1,7 +1,9 @@
 """The topic between publisher and consumer: a Kafka topic, or a folder of Parquet files.
 
 Both give rows of ``seq``, ``topic_partition``, ``topic_offset``, ``received_at`` and ``value``,
-where a higher ``seq`` means a later message. Delivery is at least once.
+where a higher ``seq`` means a later message. Delivery is at least once. A message keeps the ``seq``
+that its publisher gave it. Partitions and offsets are a broker's to assign, so they are null in the
+messages that are published to a folder, and ``seq`` alone places those.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from aneroid.schema import MESSAGE
 from aneroid.sources import folders
 
 _KAFKA_SCHEME = "kafka://"
+_SEQ_HEADER = "seq"
 _OFFSETS_PER_MILLISECOND = 1_000_000
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as files. Messages keep the ``seq`` that their publisher gave them."""
+    """A topic kept as files."""
 
     path: str
     max_files_per_batch: int | None = None
@@ -60,6 +63,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "includeHeaders": "true",
         }
 
     @property
@@ -87,7 +91,7 @@ class KafkaTopic:
 
     def publish_messages(self, messages: DataFrame) -> None:
         """Send each ``value``. There is no key, so a busy station fills no single partition."""
-        messages.select("value").write.format("kafka").options(**self.write_options).save()
+        to_kafka(messages).write.format("kafka").options(**self.write_options).save()
 
 
 Topic = FolderTopic | KafkaTopic
@@ -98,14 +102,24 @@ def _one_task_per_core(spark: SparkSession) -> dict[str, int]:
     return {"minPartitions": spark.sparkContext.defaultParallelism}
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """``(seq, value)`` rows as Kafka records, with the digits of ``seq`` in a header."""
+    digits = F.col("seq").cast("string").cast("binary")
+    header = F.struct(F.lit(_SEQ_HEADER).alias("key"), digits.alias("value"))
+    return messages.select("value", F.array(header).alias("headers"))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages.
+    """Kafka records as messages, with the ``seq`` of their header.
 
-    Offsets order only one partition, so ``seq`` goes by the record's time and then its offset.
+    Another publisher's record has none. Offsets order only one partition, so it goes by its time
+    and then its offset, which puts it after the numbered messages.
     """
+    header = F.get(F.filter("headers", lambda header: header["key"] == _SEQ_HEADER), 0)
     within_millisecond = F.col("offset") % _OFFSETS_PER_MILLISECOND
+    by_time = F.unix_millis("timestamp") * _OFFSETS_PER_MILLISECOND + within_millisecond
     return records.select(
-        (F.unix_millis("timestamp") * _OFFSETS_PER_MILLISECOND + within_millisecond).alias("seq"),
+        F.coalesce(header["value"].cast("string").try_cast("long"), by_time).alias("seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("received_at"),

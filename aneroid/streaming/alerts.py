@@ -119,4 +119,4 @@ def start_frost_alerts(
             alerts.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
             carried.publish(_to_carry(stretches), version=batch_id)
 
-    return for_each_batch(rows, update, f"{folder}/progress", every)
+    return for_each_batch(rows, update, f"{folder}/progress", every, compacts=[alerts])

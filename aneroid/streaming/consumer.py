@@ -8,22 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 from aneroid.operators.ingest import flat_conditions, storable
 from aneroid.schema import INT, LONG, OBSERVATION, record
 from aneroid.sources.observations import ObservationTable
+from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import Topic
 from aneroid.streaming.publisher import start_publisher
 from aneroid.streaming.runner import append_to_folder, for_each_batch
 
 
 def upsert_sink(
-    conditions: DataFrame, table: ObservationTable, progress: str, every: float | None = None
+    conditions: DataFrame,
+    table: ObservationTable,
+    progress: str,
+    every: float | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of flat rows into the table, creating it if absent.
 
     Only a message's first condition is stored, and rows without a key are skipped. The table
     keeps each key's highest ``seq``, so a batch that comes again after a failure changes nothing.
+    With ``compact_every``, a Parquet table is compacted in place after that many batches.
     """
     table.ensure_table(conditions.sparkSession)
-    rows = storable(conditions, table.key)
-    return for_each_batch(rows, lambda batch, _: table.upsert(batch), progress, every)
+    return for_each_batch(
+        storable(conditions, table.key),
+        lambda batch, _: table.upsert(batch),
+        progress,
+        every,
+        compacts=[table] if compact_every and isinstance(table, KeyedTable) else [],
+        compact_every=compact_every,
+    )
 
 
 def start_consumer(
@@ -32,12 +44,14 @@ def start_consumer(
     table: ObservationTable,
     progress: str,
     every: float | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Ingest the topic from its start, or from where ``progress`` says the last run stopped.
 
     The job keeps no state and has no watermark: a message is stored however late it is.
     """
-    return upsert_sink(flat_conditions(topic.read_messages(spark)), table, progress, every)
+    conditions = flat_conditions(topic.read_messages(spark))
+    return upsert_sink(conditions, table, progress, every, compact_every)
 
 
 def start_condition_log(

@@ -1,27 +1,38 @@
-"""The dashboard's refresh loop: a history of readings and a live summary, fed by table polls.
+"""The dashboard's refresh loop: a history of readings and live views, fed by table polls.
 
-Polls must arrive in rising order; a batch may hold any number of them, or part of one. The
-history is its own memory. Each batch is checked against the stored dates that it touches, so
-nothing has to expire and a reading counts however late it comes.
+Polls must arrive in rising order; a batch may hold any number of them, or part of one. The keys
+seen so far are looked up in Spark's state store, so a batch costs what it brings. They never
+expire, and a reading counts however late it comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Callable, Collection, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.measures import hundredths, round_measures
 from aneroid.operators.readings import readings
-from aneroid.operators.summary import BY_STATION, mean_of_hundredths
+from aneroid.operators.summary import BY_STATION, label_cards, mean_of_hundredths, series_with_average
 from aneroid.schema import DOUBLE, LONG, OBSERVATION, TIMESTAMP, pick, record
+from aneroid.session import cached
+from aneroid.sources.folders import no_rows
+from aneroid.sources.observations import ObservationTable
 from aneroid.sources.snapshots import Snapshots
 from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch, record_unseen
+from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch, unfinished_batch
+
+logger = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 2.0
+# What can be published beside the summary. The chart is as large as the whole history.
+VIEWS = ("cards", "chart")
 
 _COPIED = pick(
     OBSERVATION,
@@ -35,13 +46,18 @@ _COPIED = pick(
     "sys_sunrise",
     "sys_sunset",
 )
-HISTORY = record(record(id=LONG, observed_at=TIMESTAMP, first_poll=LONG, temp_celsius=DOUBLE), _COPIED)
+HISTORY = record(
+    record(id=LONG, observed_at=TIMESTAMP, first_poll=LONG, seq=LONG, temp_celsius=DOUBLE), _COPIED
+)
 _LATEST = record(record(temp_celsius=DOUBLE), _COPIED)
 
 
 def polls_of(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """The consumer's table as a stream of polls that hold only what is new, so nothing is rescanned."""
-    return table.log.follow(spark).withColumnRenamed(table.version, "poll")
+    """The consumer's table as a stream of what is new in it, so that nothing is rescanned.
+
+    Each batch is one poll, in which the last write of a key wins as it does for any reader.
+    """
+    return table.log.follow(spark)
 
 
 def history_table(folder: str) -> DatedTable:
@@ -63,14 +79,14 @@ def summary_table(folder: str, by: Sequence[str] = BY_STATION) -> Snapshots:
     return Snapshots(f"{folder}/summary", record(pick(HISTORY, *by), figures), keep=LIVE_VERSIONS)
 
 
-def _extend_history(polled: DataFrame, folder: str, batch_id: int, by: Sequence[str]) -> DataFrame:
-    """Append the polled readings that the history lacks, and return them."""
-    key = [*by, "observed_at"]
-    return record_unseen(polled, history_table(folder), key, batch_id, order=["first_poll"])
-
-
 def _shown_values(polls: DataFrame) -> DataFrame:
-    shown = {"first_poll": F.col("poll"), "temp_celsius": round_measures("temp_celsius")}
+    """The polled readings as the history keeps them. ``poll`` and ``seq`` are null if absent."""
+    poll, seq = (F.col(n) if n in polls.columns else F.lit(None) for n in ("poll", "seq"))
+    shown = {
+        "first_poll": poll.cast("long"),
+        "seq": seq.cast("long"),
+        "temp_celsius": round_measures("temp_celsius"),
+    }
     return readings(polls).withColumns(shown).select(*HISTORY.names)
 
 
@@ -100,15 +116,96 @@ def _add_to_summary(summary: DataFrame, added: DataFrame, by: Sequence[str]) ->
     return merged.where(F.col("n_obs") > 0).withColumn("avg_temp_celsius", mean)
 
 
+class LiveViews:
+    """The published summary, cards and chart of the dashboard that keeps its state in ``folder``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        by: Sequence[str] = BY_STATION,
+        views: Collection[str] = (),
+        zone: str = "UTC",
+    ) -> None:
+        if unknown := set(views) - set(VIEWS):
+            raise ValueError(f"no such view: {', '.join(sorted(unknown))}")
+        self._spark, self._by, self._zone = spark, by, zone
+        self.history = history_table(folder)
+        self.summary = summary_table(folder, by)
+        empty = no_rows(spark, self.summary.schema), no_rows(spark, self.history.schema)
+        self.tables = {
+            view: Snapshots(f"{folder}/{view}", self._view(view, *empty).schema, LIVE_VERSIONS)
+            for view in views
+        }
+
+    def _view(self, view: str, summary: DataFrame, history: DataFrame | None = None) -> DataFrame:
+        if view == "cards":
+            latest = summary.select(*self._by, F.col("last_dt").alias("observed_at"), "latest.*")
+            return label_cards(latest, self._by, self._zone)
+        history = self.history.scan(self._spark) if history is None else history
+        return series_with_average(history, self._by, keep=("first_poll", "seq"))
+
+    def refresh(self, added: DataFrame, version: int) -> None:
+        """Publish the views with the readings that the history has just gained."""
+        spark = added.sparkSession
+        earlier = self.summary.read(spark, before=version)
+        self.summary.publish(_add_to_summary(earlier, added, self._by), version)
+        for view, table in self.tables.items():
+            table.publish(self._view(view, self.summary.read(spark)), version)
+
+    def poll(self, table: ObservationTable, number: int | None = None) -> bool:
+        """Read the whole table once and refresh the views. A poll that fails changes none of them."""
+        version = max(self.summary.versions(self._spark), default=-1) + 1
+        key, poll = [*self._by, "observed_at"], F.lit(version if number is None else number)
+        try:
+            polled = _shown_values(table.read(self._spark).withColumn("poll", poll))
+            unseen = polled.join(self.history.scan(self._spark), key, "left_anti")
+            self.history.append(unseen.withColumn("batch_id", F.lit(version)))
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            logger.warning("the poll failed, and the dashboard stays as it is: %s", error)
+            return False
+        self.refresh(self.history.scan(self._spark).where(F.col("batch_id") == version), version)
+        return True
+
+
+def _follow_history(
+    polls: DataFrame,
+    folder: str,
+    every: float | None,
+    by: Sequence[str],
+    on_added: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Append each reading to the history when it is first seen, and hand on what a batch added.
+
+    ``dropDuplicates`` keeps any one of a batch's versions of a reading. So it only tells which keys
+    are new, and the version is then chosen among the batch's rows.
+    """
+    history, key, progress = history_table(folder), [*by, "observed_at"], f"{folder}/progress"
+    shown = _shown_values(polls)
+    new_keys = shown.select(*key).dropDuplicates().withColumn("is_new", F.lit(True))
+    repeated = unfinished_batch(polls.sparkSession, progress)
+    precedence = F.struct("first_poll", F.col("seq").isNull(), F.bitwise_not("seq"))
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*HISTORY.names), F.when(F.col("is_new").isNull(), precedence))
+        chosen = batch.groupBy(*key).agg(first.alias("row"), F.max("is_new").alias("is_new"))
+        numbered = {"first_poll": F.nvl("first_poll", F.lit(batch_id)), "batch_id": F.lit(batch_id)}
+        with cached(chosen.where("is_new").select("row.*").withColumns(numbered)) as added:
+            if batch_id == repeated:
+                history.append(added.join(history.scan_dates_of(added), key, "left_anti"))
+            else:
+                history.append(added)
+            on_added(added, batch_id)
+
+    marked = shown.unionByName(new_keys, allowMissingColumns=True)
+    return for_each_batch(marked, extend, progress, every)
+
+
 def stream_history(
     polls: DataFrame, folder: str, every: float | None = None, by: Sequence[str] = BY_STATION
 ) -> StreamingQuery:
     """Append each reading to the history when it is first seen, and never again."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        _extend_history(batch, folder, batch_id, by)
-
-    return for_each_batch(_shown_values(polls), append, f"{folder}/progress", every)
+    return _follow_history(polls, folder, every, by, lambda *_: None)
 
 
 def stream_summary(
@@ -116,13 +213,30 @@ def stream_summary(
     folder: str,
     every: float | None = REFRESH_SECONDS,
     by: Sequence[str] = BY_STATION,
+    views: Collection[str] = (),
+    zone: str = "UTC",
 ) -> StreamingQuery:
-    """Keep the history, and after each batch publish the summary with its new readings added."""
-    summaries = summary_table(folder, by)
+    """Keep the history, and after each batch publish the summary and ``views`` with what it added."""
+    live = LiveViews(polls.sparkSession, folder, by, views, zone)
+    return _follow_history(polls, folder, every, by, live.refresh)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        added = _extend_history(batch, folder, batch_id, by)
-        summary = _add_to_summary(summaries.read(batch.sparkSession, before=batch_id), added, by)
-        summaries.publish(summary, version=batch_id)
 
-    return for_each_batch(_shown_values(polls), refresh, f"{folder}/progress", every)
+def poll_table(
+    spark: SparkSession,
+    table: ObservationTable,
+    folder: str,
+    every: float | None = REFRESH_SECONDS,
+    by: Sequence[str] = BY_STATION,
+    views: Collection[str] = VIEWS,
+    zone: str = "UTC",
+) -> None:
+    """Poll any kind of table in full, with a pause of ``every`` seconds; with None, just once.
+
+    This is for tables that cannot be followed as a stream. A folder is used by one of the two ways.
+    """
+    live = LiveViews(spark, folder, by, views, zone)
+    while True:
+        live.poll(table)
+        if every is None:
+            return
+        time.sleep(every)

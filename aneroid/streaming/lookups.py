@@ -1,22 +1,22 @@
 """Answer a stream of waiting requests with each station's next reading.
 
 A stream-to-stream join would pair every request with every reading of the following hour and hold
-both sides in memory for ever. Here both sides are stored by date, and a batch redoes just its own
-requests and those that its readings could answer.
+both sides in memory for ever. Here both sides are stored and compacted by the hour, and a
+batch redoes just its own requests and those that its readings could answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.functions.times import HOUR, calendar_date, period_number
+from aneroid.functions.times import HOUR, period_number
 from aneroid.operators.joins import as_of_join
 from aneroid.operators.readings import readings
 from aneroid.schema import FLOAT, LONG, LOOKUP, TEXT, TIMESTAMP, pick, record
 from aneroid.session import cached
-from aneroid.sources.tables import DatedTable, KeyedTable, distinct_dates
+from aneroid.sources.tables import DatedTable, KeyedTable
 from aneroid.streaming.runner import for_each_batch
 
 _REQUEST = pick(LOOKUP, "lookup_id", "station_id", "wanted_at")
@@ -27,11 +27,7 @@ _READING = record(record(id=LONG), _ANSWER)
 def answer_table(folder: str) -> KeyedTable:
     """Every request with its best answer so far; nulls while it has none."""
     log = DatedTable(f"{folder}/answers", record(_REQUEST, _ANSWER, batch_id=LONG), "wanted_at")
-    return KeyedTable(log, key=["lookup_id"], version="batch_id")
-
-
-def _dates_within(time: str, back: int, ahead: int) -> Column:
-    return F.explode(F.sequence(calendar_date(time, -back), calendar_date(time, ahead)))
+    return KeyedTable(log, key=["lookup_id"], version="batch_id", slot_seconds=HOUR)
 
 
 def _could_answer(requests: DataFrame, arrived: DataFrame, wait: int) -> DataFrame:
@@ -59,22 +55,21 @@ def start_lookup_answers(
     Either side may come first or late; a better reading replaces the stored answer.
     """
     answers = answer_table(folder)
-    known = DatedTable(f"{folder}/readings", _READING, time="observed_at", monthly=True)
+    log = DatedTable(f"{folder}/readings", record(_READING, batch_id=LONG), "observed_at", monthly=True)
+    known = KeyedTable(log, ["id", "observed_at"], version="batch_id", slot_seconds=HOUR)
     both = lookups.select(*_REQUEST.names).unionByName(
         readings(observations).select(*_READING.names), allowMissingColumns=True
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with cached(batch) as rows:
+        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as rows:
             arrived = rows.where(F.col("observed_at").isNotNull())
-            known.append(arrived)
-            reach = distinct_dates(arrived, _dates_within("observed_at", wait, 0))
-            reopened = _could_answer(answers.read(spark, reach, before=batch_id), arrived, wait)
+            known.upsert(arrived)
+            reopened = _could_answer(answers.read_near(arrived, "observed_at", back=wait), arrived, wait)
             new = rows.where(F.col("observed_at").isNull()).select(*_REQUEST.names)
             with cached(new.unionByName(reopened)) as asked:
-                nearby = known.scan(spark, distinct_dates(asked, _dates_within("wanted_at", 0, wait)))
+                nearby = known.read_near(asked, "wanted_at", ahead=wait + 1).drop("batch_id")
                 answered = as_of_join(asked, nearby, wait, forward=True)
                 answers.upsert(answered.withColumn("batch_id", F.lit(batch_id)))
 
-    return for_each_batch(both, update, f"{folder}/progress", every)
+    return for_each_batch(both, update, f"{folder}/progress", every, compacts=[known, answers])

@@ -13,7 +13,7 @@ from aneroid.schema import RESPONSE, TEXT, record
 from aneroid.session import cached
 from aneroid.sources.tables import DatedTable
 from aneroid.sources.topics import Topic
-from aneroid.streaming.runner import for_each_batch
+from aneroid.streaming.runner import for_each_batch, unfinished_batch
 
 logger = logging.getLogger(__name__)
 
@@ -41,19 +41,21 @@ def start_publisher(
     """Publish each complete response, stamped with its fetch time and with its icon link.
 
     Other responses never stop the job: they are counted, and kept in the call log. A response
-    that lands again, however much later, is found in that log and passed over. Calls are logged
-    after they are sent, so a failure in between repeats a message rather than losing it.
+    that lands again, however much later, is found in the state store and passed over. Calls are
+    logged after they are sent, so a failure in between repeats a message rather than losing it.
     """
     topic.ensure_topic(responses.sparkSession)
-    log = call_log(folder)
+    log, progress = call_log(folder), f"{folder}/progress"
+    repeated = unfinished_batch(responses.sparkSession, progress)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.dropDuplicates(["seq"]).join(log.scan_dates_of(batch), "seq", "left_anti")
-        with cached(_with_outcome(unseen)) as calls:
+        if batch_id == repeated:
+            batch = batch.join(log.scan_dates_of(batch), "seq", "left_anti")
+        with cached(_with_outcome(batch)) as calls:
             topic.publish_messages(calls.where(F.col("outcome") == "complete"))
             outcomes = dict(calls.groupBy("outcome").count().collect())
             log.append(calls)
         n_published = outcomes.pop("complete", 0)
         logger.info("batch %d: published %d, skipped %s", batch_id, n_published, outcomes or 0)
 
-    return for_each_batch(responses, publish, f"{folder}/progress", every)
+    return for_each_batch(responses.dropDuplicates(["seq"]), publish, progress, every)

@@ -6,18 +6,26 @@ and then stop. Either way a restart continues from the saved progress.
 
 from __future__ import annotations
 
+import itertools
+import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aneroid.operators.history import first_per_key
-from aneroid.sources.folders import stream_files
-from aneroid.sources.tables import DatedTable
+from aneroid.session import setting
+from aneroid.sources.folders import matching, stream_files
+from aneroid.sources.tables import KeyedTable
 
 # How many versions of a live table stay for readers that are still busy with an older one.
 LIVE_VERSIONS = 100
+# How many batches pass between two compactions of a job's keyed tables.
+COMPACT_EVERY = 30
+
+# State is kept on the executors' disks, and a batch saves only the keys that it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _writer(stream: DataFrame, progress: str, every: float | None) -> DataStreamWriter:
@@ -33,9 +41,39 @@ def for_each_batch(
     progress: str,
     every: float | None = None,
     mode: str = "append",
+    compacts: Sequence[KeyedTable] = (),
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` for each batch; after a failure, again for the same one."""
-    return _writer(stream, progress, every).outputMode(mode).foreachBatch(handle).start()
+    """Call ``handle(batch, batch_id)`` for each batch; after a failure, again for the same one.
+
+    The tables in ``compacts`` are compacted between batches, after each ``compact_every`` of them.
+    The files that one compaction replaced are dropped at the next, which gives readers time.
+    """
+    spark, handled = stream.sparkSession, itertools.count()
+
+    def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
+        n_handled = next(handled)
+        if n_handled and n_handled % (compact_every or COMPACT_EVERY) == 0:
+            for table in compacts:
+                table.drop_replaced(batch.sparkSession)
+                table.compact(batch.sparkSession)
+        handle(batch, batch_id)
+
+    writer = _writer(stream, progress, every).outputMode(mode).foreachBatch(handle_and_compact)
+    with (
+        setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        return writer.start()
+
+
+def unfinished_batch(spark: SparkSession, progress: str) -> int | None:
+    """The batch that the last run began but did not record as done; the next run repeats it."""
+    begun, done = (
+        {int(posixpath.basename(path)) for path in matching(spark, f"{progress}/{log}/[0-9]*")}
+        for log in ("offsets", "commits")
+    )
+    return max(begun) if begun and max(begun) not in done else None
 
 
 def append_to_folder(
@@ -45,22 +83,6 @@ def append_to_folder(
     return _writer(stream, progress, every).format("parquet").start(path)
 
 
-def record_unseen(
-    batch: DataFrame, log: DatedTable, key: Sequence[str], batch_id: int, order: Sequence[str] = ()
-) -> DataFrame:
-    """Append one row for each ``key`` that the log lacks: the first by ``order``, if rows differ.
-
-    Returns what this batch has added in any attempt, which the log's column ``batch_id`` tells.
-    Unlike ``dropDuplicates`` on the stream, this needs neither state that grows for ever nor a
-    watermark that drops late rows.
-    """
-    spark, dates = batch.sparkSession, log.dates_in(batch)
-    firsts = first_per_key(batch, key, order) if order else batch.distinct()
-    unseen = firsts.join(log.scan(spark, dates), list(key), "left_anti")
-    log.append(unseen.withColumn("batch_id", F.lit(batch_id)))
-    return log.scan(spark, dates).where(F.col("batch_id") == batch_id)
-
-
 def replay(
     rows: DataFrame,
     order: str,

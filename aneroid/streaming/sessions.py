@@ -1,7 +1,8 @@
 """Each station's periods of unbroken reporting, kept current as writes stream in.
 
-Spark's ``session_window`` either drops late rows or keeps every session in memory. Here the
-readings that a batch is the first to bring are merged into the sessions published before it.
+Spark's ``session_window`` either drops late rows or rewrites every session in every batch. Here
+the state store tells which readings are new, and just the sessions near those are merged with them
+and upserted. Sessions are filed by their end, so the open ones lie in the latest folders.
 """
 
 from __future__ import annotations
@@ -10,26 +11,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.functions.times import HOUR, period_number, seconds_between
+from aneroid.functions.times import HOUR, calendar_date, period_number, seconds_between
 from aneroid.operators.readings import readings
 from aneroid.operators.series import merge_spans
-from aneroid.schema import LONG, TIMESTAMP, record
-from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.tables import DatedTable
-from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch, record_unseen
+from aneroid.schema import BOOLEAN, DATE, LONG, TIMESTAMP, record
+from aneroid.session import cached
+from aneroid.sources.tables import DatedTable, KeyedTable
+from aneroid.streaming.runner import for_each_batch
 
-_READING = record(id=LONG, observed_at=TIMESTAMP)
 _SESSION = record(id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_readings=LONG)
 
 
-def _session_table(folder: str) -> Snapshots:
-    return Snapshots(f"{folder}/sessions", _SESSION, keep=LIVE_VERSIONS)
+def _session_table(folder: str) -> KeyedTable:
+    """A session that has grown into another key is left behind as ``merged``."""
+    schema = record(_SESSION, last_date=DATE, merged=BOOLEAN, batch_id=LONG)
+    log = DatedTable(f"{folder}/sessions", schema, time="last_date", monthly=True)
+    return KeyedTable(log, ["id", "last_date", "first_at"], version="batch_id", tiebreak="merged")
 
 
 def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions so far, open ones included."""
-    names = {"first_at": "session_start", "last_at": "session_end"}
-    return _session_table(folder).read(spark).withColumnsRenamed(names)
+    sessions = _session_table(folder).read(spark).where("NOT merged").select(*_SESSION.names)
+    return sessions.withColumnsRenamed({"first_at": "session_start", "last_at": "session_end"})
+
+
+def _within_reach(stored: DataFrame, added: DataFrame, max_gap: int) -> DataFrame:
+    """The stored sessions that the added readings could extend."""
+    spans = added.groupBy("id").agg(F.min("observed_at").alias("low"), F.max("observed_at").alias("high"))
+    earliest = spans.agg(F.unix_date(F.min(calendar_date("low", -max_gap)))).first()[0]
+    recent = stored.where(F.col("last_date") >= F.date_from_unix_date(F.lit(earliest).cast("int")))
+    apart = F.greatest(seconds_between("last_at", "low"), seconds_between("high", "first_at"))
+    return recent.where("NOT merged").join(spans, "id").where(apart <= max_gap).select(*_SESSION.names)
 
 
 def _add_to_sessions(sessions: DataFrame, added: DataFrame, max_gap: int) -> DataFrame:
@@ -53,12 +65,16 @@ def start_sessions(
     A late reading may join two sessions.
     """
     table = _session_table(folder)
-    seen = DatedTable(f"{folder}/readings", record(_READING, batch_id=LONG), time="observed_at")
-    times = readings(writes.where(F.col("id").isNotNull())).select(*_READING.names)
+    times = readings(writes.where(F.col("id").isNotNull())).select("id", "observed_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        added = record_unseen(batch, seen, _READING.names, batch_id)
-        sessions = _add_to_sessions(table.read(batch.sparkSession, before=batch_id), added, max_gap)
-        table.publish(sessions, version=batch_id)
-
-    return for_each_batch(times, update, f"{folder}/progress", every)
+        stored = table.read(batch.sparkSession, before=batch_id)
+        with cached(batch) as added:
+            old = _within_reach(stored, added, max_gap)
+            new = _add_to_sessions(old, added, max_gap).withColumn("merged", F.lit(False))
+            changed = new.unionByName(old.withColumn("merged", F.lit(True)))
+            filed = {"last_date": calendar_date("last_at"), "batch_id": F.lit(batch_id)}
+            table.upsert(changed.withColumns(filed))
+
+    progress = f"{folder}/progress"
+    return for_each_batch(times.dropDuplicates(), update, progress, every, compacts=[table])

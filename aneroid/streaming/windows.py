@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.documents import has_condition
 from aneroid.functions.measures import is_plausible, kelvin_to_celsius, plausible
-from aneroid.functions.times import hour_start
+from aneroid.functions.times import HOUR, hour_start
 from aneroid.operators.ingest import flatten_observation, parse_messages
 from aneroid.operators.readings import readings
 from aneroid.schema import DOUBLE, FLOAT, LONG, TIMESTAMP, record
@@ -34,13 +34,14 @@ _PEAK = record(
 def hourly_table(folder: str) -> KeyedTable:
     """Temperature statistics per station and hour."""
     log = DatedTable(f"{folder}/hours", _HOUR, time="hour_start")
-    return KeyedTable(log, key=["id", "hour_start"], version="batch_id")
+    return KeyedTable(log, key=["id", "hour_start"], version="batch_id", slot_seconds=HOUR)
 
 
 def peak_wind_table(folder: str) -> KeyedTable:
     """The strongest wind per station and window: a stronger or else earlier peak replaces it."""
     log = DatedTable(f"{folder}/peaks", _PEAK, time="window_start")
-    return KeyedTable(log, key=["id", "window_start"], version="peak_wind_speed", tiebreak="peak_at")
+    key = ["id", "window_start"]
+    return KeyedTable(log, key, version="peak_wind_speed", tiebreak="peak_at", slot_seconds=HOUR)
 
 
 def _message_temperatures(messages: DataFrame) -> DataFrame:
@@ -59,10 +60,11 @@ def start_hourly_temperatures(
     """Keep the hourly table current straight from the topic.
 
     A correction can lower a maximum, which no running aggregate can undo. So the job stores each
-    reading's latest version and recomputes the hours that a batch touches.
+    reading's latest version and recomputes the hours that a batch touches. It compacts those
+    readings by the hour as it goes, so a batch opens no other hour's files but the newest few.
     """
     log = DatedTable(f"{folder}/readings", _TEMPERATURE, time="observed_at")
-    versions = KeyedTable(log, key=["id", "observed_at"], version="seq")
+    versions = KeyedTable(log, key=["id", "observed_at"], version="seq", slot_seconds=HOUR)
     hours = hourly_table(folder)
     station_hour = ["id", "hour_start"]
 
@@ -73,7 +75,7 @@ def start_hourly_temperatures(
         with cached(batch) as arrived:
             versions.upsert(arrived)
             touched = with_hour(arrived).select(*station_hour).distinct()
-            current = with_hour(versions.read(batch.sparkSession, log.dates_in(arrived)))
+            current = with_hour(versions.read_near(arrived, "observed_at"))
             refreshed = (
                 current.join(touched, station_hour, "left_semi")
                 .groupBy(*station_hour)
@@ -86,7 +88,8 @@ def start_hourly_temperatures(
             )
             hours.upsert(refreshed.withColumn("batch_id", F.lit(batch_id)))
 
-    return for_each_batch(_message_temperatures(messages), update, f"{folder}/progress", every)
+    temperatures, progress = _message_temperatures(messages), f"{folder}/progress"
+    return for_each_batch(temperatures, update, progress, every, compacts=[versions, hours])
 
 
 def start_peak_wind(
@@ -118,4 +121,4 @@ def start_peak_wind(
             )
         )
 
-    return for_each_batch(windowed, update, f"{folder}/progress", every)
+    return for_each_batch(windowed, update, f"{folder}/progress", every, compacts=[table])

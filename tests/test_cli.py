@@ -35,8 +35,8 @@ def test_the_three_jobs_one_after_another(spark, run, tmp_path):
     summary = dashboard.summary_table(str(tmp_path / "live")).read(spark)
     assert rows_of(summary, "id", "n_obs") == [(1, 2), (2, 1)]
 
-    run("compact --table @table --into @compact")
-    run("dashboard --table @compact --view chart --output @chart")
+    assert "part-" in run("compact --table @table")
+    run("dashboard --table @table --view chart --output @chart")
     assert spark.read.parquet(f"{tmp_path}/chart/*").count() == 3
 
 
@@ -60,6 +60,12 @@ def test_a_failed_read_gives_a_failure_status(run):
     run("ingest --topic @mistyped --table @table --progress @progress", status=1)
 
 
+def test_upkeep_refuses_a_cassandra_table(run, caplog):
+    run("compact --table cassandra://ring.weather.readings", status=1)
+    run("backfill --topic @topic --table cassandra://ring.weather.readings", status=1)
+    assert caplog.text.count("works on a Parquet table's folder") == 2
+
+
 def test_named_queries_can_be_listed_and_run(run, sample_dir):
     assert "wind_rose" in run("list")
     assert "first_missing" in run(f"query lost_offsets --data {sample_dir}")

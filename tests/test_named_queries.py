@@ -28,7 +28,7 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 
 
 # The streaming jobs meet the awkward tables in test_streaming.py, batch by batch.
-@pytest.mark.parametrize("name", sorted(set(SQL) - set(_from(stages, live))))
+@pytest.mark.parametrize("name", sorted(set(SQL) - set(_from(stages, live)) | {"live_table_chart"}))
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
 

@@ -7,19 +7,24 @@ import random
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from aneroid import schema
+from aneroid.operators import summary as views
+from aneroid.operators.readings import readings
 from aneroid.plans.catalog import expected_sql
 from aneroid.sources.datasets import TABLES, load
 from aneroid.sources.folders import stream_files
-from aneroid.sources.observations import observation_table
+from aneroid.sources.observations import STORED_OBSERVATION, observation_table
 from aneroid.sources.responses import stream_responses
+from aneroid.sources.tables import DatedTable
 from aneroid.sources.topics import FolderTopic
-from aneroid.streaming import alerts, board, consumer, dashboard, lookups, publisher, sessions, windows
+from aneroid.streaming import alerts, board, consumer, dashboard, lookups, publisher, runner, sessions, windows
 from tests import awkward_data
-from tests.builders import at, document, dt, land, message, reading, response, rows_of
+from tests.builders import at, document, dt, frame, land, message, reading, response, rows_of
 from tests.comparison import assert_matches_sql
 
 SQL = expected_sql()
@@ -72,10 +77,10 @@ def test_condition_log(spark, tmp_path, awkward_dir):
 
 def test_history_and_summary(spark, tmp_path, awkward_dir):
     def start(polls, folder):
-        return dashboard.stream_summary(polls, folder, every=None)
+        return dashboard.stream_summary(polls, folder, every=None, views=["cards"])
 
     _feed(spark, tmp_path, start, order="poll", table_polls=ROWS["table_polls"])
-    history = dashboard.history_table(str(tmp_path)).scan(spark).drop("batch_id")
+    history = dashboard.history_table(str(tmp_path)).scan(spark).drop("batch_id", "seq")
     history = history.withColumn("first_poll", F.col("first_poll").cast("int"))
     assert_matches_sql(history, SQL["stream_history"], awkward_dir)
 
@@ -85,6 +90,8 @@ def test_history_and_summary(spark, tmp_path, awkward_dir):
     assert list(summaries.versions(spark)) == [0, 1, 2, 3]
     after_empty_poll = summaries.read(spark).select("id", "n_obs", "last_dt", "avg_temp_celsius", "latest.*")
     assert_matches_sql(after_empty_poll, SQL["stream_summary"], awkward_dir)
+    cards = dashboard.LiveViews(spark, str(tmp_path), views=["cards"]).tables["cards"].read(spark)
+    assert_matches_sql(cards, SQL["live_dashboard_cards"], awkward_dir)
 
 
 def test_hourly_windows(spark, tmp_path, awkward_dir):
@@ -189,7 +196,7 @@ def test_the_live_summary_follows_a_running_consumer(spark, tmp_path):
     table, topic = observation_table(str(tmp_path / "table")), FolderTopic(str(tmp_path / "topic"))
     topic.ensure_topic(spark)
     queries = [
-        consumer.start_consumer(spark, topic, table, str(tmp_path / "progress"), every=0.1),
+        consumer.start_consumer(spark, topic, table, str(tmp_path / "progress"), every=0.1, compact_every=1),
         dashboard.stream_summary(dashboard.polls_of(spark, table), str(tmp_path / "live"), every=0.1),
     ]
     try:
@@ -202,3 +209,82 @@ def test_the_live_summary_follows_a_running_consumer(spark, tmp_path):
             query.stop()
     summary = dashboard.summary_table(str(tmp_path / "live")).read(spark)
     assert rows_of(summary, "n_obs", "avg_temp_celsius", "latest.temp_celsius") == [(2, 15.0, 10.0)]
+    assert any(file.name.startswith("compact-") for file in (tmp_path / "table").rglob("*"))
+
+
+def test_live_views_of_a_finished_table_equal_the_batch_ones(spark, tmp_path):
+    table, folder = observation_table(str(tmp_path / "table")), str(tmp_path / "live")
+
+    def write_and_refresh(*rows: dict) -> dashboard.LiveViews:
+        for row in rows:
+            table.upsert(frame(spark, [row], STORED_OBSERVATION))
+        polls = dashboard.polls_of(spark, table)
+        dashboard.stream_summary(polls, folder, None, views=dashboard.VIEWS).awaitTermination()
+        return dashboard.LiveViews(spark, folder, views=dashboard.VIEWS)
+
+    live = write_and_refresh(
+        reading(1, at(), 1.0, seq=1), reading(1, at(), 3.0, seq=3), reading(1, at(9), 5.0, seq=2)
+    )
+    stored = readings(table.read(spark))
+    cards, chart = rows_of(views.cards(stored)), rows_of(views.temperature_chart(stored))
+    assert rows_of(live.summary.read(spark), "avg_temp_celsius") == [(4.0,)]
+    assert rows_of(live.tables["cards"].read(spark)) == cards
+
+    table.compact(spark)
+    live = write_and_refresh(reading(1, at(9), 50.0, seq=4))
+    assert rows_of(live.tables["cards"].read(spark)) == cards
+    assert rows_of(live.tables["chart"].read(spark).drop("first_poll", "seq")) == chart
+
+
+def test_any_table_can_be_polled_and_a_failed_poll_changes_nothing(spark, tmp_path):
+    polls = [[reading(1, at(), 1.0)], None, [], [reading(1, at(), 9.0), reading(1, at(-5), 2.0)]]
+
+    def read(session):
+        rows = polls.pop(0)
+        return session.read.parquet(str(tmp_path / "gone")) if rows is None else frame(session, rows)
+
+    for _ in range(4):
+        dashboard.poll_table(spark, SimpleNamespace(read=read), str(tmp_path), every=None, views=[])
+    summary = dashboard.summary_table(str(tmp_path)).read(spark)
+    assert rows_of(summary, "n_obs", "avg_temp_celsius", "latest.temp_celsius") == [(2, 1.5, 1.0)]
+
+
+def _publish(responses, folder: str, every: float):
+    return publisher.start_publisher(responses, FolderTopic(f"{folder}/topic"), folder, every)
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "row", "most_files"),
+    [
+        (dashboard.stream_summary, "table_polls", lambda n, t: reading(1, t, 1.0, poll=n), 0),
+        (_publish, "api_responses", lambda n, t: response(n, document(), t), 0),
+        (windows.start_hourly_temperatures, "topic_messages", lambda n, t: message(n, document(1, t)), 6),
+        (sessions.start_sessions, "sink_writes", lambda n, t: reading(1, t), 6),
+    ],
+    ids=["summary", "publisher", "hourly", "sessions"],
+)
+def test_a_batch_opens_few_files_however_many_came_before(
+    spark, tmp_path, monkeypatch, start, table, row, most_files
+):
+    opened, scan = [], DatedTable.scan
+
+    def counted_scan(*args, **options):
+        rows = scan(*args, **options)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DatedTable, "scan", counted_scan)
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    inbox = land(tmp_path / "in", [], TABLES[table])
+    query = start(stream_files(spark, inbox, TABLES[table]), str(tmp_path), 0.01)
+    try:
+        for number, second in enumerate([10, 20, 30, 40, 50, 60, 70, 0]):
+            land(tmp_path / "in", [row(number, at(second))], TABLES[table])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert max(opened, default=0) <= most_files
+    if start is sessions.start_sessions:
+        assert rows_of(sessions.reporting_sessions(spark, str(tmp_path))) == [(1, at(), at(70), 8)]
+    if start is windows.start_hourly_temperatures:
+        assert rows_of(windows.hourly_table(str(tmp_path)).read(spark), "n_readings") == [(8,)]

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from aneroid import maintenance, session
 from aneroid.analytics import feed, quality, repair
 from aneroid.schema import LONG, MESSAGE, OBSERVATION, STATION, WRITE, record
+from aneroid.sources import folders
 from aneroid.sources.cassandra import CassandraTable
 from aneroid.sources.observations import (
     STORED_OBSERVATION,
@@ -21,7 +22,8 @@ from aneroid.sources.observations import (
     scan_table,
 )
 from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
+from aneroid.sources.tables import on_dates
+from aneroid.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from tests.builders import at, document, dt, frame, land, message, reading, rows_of, station
 
 
@@ -42,8 +44,37 @@ def test_the_highest_seq_supplies_the_whole_row_in_any_order(spark, tmp_path):
     assert rows_of(table.read(spark), "id", "dt", "temp_celsius") == expected
     assert rows_of(observation_table(str(tmp_path), ["dt"]).read(spark), "seq") == [(4,), (9,)]
 
-    compact = table.compact_into(spark, str(tmp_path.with_name("compact")))
-    assert rows_of(compact.log.scan(spark), "id", "dt", "temp_celsius") == expected
+    table.compact(spark)
+    table.drop_replaced(spark)
+    assert rows_of(table.log.scan(spark), "id", "dt", "temp_celsius") == expected
+
+
+def test_compaction_leaves_other_dates_and_the_files_of_other_runs_alone(spark, tmp_path):
+    earlier_run, table = observation_table(str(tmp_path)), observation_table(str(tmp_path))
+    _upsert(spark, earlier_run, reading(1, at(), 1.0, seq=5), reading(1, at(days=1), 2.0, seq=6))
+    foreign = _files(tmp_path)
+    table.compact(spark)
+    first = set(_files(tmp_path)) - set(foreign)
+    assert "Exchange" not in table.read(spark)._jdf.queryExecution().executedPlan().toString()
+
+    _upsert(spark, table, reading(1, at(), 9.0, seq=4), reading(2, at(), 3.0, seq=7))
+    table.compact(spark)
+    table.drop_replaced(spark)
+    assert rows_of(table.read(spark), "seq", "temp_celsius") == [(5, 1.0), (6, 2.0), (7, 3.0)]
+    assert len(first) == 2 and len(first & set(_files(tmp_path))) == 1
+    assert sorted(Path(path).name for path in table.replaced_files(spark)) == sorted(f.name for f in foreign)
+
+
+def test_an_interrupted_compaction_changes_nothing_for_readers(spark, tmp_path, monkeypatch):
+    table = observation_table(str(tmp_path))
+    maintenance.seed_table(table, frame(spark, [reading(1, at(), 1.0), reading(2, at(), 2.0)]))
+    _upsert(spark, table, reading(1, at(), 3.0, seq=1))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(folders, "write_text", lambda *_: 1 / 0)
+        table.compact(spark)
+    for _ in range(2):
+        assert rows_of(table.read(spark), "id", "temp_celsius") == [(1, 3.0), (2, 2.0)]
+        table.compact(spark)
 
 
 def test_a_loaded_table_shuffles_only_the_dates_upserted_to_since(spark, tmp_path):
@@ -250,11 +281,30 @@ def test_cassandra_definitions_are_valid_spark_sql(spark):
 def test_kafka_records_are_ordered_across_partitions(spark):
     records = [(0, 900, at(1), b"a"), (1, 5, at(2), b"b"), (1, 6, at(2), b"c"), (0, 901, at(3), b"d")]
     table = spark.createDataFrame(records, "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
-    messages = from_kafka(table)
+    messages = from_kafka(table.selectExpr("*", "CAST(NULL AS ARRAY<STRUCT<key STRING, value BINARY>>) headers"))
     assert messages.columns == MESSAGE.names
     assert [value for _, value in rows_of(messages, "seq", "value")] == [b"a", b"b", b"c", b"d"]
 
 
+def test_seq_survives_kafka_and_decides_between_messages_of_one_second(spark, tmp_path):
+    sent = frame(spark, [message(seq, document(temp=280.0 + seq)) for seq in (7, 8)], MESSAGE)
+    # The later message is stored first, as parallel tasks may have it.
+    place = ("0 partition", "if(CAST(headers[0].value AS STRING) = '8', 0L, 1L) offset", "now() timestamp")
+    received = from_kafka(to_kafka(sent).selectExpr("*", *place))
+    assert rows_of(received, "seq", "topic_offset") == [(7, 1), (8, 0)]
+    table = observation_table(str(tmp_path))
+    maintenance.backfill(table, received)
+    assert rows_of(table.read(spark), "seq", "temp") == [(8, 288.0)]
+
+
+def test_the_dates_to_refresh_reach_the_scan(spark, tmp_path):
+    stored = spark.read.parquet(land(tmp_path, [reading(1, at(days=day)) for day in range(4)], OBSERVATION))
+    chosen = on_dates(stored, {"2024-04-02", "2024-04-04", None})
+    assert rows_of(chosen, "dt") == [(dt(at(days=1)),), (dt(at(days=3)),)]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(StringStartsWith(dt,2024-04-02" in plan
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
