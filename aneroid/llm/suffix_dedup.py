@@ -26,6 +26,7 @@ MIN_BYTES = 50
 SNIPPETS_PER_SHARD = 10_000
 MAX_CROWDED_ANCHORS = 1_000_000
 _SNIPPETS_PER_PACK = 200_000
+_RANGE = ["doc_id", "start", "end"]
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
@@ -115,39 +116,52 @@ def _settle(snippets: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 
 def _windows(snippets: pa.Table, length: int) -> pa.Table:
-    """Every window of the snippets as a snippet of its own, keyed by its content."""
+    """Every window of the snippets once, as a snippet of its own that is keyed by its content."""
+    snippets = snippets.sort_by([(name, "ascending") for name in _RANGE])
     source = arrays.utf8_bytes(snippets["bytes"].combine_chunks())
-    places = np.flatnonzero(source.fits(length))
-    rows = source.owners(places)
+    doc_id, start, end = (snippets[name].to_numpy() for name in _RANGE)
+    after = end - length + 1
+    first = np.where(arrays.run_starts(doc_id), start, np.maximum(start, np.roll(after, 1)))
+    counts = np.maximum(after - first, 0)
+    places = arrays.ranges(source.bounds[:-1] + first - start, counts)
     return _snippets(
         source,
         places,
         np.full(len(places), length),
         key=arrays.gram_hashes(source.values, length)[places].view(np.int64),
         crowded=np.zeros(len(places), bool),
-        doc_id=snippets["doc_id"].to_numpy()[rows],
-        start=snippets["start"].to_numpy()[rows] + places - source.bounds[rows],
+        doc_id=np.repeat(doc_id, counts),
+        start=arrays.ranges(first, counts),
     )
 
 
+def _merged(ranges: pa.Table) -> pa.Table:
+    """``(doc_id, start, end)`` with the ranges that touch or overlap made one."""
+    doc_id, start, end = (ranges[name].to_numpy() for name in _RANGE)
+    order = np.lexsort((start, doc_id))
+    doc_id, start = doc_id[order], start[order]
+    # Lifting each document above all before it lets one running maximum serve them all.
+    lift = np.cumsum(arrays.run_starts(doc_id)) << 32
+    reach = np.maximum.accumulate(end[order] + lift) - lift
+    opens = arrays.run_starts(doc_id) | (start > np.roll(reach, 1))
+    return pa.table([doc_id[opens], start[opens], reach[np.roll(opens, -1)]], names=_RANGE)
+
+
 def _dealt(snippets: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    """The snippets ready for the shuffle; a settled one travels without its bytes."""
+    """The snippets that need sorting, and with null key and bytes the ranges that are settled."""
     settled, unsettled = _settle(snippets)
-    crowded = unsettled.filter(unsettled["crowded"])
-    if len(crowded):
-        for first in range(0, len(crowded), _SNIPPETS_PER_PACK // length):
-            yield from _dealt(_windows(crowded.slice(first, _SNIPPETS_PER_PACK // length), length), length)
-        unsettled = unsettled.filter(pc.invert(unsettled["crowded"]))
-    bare = {"key": settled["doc_id"], "bytes": pa.nulls(len(settled), pa.binary())}
-    settled = pa.table({name: bare.get(name, settled[name]) for name in settled.column_names})
-    yield from pa.concat_tables([unsettled, settled]).drop_columns("crowded").to_batches(20_000)
+    crowded, step = unsettled.filter(unsettled["crowded"]), _SNIPPETS_PER_PACK // length + 1
+    for first in range(0, len(crowded), step):
+        yield from _dealt(_windows(crowded.slice(first, step), length), length)
+    left = unsettled.filter(pc.invert(unsettled["crowded"])).drop_columns("crowded")
+    yield from pa.concat_tables([left, _merged(settled)], promote_options="default").to_batches(20_000)
 
 
 def anchored_snippets(originals: DataFrame, anchors: DataFrame, length: int, gram: int) -> DataFrame:
     """``(key, doc_id, start, end, bytes)``: around each anchor, the windows that hold it.
 
     An anchor too common for one shard is *crowded*, and its windows are dealt one by one. Equal
-    snippets within a task are settled there, and leave it with null ``bytes``.
+    snippets within a task are settled there, and leave it as bare ranges.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,10 +189,8 @@ def anchored_snippets(originals: DataFrame, anchors: DataFrame, length: int, gra
     return originals.join(by_doc, "doc_id").mapInArrow(cut, schema)
 
 
-def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    located = ["doc_id", "start", "end"]
-    settled = shard.filter(shard["bytes"].is_null()).select(located)
-    snippets = shard.filter(shard["bytes"].is_valid())
+def _repeats_in_shard(snippets: pa.Table, length: int) -> pa.Table:
+    """The ranges of a shard's snippets that repeat an earlier document."""
     distinct, codes, earliest = _group_equal(snippets)
     doc_id, start = snippets["doc_id"].to_numpy(), snippets["start"].to_numpy()
     later = doc_id > earliest[codes]
@@ -198,8 +210,8 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     runs, rows = arrays.ranges(low, high - low), np.repeat(rows, high - low)
     shift = start[rows] - text.bounds[owners[runs]]
     sorted_out = [doc_id[rows], shift + firsts[runs], shift + afters[runs] + length - 1]
-    found = [settled, snippets.filter(later).select(located), pa.table(sorted_out, names=located)]
-    return pa.concat_tables(found, promote_options="permissive")
+    found = [snippets.filter(later).select(_RANGE), pa.table(sorted_out, names=_RANGE)]
+    return _merged(pa.concat_tables(found, promote_options="permissive"))
 
 
 def _cut(rows: DataFrame, length: int) -> DataFrame:
@@ -246,12 +258,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame
     corpus = set_copies_aside(docs, workspace)
     anchors = shared_anchors(corpus.originals, arrays.utf8_bytes, length, gram, corpus.n_bytes)
     anchors = workspace.store("anchors", anchors)
-    shard = F.pmod(F.xxhash64("key"), F.lit(group_count(spark, anchors.count(), SNIPPETS_PER_SHARD)))
-    shards = anchored_snippets(corpus.originals, anchors, length, gram).withColumn("shard", shard)
-    repeats = shards.groupBy("shard").applyInArrow(
-        lambda snippets: _repeats_in_shard(snippets, length), "doc_id BIGINT, start BIGINT, end BIGINT"
+    snippets = workspace.store("snippets", anchored_snippets(corpus.originals, anchors, length, gram))
+    workspace.discard("anchors", "originals")
+
+    n_shards = group_count(spark, snippets.count(), SNIPPETS_PER_SHARD)
+    dealt = snippets.dropna(subset="key").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)))
+    sorted_out = dealt.groupBy("shard").applyInArrow(
+        lambda shard: _repeats_in_shard(shard, length), "doc_id BIGINT, start BIGINT, end BIGINT"
     )
+    repeats = sorted_out.union(snippets.where(F.col("key").isNull()).select(*_RANGE))
     span = F.struct(F.col("start").cast("int"), F.col("end").cast("int"))
     spans = workspace.store("spans", repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
-    workspace.discard("anchors", "originals")
+    workspace.discard("snippets")
     return _cut(corpus.with_findings(spans), length)
