@@ -237,11 +237,11 @@ def learn_rules(
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows' statistics with ``kept``, and the learned rule that each was ``rejected_by``.
 
-    ``labels`` holds ``doc_id`` and ``quality``, 0 for bad. Texts too short to pass are not learned
-    from, and a document labelled both ways counts as bad. An empty table gives no rows.
+    ``labels`` holds ``doc_id`` and ``quality``, 0 for bad. The rules are learned from what the base
+    rule lets through, and a document labelled both ways counts as bad. An empty table gives no rows.
     """
     statistics = materialize(text_statistics(docs))
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rules = learn_rules(statistics.where(F.col("n_words") >= MIN_WORDS).join(verdicts, "doc_id"))
+    rules = learn_rules(statistics.where(~F.col("base_failed")).join(verdicts, "doc_id"))
     judged = statistics.withColumn("rejected_by", rules.rejection())
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def test_statistics_equal_brute_force(spark):
     assert in_order(statistics.select("doc_id", *COUNTS).collect()) == in_order(
         (doc_id, *_brute_force(text)) for doc_id, text in rows
     )
-    assert "Exchange" not in statistics._jdf.queryExecution().executedPlan().toString().split("Exchange Round")[0]
+    assert not re.search("Python|Arrow|Pandas", statistics._jdf.queryExecution().executedPlan().toString())
 
 
 def test_covering_recovers_two_planted_rules_despite_noise(spark):
