@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aneroid.llm.columns import text_of
+from aneroid.llm.columns import let, text_of
 
 INDEXED_WORDS = 4
 MIN_SCORE = 0.5
@@ -42,7 +42,7 @@ NOTICES = (
     *BASE_NOTICES,
     Notice(
         "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "permission is hereby granted free of charge to any person obtaining a copy",
         ("hereby granted", "free of charge"),
     ),
     Notice("mit", "spdx license identifier mit", ("identifier mit",)),
@@ -55,12 +55,12 @@ NOTICES = (
     Notice("mpl-2", "mozilla public license v 2 0", ("mozilla public", "2 0")),
     Notice(
         "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted",
-        ("source and binary forms", "permitted"),
+        "redistribution and use in source and binary forms with or without modification",
+        ("source and binary forms", "modification"),
     ),
     Notice(
         "isc",
-        "permission to use copy modify and or distribute this software for any purpose with or without fee",
+        "use copy modify and or distribute this software for any purpose with or without fee",
         ("distribute this software", "with or without fee"),
     ),
     Notice(
@@ -68,7 +68,7 @@ NOTICES = (
         "this is free and unencumbered software released into the public domain",
         ("unencumbered software", "public domain"),
     ),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", ("attribution noncommercial",)),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", ("commons", "noncommercial")),
     Notice("cc-by-sa", "creative commons attribution sharealike", ("attribution sharealike",)),
     Notice("cc-by-sa", "cc by sa", ("cc by sa",)),
     Notice("cc-by", "creative commons attribution 4 0 international", ("commons attribution 4",)),
@@ -76,40 +76,103 @@ NOTICES = (
     Notice("cc0", "cc0 1 0 universal", ("cc0 1 0",)),
     Notice("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
 )
+_DOCUMENT = ("doc_id", "checksum", "n_words")
+_PLACE = (*_DOCUMENT, "notice", "label", "verbatim", "start")
 _POSTING = (
     "word STRING, notice INT, offset INT, weight DOUBLE, length INT, label STRING, "
     "phrases ARRAY<STRING>, verbatim BOOLEAN"
 )
 
 
+class _Posting(NamedTuple):
+    word: str
+    notice: int
+    offset: int
+    weight: float
+    length: int
+    label: str
+    phrases: list[str]
+    verbatim: bool
+
+
 def _words() -> Column:
     # The Kelvin sign is the one character outside A-Z that lower() turns into an ASCII letter.
     lowered = F.lower(F.replace(text_of(), F.lit(_KELVIN_SIGN), F.lit("\u00b0")))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _postings(docs: DataFrame, notices: Sequence[Notice]) -> list[tuple]:
-    """The index: each notice's rarest words, weighted by their share of its IDF."""
+def _document_frequencies(docs: DataFrame, notices: Sequence[Notice]) -> tuple[int, dict[str, int]]:
+    """The number of documents, and in how many each word of the notices occurs, if in any."""
     vocabulary = sorted({word for notice in notices for word in notice.wording.split()})
-    # The empty word is in every document, and so counts them.
-    present = F.array_append(F.array_intersect(_words(), F.lit(vocabulary)), "")
-    frequency = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    # Null stands for every document, and so counts them.
+    present = F.array_append(F.array_intersect(_words(), F.lit(vocabulary)), F.lit(None))
+    counts = docs.select(F.explode(present).alias("word")).groupBy("word").count()
+    frequencies = dict(counts.collect())
+    return frequencies.pop(None, 0), frequencies
+
+
+def _postings(docs: DataFrame, notices: Sequence[Notice]) -> list[_Posting]:
+    """The index: each notice's rarest words, weighted by their share of its IDF.
+
+    The rarest mandatory word is always among them, so a notice that is present gets a vote. One
+    with a mandatory word that no document has cannot be present, and is left out.
+    """
+    n_docs, frequencies = _document_frequencies(docs, notices)
     postings = []
     for number, (label, wording, phrases) in enumerate(notices):
-        words = wording.split()
-        idf = [math.log(1 + (frequency.get("", 0) + 1) / (frequency.get(w, 0) + 1)) for w in words]
-        mandatory = {word for phrase in phrases or [wording] for word in phrase.split()}
-        # A word that the corpus lacks is the rarest of all, but it would never cast a vote.
-        ranked = sorted(range(len(words)), key=lambda at: (words[at] not in frequency, -idf[at]))
-        rare = [at for at in ranked if words[at] in mandatory][:1]
-        rare += [at for at in ranked if at not in rare and idf[at] >= idf[rare[0]] / 2]
-        rare = rare[:INDEXED_WORDS]
+        words, required = wording.split(), list(phrases or [wording])
+        mandatory = set(" ".join(required).split())
+        if not mandatory <= frequencies.keys():
+            continue
+        known = [at for at, word in enumerate(words) if word in frequencies]
+        idf = {at: math.log(1 + n_docs / frequencies[words[at]]) for at in known}
+        ranked = sorted(known, key=idf.get, reverse=True)
+        sure = next(at for at in ranked if words[at] in mandatory)
+        others = [at for at in ranked if at != sure and idf[at] >= idf[sure] / 2]
+        rare = [sure, *others][:INDEXED_WORDS]
         total = sum(idf[at] for at in rare)
-        details = (len(words), label, list(phrases or [wording]), not phrases)
-        postings += [(words[at], number, at, idf[at] / total, *details) for at in rare]
+        details = (len(words), label, required, not phrases)
+        postings += [_Posting(words[at], number, at, idf[at] / total, *details) for at in rare]
     return postings
 
 
+def _votes(docs: DataFrame, postings: list[_Posting]) -> DataFrame:
+    """For each indexed word of each document: the ``start`` it implies, and if that is verified.
+
+    A document without any gives one row of nulls, so that none drops out.
+    """
+    indexed = sorted({posting.word for posting in postings})
+    reach = SLACK + max((posting.length for posting in postings), default=0)
+
+    def sightings(words: Column) -> Column:
+        def with_context(place: Column) -> Column:
+            first = F.greatest(place - reach, F.lit(0))
+            context = F.slice(words, first + 1, 2 * reach + 1)
+            fields = {"place": place, "word": words[place], "first": first, "context": context}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        places = F.transform(words, lambda word, place: F.when(word.isin(indexed), place))
+        found = F.transform(F.array_compact(places), with_context)
+        return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("found"))
+
+    def spaced(words: Column) -> Column:
+        return F.concat(F.lit(" "), words, F.lit(" "))
+
+    # Each sighting takes the words around it along, and the whole text stays behind.
+    read = F.inline(F.array(let(_words(), sightings)))
+    seen = docs.select("doc_id", F.xxhash64(text_of()).alias("checksum"), read)
+    index = F.broadcast(docs.sparkSession.createDataFrame(postings, _POSTING))
+    votes = seen.select(*_DOCUMENT, F.inline_outer("found")).join(index, "word", "left")
+    votes = votes.withColumn("start", (F.col("place") - F.col("offset")).cast("long"))
+
+    start, slack = F.col("start") - F.col("first"), F.when(F.col("verbatim"), 0).otherwise(SLACK)
+    low = F.greatest(start - slack, F.lit(0))
+    size = F.greatest(start + F.col("length") + slack - low, F.lit(0))
+    around = spaced(F.array_join(F.slice("context", (low + 1).cast("int"), size.cast("int")), " "))
+    verified = F.forall("phrases", lambda phrase: F.contains(around, spaced(phrase)))
+    return votes.select(*_PLACE, "offset", "weight", verified.alias("verified")).distinct()
+
+
 def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """Each document's ``doc_id``, ``n_words`` and ``notices`` in order of position.
 
@@ -120,32 +183,11 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     A null text has no words and no notices. Rows that agree in ``doc_id``, null or not, and in
     ``text`` give one row. An empty table gives none.
     """
-    postings = _postings(docs, notices)
-    index = F.broadcast(docs.sparkSession.createDataFrame(postings, _POSTING))
-    document = ["doc_id", "checksum", "n_words"]
-    split = docs.select("doc_id", F.xxhash64(text_of()).alias("checksum"), _words().alias("words"))
-    placed = split.select("*", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("words"))
-    # The first word is looked up whatever it is, so that every document keeps a row.
-    looked_up = F.col("col").isin([word for word, *_ in postings]) | (F.nvl("pos", F.lit(0)) == 0)
-    hits = placed.where(looked_up).join(index, F.col("col") == F.col("word"), "left")
-
-    start, slack = F.col("pos") - F.col("offset"), F.when(F.col("verbatim"), 0).otherwise(SLACK)
-    first = F.greatest(start - slack, F.lit(0))
-    size = F.greatest(start + F.col("length") + slack - first, F.lit(0))
-    around = F.when(F.col("notice").isNotNull(), F.array_join(F.slice("words", first + 1, size), " "))
-    votes = hits.select(
-        *document, "notice", "label", "verbatim", "phrases", "offset", "weight",
-        start.cast("long").alias("start"),
-        F.concat(F.lit(" "), around, F.lit(" ")).alias("around"),
-    )
-    verified = F.forall("phrases", lambda p: F.contains("around", F.concat(F.lit(" "), p, F.lit(" "))))
-    place = [*document, "notice", "label", "verbatim", "start"]
-    votes = votes.select(*place, "offset", "weight", verified.alias("verified")).distinct()
-    places = votes.groupBy(*place).agg(
+    places = _votes(docs, _postings(docs, notices)).groupBy(*_PLACE).agg(
         F.least(F.round(F.sum("weight"), 6), F.lit(1.0)).alias("score"),
         F.bool_or("verified").alias("verified"),
     )
     found = F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "verbatim", "score")
     accepted = F.when(F.col("verified") & (F.col("score") >= MIN_SCORE), found)
-    listed = places.groupBy(*document).agg(F.sort_array(F.collect_list(accepted)).alias("notices"))
-    return listed.drop("checksum")
+    notices_found = F.sort_array(F.collect_list(accepted)).alias("notices")
+    return places.groupBy(*_DOCUMENT).agg(notices_found).drop("checksum")

@@ -34,7 +34,7 @@ def test_word_for_word_notices_equal_brute_force(spark):
 
 def test_notices_survive_edits_but_need_their_key_phrases(spark):
     texts = [
-        "Permission is hereby granted, free of charge, to anybody obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any one obtaining a copy of this software",
         "Permission is hereby granted, for a fee, to any person obtaining a copy of this software",
         "under the terms of the GNU Lesser General Public Licence",
         "licensed under the GNU General Public License, version 3. All rights reserved.",
