@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from fnmatch import fnmatch
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ Dates = Collection[str | None]
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNDATED_SLOT = "none"
 _WRITTEN_FILES, _COMPACTED_FILES = "part-*", "compact-*"
+_STEM = "substring_index(_metadata.file_name, '_', 1)"
 
 
 def distinct_dates(rows: DataFrame, value: Column) -> Dates:
@@ -154,19 +156,26 @@ class DatedTable:
 
 
 class _Manifest(NamedTuple):
-    """What a compaction left: the mark on each slot's files, and the written files it replaced."""
+    """What a compaction left: how each slot's files are named, and which upserts it took in."""
 
     number: int
-    marks: dict[str, str]
+    stems: dict[str, str]
     replaced: frozenset[str]
 
-    def is_replaced(self, path: str) -> bool:
-        """Whether readers pass over the file."""
-        name = posixpath.basename(path)
-        if not name.startswith("compact-"):
-            return name in self.replaced
-        _, mark, slot = name.partition("_")[0].split("-", 2)
-        return self.marks.get(slot) != mark
+    def replaced_among(self, paths: Iterable[str]) -> list[str]:
+        """The files that readers pass over."""
+        current = set(self.stems.values())
+
+        def is_replaced(name: str) -> bool:
+            is_compacted = fnmatch(name, _COMPACTED_FILES)
+            return name.partition("_")[0] not in current if is_compacted else name in self.replaced
+
+        return [path for path in paths if is_replaced(posixpath.basename(path))]
+
+    def sharing_files(self, slots: Collection[str]) -> set[str]:
+        """The slots that lie in the same files as any of these."""
+        stems = {self.stems.get(slot) for slot in slots}
+        return {slot for slot, stem in self.stems.items() if stem in stems}
 
 
 @dataclass(frozen=True)
@@ -203,12 +212,17 @@ class KeyedTable:
         self._add_files(rows)
 
     def load(self, rows: DataFrame) -> None:
-        """Upsert in bulk. ``rows`` must hold no key twice, like the export of a keyed table."""
+        """Upsert in bulk. ``rows`` must hold no key twice, like the export of a keyed table.
+
+        A first load counts as compacted. Its slots share their folder's files, so that a long, thin
+        history makes few of them; the next compaction parts a folder that is upserted to.
+        """
         spark = rows.sparkSession
         if self.log.partitions(spark):
             self.upsert(rows)
-        else:
-            self._publish(rows, self._manifest(spark), replaced=())
+            return
+        folder = F.nvl(F.unix_date(self.log.partition_column).cast("string"), F.lit(_UNDATED_SLOT))
+        self._publish(rows, folder, self._manifest(spark), replaced=())
 
     def read(
         self, spark: SparkSession, dates: Dates | None = None, before: int | None = None
@@ -219,16 +233,18 @@ class KeyedTable:
         """
         while True:
             manifest = self._manifest(spark)
-            rows = written = self._written(spark, manifest, dates)
+            written = self._written(spark, manifest, dates)
             if before is not None:
-                rows = written.where(F.col(self.version) < before)
-            if manifest.marks:
+                written = written.where(F.col(self.version) < before)
+            if not manifest.stems:
+                rows = self._winners(written)
+            else:
                 touched = self._slots_in(written)
-                rows = rows.unionByName(self._compacted(spark, manifest, touched, dates))
-            rows = self._winners(rows)
-            if manifest.marks:
-                settled = self._compacted(spark, manifest, set(manifest.marks) - touched, dates)
-                rows = settled.unionByName(rows) if touched else settled
+                rows = self._compacted(spark, manifest, set(manifest.stems) - touched, dates)
+                if touched:
+                    contested = written.unionByName(self._compacted(spark, manifest, touched, dates))
+                    rows = rows.unionByName(self._winners(contested))
+            # A compaction in between may have removed files before they were listed.
             if self._manifest(spark).number == manifest.number:
                 return rows
 
@@ -243,8 +259,7 @@ class KeyedTable:
         day = calendar_date(F.timestamp_seconds(F.col("slot") * self.slot_seconds))
         days = dict(near.select(F.col("slot").cast("string"), day.cast("string")).collect())
         manifest, dates = self._manifest(spark), set(days.values())
-        written = self._written(spark, manifest, dates).withColumn("_slot", self._slot())
-        written = written.where(_is_among("_slot", days)).drop("_slot")
+        written = self._within(self._written(spark, manifest, dates), days)
         return self._winners(written.unionByName(self._compacted(spark, manifest, days, dates)))
 
     def compact(self, spark: SparkSession) -> None:
@@ -256,16 +271,17 @@ class KeyedTable:
         manifest = self._manifest(spark)
         written = self._written(spark, manifest)
         if touched := self._slots_in(written):
-            rows = self._winners(written.unionByName(self._compacted(spark, manifest, touched)))
-            self._publish(rows, manifest, map(posixpath.basename, written.inputFiles()))
+            earlier = self._compacted(spark, manifest, manifest.sharing_files(touched))
+            replaced = map(posixpath.basename, written.inputFiles())
+            self._publish(self._winners(written.unionByName(earlier)), self._slot(), manifest, replaced)
 
     def replaced_files(self, spark: SparkSession) -> list[str]:
         """The files that no new reader opens. They can be deleted while no compaction runs."""
-        return list(filter(self._manifest(spark).is_replaced, self.log.scan(spark).inputFiles()))
+        return self._manifest(spark).replaced_among(self.log.scan(spark).inputFiles())
 
     def drop_replaced(self, spark: SparkSession) -> None:
         """Delete the replaced files that this object wrote. Those of other runs are never touched."""
-        for path in list(filter(self._manifest(spark).is_replaced, self._own_files)):
+        for path in self._manifest(spark).replaced_among(self._own_files):
             folders.remove_own_folder(spark, path)
             self._own_files.remove(path)
         if self.name is not None:
@@ -281,12 +297,15 @@ class KeyedTable:
     def _slots_in(self, rows: DataFrame) -> set[str]:
         return {slot for (slot,) in rows.select(self._slot()).distinct().collect()}
 
+    def _within(self, rows: DataFrame, slots: Iterable[str]) -> DataFrame:
+        return rows.withColumn("_slot", self._slot()).where(_is_among("_slot", slots)).drop("_slot")
+
     def _manifest(self, spark: SparkSession) -> _Manifest:
         pattern = f"{self.log.path}/_manifests/*.json"
         if (latest := folders.last_matching(spark, pattern)) is None:
             return _Manifest(-1, {}, frozenset())
         stored = json.loads(folders.read_text(spark, latest))
-        return _Manifest(stored["number"], stored["marks"], frozenset(stored["replaced"]))
+        return _Manifest(stored["number"], stored["stems"], frozenset(stored["replaced"]))
 
     def _written(self, spark: SparkSession, manifest: _Manifest, dates: Dates | None = None) -> DataFrame:
         """The rows upserted since the manifest's compaction."""
@@ -294,45 +313,51 @@ class KeyedTable:
         return self.log.scan(spark, dates, _WRITTEN_FILES, is_live)
 
     def _compacted(
-        self, spark: SparkSession, manifest: _Manifest, slots: Iterable[str], dates: Dates | None = None
+        self, spark: SparkSession, manifest: _Manifest, slots: Collection[str], dates: Dates | None = None
     ) -> DataFrame:
         """The rows that the manifest's compaction left in the slots."""
-        stems = [f"compact-{manifest.marks[slot]}-{slot}" for slot in slots if slot in manifest.marks]
-        if not stems:
-            return folders.no_rows(spark, self.log.schema)
-        is_live = _is_among("substring_index(_metadata.file_name, '_', 1)", stems)
-        return self.log.scan(spark, dates, _COMPACTED_FILES, is_live)
-
-    def _publish(self, rows: DataFrame, last: _Manifest, replaced: Iterable[str]) -> None:
-        mark, number = uuid.uuid4().hex[:12], last.number + 1
-        marks = last.marks | dict.fromkeys(self._add_files(rows, mark), mark)
-        text = json.dumps({"number": number, "marks": marks, "replaced": sorted(replaced)})
-        folders.write_text(rows.sparkSession, f"{self.log.path}/_manifests/{number:010d}.json", text)
-
-    def _add_files(self, rows: DataFrame, mark: str | None = None) -> set[str]:
-        """Write the rows aside and move their files in; with a ``mark``, as these slots' files."""
-        spark, slots = rows.sparkSession, set()
+
+        def in_files_of(chosen: set[str]) -> DataFrame:
+            if not chosen:
+                return folders.no_rows(spark, self.log.schema)
+            is_chosen = _is_among(_STEM, {manifest.stems[slot] for slot in chosen})
+            return self.log.scan(spark, dates, _COMPACTED_FILES, is_chosen)
+
+        wanted = manifest.stems.keys() & slots
+        in_part = wanted & manifest.sharing_files(manifest.stems.keys() - wanted)
+        rows = in_files_of(wanted - in_part)
+        return rows.unionByName(self._within(in_files_of(in_part), in_part)) if in_part else rows
+
+    def _publish(self, rows: DataFrame, bundle: Column, last: _Manifest, replaced: Iterable[str]) -> None:
+        """Write compacted rows, in separate files for each value of ``bundle``, and switch over."""
+        spark, prefix, number = rows.sparkSession, f"compact-{uuid.uuid4().hex[:12]}", last.number + 1
+        self._add_files(rows, prefix, bundle)
+        stems = dict(last.stems)
+        if self.log.partitions(spark):
+            added = spark.read.schema(self.log.stored_schema).option("pathGlobFilter", f"{prefix}-*")
+            stems.update(added.parquet(self.log.path).select(self._slot(), F.expr(_STEM)).distinct().collect())
+        text = json.dumps({"number": number, "stems": stems, "replaced": sorted(replaced)})
+        folders.write_text(spark, f"{self.log.path}/_manifests/{number:010d}.json", text)
+
+    def _add_files(self, rows: DataFrame, prefix: str = "", bundle: Column | None = None) -> None:
+        """Write the rows aside and move their files in, so that it is certain which are our own."""
+        spark = rows.sparkSession
         known = self.log.partitions(spark) if self.name else None
-        aside = replace(self.log, path=f"{self.log.path}/_aside/{uuid.uuid4().hex}")
-        if mark is None:
-            aside.append(rows)
-        else:
-            replace(aside, gather=True).append(rows, self._slot())
-        for path in folders.matching(spark, f"{aside.path}/*/{'*/' if mark else ''}{_WRITTEN_FILES}"):
+        aside = f"{self.log.path}/_aside/{uuid.uuid4().hex}"
+        replace(self.log, path=aside, gather=self.log.gather or bool(prefix)).append(rows, bundle)
+        for path in folders.matching(spark, f"{aside}/{'*/*' if prefix else '*'}/{_WRITTEN_FILES}"):
             folder, name = posixpath.split(path)
-            if mark is not None:
-                folder, _, slot = folder.rpartition("/subfolder=")
-                name = f"compact-{mark}-{slot}_{name}"
-                slots.add(slot)
+            if prefix:
+                folder, _, value = folder.rpartition("/subfolder=")
+                name = f"{prefix}-{value}_{name}"
             target = f"{self.log.path}/{posixpath.basename(folder)}/{name}"
             folders.move(spark, path, target)
             self._own_files.add(target)
-        folders.remove_own_folder(spark, aside.path)
+        folders.remove_own_folder(spark, aside)
         if self.name is not None and self.log.partitions(spark) == known:
             spark.catalog.refreshTable(f"{self.name}_log")
         elif self.name is not None:
             spark.catalog.recoverPartitions(f"{self.name}_log")
-        return slots
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = [F.desc_nulls_last(self.version), *filter(None, [self.tiebreak])]
