@@ -165,109 +165,125 @@ def _contenders(
 
 
 def _confirmed(pairs: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those of the stored ``(src, dst)`` pairs that pass the estimate and then the exact test."""
+    """Those of the stored ``(src, dst)`` pairs that pass the exact test.
+
+    Pairs that come without an ``estimate`` must pass that first.
+    """
+    estimated = "estimate" in pairs.columns
+
+    def is_plausible(pair: tuple[pa.StructScalar, pa.StructScalar]) -> bool:
+        left, right = ([doc["sketch"].values.to_numpy()] for doc in pair)
+        sizes = np.array([doc["n_shingles"].as_py() for doc in pair])
+        return union_estimates(left, right, sizes, likeness).item() >= 0
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=4)(likeness.shingles)
         for batch in batches:
             linked = np.zeros(len(batch), bool)
             for row, pair in enumerate(zip(batch["src_doc"], batch["dst_doc"])):
-                left, right = ([doc["sketch"].values.to_numpy()] for doc in pair)
-                sizes = np.array([doc["n_shingles"].as_py() for doc in pair])
-                if union_estimates(left, right, sizes, likeness).item() >= 0:
+                if estimated or is_plausible(pair):
                     a, b = (shingles(doc["text"].as_py()) for doc in pair)
                     shared = len(a & b)
                     linked[row] = 100 * shared >= likeness.percent * (len(a) + len(b) - shared)
             yield batch.select(["src", "dst"]).filter(linked)
 
-    rows = pairs
+    rows = pairs.select("src", "dst")
+    doc = F.struct("text") if estimated else F.struct("n_shingles", "sketch", "text")
     for end, other in (("dst", "src"), ("src", "dst")):
-        doc = F.struct("n_shingles", "sketch", "text").alias(f"{end}_doc")
-        wanted = contenders.select(F.col("doc_id").alias(end), doc).join(pairs.groupBy(end).count(), end)
+        docs = contenders.select(F.col("doc_id").alias(end), doc.alias(f"{end}_doc"))
+        wanted = docs.join(pairs.groupBy(end).count(), end)
         rows = salted_join(rows, wanted, end, weight="count", spread=F.col(other)).drop("count")
     return rows.mapInArrow(confirm, "src BIGINT, dst BIGINT")
 
 
-def _open_lists(members: DataFrame) -> DataFrame:
-    """The lists that span several groups, one for each set of members, with their largest group."""
-    parts = members.groupBy("key", "group").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+def _circles(contenders: DataFrame, groups: DataFrame, workspace: Workspace, name: str) -> DataFrame:
+    """``(hub, doc_id, group)``: the members of the lists that still span several groups.
+
+    A list's *hub* is its largest group. The lists of one hub are merged into a *circle*, because
+    similar documents share most of their lists and should be compared once, not once per list.
+    """
+    members = contenders.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.nvl("component", "doc_id").alias("group"), F.explode("rarest").alias("key")
     )
-    lists = parts.groupBy("key").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("major"), F.bit_xor("roll").alias("roll")
+    lists = members.groupBy("key", "group").count().groupBy("key").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("largest")
     )
-    spanning = lists.where(F.col("size") > F.col("major.n"))
-    return spanning.groupBy("size", "roll", "major").agg(F.min("key").alias("key")).drop("roll")
+    spanning = lists.where("size > largest.count").selectExpr("key", "size", "largest.group hub")
+    spanning = workspace.store(f"{name}_lists", spanning)
+    joined = salted_join(members, spanning, "key", weight="size", spread=F.col("doc_id"))
+    return workspace.store(f"{name}_circles", joined.select("hub", "doc_id", "group").distinct())
+
+
+def _tile_pairs(tile: pa.Table, likeness: Likeness, best_only: bool) -> pa.Table:
+    """The plausible pairs of different groups between a tile's two blocks."""
+    doc_id, group, sizes, block, sketch = (
+        tile[name].to_numpy() for name in ("doc_id", "group", "n_shingles", "block", "sketch")
+    )
+    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    estimate = np.full((len(left), len(right)), -1.0)
+    if estimate.size:
+        both = np.append(left, right)
+        estimate = union_estimates(sketch[left], sketch[right], sizes[both], likeness)
+        estimate[group[left, None] == group[right]] = -1
+    i, j = np.nonzero(estimate >= 0)
+    if best_only and len(i):
+        best = (j == estimate.argmax(axis=1)[i]) | (i == estimate.argmax(axis=0)[j])
+        i, j = i[best], j[best]
+    a, b = doc_id[left[i]], doc_id[right[j]]
+    return pa.table({"src": np.minimum(a, b), "dst": np.maximum(a, b), "estimate": estimate[i, j]})
 
 
 def _pairs_across_groups(
-    members: DataFrame, lists: DataFrame, contenders: DataFrame, likeness: Likeness, best_only: bool
+    circles: DataFrame, contenders: DataFrame, likeness: Likeness, best_only: bool
 ) -> DataFrame:
-    """The plausible pairs that share a list but no group; or just each document's best one.
+    """The plausible pairs that share a circle but no group; or just each document's best one.
 
-    A list is cut into blocks, and each task compares two blocks. The members of the list's largest
-    group fill blocks of their own, which never meet each other.
+    A circle is cut into blocks, and each task compares two blocks. The hub's own members fill
+    blocks of their own, which never meet each other. A small circle is a single block.
     """
-
-    def compare(tile: pa.Table) -> pa.Table:
-        doc_id, group, sizes, block = (tile[c].to_numpy() for c in ("doc_id", "group", "n_shingles", "block"))
-        sketch = tile["sketch"].to_numpy()
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        estimate = np.full((len(left), len(right)), -1.0)
-        if estimate.size:
-            both = np.append(left, right)
-            estimate = union_estimates(sketch[left], sketch[right], sizes[both], likeness)
-            estimate[group[left, None] == group[right]] = -1
-        i, j = np.nonzero(estimate >= 0)
-        if best_only and len(i):
-            best = (j == estimate.argmax(axis=1)[i]) | (i == estimate.argmax(axis=0)[j])
-            i, j = i[best], j[best]
-        a, b = doc_id[left[i]], doc_id[right[j]]
-        return pa.table({"src": np.minimum(a, b), "dst": np.maximum(a, b), "estimate": estimate[i, j]})
-
-    def blocks(count: Column) -> Column:
-        return F.ceil(count / BLOCK_SIZE)
-
-    n_major, n_minor = blocks(F.col("major.n")), blocks(F.col("size") - F.col("major.n"))
-    is_major, spread, block = F.col("group") == F.col("major.group"), F.xxhash64("doc_id"), F.col("block")
-    # A short list is one block, compared with itself.
-    short = F.col("size") <= BLOCK_SIZE
-    own = F.when(short, 0).when(is_major, n_minor + F.pmod(spread, n_major)).otherwise(F.pmod(spread, n_minor))
-    n_met = F.when(short, 1).when(is_major, n_minor).otherwise(n_minor + n_major)
+    in_hub, spread = F.col("group") == F.col("hub"), F.xxhash64("doc_id")
+    sizes = circles.groupBy("hub").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.count_if(in_hub) / BLOCK_SIZE).alias("n_inner"),
+        F.ceil(F.count_if(~in_hub) / BLOCK_SIZE).alias("n_outer"),
+    )
+    small, n_inner, n_outer = F.col("size") <= BLOCK_SIZE, F.col("n_inner"), F.col("n_outer")
+    block = F.when(small, 0).when(in_hub, n_outer + F.pmod(spread, n_inner))
+    n_met = F.when(small, 1).when(in_hub, n_outer).otherwise(n_outer + n_inner)
     tiles = (
-        salted_join(members, lists, "key", weight="size", spread=F.col("doc_id"))
+        salted_join(circles, sizes, "hub", weight="size", spread=F.col("doc_id"))
         .join(contenders.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        .withColumns({"block": own, "met": F.explode(F.sequence(F.lit(0).cast("long"), n_met - 1))})
-        .select(
-            "key", F.least(block, "met").alias("low"), F.greatest(block, "met").alias("high"),
-            "block", "doc_id", "group", "n_shingles", "sketch",
-        )
+        .withColumn("block", block.otherwise(F.pmod(spread, n_outer)))
+        .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), n_met - 1)))
+        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+        .select("hub", "low", "high", "block", "doc_id", "group", "n_shingles", "sketch")
+    )
+    pairs = tiles.groupBy("hub", "low", "high").applyInArrow(
+        lambda tile: _tile_pairs(tile, likeness, best_only),
+        "src BIGINT, dst BIGINT, estimate DOUBLE",
     )
-    schema = "src BIGINT, dst BIGINT, estimate DOUBLE"
-    pairs = tiles.groupBy("key", "low", "high").applyInArrow(compare, schema)
     if best_only:
-        ends = pairs.withColumn("end", F.explode(F.array("src", "dst")))
-        pairs = ends.groupBy("end").agg(F.max(F.struct("estimate", "src", "dst")).alias("p")).select("p.*")
-    return pairs.select("src", "dst").distinct()
+        ends = pairs.withColumn("end", F.explode(F.array("src", "dst"))).groupBy("end")
+        pairs = ends.agg(F.max(F.struct("estimate", "src", "dst")).alias("best")).select("best.*")
+    return pairs.distinct()
 
 
 def _linked_groups(contenders: DataFrame, likeness: Likeness, workspace: Workspace) -> DataFrame:
     """``(node, component)`` for the contenders that are linked to some other."""
     heads = contenders.dropna(subset="head").selectExpr("head AS src", "doc_id AS dst")
     links = workspace.store("links", _confirmed(heads, contenders, likeness))
-    groups = connected_components(links)
+    groups, circles = connected_components(links), None
     for name, best_only in (("best", True), ("rest", False)):
-        grouped = contenders.join(groups, F.col("doc_id") == F.col("node"), "left")
-        members = grouped.select("doc_id", F.nvl("component", "doc_id").alias("group"), F.explode("rarest").alias("key"))
-        lists = workspace.store(f"{name}_lists", _open_lists(members))
-        pairs = _pairs_across_groups(members, lists, contenders, likeness, best_only)
+        if circles is None:
+            circles = _circles(contenders, groups, workspace, name)
+        pairs = _pairs_across_groups(circles, contenders, likeness, best_only)
         pairs = workspace.store(f"{name}_pairs", pairs)
         if pairs.isEmpty():
             break
         found = workspace.store(f"{name}_links", _confirmed(pairs, contenders, likeness))
         if not found.isEmpty():
             links = links.union(found)
-            groups = connected_components(links)
+            groups, circles = connected_components(links), None
     return groups
 
 
