@@ -28,6 +28,7 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 _NEVER_HOLD_BLOCKS = frozenset({"p", "head"})
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 
 @dataclass(eq=False, slots=True)
@@ -75,12 +76,15 @@ class _BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.end_block() if self._after_break else self._parts.append(" ")
+            if self._after_break:
+                self.end_block()
+            self._parts.append(" ")
             self._after_break = True
             return
         if tag in _BLOCKS:
             self.end_block()
-            while (around := self._open[-1][1].tag) in _NEVER_HOLD_BLOCKS or around in _CLOSES.get(tag, ()):
+            closed = _CLOSES.get(tag, ())
+            while (around := self._open[-1][1].tag) in _NEVER_HOLD_BLOCKS or around in closed:
                 self.handle_endtag(around)
         elif tag == "a":
             self.handle_endtag(tag)
@@ -89,10 +93,11 @@ class _BlockParser(HTMLParser):
         _, element, shown = self._open[-1]
         attributes = dict(attrs)
         if tag in _BLOCKS:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+            names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
             element = Element(tag, names, element, element.depth + 1)
             self.elements.append(element)
-        self._open.append((tag, element, shown and tag not in _UNSEEN and not (attrs and _is_hidden(attributes))))
+        is_hidden = tag in _UNSEEN or bool(attrs) and _is_hidden(attributes)
+        self._open.append((tag, element, shown and not is_hidden))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,7 +131,7 @@ def parse(html: str) -> tuple[list[Block], list[Element]]:
     a block, and missing end tags are supplied.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     parser.end_block()
     return parser.blocks, parser.elements

@@ -24,11 +24,13 @@ from aneroid.llm.html_blocks import HEADINGS, Block, Element, parse
 from aneroid.session import ship_package
 
 TRAINING_PAGES = 1000
+TRAINING_BLOCKS_PER_PAGE = 50
 # What the classifier assumes before it has seen a page: weights for a constant, the logarithm of a
 # block's length, its share of linked text, a sentence's end, a paragraph and a heading.
 PRIOR_WEIGHTS = (-3.4, 0.8, -4.0, 0.7, 0.8, 0.8)
 _PRIOR_STRENGTH = 0.1
-_MOST_CERTAIN = 3.0
+# The log odds within which looks alone are kept, so that furniture never looks its way in.
+_WORST_LOOKS, _BEST_LOOKS = -5.5, 3.0
 # Log odds that the markup adds: in furniture, in or outside a marked article, in or outside the
 # densest container of a page that marks none.
 _FURNITURE, _IN_ARTICLE, _OUTSIDE_ARTICLE, _IN_CORE, _OUTSIDE_CORE = -9.0, 2.5, -4.0, 1.5, -2.0
@@ -64,21 +66,20 @@ def _role(tag: str, names: str) -> str | None:
     return "named" if words & _ARTICLE_WORDS else None
 
 
-def _markup_evidence(blocks: Sequence[Block], elements: Sequence[Element]) -> list[float]:
-    """For each block, the log odds of content that its place in the page adds."""
-    prose: Counter[Element] = Counter()
-    titled = {block.element for block in blocks if block.element.tag == "h1"}
-    for block in blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-    own_prose = prose.copy()
+def _marks(own_prose: Counter[Element], elements: Sequence[Element]) -> dict[Element, frozenset]:
+    """The roles of each element and its ancestors.
+
+    A wrapper around the headline and most of the text is no furniture, whatever its name. Nor is
+    the header that holds the headline within an article.
+    """
+    prose = own_prose.copy()
+    titled = {element for element in own_prose if element.tag == "h1"}
     for element in reversed(elements[1:]):
         prose[element.parent] += prose[element]
         if element in titled or element.tag == "main":
             titled.add(element.parent)
 
-    # The marks on each element and its ancestors. A wrapper around the headline and most of the
-    # text is no furniture whatever its name, and an article's own header is none either.
-    marks: dict[Element, frozenset] = {elements[0]: frozenset()}
+    marks = {elements[0]: frozenset()}
     for element in elements[1:]:
         role, inherited = _role(element.tag, element.names), marks[element.parent]
         if role == "header":
@@ -86,23 +87,41 @@ def _markup_evidence(blocks: Sequence[Block], elements: Sequence[Element]) -> li
         if role == "furniture" and element in titled and 2 * prose[element] > prose[elements[0]]:
             role = None
         marks[element] = inherited | {role} if role else inherited
-    open_prose = {element: n for element, n in own_prose.items() if "furniture" not in marks[element]}
+    return marks
+
 
+def _densest_container(prose: dict[Element, int], elements: Sequence[Element]) -> set[Element]:
+    """The element whose children hold the most prose, with everything inside it."""
+    held: Counter[Element] = Counter()
+    for element, n_chars in prose.items():
+        held[element.parent or element] += n_chars
+    inside = {core for core, _ in held.most_common(1)}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _markup_evidence(blocks: Sequence[Block], elements: Sequence[Element]) -> list[float]:
+    """For each block, the log odds of content that its place in the page adds.
+
+    A mark of the article is believed if it holds a quarter of the prose outside the furniture.
+    """
+    own_prose: Counter[Element] = Counter()
+    for block in blocks:
+        own_prose[block.element] += len(block.text) - block.link_chars
+    marks = _marks(own_prose, elements)
+    prose = {element: n for element, n in own_prose.items() if "furniture" not in marks[element]}
     for mark in ("article", "main", "named"):
-        if 4 * sum(n for e, n in open_prose.items() if mark in marks[e]) > sum(open_prose.values()):
-            inside, gain, loss = {e for e in elements if mark in marks[e]}, _IN_ARTICLE, _OUTSIDE_ARTICLE
+        inside = {element for element in prose if mark in marks[element]}
+        if 4 * sum(map(prose.get, inside)) > sum(prose.values()):
+            gain, loss = _IN_ARTICLE, _OUTSIDE_ARTICLE
             break
     else:
-        held: Counter[Element] = Counter()
-        for element, n in open_prose.items():
-            held[element.parent or element] += n
-        inside, gain, loss = {core for core, _ in held.most_common(1)}, _IN_CORE, _OUTSIDE_CORE
-        for element in elements:
-            if element.parent in inside:
-                inside.add(element)
+        inside, gain, loss = _densest_container(prose, elements), _IN_CORE, _OUTSIDE_CORE
     return [
-        _FURNITURE if "furniture" in marks[b.element] else gain if b.element in inside else loss
-        for b in blocks
+        _FURNITURE if block.element not in prose else gain if block.element in inside else loss
+        for block in blocks
     ]
 
 
@@ -113,37 +132,43 @@ def _features(block: Block) -> tuple[float, ...]:
     return 1.0, length, block.link_chars / len(text), ends_sentence, tag == "p", tag in HEADINGS
 
 
+def _examples(html: str) -> list[list[float]]:
+    """Label and features of blocks that the markup puts in the article or in the furniture."""
+    blocks, elements = parse(html)
+    evidence = zip(blocks, _markup_evidence(blocks, elements))
+    marked = [(block, odds > 0) for block, odds in evidence if odds in (_FURNITURE, _IN_ARTICLE)]
+    spaced_out = marked[:: len(marked) // TRAINING_BLOCKS_PER_PAGE + 1]
+    return [list(map(float, (label, *_features(block)))) for block, label in spaced_out]
+
+
+def _logistic_weights(labels: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Newton's method on the mean log loss plus a pull towards the prior."""
+    prior = weights = np.array(PRIOR_WEIGHTS)
+    for _ in range(10):
+        chance = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (chance - labels) / len(labels) + _PRIOR_STRENGTH * (weights - prior)
+        curve = (features.T * chance * (1 - chance)) @ features / len(labels)
+        weights = weights - np.linalg.solve(curve + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
+    return weights
+
+
 def fit(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> tuple[float, ...]:
     """The block classifier's weights, by logistic regression drawn towards ``PRIOR_WEIGHTS``.
 
-    It learns what content looks like from the blocks that the markup itself labels, as article or
-    as furniture, on the ``max_pages`` pages with the least hashes. Of each it takes up to 50 blocks.
+    It learns what content looks like from the blocks that the markup itself labels, on the
+    ``max_pages`` distinct pages with the least hashes and ``TRAINING_BLOCKS_PER_PAGE`` of each.
     """
     ship_package(pages.sparkSession)
 
     @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
     def examples(html: pa.Array) -> pa.Array:
-        def labelled(page: str) -> list[list[float]]:
-            blocks, elements = parse(page)
-            marked = zip(blocks, _markup_evidence(blocks, elements))
-            rows = [(b, e > 0) for b, e in marked if e in (_FURNITURE, _IN_ARTICLE)]
-            return [list(map(float, (label, *_features(b)))) for b, label in rows[:: len(rows) // 50 + 1]]
-
-        return pa.array([labelled(page.as_py()) for page in html], pa.list_(pa.list_(pa.float64())))
+        return pa.array([_examples(page.as_py()) for page in html], pa.list_(pa.list_(pa.float64())))
 
     hashed = pages.select(text_of("html").alias("html")).withColumn("hash", F.xxhash64("html"))
     chosen = hashed.select("hash").distinct().orderBy("hash").limit(max_pages)
     sample = hashed.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
-    rows = sorted(row[0] for row in sample.select(F.explode(examples("html"))).collect())
-    prior = weights = np.array(PRIOR_WEIGHTS)
-    if rows:
-        label, x = np.array(rows)[:, 0], np.array(rows)[:, 1:]
-        for _ in range(10):
-            chance = 1 / (1 + np.exp(-x @ weights))
-            slope = x.T @ (chance - label) / len(x) + _PRIOR_STRENGTH * (weights - prior)
-            curve = (x.T * chance * (1 - chance)) @ x / len(x) + _PRIOR_STRENGTH * np.eye(len(prior))
-            weights = weights - np.linalg.solve(curve, slope)
-    return tuple(weights.tolist())
+    rows = np.array(sorted(row for (row,) in sample.select(F.explode(examples("html"))).collect()))
+    return tuple(_logistic_weights(rows[:, 0], rows[:, 1:]).tolist()) if len(rows) else PRIOR_WEIGHTS
 
 
 def minimum_cut(leanings: Sequence[int], ties: Iterable[tuple[int, int, int]]) -> list[bool]:
@@ -222,7 +247,7 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     if not blocks:
         return ""
     looks = np.array([_features(block) for block in blocks]) @ weights
-    odds = np.clip(looks, -_MOST_CERTAIN - _IN_ARTICLE, _MOST_CERTAIN) + _markup_evidence(blocks, elements)
+    odds = np.clip(looks, _WORST_LOOKS, _BEST_LOOKS) + _markup_evidence(blocks, elements)
     content = minimum_cut(np.rint(odds * _UNITS_PER_NAT).astype(int).tolist(), _ties(blocks))
     return "\n\n".join(block.text for block, keep in zip(blocks, content) if keep)
 

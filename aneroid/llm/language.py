@@ -26,7 +26,8 @@ BUCKET_BITS = 16
 MAX_LANGUAGES = 256
 SEGMENT_BYTES = 32
 PENALTY = 4.0
-_SMOOTHING = 0.1
+# The share of each language's probability that is spread evenly over all buckets.
+_SMOOTHING = 0.001
 _EM_STEPS = 12
 # Overlapping n-grams count each byte several times, which this undoes.
 _TEMPER = 1 / max(ORDERS)
@@ -43,7 +44,8 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 def _gram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Per order, the bucket of the n-gram that ends at each byte; and the texts' bounds.
 
-    Letters are lower-cased and each run of other ASCII characters becomes one space.
+    Letters are lower-cased and each run of other ASCII characters becomes one space. The last four
+    bytes are held as one integer, so no order may be higher.
     """
     margin = max(ORDERS) - 1
     text = utf8_bytes(pc.utf8_lower(texts))
@@ -119,7 +121,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
         row[slots.values.field("slot").to_numpy()] = slots.values.field("n").to_numpy()
     grams = counts[:, :-1].reshape(len(table), len(ORDERS), n_buckets).swapaxes(0, 1)
     # Smoothing in proportion to a language's size keeps unseen n-grams neutral between languages.
-    shares = grams / grams.sum(axis=2, keepdims=True) + _SMOOTHING / n_buckets / 100
+    shares = grams / grams.sum(axis=2, keepdims=True) + _SMOOTHING / n_buckets
     log_prior = np.log(counts[:, -1] / max(counts[:, -1].sum(), 1))
     log_grams = np.ascontiguousarray(np.log(shares), np.float32)
     return LanguageModel(tuple(table["lang"].to_pylist()), log_prior, log_grams)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, groupby
@@ -39,7 +39,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 3
 
 
-def _repeated(ordered: Column, key) -> Column:
+def _repeated(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array whose key equals a neighbour's."""
 
     def has_twin(element: Column, place: Column) -> Column:
@@ -165,12 +165,13 @@ def _splits(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[float, i
     for feature, histogram in groupby(bins, key=operator.itemgetter(0)):
         _, levels, bad, good = zip(*histogram)
         all_bad, all_good = sum(bad), sum(good)
-        for low, high, bad_below, good_below in zip(levels, levels[1:], accumulate(bad), accumulate(good)):
-            sides = (False, bad_below, good_below), (True, all_bad - bad_below, all_good - good_below)
-            for above, hits, misses in sides:
+        thresholds = [(low + high) // 2 for low, high in zip(levels, levels[1:])]
+        for threshold, bad_below, good_below in zip(thresholds, accumulate(bad), accumulate(good)):
+            sides = {False: (bad_below, good_below), True: (all_bad - bad_below, all_good - good_below)}
+            for above, (hits, misses) in sides.items():
                 if hits:
-                    gain = hits * math.log2(hits / (hits + misses) * (all_bad + all_good) / all_bad)
-                    yield gain, misses, Condition(features[feature], above, (low + high) // 2)
+                    lift = hits * (all_bad + all_good) / ((hits + misses) * all_bad)
+                    yield hits * math.log2(lift), misses, Condition(features[feature], above, threshold)
 
 
 def _grown(rows: DataFrame, features: Sequence[str], max_conditions: int) -> Rule:
