@@ -5,15 +5,16 @@ lists of the retained values show which sketches overlap, the sketch of their un
 similarity, and the exact Jaccard similarity of the shingles decides every link.
 
 Only the groups are wanted, so a pair is never looked at once both are in one group. Each document
-first tries the list head that it overlaps most, then its best partner in another group, and only
-what is still apart after that is compared exhaustively, in blocks. A link is missed only if its
-estimate falls five standard errors short: about once in a million pairs that sit on the threshold,
-and far more rarely above it.
+first tries the list head that it overlaps most, then its best partner in another group for as long
+as that pays, and only what is still apart after that is compared exhaustively, in blocks. A link is
+missed only if its estimate falls five standard errors short: about once in a million pairs that sit
+on the threshold, and far more rarely above it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -76,7 +77,8 @@ def sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
             hashes = arrays.gram_hashes(words.values, likeness.words)
             short = (n_words > 0) & (n_words < likeness.words)
             if short.any():
-                hashes[firsts[short]] = arrays.span_hashes(words.values, firsts[short], words.bounds[1:][short])
+                starts = firsts[short]
+                hashes[starts] = arrays.span_hashes(words.values, starts, starts + n_words[short])
             counts = np.maximum(n_words - likeness.words + 1, short)
             ordered = (np.sort(hashes[at : at + n].view(np.int64)) for at, n in zip(firsts, counts))
             sets = [values[arrays.run_starts(values)] for values in ordered]
@@ -104,9 +106,11 @@ def union_estimates(
     both, n_left = [*left, *right], len(left)
     lengths = np.fromiter(map(len, both), np.int64)
     _, codes, counts = np.unique(np.concatenate(both), return_inverse=True, return_counts=True)
+    # One column for each value that two sketches hold, so that a product counts all overlaps.
+    rows, columns = np.repeat(np.arange(len(both)), lengths), (np.cumsum(counts > 1) - 1)[codes]
     common = counts[codes] > 1
     holds = np.zeros((len(both), np.count_nonzero(counts > 1)), np.float32)
-    holds[np.repeat(np.arange(len(both)), lengths)[common], (np.cumsum(counts > 1) - 1)[codes[common]]] = 1
+    holds[rows[common], columns[common]] = 1
     shared = holds[:n_left] @ holds[n_left:].T
 
     whole = lengths == sizes
@@ -119,7 +123,8 @@ def union_estimates(
     unsampled[np.ix_(whole[:n_left], whole[n_left:])] = 0
     estimate = shared / sampled
     plausible = estimate >= likeness.threshold - likeness.margin(sampled) * unsampled**0.5 - 1e-6
-    return np.where(plausible & (100 * np.minimum(a, b) >= likeness.percent * np.maximum(a, b)), estimate, -1)
+    like_sizes = 100 * np.minimum(a, b) >= likeness.percent * np.maximum(a, b)
+    return np.where(plausible & like_sizes, estimate, -1)
 
 
 def _shared_values(distinct_sets: DataFrame, n_values: int) -> DataFrame:
@@ -145,11 +150,11 @@ def _contenders(
     postings = workspace.store("postings", _shared_values(distinct_sets, n_values))
     lists = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
     lists = workspace.store("lists", lists)
-    other_head = F.when(F.col("head") != F.col("doc_id"), F.col("head"))
+    best_head = F.mode(F.nullif("head", "doc_id"), deterministic=True).alias("head")
     overlaps = (
         salted_join(postings, lists, "key", weight="size", spread=F.col("doc_id"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("size", "key")).alias("shared"), F.mode(other_head, True).alias("head"))
+        .agg(F.collect_list(F.struct("size", "key")).alias("shared"), best_head)
     )
     # The partners of a small set have complete sketches, so no margin is needed for it.
     small = F.col("n_shingles") <= math.floor(likeness.threshold * likeness.sketch_size)
@@ -272,19 +277,22 @@ def _linked_groups(contenders: DataFrame, likeness: Likeness, workspace: Workspa
     """``(node, component)`` for the contenders that are linked to some other."""
     heads = contenders.dropna(subset="head").selectExpr("head AS src", "doc_id AS dst")
     links = workspace.store("links", _confirmed(heads, contenders, likeness))
-    groups, circles = connected_components(links), None
-    for name, best_only in (("best", True), ("rest", False)):
+    groups, circles, best_only = connected_components(links), None, True
+    for step in itertools.count():
         if circles is None:
-            circles = _circles(contenders, groups, workspace, name)
+            circles = _circles(contenders, groups, workspace, f"step_{step}")
         pairs = _pairs_across_groups(circles, contenders, likeness, best_only)
-        pairs = workspace.store(f"{name}_pairs", pairs)
-        if pairs.isEmpty():
-            break
-        found = workspace.store(f"{name}_links", _confirmed(pairs, contenders, likeness))
-        if not found.isEmpty():
+        pairs = workspace.store(f"step_{step}_pairs", pairs)
+        if not (n_pairs := pairs.count()):
+            return groups
+        found = workspace.store(f"step_{step}_links", _confirmed(pairs, contenders, likeness))
+        if n_found := found.count():
             links = links.union(found)
             groups, circles = connected_components(links), None
-    return groups
+        if not best_only:
+            return groups
+        # While most best partners prove right, large groups may be left that one link would join.
+        best_only = n_found >= max(BLOCK_SIZE, n_pairs / 2)
 
 
 def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -302,7 +310,8 @@ def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     owners = sketched.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id")
     owners = owners.agg(F.min(F.struct("digest", "checksum")).alias("set")).select("doc_id", "set.*")
     # Documents with equal sets are represented by the first of them.
-    classes = owners.groupBy("digest").agg(F.min(F.struct(*_VERSION)).alias("first"), F.count("*").alias("n"))
+    first = F.min(F.struct(*_VERSION)).alias("first")
+    classes = owners.groupBy("digest").agg(first, F.count("*").alias("n"))
     classes = workspace.store("classes", classes.select("digest", "first.*", "n"))
     distinct_sets = sketched.join(classes, _VERSION, "left_semi").dropDuplicates(_VERSION).drop("digest")
     distinct_sets = workspace.store("distinct_sets", distinct_sets)

@@ -46,15 +46,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, block_size):
     assert in_order(result) == in_order(_brute_force(rows))
 
 
-def test_a_large_group_needs_one_comparison_for_each_member(spark, monkeypatch):
+@pytest.mark.parametrize("has_centre", [True, False])
+def test_a_large_group_needs_few_comparisons_for_each_member(spark, monkeypatch, has_centre):
     compared, confirm = [], near_dedup._confirmed
-    monkeypatch.setattr(
-        near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest)
-    )
-    rows = [(n, edited(prose(1, 300), n, 2)) for n in range(600)] + [(7, prose(2, 30))]
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    base = prose(1, 300)
+    # The first document heads the lists. Without a centre it is too far from all the others.
+    rows = [(0, edited(base, 0, 2 if has_centre else 14)), (7, prose(2, 30))]
+    rows += [(n, edited(base, n, 2)) for n in range(1, 600)]
     result = near_dedup.near_copies(documents(spark, rows)).collect()
-    assert len(result) == 601 and sum(row.component_id == 0 for row in result) >= 599
-    assert sum(compared) < 700
+    assert len(result) == 601
+    assert sum(row.component_id == (0 if has_centre else 1) for row in result) >= 598
+    assert sum(compared) < (700 if has_centre else 3000)
 
 
 def test_no_rows(spark):
