@@ -7,6 +7,7 @@ to start. Places that gather enough weight are checked for the notice's mandator
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -161,7 +162,8 @@ def _votes(docs: DataFrame, postings: list[_Posting]) -> DataFrame:
     # Each sighting takes the words around it along, and the whole text stays behind.
     read = F.inline(F.array(let(_words(), sightings)))
     seen = docs.select("doc_id", F.xxhash64(text_of()).alias("checksum"), read)
-    index = F.broadcast(docs.sparkSession.createDataFrame(postings, _POSTING))
+    listed = F.from_json(F.lit(json.dumps([p._asdict() for p in postings])), f"ARRAY<STRUCT<{_POSTING}>>")
+    index = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
     votes = seen.select(*_DOCUMENT, F.inline_outer("found")).join(index, "word", "left")
     votes = votes.withColumn("start", (F.col("place") - F.col("offset")).cast("long"))
 

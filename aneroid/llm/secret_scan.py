@@ -19,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aneroid.llm.columns import digest_of, text_of
 from aneroid.llm.skew import salted_join
 from aneroid.llm.staging import Workspace
-from aneroid.sources.folders import exists
+from aneroid.sources.folders import exists, no_rows
 
 LEDGER = "blob BINARY, rules ARRAY<BIGINT>, found ARRAY<STRUCT<rule BIGINT, start INT, end INT>>"
 MAX_BROADCAST_BLOBS = 20_000
@@ -86,7 +87,7 @@ RULES = (
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """One row per scan of a blob: the rule versions applied and what they found."""
     if not exists(spark, ledger_path):
-        return spark.createDataFrame([], LEDGER).limit(0)
+        return no_rows(spark, T.StructType.fromDDL(LEDGER))
     return spark.read.schema(LEDGER).parquet(ledger_path)
 
 

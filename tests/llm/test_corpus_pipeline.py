@@ -37,7 +37,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.dtypes == spark.createDataFrame([], SCHEMA).dtypes
         ids.append({row.doc_id for row in docs.collect()})
-    assert [before - after for before, after in zip([set(texts), *ids], ids)] == [{10, 11}, {12, None}, {13}, set()]
+    dropped = [before - after for before, after in zip([set(texts), *ids], ids)]
+    assert dropped == [{10, 11}, {12, None}, {13}, set()]
     final = {row.doc_id: row for row in docs.collect()}
     assert docs.count() == len(final) and final[2].lang == "xx" and final[3].text == texts[3]
     assert final[14].text.endswith(" [SECRET] end") and final[14].n_chars == len(final[14].text)

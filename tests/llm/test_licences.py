@@ -32,7 +32,7 @@ def test_word_for_word_notices_equal_brute_force(spark):
     assert in_order(actual) == in_order((doc_id, *_brute_force(text)) for doc_id, text in rows)
 
 
-def test_notices_survive_edits_but_need_their_key_phrases(spark):
+def test_notices_survive_edits_but_need_their_key_phrases(spark, tmp_path):
     texts = [
         "Permission is hereby granted, free of charge, to any one obtaining a copy of this software",
         "Permission is hereby granted, for a fee, to any person obtaining a copy of this software",
@@ -40,8 +40,9 @@ def test_notices_survive_edits_but_need_their_key_phrases(spark):
         "licensed under the GNU General Public License, version 3. All rights reserved.",
         "the general public has no license to hunt a gnu",
     ]
-    found = licences.find_notices(documents(spark, enumerate(texts)))
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "docs"))
+    found = licences.find_notices(spark.read.parquet(str(tmp_path / "docs")))
     labels = {row.doc_id: [notice.label for notice in row.notices] for row in found.collect()}
     assert labels == {0: ["mit"], 1: [], 2: ["lgpl"], 3: ["gpl", "all-rights-reserved"], 4: []}
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Pandas|RDD", found._jdf.queryExecution().executedPlan().toString())
     assert licences.find_notices(documents(spark, [])).collect() == []
