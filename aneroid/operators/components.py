@@ -55,11 +55,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         links = materialize(links.distinct())
         n_tasks = max(1, math.ceil(links.count() / edges_per_task))
-        groups = materialize(
-            links.repartitionByRange(n_tasks, "src", "dst").mapInPandas(
-                _local_groups(salt), "node BIGINT, root BIGINT"
-            )
-        )
+        # The last pass is right only if one task sees all its few edges.
+        dealt = links.repartition(1) if n_tasks == 1 else links.repartitionByRange(n_tasks, "src", "dst")
+        groups = materialize(dealt.mapInPandas(_local_groups(salt), "node BIGINT, root BIGINT"))
         if n_tasks == 1:
             break
         parents = materialize(groups.groupBy("node").agg(F.min("root").alias("parent")))
