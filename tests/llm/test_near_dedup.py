@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from aneroid.llm import near_dedup
+from aneroid.llm import near_dedup, queries
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose
 
 
@@ -19,7 +19,7 @@ def _brute_force(rows: list[tuple]) -> list[tuple]:
     sets = {doc_id: _shingles(text) for doc_id, text in rows if doc_id is not None}
     group = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+        if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if g == high else g for doc_id, g in group.items()}
     return [(i, len(_shingles(text)), group.get(i), group.get(i) == i) for i, text in rows]
@@ -65,5 +65,10 @@ def test_a_large_group_needs_few_comparisons_for_each_member(spark, monkeypatch,
     assert sum(compared) < (700 if has_centre else 3000)
 
 
+def test_the_sample_documents_equal_brute_force(spark, sample_dir):
+    rows = list(map(tuple, queries.read(spark, sample_dir).select("doc_id", "text").collect()))
+    assert in_order(queries.near_copy_groups(spark, sample_dir).collect()) == in_order(_brute_force(rows))
+
+
 def test_no_rows(spark):
     assert near_dedup.near_copies(documents(spark, [])).collect() == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from pathlib import Path
 
@@ -76,10 +77,7 @@ def test_a_path_compacts_up_to_where_it_branches(spark):
     assert in_order(found.collect()) == [(1, 1, 2, 0, 21), (1, 3, 3, 2, 22)]
 
 
-@pytest.mark.parametrize("per_shard", [suffix_dedup.SNIPPETS_PER_SHARD, 200])
-def test_repeated_bytes_equal_brute_force(spark, monkeypatch, per_shard):
-    monkeypatch.setattr(suffix_dedup, "SNIPPETS_PER_SHARD", per_shard)
-    rows = _corpus()
+def _without_repeated_bytes(rows: list[tuple]) -> list[tuple]:
     removed, expected = _removed(rows, str.encode, 50, False), []
     for doc_id, text in rows:
         data = (text or "").encode()
@@ -87,8 +85,22 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, per_shard):
         n_spans = sum(now and not before for before, now in zip([False, *gone], gone))
         kept = bytes(byte for byte, g in zip(data, gone) if not g)
         expected.append((doc_id, len(data), sum(gone), n_spans, kept))
+    return expected
+
+
+@pytest.mark.parametrize("per_shard", [suffix_dedup.SNIPPETS_PER_SHARD, 200])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, per_shard):
+    monkeypatch.setattr(suffix_dedup, "SNIPPETS_PER_SHARD", per_shard)
+    rows = _corpus()
     result = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
-    assert in_order((*row[:4], bytes(row.kept)) for row in result) == in_order(expected)
+    actual = [(*row[:4], bytes(row.kept)) for row in result]
+    assert in_order(actual) == in_order(_without_repeated_bytes(rows))
+
+
+def test_repeated_bytes_of_the_sample_documents(spark, sample_dir):
+    rows = list(map(tuple, queries.read(spark, sample_dir).select("doc_id", "text").collect()))
+    expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in _without_repeated_bytes(rows)]
+    assert in_order(queries.repeated_bytes(spark, sample_dir).collect()) == in_order(expected)
 
 
 @pytest.mark.parametrize(
