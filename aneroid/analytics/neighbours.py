@@ -204,7 +204,8 @@ def _wet_links(targets: pa.Table, sources: pa.Table, reach: float, n_patches: in
             np.bitwise_or.at(hours, home_of[part], wet[part] & wet_near >> later)
     later, home, patch, hour = np.nonzero(linked[..., None] >> np.arange(_HOURS_PER_MASK) & 1)
     hour += targets["block"][0].as_py() * _HOURS_PER_MASK
-    return pa.table({"src": hour * n_patches + homes[home], "dst": (hour + later) * n_patches + patches[patch]})
+    src, dst = hour * n_patches + homes[home], (hour + later) * n_patches + patches[patch]
+    return pa.table({"src": src, "dst": dst})
 
 
 def wet_systems(observations: DataFrame, stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:

@@ -112,7 +112,8 @@ def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep the history, the summary, the cards and the chart current, from a table or from polls."""
     settings = (args.state, None if args.once else args.every, _by(args), args.views, args.zone)
     if not args.table:
-        dashboard.stream_summary(stream_files(spark, args.polls, schema.POLL), *settings).awaitTermination()
+        polls = stream_files(spark, args.polls, schema.POLL)
+        dashboard.stream_summary(polls, *settings).awaitTermination()
     elif isinstance(table := open_table(args.table, _key(args)), KeyedTable):
         dashboard.stream_summary(dashboard.polls_of(spark, table), *settings).awaitTermination()
     else:
@@ -219,8 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("--lookups", required=True, help="folder of requests")
     answer.add_argument("--observations", required=True, help="folder of readings")
 
-    add("backfill", _backfill, "topic table single-city output")
-    add("compact", _compact, "table single-city")
+    backfill = add("backfill", _backfill, "topic single-city output")
+    for upkeep in (backfill, add("compact", _compact, "single-city")):
+        upkeep.add_argument("--table", required=True, help="the folder of a Parquet table")
     archive = add("archive", _archive, "table into output")
     archive.add_argument("--before", required=True, help="UTC time, as yyyy-MM-dd HH:mm:ss")
 

@@ -54,7 +54,10 @@ def _nearest(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         return sum((F.col(f"{trait}_score") - at) ** 2 for trait, at in zip(TRAITS, centre))
 
-    options = [F.struct(distance(c).alias("distance"), F.lit(n).alias("group")) for n, c in enumerate(centres)]
+    options = [
+        F.struct(distance(centre).alias("distance"), F.lit(group).alias("group"))
+        for group, centre in enumerate(centres)
+    ]
     return F.array_min(F.array(*options))
 
 

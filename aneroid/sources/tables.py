@@ -50,7 +50,8 @@ def is_on(dates: Dates) -> Column:
 
 def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
     """The rows whose ``dt`` begins with one of the dates, by a filter that reaches the scan."""
-    return rows.where(" OR ".join(["false", *(f"dt LIKE '{day} %'" for day in sorted(filter(None, dates)))]))
+    prefixes = [f"dt LIKE '{day} %'" for day in sorted(filter(None, dates))]
+    return rows.where(" OR ".join(prefixes) or "false")
 
 
 def _is_among(value: str, texts: Iterable[str]) -> Column:
@@ -334,8 +335,9 @@ class KeyedTable:
         self._add_files(rows, prefix, bundle)
         stems = dict(last.stems)
         if self.log.partitions(spark):
-            added = spark.read.schema(self.log.stored_schema).option("pathGlobFilter", f"{prefix}-*")
-            stems.update(added.parquet(self.log.path).select(self._slot(), F.expr(_STEM)).distinct().collect())
+            reader = spark.read.schema(self.log.stored_schema).option("pathGlobFilter", f"{prefix}-*")
+            added = reader.parquet(self.log.path).select(self._slot(), F.expr(_STEM))
+            stems.update(added.distinct().collect())
         text = json.dumps({"number": number, "stems": stems, "replaced": sorted(replaced)})
         folders.write_text(spark, f"{self.log.path}/_manifests/{number:010d}.json", text)
 
