@@ -23,6 +23,7 @@ LIVE_VERSIONS = 100
 # How many batches pass between two compactions of a job's keyed tables.
 COMPACT_EVERY = 30
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # State is kept on the executors' disks, and a batch saves only the keys that it changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,14 +51,17 @@ def for_each_batch(
     The files that one compaction replaced are dropped at the next, which gives readers time.
     """
     spark, handled = stream.sparkSession, itertools.count()
+    adaptive = spark.conf.get(_ADAPTIVE)
 
     def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
         n_handled = next(handled)
-        if n_handled and n_handled % (compact_every or COMPACT_EVERY) == 0:
-            for table in compacts:
-                table.drop_replaced(batch.sparkSession)
-                table.compact(batch.sparkSession)
-        handle(batch, batch_id)
+        # A stateful stream turns adaptive execution off, but a small batch needs it to make few files.
+        with setting(batch.sparkSession, _ADAPTIVE, adaptive):
+            if n_handled and n_handled % (compact_every or COMPACT_EVERY) == 0:
+                for table in compacts:
+                    table.drop_replaced(batch.sparkSession)
+                    table.compact(batch.sparkSession)
+            handle(batch, batch_id)
 
     writer = _writer(stream, progress, every).outputMode(mode).foreachBatch(handle_and_compact)
     with (

@@ -249,6 +249,12 @@ def test_any_table_can_be_polled_and_a_failed_poll_changes_nothing(spark, tmp_pa
     assert rows_of(summary, "n_obs", "avg_temp_celsius", "latest.temp_celsius") == [(2, 1.5, 1.0)]
 
 
+def test_a_small_batch_adds_one_file_to_the_history(spark, tmp_path):
+    polls = land(tmp_path / "in", [reading(n, at(n), 1.0, poll=1) for n in range(50)], schema.POLL)
+    dashboard.stream_history(stream_files(spark, polls, schema.POLL), str(tmp_path)).awaitTermination()
+    assert len(dashboard.history_table(str(tmp_path)).scan(spark).inputFiles()) == 1
+
+
 def _publish(responses, folder: str, every: float):
     return publisher.start_publisher(responses, FolderTopic(f"{folder}/topic"), folder, every)
 
