@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aneroid.analytics.rollups import local_date
 from aneroid.functions.times import HOUR, calendar_date, period_number, seconds_between
 from aneroid.operators.readings import readings, temperature_readings
-from aneroid.operators.series import runs
+from aneroid.operators.series import runs, with_nearby
 
 
 def spells(observations: DataFrame, max_gap: int = 4 * HOUR) -> DataFrame:
@@ -31,11 +31,12 @@ def hourly_transitions(observations: DataFrame) -> DataFrame:
         readings(observations.dropna(subset=["weather_id"]))
         .groupBy("id", period_number("observed_at", HOUR).alias("hour"))
         .agg(F.max_by("weather_id", "observed_at").alias("from_weather_id"))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * HOUR))
     )
-    following = F.lead(F.struct("hour", "from_weather_id")).over(Window.partitionBy("id").orderBy("hour"))
+    following = F.lead(F.struct("hour", "from_weather_id"))
     from_same = F.sum("n_transitions").over(Window.partitionBy("from_weather_id"))
     return (
-        hours.withColumn("next", following)
+        with_nearby(hours, lambda day: {"next": following.over(day)}, ahead=HOUR, time="hour_start")
         .where(F.col("next.hour") == F.col("hour") + 1)
         .groupBy("id", "from_weather_id", F.col("next.from_weather_id").alias("to_weather_id"))
         .count()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aneroid.analytics.neighbours import hourly_departures
@@ -19,8 +19,11 @@ from aneroid.functions.times import HOUR, calendar_date, period_number
 from aneroid.operators.joins import attach
 from aneroid.operators.readings import temperature_series
 from aneroid.operators.series import Total, running_totals
+from aneroid.schema import DOUBLE, LONG, record
 from aneroid.session import materialize
 
+_STEP = record(id=LONG, old_day=LONG, new_day=LONG, old_level=DOUBLE, shift_celsius=DOUBLE, score=DOUBLE)
+
 
 @dataclass(frozen=True)
 class ShiftTest:
@@ -61,25 +64,19 @@ def _find_shifts(test: ShiftTest) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 stretches += [(start, split), (split, end)]
         return sorted(splits)
 
-    def find(hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("hour")
-        day = hours["hour"].to_numpy() // 24
-        daily = hours["departure"].groupby(day).median()
-        levels, found = daily.to_numpy(), []
+    def find(daily: pd.DataFrame) -> pd.DataFrame:
+        daily = daily.sort_values("day")
+        days, levels, found = daily["day"].to_numpy(), daily["level"].to_numpy(), []
         if len(levels) >= 2 * min_days:
             # The scatter from day to day, which a step barely touches; 1.05 makes it a deviation.
             noise = max(1.05 * np.median(np.abs(np.diff(levels))), 0.05)
             bounds = [0, *split_days(levels, noise), len(levels)]
             for start, split, end in zip(bounds, bounds[1:], bounds[2:]):
                 size, score = step(levels, start, split, end, noise)
-                if abs(size) < min_celsius or score < min_score:
-                    continue
-                near = hours[(day >= daily.index[split - 1]) & (day <= daily.index[split])]
-                old = np.median(levels[start:split])
-                progress = np.clip((near["departure"].to_numpy() - old) / size, -0.5, 1.5)
-                first_new = np.argmin(np.concatenate([[0], np.cumsum(progress - 0.5)])[:-1])
-                found.append((near["id"].iloc[0], near["hour"].iloc[first_new], size, score))
-        return pd.DataFrame(found, columns=["id", "hour", "shift_celsius", "score"])
+                if abs(size) >= min_celsius and score >= min_score:
+                    old = np.median(levels[start:split])
+                    found.append((daily["id"].iloc[0], days[split - 1], days[split], old, size, score))
+        return pd.DataFrame(found, columns=_STEP.names)
 
     return find
 
@@ -102,10 +99,22 @@ def judged_stations(hours: DataFrame, test: ShiftTest = ShiftTest()) -> DataFram
 def level_shifts(hours: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
     """``(id, shifted_at, shift_celsius, score)`` for each lasting step in the ``departures``.
 
-    A task gets one value per station and hour.
+    Steps are sought in the daily medians, so a task gets one value per station and day. Each is
+    then timed among the hours of the two days around it.
     """
-    found = hours.groupBy("id").applyInPandas(
-        _find_shifts(test), "id BIGINT, hour BIGINT, shift_celsius DOUBLE, score DOUBLE"
+    dated = hours.withColumn("day", F.floor(F.col("hour") / 24))
+    daily = dated.groupBy("id", "day").agg(F.median("departure").alias("level"))
+    steps = daily.groupBy("id").applyInPandas(_find_shifts(test), _STEP)
+    near = steps.withColumn("day", F.explode(F.array("old_day", "new_day"))).join(dated, ["id", "day"])
+
+    # Each earlier hour counts against a start as far as it has already moved past half the step.
+    moved = (F.col("departure") - F.col("old_level")) / F.col("shift_celsius") - 0.5
+    earlier = Window.partitionBy("id", "new_day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    misfit = F.sum(F.least(F.greatest(moved, F.lit(-1)), F.lit(1))).over(earlier)
+    found = (
+        near.withColumn("misfit", F.coalesce(misfit, F.lit(0.0)))
+        .groupBy(*_STEP.names)
+        .agg(F.min(F.struct("misfit", "hour"))["hour"].alias("hour"))
     )
     shifted_at = F.timestamp_seconds(F.col("hour") * HOUR).alias("shifted_at")
     return found.select("id", shifted_at, F.round("shift_celsius", 3).alias("shift_celsius"), "score")
