@@ -16,17 +16,22 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from aneroid.llm import arrays
 from aneroid.llm.repeats import set_copies_aside, shared_anchors
 from aneroid.llm.skew import group_count
 from aneroid.llm.staging import Workspace
+from aneroid.schema import LONG, record
 
 MIN_BYTES = 50
 SNIPPETS_PER_SHARD = 10_000
 MAX_CROWDED_ANCHORS = 1_000_000
 _SNIPPETS_PER_PACK = 200_000
+# A range stands for the windows of a document that begin at ``start`` or later, and before ``end``.
 _RANGE = ["doc_id", "start", "end"]
+_DEALT = record(key=LONG, doc_id=LONG, start=LONG, end=LONG, bytes=BinaryType(), origin=LONG)
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
@@ -93,10 +98,12 @@ def repeated_prefixes(snippets: arrays.Sequences, doc_ids: np.ndarray, length: i
 
 
 def _snippets(
-    source: arrays.Sequences, starts: np.ndarray, lengths: np.ndarray, **columns: np.ndarray
+    source: arrays.Sequences, places: np.ndarray, length: int, **columns: np.ndarray
 ) -> pa.Table:
-    pieces = arrays.Sequences(source.values[arrays.ranges(starts, lengths)], np.append(0, lengths.cumsum()))
-    return pa.table({**columns, "end": columns["start"] + lengths, "bytes": arrays.binary_array(pieces)})
+    """The ranges in ``columns`` with the bytes of their windows, which begin at ``places``."""
+    sizes = columns["end"] - columns["start"] + length - 1
+    pieces = arrays.Sequences(source.values[arrays.ranges(places, sizes)], np.append(0, sizes.cumsum()))
+    return pa.table({**columns, "bytes": arrays.binary_array(pieces)})
 
 
 def _group_equal(snippets: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -120,21 +127,27 @@ def _windows(snippets: pa.Table, length: int) -> pa.Table:
     snippets = snippets.sort_by([(name, "ascending") for name in _RANGE])
     source = arrays.utf8_bytes(snippets["bytes"].combine_chunks())
     doc_id, start, end = (snippets[name].to_numpy() for name in _RANGE)
-    after = end - length + 1
-    first = np.where(arrays.run_starts(doc_id), start, np.maximum(start, np.roll(after, 1)))
-    counts = np.maximum(after - first, 0)
-    places = arrays.ranges(source.bounds[:-1] + first - start, counts)
+    first = np.where(arrays.run_starts(doc_id), start, np.maximum(start, np.roll(end, 1)))
+    counts = np.maximum(end - first, 0)
+    places, starts = arrays.ranges(source.bounds[:-1] + first - start, counts), arrays.ranges(first, counts)
+    key = arrays.gram_hashes(source.values, length)[places].view(np.int64)
     return _snippets(
-        source,
-        places,
-        np.full(len(places), length),
-        key=arrays.gram_hashes(source.values, length)[places].view(np.int64),
-        crowded=np.zeros(len(places), bool),
-        doc_id=np.repeat(doc_id, counts),
-        start=arrays.ranges(first, counts),
+        source, places, length, key=key, doc_id=np.repeat(doc_id, counts), start=starts, end=starts + 1
     )
 
 
+def _split_twins(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """One of each set of equal windows, and the other *twins* with that one's start as ``origin``.
+
+    The windows must be unsettled, so that equal ones lie in one document.
+    """
+    _, codes, _ = _group_equal(windows)
+    start = windows["start"].to_numpy()
+    origin = start[np.unique(codes, return_index=True)[1]][codes]
+    twins = windows.select(_RANGE).append_column("origin", pa.array(origin))
+    return windows.filter(origin == start), twins.filter(origin != start)
+
+
 def _merged(ranges: pa.Table) -> pa.Table:
     """``(doc_id, start, end)`` with the ranges that touch or overlap made one."""
     doc_id, start, end = (ranges[name].to_numpy() for name in _RANGE)
@@ -147,21 +160,29 @@ def _merged(ranges: pa.Table) -> pa.Table:
     return pa.table([doc_id[opens], start[opens], reach[np.roll(opens, -1)]], names=_RANGE)
 
 
+def _batches(*parts: pa.Table) -> list[pa.RecordBatch]:
+    """The parts in one layout, with null in the columns that a part lacks."""
+    layout = to_arrow_schema(_DEALT)
+    rows = pa.concat_tables([layout.empty_table(), *parts], promote_options="default")
+    return rows.select(layout.names).to_batches(20_000)
+
+
 def _dealt(snippets: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    """The snippets that need sorting, and with null key and bytes the ranges that are settled."""
+    """The snippets that need sorting, and with null key and bytes the settled ranges and twins."""
     settled, unsettled = _settle(snippets)
+    yield from _batches(unsettled.filter(pc.invert(unsettled["crowded"])), _merged(settled))
     crowded, step = unsettled.filter(unsettled["crowded"]), _SNIPPETS_PER_PACK // length + 1
     for first in range(0, len(crowded), step):
-        yield from _dealt(_windows(crowded.slice(first, step), length), length)
-    left = unsettled.filter(pc.invert(unsettled["crowded"])).drop_columns("crowded")
-    yield from pa.concat_tables([left, _merged(settled)], promote_options="default").to_batches(20_000)
+        settled, windows = _settle(_windows(crowded.slice(first, step), length))
+        yield from _batches(*_split_twins(windows), _merged(settled))
 
 
 def anchored_snippets(originals: DataFrame, anchors: DataFrame, length: int, gram: int) -> DataFrame:
-    """``(key, doc_id, start, end, bytes)``: around each anchor, the windows that hold it.
+    """``(key, doc_id, start, end, bytes, origin)``: around each anchor, the windows that hold it.
 
     An anchor too common for one shard is *crowded*, and its windows are dealt one by one. Equal
-    snippets within a task are settled there, and leave it as bare ranges.
+    snippets within a task are settled there, and leave it as bare ranges. Periodic text has one
+    window over and over: only the first is dealt, and its twins later share its verdict.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +192,10 @@ def anchored_snippets(originals: DataFrame, anchors: DataFrame, length: int, gra
             rows, items = arrays.list_items(batch["anchors"])
             key, position, crowded = (field.to_numpy(False) for field in items.flatten())
             start = np.maximum(position.astype(np.int64) - (length - gram), 0)
-            size = np.minimum(position + length, np.diff(text.bounds)[rows]) - start
-            columns = {"key": key, "crowded": crowded, "doc_id": batch["doc_id"].to_numpy()[rows]}
-            pending.append(_snippets(text, text.bounds[rows] + start, size, **columns, start=start))
+            end = np.minimum(position, np.diff(text.bounds)[rows] - length) + 1
+            ranges = {"doc_id": batch["doc_id"].to_numpy()[rows], "start": start, "end": end}
+            places = text.bounds[rows] + start
+            pending.append(_snippets(text, places, length, key=key, crowded=crowded, **ranges))
             if sum(map(len, pending)) >= _SNIPPETS_PER_PACK:
                 yield from _dealt(pa.concat_tables(pending), length)
                 pending = []
@@ -185,8 +207,7 @@ def anchored_snippets(originals: DataFrame, anchors: DataFrame, length: int, gra
     anchor = F.struct("key", "position", F.col("count").isNotNull().alias("crowded"))
     marked = anchors.join(F.broadcast(crowded), "key", "left")
     by_doc = marked.groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
-    schema = "key BIGINT, doc_id BIGINT, start BIGINT, end BIGINT, bytes BINARY"
-    return originals.join(by_doc, "doc_id").mapInArrow(cut, schema)
+    return originals.join(by_doc, "doc_id").mapInArrow(cut, _DEALT)
 
 
 def _repeats_in_shard(snippets: pa.Table, length: int) -> pa.Table:
@@ -209,19 +230,31 @@ def _repeats_in_shard(snippets: pa.Table, length: int) -> pa.Table:
     low, high = (np.searchsorted(contested[owners], codes[rows], side) for side in ("left", "right"))
     runs, rows = arrays.ranges(low, high - low), np.repeat(rows, high - low)
     shift = start[rows] - text.bounds[owners[runs]]
-    sorted_out = [doc_id[rows], shift + firsts[runs], shift + afters[runs] + length - 1]
+    sorted_out = [doc_id[rows], shift + firsts[runs], shift + afters[runs]]
     found = [snippets.filter(later).select(_RANGE), pa.table(sorted_out, names=_RANGE)]
     return _merged(pa.concat_tables(found, promote_options="permissive"))
 
 
+def _removed(batch: pa.RecordBatch, text: arrays.Sequences, length: int) -> np.ndarray:
+    """For each byte, whether it lies in a window of the ``spans``, or in a twin of one."""
+
+    def places(column: str) -> Iterator[np.ndarray]:
+        rows, items = arrays.list_items(batch[column])
+        return (text.bounds[rows] + field.to_numpy() for field in items.flatten())
+
+    (starts, ends), (twins, origins) = places("spans"), places("twins")
+    if len(twins):
+        twins = twins[arrays.covered(len(text.values), starts, ends)[origins]]
+        starts, ends = np.append(starts, twins), np.append(ends, twins + 1)
+    return arrays.covered(len(text.values), starts, ends + length - 1)
+
+
 def _cut(rows: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches):
             text = arrays.utf8_bytes(batch["text"])
             n_bytes = np.diff(text.bounds)
-            rows, items = arrays.list_items(batch["spans"])
-            starts, ends = (text.bounds[rows] + field.to_numpy() for field in items.flatten())
-            removed = arrays.covered(len(text.values), starts, ends)
+            removed = _removed(batch, text, length)
             removed |= np.repeat(batch["is_copy"].to_numpy(False) & (n_bytes >= length), n_bytes)
             opens = arrays.run_starts(removed)
             opens[text.bounds[:-1][n_bytes > 0]] = True
@@ -266,8 +299,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame
     sorted_out = dealt.groupBy("shard").applyInArrow(
         lambda shard: _repeats_in_shard(shard, length), "doc_id BIGINT, start BIGINT, end BIGINT"
     )
-    repeats = sorted_out.union(snippets.where(F.col("key").isNull()).select(*_RANGE))
-    span = F.struct(F.col("start").cast("int"), F.col("end").cast("int"))
-    spans = workspace.store("spans", repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+    undealt = snippets.where(F.col("key").isNull()).select(*_RANGE, "origin")
+    start, end, origin = (F.col(name).cast("int").alias(name) for name in ("start", "end", "origin"))
+    spans = sorted_out.unionByName(undealt, allowMissingColumns=True).groupBy("doc_id").agg(
+        F.collect_list(F.when(F.isnull("origin"), F.struct(start, end))).alias("spans"),
+        F.collect_list(F.when(F.isnotnull("origin"), F.struct(start, origin))).alias("twins"),
+    )
+    spans = workspace.store("spans", spans)
     workspace.discard("snippets")
     return _cut(corpus.with_findings(spans), length)

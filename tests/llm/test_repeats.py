@@ -14,7 +14,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from aneroid.llm import arrays, queries, substring_dedup, suffix_dedup
-from aneroid.llm.repeats import minimizers
+from aneroid.llm.repeats import minimizers, shared_anchors
+from aneroid.session import setting
 from tests.comparison import assert_same_table
 from tests.llm.corpora import documents, edited, in_order, odd_documents, prose
 
@@ -97,6 +98,29 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, per_shard):
     assert in_order(actual) == in_order(_without_repeated_bytes(rows))
 
 
+def test_periodic_text_repeats_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SNIPPETS_PER_SHARD", 200)
+    monkeypatch.setattr(suffix_dedup, "_SNIPPETS_PER_PACK", 1)
+    rng = random.Random(7)
+    runs = ["=", "la ", "ab", "é", "a longer period that is still shorter than 50. "]
+    texts = (
+        "|".join(rng.choice(runs) * rng.choice([10, 17, 49, 50, 400]) for _ in range(4))
+        for _ in range(25)
+    )
+    rows = [*enumerate(texts), (30, "=" * 20_000), (31, "+" * 20_000)]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        result = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
+    actual = [(*row[:4], bytes(row.kept)) for row in result]
+    assert in_order(actual) == in_order(_without_repeated_bytes(rows))
+
+
+def test_periodic_text_fills_no_shard(spark):
+    originals = documents(spark, [(1, "=" * 20_000), (2, "la " * 9000)]).select("doc_id", "text")
+    anchors = shared_anchors(originals, arrays.utf8_bytes, 50, 25, 50_000)
+    snippets = suffix_dedup.anchored_snippets(originals, anchors, 50, 25)
+    assert snippets.dropna(subset="key").count() < 50
+
+
 def test_repeated_bytes_of_the_sample_documents(spark, sample_dir):
     rows = list(map(tuple, queries.read(spark, sample_dir).select("doc_id", "text").collect()))
     expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in _without_repeated_bytes(rows)]
