@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,13 +31,26 @@ _LONGEST_CACHED_WORD = 48
 _WORDS_PER_CALL = 10_000
 # The bytes with which white space, in any script, can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_BEFORE, _BETWEEN = 1, 2
+
+
+def _word_breaks(added: list[bytes]) -> np.ndarray:
+    """For each pair of bytes, where a text may be cut; never within one of the ``added`` tokens."""
+    breaks = np.zeros((256, 256), np.uint8)
+    breaks[ord(" ")] = _BEFORE
+    breaks[ord(" "), [*_SPACE_LEADS, *(token[0] for token in added)]] = 0
+    breaks[0x21:0x7F, ord("\n")] = _BETWEEN
+    marks = list(set(string.punctuation.encode()).difference(*added))
+    breaks[np.ix_(list((string.ascii_letters + string.digits).encode()), marks)] = _BETWEEN
+    return breaks.ravel()
 
 
 class _Encoder:
     """A tokenizer that remembers the ids of the words it has met.
 
-    A plain byte-level tokenizer never joins a word to what precedes its space, so its texts can be
-    encoded word by word with the same result. Any other kind is given whole texts.
+    A plain byte-level tokenizer never joins a word to what precedes its space, nor to the marks
+    that follow it, so its texts can be encoded word by word with the same result. Any other kind
+    is given whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -56,15 +70,15 @@ class _Encoder:
             and not splitter["add_prefix_space"]
             and not any(t["lstrip"] or t["rstrip"] or len(t["content"].split()) != 1 for t in added)
         )
-        self._begins_word = np.ones(256, bool)
-        self._begins_word[[*_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+        self._breaks = _word_breaks([token["content"].encode() for token in added])
 
     def _cuts(self, text: Sequences) -> np.ndarray:
         data = text.values
         cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            cut[:-2] = (data[:-1] == ord(" ")) & self._begins_word.take(data[1:])
-            cut[1:-1] |= (data[1:] == ord("\n")) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+            breaks = self._breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+            cut[:-2] = breaks == _BEFORE
+            cut[1:-1] |= breaks == _BETWEEN
             cut[text.bounds - 1] = False
         cut[text.bounds] = True
         return np.flatnonzero(cut)
@@ -87,7 +101,8 @@ class _Encoder:
         text = utf8_bytes(texts)
         cuts = self._cuts(text)
         words = binary_array(Sequences(text.values, cuts)).dictionary_encode()
-        distinct = pa.array(self._ids(words.dictionary.cast(pa.string()).to_pylist()), pa.binary())
+        spellings = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        distinct = pa.array(self._ids(spellings), pa.binary())
         encoded = utf8_bytes(distinct.take(words.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, text.bounds)] // ID_BYTES
         ids = np.insert(encoded.values.view(_ID), bounds[1:], end_id)

@@ -17,6 +17,7 @@ from aneroid.llm import packing, queries
 from tests.llm.corpora import documents, odd_documents, prose
 
 PIECES = ["a", "é", "'s", " ", "  ", "\n", "\t", " ", "　", "1", ".", "я", "<|endoftext|>"]
+PIECES += ["the", "'", "ll", ",", "_", "*", "|>", "<", "\r", "²", "”"]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def _ids(data) -> list[int]:
     return np.frombuffer(data, "<u4").tolist()
 
 
-@settings(max_examples=300)
+@settings(max_examples=2000)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
     ids = packing._encoder(queries.tokenizer_path()).encode(pa.array(texts), 0)
