@@ -48,6 +48,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The places of 64-bit integers in ascending order of their values.
+
+    Keys with bits to spare carry their place in those, since sorting values is far faster.
+    """
+    bits = len(keys).bit_length()
+    if not len(keys) or keys.min() < 0 or keys.max() >> (63 - bits):
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array between its texts into slices of about ``max_bytes``."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy() + 16, dtype=np.int64)

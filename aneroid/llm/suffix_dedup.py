@@ -36,7 +36,7 @@ _DEALT = record(key=LONG, doc_id=LONG, start=LONG, end=LONG, bytes=BinaryType(),
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """Numbers from 1 that are ordered, and equal, as the keys are."""
-    order = np.argsort(keys)
+    order = arrays.sorting_order(keys)
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(arrays.run_starts(keys[order]))
     return ranks
@@ -59,27 +59,28 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # Sort the sample, the suffixes at 1 and 2 modulo 3, by naming triples and recursing on names.
     # An empty suffix at the end, where needed, keeps the sample's two halves apart.
     sample = np.append(np.arange(1, n + 1, 3), np.arange(2, n, 3))
-    names = _ranks(_triple_keys(s[sample], s[sample + 1], s[sample + 2], int(s.max()) + 1))
-    sample = sample[np.argsort(names) if names.max() == len(names) else suffix_array(names)]
-    sample = sample[sample < n]
+    triples = (np.append(s[1 + k : n + 1 + k : 3], s[2 + k : n + k : 3]) for k in range(3))
+    names = _ranks(_triple_keys(*triples, int(s.max()) + 1))
+    order = arrays.sorting_order(names) if names.max() == len(names) else suffix_array(names)
+    order = order[int(n % 3 == 1) :]
+    sample, is_one = sample[order], order < (n + 2) // 3
     rank = np.zeros(n + 3, np.int64)
     rank[sample] = np.arange(1, len(sample) + 1)
 
     # Each remaining suffix is one symbol followed by a suffix of the sample.
-    rest = np.arange(0, n, 3)
-    rest_keys = s[rest] * base + rank[rest + 1]
-    order = np.argsort(rest_keys)
-    rest, rest_keys = rest[order], rest_keys[order]
+    rest_keys = s[0:n:3] * base + rank[1 : n + 1 : 3]
+    order = arrays.sorting_order(rest_keys)
+    rest, rest_keys = 3 * order, rest_keys[order]
 
     # Merge: one or two symbols on, both suffixes of any pair are in the sample and have ranks.
-    ones, twos = sample[sample % 3 == 1], sample[sample % 3 == 2]
+    ones, twos = sample.compress(is_one), sample.compress(~is_one)
     both = np.append(twos, rest)
     far_keys = _triple_keys(s[both], s[both + 1], rank[both + 2], base)
     slots = np.arange(len(rest)) + np.searchsorted(s[ones] * base + rank[ones + 1], rest_keys)
     slots += np.searchsorted(far_keys[: len(twos)], far_keys[len(twos) :])
     merged = np.full(n, -1)
     merged[slots] = rest
-    merged[merged < 0] = sample
+    merged[np.flatnonzero(merged < 0)] = sample
     return merged
 
 
@@ -90,7 +91,7 @@ def repeated_prefixes(snippets: arrays.Sequences, doc_ids: np.ndarray, length: i
     suffixes = suffixes[snippets.fits(length)[suffixes]]
     if len(suffixes):
         prefixes = sliding_window_view(snippets.values, length)[suffixes]
-        opens = np.append(True, (prefixes[1:] != prefixes[:-1]).any(axis=1))
+        opens = arrays.run_starts(prefixes.view(f"S{length}").ravel())
         owner = np.repeat(doc_ids, np.diff(snippets.bounds))[suffixes]
         earliest = np.minimum.reduceat(owner, np.flatnonzero(opens))
         repeated[suffixes] = owner > earliest[np.cumsum(opens) - 1]
@@ -216,11 +217,11 @@ def _repeats_in_shard(snippets: pa.Table, length: int) -> pa.Table:
     doc_id, start = snippets["doc_id"].to_numpy(), snippets["start"].to_numpy()
     later = doc_id > earliest[codes]
 
-    # A snippet that is alone under its key has nothing to be compared with.
-    keys = _ranks(snippets["key"].to_numpy())
-    some_code = np.zeros(len(keys) + 1, np.int64)
-    some_code[keys] = codes
-    contested = np.unique(codes[np.isin(keys, keys[some_code[keys] != codes])])
+    # Where one document is the first to have all snippets of a key, sorting them finds nothing.
+    keys, owner = _ranks(snippets["key"].to_numpy()), earliest[codes]
+    some_owner = np.zeros(len(keys) + 1, np.int64)
+    some_owner[keys] = owner
+    contested = np.unique(codes[np.isin(keys, keys[some_owner[keys] != owner])])
     text = arrays.utf8_bytes(distinct.take(contested))
     edges = np.diff(repeated_prefixes(text, earliest[contested], length), prepend=False, append=False)
     firsts, afters = np.flatnonzero(edges).reshape(-1, 2).T

@@ -161,3 +161,19 @@ def test_equal_windows_pick_an_equal_anchor(texts):
         window = units.values[start : start + 6].tobytes()
         common[window] = common.get(window, held) & held
     assert all(common.values())
+
+
+@given(st.lists(st.sampled_from([0, 1, 7, 2**59 - 1, 2**59, 2**61, 2**63 - 1, -1]), max_size=12))
+def test_keys_are_sorted_whether_or_not_they_have_bits_to_spare(keys):
+    order = arrays.sorting_order(np.array(keys, np.int64))
+    assert sorted(order) == list(range(len(keys))) and [keys[place] for place in order] == sorted(keys)
+
+
+@given(st.lists(st.text("a \0", min_size=3, max_size=9), min_size=1, max_size=4))
+def test_prefixes_that_end_in_zero_bytes_or_spaces_are_told_apart(texts):
+    found = suffix_dedup.repeated_prefixes(arrays.utf8_bytes(pa.array(texts)), np.arange(len(texts)), 3)
+    assert found.tolist() == [
+        at + 3 <= len(text) and any(text[at : at + 3] in earlier for earlier in texts[:row])
+        for row, text in enumerate(texts)
+        for at in range(len(text))
+    ]
