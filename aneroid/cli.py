@@ -15,12 +15,13 @@ from aneroid.operators.readings import readings
 from aneroid.plans.catalog import named_queries
 from aneroid.session import build_session
 from aneroid.sources.folders import stream_files
-from aneroid.sources.observations import TableReadError, open_table, scan_table
+from aneroid.sources.observations import BUCKETS, TableReadError, open_table, scan_table
 from aneroid.sources.responses import stream_responses
 from aneroid.sources.snapshots import store
-from aneroid.sources.tables import KeyedTable
+from aneroid.sources.tables import COMPACT_AFTER, KeyedTable
 from aneroid.sources.topics import open_topic
-from aneroid.streaming import alerts, board, consumer, dashboard, lookups, sessions, windows
+from aneroid.streaming import alerts, board, chart, consumer, dashboard, history, lookups, sessions, settling, windows
+from aneroid.streaming.ingest_log import read_log
 from aneroid.streaming.publisher import start_publisher
 
 logger = logging.getLogger(__name__)
@@ -39,11 +40,20 @@ _OPTIONS = {
     "progress": {"required": True, "help": "folder in which the consumer saves its progress"},
     "every": {"type": float, "help": "seconds between batches; without it, catch up and stop"},
     "single-city": {"action": "store_true", "help": "key the table by time alone, as one series"},
-    "compact-every": {"type": int, "help": "compact a Parquet table after this many batches"},
+    "compact-after": {"type": int, "help": f"compact once this many batches wait; by default {COMPACT_AFTER}"},
+    "buckets": {"type": int, "default": BUCKETS, "help": "how many buckets of stations a new Parquet table has"},
+    "polls": {"required": True, "help": "folder of numbered reads of any table"},
+    "horizon": {"type": int, "help": "forget readings this many seconds old, and count older ones as late"},
     "zone": {"default": "UTC", "help": "time zone of the sun times on the cards"},
     "into": {"required": True, "help": "folder to write to"},
     "output": {"help": "store the result in this folder instead of printing its first rows"},
 }
+_LIVE_VIEWS = {
+    "summary": lambda spark, folder, by: dashboard.summary_table(folder, by).read(spark).drop("card"),
+    "cards": dashboard.read_cards,
+    "chart": chart.read_chart,
+    "batches": lambda spark, folder, by: history.batch_log(folder).read(spark),
+}
 
 
 class UsageError(ValueError):
@@ -58,10 +68,12 @@ def _by(args: Arguments) -> tuple[str, ...]:
     return () if args.single_city else summary.BY_STATION
 
 
-def _parquet_table(args: Arguments) -> KeyedTable:
-    table = open_table(args.table, _key(args))
+def _parquet_table(spark: SparkSession, args: Arguments) -> KeyedTable:
+    table = open_table(args.table, _key(args), args.name)
     if not isinstance(table, KeyedTable):
         raise UsageError(f"{args.command} works on a Parquet table's folder, not on {args.table}")
+    if args.name:
+        table.ensure_table(spark)
     return table
 
 
@@ -84,20 +96,26 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the keyed table."""
-    topic, table = open_topic(args.topic), open_table(args.table, _key(args), args.name)
-    job = consumer.start_consumer(spark, topic, table, args.progress, args.every, args.compact_every)
+    topic, table = open_topic(args.topic), open_table(args.table, _key(args), args.name, args.buckets)
+    job = consumer.start_consumer(spark, topic, table, args.progress, args.every, args.compact_after, args.log)
     job.awaitTermination()
 
 
+def _ingest_log(spark: SparkSession, args: Arguments) -> None:
+    """Show what each of the consumer's batches dropped, replayed and left unread, latest first."""
+    _deliver(read_log(spark, args.log).orderBy("run_no", "batch_id", ascending=False), args)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Compute the summary, the cards or the chart from the table."""
-    history, by = readings(scan_table(spark, args.table, _key(args))), _by(args)
+    wanted = {"since": args.since, "until": args.until, "stations": args.station}
+    stored, by = readings(scan_table(spark, args.table, _key(args), **wanted)), _by(args)
     if args.view == "cards":
-        _deliver(summary.cards(history, by, args.zone), args)
+        _deliver(summary.cards(stored, by, args.zone), args)
     elif args.view == "chart":
-        _deliver(summary.temperature_chart(history, by), args)
+        _deliver(summary.temperature_chart(stored, by), args)
     else:
-        _deliver(summary.labelled_summary(history, by), args)
+        _deliver(summary.labelled_summary(stored, by), args)
 
 
 def _run_all(spark: SparkSession, args: Arguments) -> None:
@@ -110,14 +128,33 @@ def _run_all(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep the history, the summary, the cards and the chart current, from a table or from polls."""
-    settings = (args.state, None if args.once else args.every, _by(args), args.views, args.zone)
-    if not args.table:
-        polls = stream_files(spark, args.polls, schema.POLL)
-        dashboard.stream_summary(polls, *settings).awaitTermination()
-    elif isinstance(table := open_table(args.table, _key(args)), KeyedTable):
-        dashboard.stream_summary(dashboard.polls_of(spark, table), *settings).awaitTermination()
+    settings = (args.state, args.every, _by(args), args.zone, args.horizon)
+    if args.table:
+        dashboard.poll_table(spark, open_table(args.table, _key(args)), *settings)
     else:
-        dashboard.poll_table(spark, table, *settings)
+        dashboard.start_dashboard(stream_files(spark, args.polls, schema.POLL), *settings).awaitTermination()
+
+
+def _live_summary(spark: SparkSession, args: Arguments) -> None:
+    """Keep just the summary and the cards current from polls, without storing the history."""
+    polls = stream_files(spark, args.polls, schema.POLL)
+    dashboard.stream_summary(polls, args.state, args.every, _by(args), args.zone, args.horizon).awaitTermination()
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Store each polled reading once, as first seen."""
+    polls = stream_files(spark, args.polls, schema.POLL)
+    history.stream_history(polls, args.state, args.every, _by(args), args.horizon).awaitTermination()
+
+
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Show what a live dashboard has published, or the late readings of each batch under a horizon."""
+    _deliver(_LIVE_VIEWS[args.view](spark, args.state, _by(args)), args)
+
+
+def _settle(spark: SparkSession, args: Arguments) -> None:
+    """Release each reading once its time for corrections is over, and set later writes aside."""
+    settling.start_settling(_writes(spark, args), args.state, args.every, args.horizon).awaitTermination()
 
 
 def _conditions(spark: SparkSession, args: Arguments) -> None:
@@ -162,15 +199,15 @@ def _answer(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Merge the whole topic into a Parquet table in one batch."""
-    table = _parquet_table(args)
+    table = _parquet_table(spark, args)
     _deliver(maintenance.backfill(table, open_topic(args.topic).scan_messages(spark)), args)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Compact a Parquet table where it lies, and print the files that can now be deleted."""
-    table = _parquet_table(args)
+    """Compact a Parquet table where it lies, and print the folders that can now be deleted."""
+    table = _parquet_table(spark, args)
     table.compact(spark)
-    for path in table.replaced_files(spark):
+    for path in table.replaced_folders(spark):
         print(path)
 
 
@@ -197,18 +234,27 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("publish", _publish, "responses format topic state every")
-    add("ingest", _ingest, "topic table progress name single-city every compact-every")
+    ingest = add("ingest", _ingest, "topic table progress name single-city every compact-after buckets")
+    ingest.add_argument("--log", help="folder in which to log each batch's counts and lag")
+    add("ingest-log", _ingest_log, "output").add_argument("--log", required=True, help="the folder of that log")
     show = add("dashboard", _dashboard, "table single-city zone output")
     show.add_argument("--view", choices=["summary", "cards", "chart"], default="summary")
+    show.add_argument("--since", help="first UTC date or time to read")
+    show.add_argument("--until", help="UTC date or time at which to stop reading")
+    show.add_argument("--station", type=int, nargs="+", help="read only these stations")
     add("run-all", _run_all, "responses format topic table state name single-city output")
 
-    live = add("live", _live, "state single-city zone")
+    live = add("live", _live, "state single-city zone horizon")
     source = live.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help=_OPTIONS["table"]["help"])
-    source.add_argument("--polls", help="folder of numbered reads of any table")
-    live.add_argument("--every", type=float, default=dashboard.REFRESH_SECONDS, help="seconds")
-    live.add_argument("--views", nargs="*", choices=dashboard.VIEWS, default=["cards"])
-    live.add_argument("--once", action="store_true", help="catch up and stop")
+    source.add_argument("--polls", help=_OPTIONS["polls"]["help"])
+    for job in (live, add("live-summary", _live_summary, "polls state single-city zone horizon")):
+        job.add_argument("--every", type=float, default=dashboard.REFRESH_SECONDS, help="seconds")
+        job.add_argument("--once", dest="every", action="store_const", const=None, help="catch up and stop")
+    add("history", _history, "polls state every single-city horizon")
+    add("show", _show, "state single-city output").add_argument("view", choices=_LIVE_VIEWS)
+    settle = add("settle", _settle, "writes state every")
+    settle.add_argument("--horizon", type=int, default=settling.HORIZON, help="seconds allowed for corrections")
 
     add("conditions", _conditions, "topic state every")
     add("hourly", _hourly, "topic state every")
@@ -220,8 +266,8 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("--lookups", required=True, help="folder of requests")
     answer.add_argument("--observations", required=True, help="folder of readings")
 
-    backfill = add("backfill", _backfill, "topic single-city output")
-    for upkeep in (backfill, add("compact", _compact, "single-city")):
+    backfill = add("backfill", _backfill, "topic name single-city output")
+    for upkeep in (backfill, add("compact", _compact, "name single-city")):
         upkeep.add_argument("--table", required=True, help="the folder of a Parquet table")
     archive = add("archive", _archive, "table into output")
     archive.add_argument("--before", required=True, help="UTC time, as yyyy-MM-dd HH:mm:ss")

@@ -11,8 +11,9 @@ from aneroid.operators.ingest import flat_conditions, storable
 from aneroid.operators.readings import readings, temperature_readings
 from aneroid.schema import DATE, DOUBLE, FLAT_COLUMNS, LONG, OBSERVATION, record
 from aneroid.session import materialize
+from aneroid.sources.dated import DatedTable, distinct_dates, on_dates
 from aneroid.sources.snapshots import Snapshots, store
-from aneroid.sources.tables import DatedTable, KeyedTable, distinct_dates, on_dates
+from aneroid.sources.tables import KeyedTable
 
 _STATION_DAY = ["id", "obs_date"]
 _DAILY = record(
@@ -40,7 +41,7 @@ def backfill(table: KeyedTable, messages: DataFrame) -> DataFrame:
     key = list(table.key)
     incoming = materialize(dedup_last_write(storable(flat_conditions(messages), key), key))
     row = F.struct(*FLAT_COLUMNS)
-    stored = table.read(messages.sparkSession, table.log.dates_in(incoming)).select(
+    stored = table.read(messages.sparkSession, table.slots_in(incoming)).select(
         *key, row.alias("stored_row"), F.col("seq").alias("stored_seq")
     )
     action = (
@@ -63,7 +64,7 @@ def compact_writes(writes: DataFrame, path: str) -> DataFrame:
 
 def archive_table(folder: str) -> DatedTable:
     """The old readings, one folder per date."""
-    return DatedTable(f"{folder}/archive", OBSERVATION, time="dt")
+    return DatedTable(f"{folder}/archive", OBSERVATION)
 
 
 def live_table(folder: str) -> Snapshots:
@@ -108,8 +109,7 @@ def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rollup_table(path: str) -> KeyedTable:
     """A day's version is the last write that touched it. A day of no readings counts as gone."""
-    log = DatedTable(path, _DAILY, time="obs_date", monthly=True)
-    return KeyedTable(log, _STATION_DAY, version="last_seq")
+    return KeyedTable(path, _DAILY, _STATION_DAY, version="last_seq", time="obs_date")
 
 
 def _with_date(timed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from aneroid.functions import documents
 from aneroid.functions.columns import evaluate_once
 from aneroid.functions.measures import kelvin_to_celsius
-from aneroid.functions.times import stamp_time
+from aneroid.functions.times import parse_time, stamp_time
 from aneroid.schema import (
     CONDITION,
     FLAT_COLUMNS,
@@ -50,6 +50,17 @@ def parse_responses(responses: DataFrame, *fields: str) -> DataFrame:
     )
 
 
+def message_fault(key: Sequence[str]) -> Column:
+    """Why a parsed message does not reach the dashboard, or null. One with a ``bad_time`` is still stored."""
+    lacks_key = F.array_contains(F.array(*[F.col(f"document.{name}").isNull() for name in key]), True)
+    return (
+        F.when(F.col("document").isNull(), "malformed")
+        .when(~documents.has_condition("document"), "no_condition")
+        .when(lacks_key, "no_key")
+        .when(parse_time("document.dt").isNull(), "bad_time")
+    )
+
+
 def call_outcome() -> Column:
     """How the call behind a parsed response ended. Only ``complete`` ones are published."""
     return (
@@ -108,9 +119,14 @@ def project_flat(exploded: DataFrame, keep: Sequence[str] = ("seq", "pos")) -> D
     return derived.select(*keep, *FLAT_COLUMNS)
 
 
+def conditions_of(parsed: DataFrame) -> DataFrame:
+    """One flat row per parsed message and condition, with ``seq`` and ``pos``."""
+    return project_flat(explode_conditions(flatten_observation(parsed)))
+
+
 def flat_conditions(messages: DataFrame) -> DataFrame:
     """One flat row per readable message and condition, with ``seq`` and ``pos``."""
-    return project_flat(explode_conditions(flatten_observation(parse_messages(messages))))
+    return conditions_of(parse_messages(messages))
 
 
 def storable(conditions: DataFrame, key: Sequence[str]) -> DataFrame:

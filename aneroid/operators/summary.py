@@ -20,7 +20,7 @@ BY_STATION = ("id",)
 
 # The values of the latest reading that the cards show.
 CARD_COLUMNS = ("weather_icon", "sys_sunrise", "sys_sunset", *UNITS)
-_CARD_LABELS = {
+_MEASURE_LABELS = {
     "humidity_label": "humidity",
     "pressure_label": "pressure",
     "wind_speed_label": "wind_speed",
@@ -28,6 +28,7 @@ _CARD_LABELS = {
     "clouds_label": "clouds_all",
     "visibility_label": "visibility",
 }
+CARD_LABELS = ("icon_url", "temp_label", "sunrise_label", "sunset_label", *_MEASURE_LABELS)
 
 
 def mean_of_hundredths(total: Column, count: Column) -> Column:
@@ -88,20 +89,18 @@ def labelled_summary(history: DataFrame, by: Sequence[str] = BY_STATION) -> Data
 
 def cards(history: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC") -> DataFrame:
     """The current-conditions cards of each series, with sun times on the clocks of ``zone``."""
-    return label_cards(latest_observation(history, by), by, zone)
+    return latest_observation(history, by).select(*by, "observed_at", *card_labels(zone))
 
 
-def label_cards(latest: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC") -> DataFrame:
-    """The cards for rows that already hold each series' latest reading."""
-    return latest.select(
-        *by,
-        "observed_at",
+def card_labels(zone: str = "UTC") -> list[Column]:
+    """What the cards show of a row that holds a series' latest reading."""
+    return [
         F.col("weather_icon").alias("icon_url"),
         unit_labels("temp_celsius").alias("temp_label"),
         sun_clock_times("sys_sunrise", zone).alias("sunrise_label"),
         sun_clock_times("sys_sunset", zone).alias("sunset_label"),
-        *[unit_labels(measure).alias(label) for label, measure in _CARD_LABELS.items()],
-    )
+        *[unit_labels(measure).alias(label) for label, measure in _MEASURE_LABELS.items()],
+    ]
 
 
 def series_with_average(

@@ -1,18 +1,23 @@
 """The streaming jobs, each run over a stored table until it has caught up.
 
-All of a table's files arrive in one batch, so the order that some jobs need of their batches holds.
+Where the result does not depend on the batches, all of a table's files arrive in one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aneroid.functions.times import HOUR
 from aneroid.session import new_workspace
+from aneroid.sources.batches import BatchLog
 from aneroid.sources.datasets import load, stream
-from aneroid.sources.folders import stream_files
 from aneroid.sources.observations import observation_table
-from aneroid.streaming import alerts, board, consumer, dashboard, lookups, sessions, windows
+from aneroid.streaming import alerts, board, chart, consumer, dashboard, history, lookups, sessions, settling, windows
+from aneroid.streaming.polling import Poller
+from aneroid.streaming.runner import PROMPTLY, Job, feed, in_turns
 
 
 def dashboard_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,33 +40,75 @@ def dashboard_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's labelled current-conditions cards up to date as polls arrive."""
     folder, polls = new_workspace(spark, "live_cards"), stream(spark, data_dir, "table_polls")
-    dashboard.stream_summary(polls, folder, every=None, views=["cards"]).awaitTermination()
-    return dashboard.LiveViews(spark, folder, views=["cards"]).tables["cards"].read(spark)
+    dashboard.stream_summary(polls, folder, every=None).awaitTermination()
+    return dashboard.read_cards(spark, folder)
+
+
+def live_summary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live summary's change feed: after each poll, the figures of the stations that it changed."""
+    folder = new_workspace(spark, "summary_updates")
+    start = partial(dashboard.stream_summary, folder=folder, every=PROMPTLY, keep_updates=True)
+    feed(load(spark, data_dir, "table_polls"), F.col("poll"), folder, start)
+    updates = dashboard.update_table(folder).read(spark).withColumn("poll", F.col("last_poll").cast("int"))
+    return updates.select("id", "poll", "n_obs", "first_dt", "last_dt", "avg_temp_celsius")
 
 
 def live_table_chart(spark: SparkSession, data_dir: str, batches_per_poll: int = 12) -> DataFrame:
     """Poll the keyed table between the consumer's writes, and keep each station's chart current."""
     folder, writes = new_workspace(spark, "live_chart"), load(spark, data_dir, "sink_writes")
-    table = observation_table(f"{folder}/observations")
-    live = dashboard.LiveViews(spark, f"{folder}/dashboard", views=["chart"])
-    poll = F.floor(F.col("batch") / batches_per_poll)
-    for (number,) in sorted(writes.select(poll).dropna().distinct().collect()):
-        first = number * batches_per_poll
-        arrivals = writes.where(F.col("batch").between(first, first + batches_per_poll - 1))
-        arrivals.write.mode("append").parquet(f"{folder}/inbox")
-        inbox = stream_files(spark, f"{folder}/inbox", writes.schema)
-        consumer.upsert_sink(inbox, table, f"{folder}/progress").awaitTermination()
-        if not live.poll(table, number):
-            raise RuntimeError(f"poll {number} of {table.log.path} failed")
-    return live.tables["chart"].read(spark).withColumn("first_poll", F.col("first_poll").cast("int"))
+    table, arrived = observation_table(f"{folder}/observations"), BatchLog(f"{folder}/arrived", writes.schema)
+    poller = Poller(spark, table, folder)
+    with (
+        consumer.upsert_sink(arrived.follow(spark), table, f"{folder}/consumer", PROMPTLY) as writing,
+        chart.stream_chart(poller.polls(), folder, PROMPTLY) as drawing,
+    ):
+        for number, rows in in_turns(writes, F.floor(F.col("batch") / batches_per_poll), f"{folder}/turns"):
+            arrived.append(rows)
+            writing.processAllAvailable()
+            if not poller.poll(drawing, number):
+                raise RuntimeError(f"poll {number} of {table.path} failed")
+    return chart.read_chart(spark, folder).withColumn("first_poll", F.col("first_poll").cast("int"))
 
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each polled reading once, when it is first seen."""
     folder = new_workspace(spark, "history")
-    dashboard.stream_history(stream(spark, data_dir, "table_polls"), folder).awaitTermination()
-    history = dashboard.history_table(folder).scan(spark).drop("batch_id", "seq")
-    return history.withColumn("first_poll", history.first_poll.cast("int"))
+    history.stream_history(stream(spark, data_dir, "table_polls"), folder).awaitTermination()
+    emitted = history.history_table(folder).read(spark).drop("batch_id", "seq")
+    return emitted.withColumn("first_poll", emitted.first_poll.cast("int"))
+
+
+def bounded_history_report(spark: SparkSession, data_dir: str, horizon: int = 6 * HOUR) -> DataFrame:
+    """What a history with a horizon takes in, passes over as late and remembers at each poll."""
+    folder = new_workspace(spark, "bounded_history")
+
+    def start(polls: DataFrame) -> Job:
+        numbered = polls.observe("polled", F.max("poll").alias("poll"))
+        return history.stream_history(numbered, folder, PROMPTLY, horizon=horizon)
+
+    feed(load(spark, data_dir, "table_polls"), F.col("poll"), folder, start)
+    added = history.history_table(folder).read(spark).groupBy("batch_id").count()
+    return history.batch_log(folder).read(spark).where("n_rows > 0").join(added, "batch_id", "left").select(
+        F.col("observed.poll").cast("int").alias("poll"),
+        "watermark",
+        "n_rows",
+        F.nvl("count", F.lit(0)).alias("n_new"),
+        "n_late",
+        F.col("n_state_rows").alias("n_remembered"),
+    )
+
+
+def stream_settled_readings(spark: SparkSession, data_dir: str, batches_per_round: int = 12) -> DataFrame:
+    """Release each reading as final after two hours for corrections, and set later writes aside."""
+    folder, round_no = new_workspace(spark, "settling"), F.floor(F.col("batch") / batches_per_round)
+    writes = load(spark, data_dir, "sink_writes").withColumn("round_no", round_no)
+    feed(writes, F.col("round_no"), folder, partial(settling.start_settling, folder=folder, every=PROMPTLY))
+    settled = settling.settled_table(folder).read(spark).withColumn("status", F.lit("settled"))
+    late = settling.late_table(folder).read(spark).withColumn("status", F.lit("late"))
+    still_open = settling.open_readings(spark, folder).withColumn("status", F.lit("open"))
+    return settled.unionByName(late.unionByName(still_open), allowMissingColumns=True).select(
+        "seq", "id", "observed_at", "round_no", "temp_celsius", "status", "settled_round"
+    )
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:

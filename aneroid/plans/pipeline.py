@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aneroid import maintenance
+from aneroid.functions.times import calendar_date
 from aneroid.operators.ingest import flatten_observation, parse_messages
 from aneroid.operators.readings import readings
 from aneroid.operators.summary import summarise
@@ -15,7 +16,7 @@ from aneroid.schema import FLAT_COLUMNS, SINGLE_CITY_KEY, STATION_KEY
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import load, stream, table_path
 from aneroid.sources.folders import stream_files
-from aneroid.sources.observations import observation_table
+from aneroid.sources.observations import observation_table, scan_table
 from aneroid.sources.responses import stream_responses
 from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import FolderTopic
@@ -26,8 +27,9 @@ from aneroid.streaming.consumer import (
     start_consumer,
     upsert_sink,
 )
+from aneroid.streaming.ingest_log import COUNTS
 from aneroid.streaming.publisher import start_publisher
-from aneroid.streaming.recovery import stop_and_resume
+from aneroid.streaming.recovery import logged_restart, stop_and_resume
 
 
 def _named_table(workspace: str, key: tuple[str, ...] = STATION_KEY) -> KeyedTable:
@@ -44,6 +46,12 @@ def _ingest(spark: SparkSession, data_dir: str, key: tuple[str, ...]) -> DataFra
     return table.read(spark)
 
 
+def _load_and_upsert(spark: SparkSession, data_dir: str, table: KeyedTable) -> None:
+    table.ensure_table(spark)
+    maintenance.seed_table(table, load(spark, data_dir, "observations"))
+    upsert_sink(stream(spark, data_dir, "sink_writes"), table, f"{table.path}_progress").awaitTermination()
+
+
 def publish_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the complete responses to a topic, and list the messages as read back from it."""
     workspace = new_workspace(spark, "publish")
@@ -82,6 +90,14 @@ def ingest_resume_after_stop(
     return table.select("id", "dt", "seq", "run_no", "weather_id", "humidity", "temp_celsius")
 
 
+def ingest_progress_log(spark: SparkSession, data_dir: str, restart_on: str = "2024-04-09") -> DataFrame:
+    """Run the consumer day by day over a restart; what each batch dropped, replayed and left unread."""
+    topic = FolderTopic(table_path(data_dir, "topic_messages"))
+    log = logged_restart(spark, topic, restart_on, new_workspace(spark, "logged_ingest"))
+    batch_date = calendar_date("first_received_at").alias("batch_date")
+    return log.where(F.col("n_messages") > 0).select("run_no", batch_date, "replayed", *COUNTS, "offset_lag")
+
+
 def backfill_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of the stored table, and tell what happened to each row."""
     table = observation_table(f"{new_workspace(spark, 'backfill')}/observations")
@@ -140,6 +156,25 @@ def compact_table_in_place(spark: SparkSession, data_dir: str, pause_at: int = 4
     return table.read(spark)
 
 
+def scan_recent_readings(spark: SparkSession, data_dir: str, since: str = "2024-04-01") -> DataFrame:
+    """Fill the keyed table and write to it; read the readings since a time, opening only their dates."""
+    table = observation_table(f"{new_workspace(spark, 'recent')}/observations")
+    _load_and_upsert(spark, data_dir, table)
+    return scan_table(spark, table.path, since=since)
+
+
+def stations_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rows and days, by SQL that the compacted table's buckets spare any shuffle."""
+    table = _named_table(new_workspace(spark, "bucketed"))
+    _load_and_upsert(spark, data_dir, table)
+    table.compact(spark)
+    return spark.sql(
+        f"""SELECT id, count(*) AS n_rows, count(seq) AS n_written, count(DISTINCT obs_date) AS n_days,
+            min(obs_date) AS first_date, max(obs_date) AS last_date
+        FROM {table.name} GROUP BY id"""
+    )
+
+
 def archive_old_observations(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-04-06 00:00:00"
 ) -> DataFrame:

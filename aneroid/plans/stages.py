@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid import maintenance
 from aneroid.functions import documents, labels, measures, noise, times
@@ -19,7 +18,7 @@ from aneroid.sources import observations, responses
 from aneroid.sources.datasets import load, stream, table_path
 from aneroid.sources.topics import FolderTopic
 from aneroid.streaming import consumer, dashboard
-from aneroid.streaming.runner import append_to_folder, replay
+from aneroid.streaming.runner import Job, append_to_folder, for_each_batch, replay
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,15 +168,16 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic in several runs that share their progress; every row that was written."""
+    """Ingest the topic in several runs that share their progress; every row written, uncompacted."""
     folder = new_workspace(spark, "resumed")
     table = observations.observation_table(f"{folder}/observations")
 
-    def run(messages: DataFrame) -> StreamingQuery:
-        return consumer.upsert_sink(ingest.flat_conditions(messages), table, f"{folder}/progress")
+    def run(messages: DataFrame) -> Job:
+        rows = ingest.storable(ingest.flat_conditions(messages), table.key)
+        return for_each_batch(rows, table.upsert, f"{folder}/progress")
 
     replay(_topic(data_dir).scan_messages(spark), "seq", f"{folder}/topic", run)
-    return table.log.scan(spark).select("seq", "id", "dt", "temp_celsius")
+    return table.writes.scan(spark).select("seq", "id", "dt", "temp_celsius")
 
 
 # Versions of a reading

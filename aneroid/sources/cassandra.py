@@ -40,9 +40,10 @@ class CassandraTable:
         for statement in self.definitions:
             spark.sql(statement)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store the rows with ``seq`` as their write time, so the highest ``seq`` wins.
 
+        A replayed batch writes the same cells again, so its ``batch_id`` is not needed.
         Such write times do not follow the clock: an edit by hand must name a higher one.
         """
         rows.select(*FLAT_COLUMNS, "seq").writeTo(self.name).option("writetime", "seq").append()

@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
-from contextlib import closing
+from collections.abc import Collection, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from aneroid.session import setting
+
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark lists more folders than this with a job. For fewer, the job would take longer than the listing.
+LISTING_THRESHOLD = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+    """The paths that match a glob pattern, sorted. They leave the JVM as one text."""
     file_system, located = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
-
-
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the paths that match a glob pattern, without fetching the others."""
-    file_system, located = _locate(spark, pattern)
-    found = file_system.globStatus(located)
-    return found[len(found) - 1].getPath().toString() if found else None
+    if not (found := file_system.globStatus(located)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(listed.mkString("\0").split("\0"))
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -40,6 +45,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in the folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, located = _locate(spark, path)
@@ -52,31 +63,6 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a path that is still free, in one step."""
-    file_system, located = _locate(spark, target)
-    file_system.mkdirs(located.getParent())
-    if file_system.exists(located) or not file_system.rename(_locate(spark, source)[1], located):
-        raise OSError(f"cannot move {source} to {target}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all."""
-    folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    file_system, located = _locate(spark, draft)
-    with closing(file_system.create(located)) as stream:
-        stream.write(text.encode())
-    move(spark, draft, path)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
-    file_system, located = _locate(spark, path)
-    with closing(file_system.open(located)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder or file that the caller itself created earlier in this run."""
     file_system, located = _locate(spark, path)
@@ -88,6 +74,41 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession, values: Mapping[str, object], schema: T.StructType) -> DataFrame:
+    """A table of one row, which needs no Python on the executors. Missing values are null."""
+    return spark.createDataFrame(pa.Table.from_pylist([values], to_arrow_schema(schema)), schema)
+
+
+def partition_pattern(column: str, values: Collection[str | None] | None) -> str:
+    """A glob pattern for the folders of some values of a partition column, or of all."""
+    if values is None:
+        return f"{column}=*"
+    return f"{column}={{{','.join(sorted(value or NULL_PARTITION for value in values))}}}"
+
+
+def partition_value(folder: str) -> str:
+    """The value in the last ``column=value`` of a folder's path."""
+    return folder.rpartition("=")[2]
+
+
+def read_partitions(spark: SparkSession, root: str, chosen: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The ``chosen`` folders of the partitioned table at ``root``, with their partition columns."""
+    if not chosen:
+        return no_rows(spark, schema)
+    with setting(spark, *LISTING_THRESHOLD):
+        return spark.read.schema(schema).option("basePath", root).parquet(*chosen)
+
+
+def write_partitions(rows: DataFrame, root: str, by: Sequence[str], **options: str) -> None:
+    """Write new partitions of the table at ``root``, by dynamic partition overwrite.
+
+    Spark's committer stages each job apart and moves each folder in whole. So jobs can write to
+    one table side by side, and a folder that exists is complete.
+    """
+    writer = rows.write.mode("overwrite").options(**options, partitionOverwriteMode="dynamic")
+    writer.partitionBy(*by).parquet(root)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

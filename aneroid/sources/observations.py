@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aneroid.functions.times import parse_time
 from aneroid.schema import FLAT_COLUMNS, LONG, OBSERVATION, STATION_KEY, record
 from aneroid.sources import folders
 from aneroid.sources.cassandra import CassandraTable
-from aneroid.sources.tables import DatedTable, KeyedTable
+from aneroid.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
 ObservationTable = KeyedTable | CassandraTable
 
 STORED_OBSERVATION = record(OBSERVATION, seq=LONG)
+# Enough for about a gigabyte a day. SQL that groups by station runs one task per bucket.
+BUCKETS = 8
 _CASSANDRA_SCHEME = "cassandra://"
 
 
@@ -27,38 +31,65 @@ class TableReadError(RuntimeError):
 
 
 def observation_table(
-    path: str, key: Sequence[str] = STATION_KEY, name: str | None = None
+    path: str, key: Sequence[str] = STATION_KEY, name: str | None = None, buckets: int = BUCKETS
 ) -> KeyedTable:
     """The keyed Parquet table at ``path``, in which the message of the highest ``seq`` wins."""
-    log = DatedTable(path, STORED_OBSERVATION, time="dt", monthly=True, gather=False)
-    return KeyedTable(log, key, version="seq", name=name)
+    return KeyedTable(path, STORED_OBSERVATION, key, version="seq", time="dt", buckets=buckets, name=name)
 
 
 def open_table(
-    location: str, key: Sequence[str] = STATION_KEY, name: str | None = None
+    location: str, key: Sequence[str] = STATION_KEY, name: str | None = None, buckets: int = BUCKETS
 ) -> ObservationTable:
     """The table at ``cassandra://catalog.keyspace.table``, or else in the folder ``location``."""
     if location.startswith(_CASSANDRA_SCHEME):
         return CassandraTable(location.removeprefix(_CASSANDRA_SCHEME), key)
-    return observation_table(location, key, name)
+    return observation_table(location, key, name, buckets)
 
 
-def scan_table(spark: SparkSession, location: str, key: Sequence[str] = STATION_KEY) -> DataFrame:
+def _export(spark: SparkSession, location: str) -> DataFrame:
+    if not (folders.is_file(spark, location) or folders.exists(spark, f"{location}/[^_.]*")):
+        logger.warning("nothing is stored at %s yet", location)
+        return folders.no_rows(spark, OBSERVATION)
+    if missing := set(FLAT_COLUMNS) - set(spark.read.parquet(location).columns):
+        raise TableReadError(f"the table at {location} lacks {', '.join(sorted(missing))}")
+    return spark.read.schema(OBSERVATION).parquet(location)
+
+
+def scan_table(
+    spark: SparkSession,
+    location: str,
+    key: Sequence[str] = STATION_KEY,
+    *,
+    since: str | None = None,
+    until: str | None = None,
+    stations: Collection[int] | None = None,
+) -> DataFrame:
     """The 30 flat columns of a table that the consumer writes, or of a plain Parquet export.
 
+    ``since`` and ``until`` are UTC dates, or times spelled like ``dt``. With either, the result has
+    only the readings from ``since`` up to but excluding ``until``, and a keyed table's other dates
+    are not even listed. ``stations``, like any later filter on ``id`` or ``dt``, is checked against
+    Parquet's statistics and bloom filters before rows are read.
+
     The result is empty while nothing is stored. A table that cannot be read raises
     ``TableReadError`` instead, so that an outage is never taken for an empty table.
     """
     table = open_table(location, key)
     try:
-        if isinstance(table, CassandraTable) or folders.exists(spark, f"{location}/obs_month=*"):
-            return table.read(spark).select(*FLAT_COLUMNS)
-        if not (folders.is_file(spark, location) or folders.exists(spark, f"{location}/[^_.]*")):
-            logger.warning("nothing is stored at %s yet", location)
-            return folders.no_rows(spark, OBSERVATION)
-        missing = set(FLAT_COLUMNS) - set(spark.read.parquet(location).columns)
+        if isinstance(table, CassandraTable):
+            rows = table.read(spark)
+        elif folders.exists(spark, f"{location}/{{writes,compacted_*}}"):
+            rows = table.read_between(spark, since and since[:10], until and until[:10])
+        else:
+            rows = _export(spark, location)
     except (PySparkException, Py4JJavaError) as error:
         raise TableReadError(f"cannot read the table at {location}") from error
-    if missing:
-        raise TableReadError(f"the table at {location} lacks {', '.join(sorted(missing))}")
-    return spark.read.schema(OBSERVATION).parquet(location).select(*FLAT_COLUMNS)
+    if since or until:
+        rows = rows.where(parse_time("dt").isNotNull())
+    if since:
+        rows = rows.where(F.col("dt") >= since)
+    if until:
+        rows = rows.where(F.col("dt") < until)
+    if stations is not None:
+        rows = rows.where(F.col("id").isin(*stations))
+    return rows.select(*FLAT_COLUMNS)

@@ -1,391 +1,351 @@
-"""Stored tables on plain Parquet.
+"""A table with one row per key, kept as three partitioned Parquet tables that Spark writes.
 
-No file is ever changed. A job that fails half way or repeats a batch therefore destroys nothing,
-and readers never see a table in the middle of being replaced.
+    writes/batch_name=B/                      the rows of one upsert
+    compacted_N/obs_date=D/generation=G/      each key's winner on a date, in N buckets
+    markers/batch_name=B/generation=G/        B and its writer's earlier batches are compacted
+
+Only the last generation of a date counts. Folders appear whole and never change, so a job that
+fails half way destroys nothing, and their names alone tell a reader what to open.
 """
 
 from __future__ import annotations
 
-import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, field, replace
-from fnmatch import fnmatch
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aneroid.functions.times import DAY, calendar_date, parse_time, period_number
-from aneroid.operators.history import first_per_key
-from aneroid.schema import DATE, TEXT
+from aneroid.functions.times import DAY, HOUR, calendar_date, parse_time, period_number
+from aneroid.schema import DATE, LONG, TEXT, record
 from aneroid.sources import folders
+from aneroid.sources.batches import BatchLog, drain, name_batch, writer_of
+from aneroid.sources.catalog import Layout, create_namespace
+from aneroid.sources.dated import distinct_dates, is_on
 
-# Dates as yyyy-MM-dd, and None for the rows without one. They stay text because Python's dates
-# cannot carry every year that a stray row may name.
-Dates = Collection[str | None]
-
-_UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_UNDATED_SLOT = "none"
-_WRITTEN_FILES, _COMPACTED_FILES = "part-*", "compact-*"
-_STEM = "substring_index(_metadata.file_name, '_', 1)"
-
+# Dates as yyyy-MM-dd or hours since the epoch, as text, and None for the rows without a time.
+Slots = Collection[str | None]
 
-def distinct_dates(rows: DataFrame, value: Column) -> Dates:
-    """The dates that ``value`` takes. The calendar bounds their number, not the row count."""
-    distinct = rows.select(value.alias("day")).distinct()
-    return {row.day for row in distinct.select(F.col("day").cast("string")).collect()}
+# A table is due for a compaction once this many batches wait for one, or this many bytes.
+COMPACT_AFTER = 30
+COMPACT_AFTER_BYTES = 1 << 30
 
 
-def is_on(dates: Dates) -> Column:
-    """Whether the column ``obs_date`` holds one of the dates."""
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
-    # Parquet's filters miss the days skipped in October 1582; a sum is not pushed down to them.
-    column = "obs_date + 0" if "1582-10" in literals else "obs_date"
-    listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
-    return (listed | F.col("obs_date").isNull()) if None in dates else listed
+class Position(NamedTuple):
+    """How far a table has come: the number of its last compaction, and each writer's last batch."""
 
+    generation: int = 0
+    batches: Mapping[str, str] = {}
 
-def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
-    """The rows whose ``dt`` begins with one of the dates, by a filter that reaches the scan."""
-    prefixes = [f"dt LIKE '{day} %'" for day in sorted(filter(None, dates))]
-    return rows.where(" OR ".join(prefixes) or "false")
+    def covers(self, batch: str) -> bool:
+        """Whether the batch of that name lies at or before this position."""
+        return batch <= self.batches.get(writer_of(batch), "")
 
+    def after(self, batches: Iterable[str]) -> Position:
+        """The position that covers these batches too."""
+        known = sorted([*self.batches.values(), *batches])
+        return Position(self.generation, {writer_of(batch): batch for batch in known})
 
-def _is_among(value: str, texts: Iterable[str]) -> Column:
-    """A long ``IN`` list as one piece of SQL, since each literal would cost a call into the JVM."""
-    listed = ", ".join(map(repr, sorted(texts)))
-    return F.expr(f"{value} IN ({listed})") if listed else F.lit(False)
 
+def _number(generation_folder: str) -> int:
+    return int(folders.partition_value(generation_folder).partition("-")[0])
 
-@dataclass(frozen=True)
-class DatedTable:
-    """Rows filed under the UTC date of their ``time`` column, so dates can be read alone.
-
-    There is one folder per day, or per month for tables that span years. Inside a month the rows
-    are sorted by date, and Parquet's statistics skip the other days.
-
-    ``gather`` shuffles rows by folder before they are written, to make few and even files. Rows
-    that come in order of arrival do not need it: each task has only a folder or two.
-    """
-
-    path: str
-    schema: T.StructType
-    time: str
-    monthly: bool = False
-    gather: bool = True
-
-    @property
-    def partition_column(self) -> str:
-        """The column that names the folders."""
-        return "obs_month" if self.monthly else "obs_date"
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        """The schema with the date columns, the partition column last."""
-        dates = dict.fromkeys(["obs_date", self.partition_column])
-        own = [column for column in self.schema if column.name not in dates]
-        return T.StructType(own + [T.StructField(name, DATE) for name in dates])
-
-    def date_of_row(self) -> Column:
-        """The date under which a row is filed; null if its time is missing or unreadable."""
-        kind = self.schema[self.time].dataType
-        if kind == DATE:
-            return F.col(self.time)
-        return calendar_date(parse_time(self.time) if kind == TEXT else self.time)
-
-    def dates_in(self, rows: DataFrame) -> Dates:
-        """The dates under which ``rows`` would be filed."""
-        return distinct_dates(rows, self.date_of_row())
-
-    def partitions(self, spark: SparkSession) -> list[str]:
-        """The folders that hold rows."""
-        return folders.matching(spark, f"{self.path}/{self.partition_column}=*")
-
-    def append(self, rows: DataFrame, subfolder: Column | None = None) -> None:
-        """Add the rows; with ``subfolder``, in one more level of folders named by its value."""
-        dated = rows.withColumn("obs_date", self.date_of_row())
-        if self.monthly:
-            dated = dated.withColumn("obs_month", F.trunc("obs_date", "month"))
-        typed = dated.selectExpr(
-            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.stored_schema]
-        )
-        levels = [self.partition_column]
-        if subfolder is not None:
-            typed, levels = typed.withColumn("subfolder", subfolder), [*levels, "subfolder"]
-        # Only adaptive execution can split a busy folder's rows among tasks again.
-        if self.gather and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            typed = typed.hint("rebalance", *levels)
-        writer = typed.sortWithinPartitions(*levels, "obs_date").write
-        writer.mode("append").partitionBy(*levels).parquet(self.path)
-
-    def scan(
-        self,
-        spark: SparkSession,
-        dates: Dates | None = None,
-        files: str = "*",
-        chosen: Column | None = None,
-    ) -> DataFrame:
-        """Every row ever added, or those of ``dates``. Other dates' folders are not even listed.
-
-        A pattern for the names of ``files``, and a condition on their ``_metadata``, narrow it.
-        """
-        wanted = "*" if dates is None else "{" + ",".join(self._folder_values(dates)) + "}"
-        pattern = f"{self.path}/{self.partition_column}={wanted}"
-        if (dates is not None and not dates) or not folders.exists(spark, pattern):
-            return folders.no_rows(spark, self.schema)
-        reader = spark.read.schema(self.stored_schema).options(basePath=self.path, pathGlobFilter=files)
-        rows = reader.parquet(self.path) if dates is None else reader.parquet(pattern).where(is_on(dates))
-        return (rows if chosen is None else rows.where(chosen)).select(*self.schema.names)
-
-    def scan_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the dates that ``rows`` have."""
-        spark = rows.sparkSession
-        return self.scan(spark, self.dates_in(rows) if self.partitions(spark) else set())
 
-    def follow(self, spark: SparkSession) -> DataFrame:
-        """A stream of the rows added so far and from now on."""
-        # A file that a compaction removed has had its rows written to a newer one.
-        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-        return spark.readStream.schema(self.schema).options(**options).parquet(self.path)
-
-    def _folder_values(self, dates: Dates) -> list[str]:
-        starts = {f"{day[:-2]}01" if day and self.monthly else day for day in dates}
-        return sorted(day or _UNDATED_PARTITION for day in starts)
-
-
-class _Manifest(NamedTuple):
-    """What a compaction left: how each slot's files are named, and which upserts it took in."""
-
-    number: int
-    stems: dict[str, str]
-    replaced: frozenset[str]
-
-    def replaced_among(self, paths: Iterable[str]) -> list[str]:
-        """The files that readers pass over."""
-        current = set(self.stems.values())
-
-        def is_replaced(name: str) -> bool:
-            is_compacted = fnmatch(name, _COMPACTED_FILES)
-            return name.partition("_")[0] not in current if is_compacted else name in self.replaced
-
-        return [path for path in paths if is_replaced(posixpath.basename(path))]
-
-    def sharing_files(self, slots: Collection[str]) -> set[str]:
-        """The slots that lie in the same files as any of these."""
-        stems = {self.stems.get(slot) for slot in slots}
-        return {slot for slot, stem in self.stems.items() if stem in stems}
+def _latest(generation_folders: Iterable[str]) -> list[str]:
+    return list({posixpath.dirname(path): path for path in sorted(generation_folders)}.values())
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, in which the row of the highest ``version`` wins.
+    """One row per ``key``: that of the highest ``version``, and among those the lowest ``tiebreak``.
 
-    An upsert only appends to ``log``, so its cost does not grow with the table, and neither the
-    order nor the repetition of upserts matters. Reading picks each key's winner; among equal
-    versions that is the lowest ``tiebreak``. All rows of a key must have the same time.
-
-    Picking winners takes a shuffle. ``compact`` stores the winners of each *slot*, a stretch of
-    ``slot_seconds`` that divides a day, and from then on a slot is read as it lies until it is
-    upserted to again. Upserts may go on meanwhile, but only one job at a time may compact.
+    An upsert only adds a folder, so its cost does not grow with the table, and neither the order
+    nor the repetition of upserts matters. Rows are filed in *slots*, by the UTC date or else the
+    hour of their ``time``, which must be the same for all rows of a key. ``compact`` stores the
+    winners of the slots that were upserted to, and a read shuffles only those upserted to since.
+    Any number of jobs may upsert, but only one at a time may compact or load.
 
+    A new table has that many ``buckets`` by its first key column; a stored one keeps its own number.
     With a ``name`` of the form ``namespace.table``, the table can also be queried in SQL.
     """
 
-    log: DatedTable
+    path: str
+    schema: T.StructType
     key: Sequence[str]
     version: str
+    time: str | None = None
     tiebreak: str | None = None
+    hourly: bool = False
+    buckets: int = 0
     name: str | None = None
-    slot_seconds: int = DAY
-    _own_files: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
+    _own_generations: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
+    _rewritten_slots: set[str | None] = field(default_factory=set, init=False, compare=False, repr=False)
+    _catalogued: set[int] = field(default_factory=set, init=False, compare=False, repr=False)
+
+    @cached_property
+    def writes(self) -> BatchLog:
+        """The upserted batches that have not been deleted."""
+        return BatchLog(f"{self.path}/writes", record(self._data_fields, [self._slot]), **self._bloom_filter)
 
     def ensure_table(self, spark: SparkSession) -> None:
-        """Create the folder, the namespace and the table where absent. Stored rows stay."""
-        folders.make_folder(spark, self.log.path)
-        if self.name is not None:
-            self._register(spark)
+        """Create the folder, the namespace and the table where absent. Stored rows stay.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store the rows. Each replaces the whole stored row of its key unless that is newer."""
-        self._add_files(rows)
+        In the catalog, ``name`` is a view of the tables ``<name>_compacted`` and ``<name>_writes``.
+        Jobs that know the name keep those current, and this takes in what other jobs have done.
+        """
+        folders.make_folder(spark, self.writes.path)
+        if self.name is not None:
+            [location] = folders.matching(spark, self.path)
+            create_namespace(spark, self.name.rpartition(".")[0], f"{location}/_namespace")
+            self._writes_layout.declare(spark, f"{self.name}_writes")
+            self._layout(spark).declare(spark, f"{self.name}_compacted")
+            self._catalogued.clear()
+            self._update_catalog(spark, "CREATE OR REPLACE")
+
+    def holds(self, spark: SparkSession, batch_id: int, writer: str | None = None) -> bool:
+        """Whether that batch has been upserted; by default, one of the running streaming query."""
+        batch = name_batch(spark, batch_id, writer)
+        return folders.exists(spark, self.writes.folder(batch)) or self._compacted_through(spark).covers(batch)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, writer: str | None = None) -> None:
+        """Store the rows. Each replaces the whole stored row of its key unless that is newer.
+
+        A streaming query passes its ``batch_id``, and a batch that it replays then adds no file.
+        """
+        spark = rows.sparkSession
+        if batch_id is not None and self.holds(spark, batch_id, writer):
+            drain(rows)
+        else:
+            self.writes.append(self._with_slot(rows), name_batch(spark, batch_id, writer))
+            self._update_catalog(spark)
 
     def load(self, rows: DataFrame) -> None:
-        """Upsert in bulk. ``rows`` must hold no key twice, like the export of a keyed table.
-
-        A first load counts as compacted. Its slots share their folder's files, so that a long, thin
-        history makes few of them; the next compaction parts a folder that is upserted to.
-        """
+        """Upsert in bulk. ``rows`` must hold no key twice; a first load then counts as compacted."""
         spark = rows.sparkSession
-        if self.log.partitions(spark):
+        if self.writes.batches(spark) or self._generations(spark):
             self.upsert(rows)
-            return
-        folder = F.nvl(F.unix_date(self.log.partition_column).cast("string"), F.lit(_UNDATED_SLOT))
-        self._publish(rows, folder, self._manifest(spark), replaced=())
-
-    def read(
-        self, spark: SparkSession, dates: Dates | None = None, before: int | None = None
-    ) -> DataFrame:
-        """The current rows, of ``dates`` only if given, and as they stood ``before`` a version.
-
-        ``before`` reaches no further back than the last compaction.
-        """
-        while True:
-            manifest = self._manifest(spark)
-            written = self._written(spark, manifest, dates)
-            if before is not None:
-                written = written.where(F.col(self.version) < before)
-            if not manifest.stems:
-                rows = self._winners(written)
-            else:
-                touched = self._slots_in(written)
-                rows = self._compacted(spark, manifest, set(manifest.stems) - touched, dates)
-                if touched:
-                    contested = written.unionByName(self._compacted(spark, manifest, touched, dates))
-                    rows = rows.unionByName(self._winners(contested))
-            # A compaction in between may have removed files before they were listed.
-            if self._manifest(spark).number == manifest.number:
-                return rows
+        else:
+            batch = name_batch(spark)
+            self._add_generation(self._with_slot(rows).withColumn("batch_name", F.lit(batch)), 1, [batch])
+
+    def read(self, spark: SparkSession, slots: Slots | None = None) -> DataFrame:
+        """The current rows, of some ``slots`` only if given. This lists folders but runs no job."""
+        rows = self._current(spark, slots)
+        return (rows if slots is None else rows.where(self._is_in(slots))).select(*self.schema.names)
+
+    def read_between(self, spark: SparkSession, first: str | None, last: str | None) -> DataFrame:
+        """The current rows from one date to another, with their ``obs_date``. None leaves an end open."""
+        if not (first or last):
+            return self._current(spark).drop("batch_name")
+        first, last = first or "0001-01-01", last or "9999-12-31"
+        stored = map(folders.partition_value, folders.matching(spark, f"{self.path}/compacted_*/obs_date=*"))
+        rows = self._current(spark, [day for day in stored if first <= day <= last]).drop("batch_name")
+        return rows.where(F.col("obs_date").between(F.lit(first).cast(DATE), F.lit(last).cast(DATE)))
 
     def read_near(self, rows: DataFrame, time: str, back: int = 0, ahead: int = 0) -> DataFrame:
-        """The current rows of the slots from ``back`` seconds before any ``time`` to ``ahead`` after.
-
-        This is for the job that compacts the table, since it does not look out for another's.
+        """The current rows of the slots from ``back`` seconds before any ``time`` to ``ahead`` after."""
+        length = HOUR if self.hourly else DAY
+        first, last = (F.floor((F.unix_seconds(time) + shift) / length) for shift in (-back, ahead))
+        near = rows.select(F.explode(F.sequence(first, last)).alias("number"))
+        slot = near.number if self.hourly else F.date_from_unix_date(near.number.cast("int"))
+        return self.read(rows.sparkSession, distinct_dates(near, slot))
+
+    def slots_in(self, rows: DataFrame) -> Slots:
+        """The slots in which ``rows`` would be filed. The calendar bounds their number."""
+        return distinct_dates(self._with_slot(rows), F.col(self._slot.name))
+
+    def changes(self, spark: SparkSession, since: Position | None) -> tuple[DataFrame, Position]:
+        """Each key's best row among those upserted ``since`` a position, and the position reached.
+
+        With None, that is the whole table. Compacted rows still name their batch, so a compaction
+        neither repeats a change nor hides one from a reader that has fallen behind.
         """
-        spark, second = rows.sparkSession, F.unix_seconds(time)
-        first, last = (F.floor((second + shift) / self.slot_seconds) for shift in (-back, ahead))
-        near = rows.select(F.explode(F.sequence(first, last)).alias("slot")).distinct()
-        day = calendar_date(F.timestamp_seconds(F.col("slot") * self.slot_seconds))
-        days = dict(near.select(F.col("slot").cast("string"), day.cast("string")).collect())
-        manifest, dates = self._manifest(spark), set(days.values())
-        written = self._within(self._written(spark, manifest, dates), days)
-        return self._winners(written.unionByName(self._compacted(spark, manifest, days, dates)))
+        backlog, compacted = self._state(spark)
+        if since is None:
+            rows = self._merge(spark, backlog, _latest(self._generations(spark)))
+            return rows.select(*self.schema.names), compacted.after(backlog)
+        rows = self.writes.scan(spark, [batch for batch in backlog if not since.covers(batch)])
+        missed = [
+            (F.col("batch_name") > since.batches.get(writer, f"{writer}-")) & (F.col("batch_name") <= last)
+            for writer, last in compacted.batches.items()
+            if not since.covers(last)
+        ]
+        if missed:
+            newer = [path for path in _latest(self._generations(spark)) if _number(path) > since.generation]
+            rows = rows.unionByName(self._scan(spark, newer).where(reduce(or_, missed)))
+        return self._winners(rows).select(*self.schema.names), compacted.after(backlog)
+
+    def backlog(self, spark: SparkSession) -> list[str]:
+        """The batches that wait for a compaction, whichever run wrote them."""
+        return self._state(spark)[0]
 
     def compact(self, spark: SparkSession) -> None:
         """Rewrite, where the table lies, the slots upserted to since the last compaction.
 
-        Readers switch over once a new manifest is written, so an interruption changes nothing for
-        them. The replaced files stay for readers that are under way, until ``drop_replaced``.
+        Until the markers are written the batches still count as waiting, so after an interruption
+        readers merge them in once more. Replaced folders stay until ``drop_replaced``.
+        """
+        backlog, compacted = self._state(spark)
+        if not backlog:
+            return
+        written = self.writes.scan(spark, backlog)
+        touched = distinct_dates(written, F.col(self._slot.name))
+        earlier = _latest(self._generations(spark, touched))
+        self._rewritten_slots.update(touched)
+        number = max([compacted.generation, *map(_number, earlier)]) + 1
+        self._add_generation(self._winners(written.unionByName(self._scan(spark, earlier))), number, backlog)
+
+    def compact_if_due(self, spark: SparkSession, batches: int | None = None) -> None:
+        """Compact once the backlog has that many batches or has grown large.
+
+        What this object's last compaction replaced is dropped first; readers have had time since.
         """
-        manifest = self._manifest(spark)
-        written = self._written(spark, manifest)
-        if touched := self._slots_in(written):
-            earlier = self._compacted(spark, manifest, manifest.sharing_files(touched))
-            replaced = map(posixpath.basename, written.inputFiles())
-            self._publish(self._winners(written.unionByName(earlier)), self._slot(), manifest, replaced)
+        backlog = self.backlog(spark)
+        if len(backlog) >= (batches or COMPACT_AFTER) or self.writes.size(spark, backlog) >= COMPACT_AFTER_BYTES:
+            self.drop_replaced(spark)
+            self.compact(spark)
 
-    def replaced_files(self, spark: SparkSession) -> list[str]:
-        """The files that no new reader opens. They can be deleted while no compaction runs."""
-        return self._manifest(spark).replaced_among(self.log.scan(spark).inputFiles())
+    def replaced_folders(self, spark: SparkSession) -> list[str]:
+        """The folders that no new reader opens, and that can be deleted."""
+        return [*map(self.writes.folder, self._replaced_batches(spark)), *self._replaced_generations(spark)]
 
     def drop_replaced(self, spark: SparkSession) -> None:
-        """Delete the replaced files that this object wrote. Those of other runs are never touched."""
-        for path in self._manifest(spark).replaced_among(self._own_files):
-            folders.remove_own_folder(spark, path)
-            self._own_files.remove(path)
-        if self.name is not None:
-            spark.catalog.refreshTable(f"{self.name}_log")
+        """Delete the replaced folders that this object wrote. Those of other runs are never touched."""
+        self.writes.drop_own(spark, self._replaced_batches(spark))
+        for path in self._replaced_generations(spark, self._rewritten_slots):
+            if folders.partition_value(path) in self._own_generations:
+                parent = posixpath.dirname(path)
+                is_marker = posixpath.basename(parent).startswith("batch_name=")
+                folders.remove_own_folder(spark, parent if is_marker else path)
+        self._rewritten_slots.clear()
 
-    def _slot(self) -> Column:
-        if self.slot_seconds == DAY:
-            number = F.unix_date(self.log.date_of_row())
-        else:
-            number = period_number(self.log.time, self.slot_seconds)
-        return F.coalesce(number.cast("string"), F.lit(_UNDATED_SLOT))
-
-    def _slots_in(self, rows: DataFrame) -> set[str]:
-        return {slot for (slot,) in rows.select(self._slot()).distinct().collect()}
-
-    def _within(self, rows: DataFrame, slots: Iterable[str]) -> DataFrame:
-        return rows.withColumn("_slot", self._slot()).where(_is_among("_slot", slots)).drop("_slot")
-
-    def _manifest(self, spark: SparkSession) -> _Manifest:
-        pattern = f"{self.log.path}/_manifests/*.json"
-        if (latest := folders.last_matching(spark, pattern)) is None:
-            return _Manifest(-1, {}, frozenset())
-        stored = json.loads(folders.read_text(spark, latest))
-        return _Manifest(stored["number"], stored["stems"], frozenset(stored["replaced"]))
-
-    def _written(self, spark: SparkSession, manifest: _Manifest, dates: Dates | None = None) -> DataFrame:
-        """The rows upserted since the manifest's compaction."""
-        is_live = ~_is_among("_metadata.file_name", manifest.replaced)
-        return self.log.scan(spark, dates, _WRITTEN_FILES, is_live)
-
-    def _compacted(
-        self, spark: SparkSession, manifest: _Manifest, slots: Collection[str], dates: Dates | None = None
-    ) -> DataFrame:
-        """The rows that the manifest's compaction left in the slots."""
-
-        def in_files_of(chosen: set[str]) -> DataFrame:
-            if not chosen:
-                return folders.no_rows(spark, self.log.schema)
-            is_chosen = _is_among(_STEM, {manifest.stems[slot] for slot in chosen})
-            return self.log.scan(spark, dates, _COMPACTED_FILES, is_chosen)
-
-        wanted = manifest.stems.keys() & slots
-        in_part = wanted & manifest.sharing_files(manifest.stems.keys() - wanted)
-        rows = in_files_of(wanted - in_part)
-        return rows.unionByName(self._within(in_files_of(in_part), in_part)) if in_part else rows
-
-    def _publish(self, rows: DataFrame, bundle: Column, last: _Manifest, replaced: Iterable[str]) -> None:
-        """Write compacted rows, in separate files for each value of ``bundle``, and switch over."""
-        spark, prefix, number = rows.sparkSession, f"compact-{uuid.uuid4().hex[:12]}", last.number + 1
-        self._add_files(rows, prefix, bundle)
-        stems = dict(last.stems)
-        if self.log.partitions(spark):
-            reader = spark.read.schema(self.log.stored_schema).option("pathGlobFilter", f"{prefix}-*")
-            added = reader.parquet(self.log.path).select(self._slot(), F.expr(_STEM))
-            stems.update(added.distinct().collect())
-        text = json.dumps({"number": number, "stems": stems, "replaced": sorted(replaced)})
-        folders.write_text(spark, f"{self.log.path}/_manifests/{number:010d}.json", text)
-
-    def _add_files(self, rows: DataFrame, prefix: str = "", bundle: Column | None = None) -> None:
-        """Write the rows aside and move their files in, so that it is certain which are our own."""
-        spark = rows.sparkSession
-        known = self.log.partitions(spark) if self.name else None
-        aside = f"{self.log.path}/_aside/{uuid.uuid4().hex}"
-        replace(self.log, path=aside, gather=self.log.gather or bool(prefix)).append(rows, bundle)
-        for path in folders.matching(spark, f"{aside}/{'*/*' if prefix else '*'}/{_WRITTEN_FILES}"):
-            folder, name = posixpath.split(path)
-            if prefix:
-                folder, _, value = folder.rpartition("/subfolder=")
-                name = f"{prefix}-{value}_{name}"
-            target = f"{self.log.path}/{posixpath.basename(folder)}/{name}"
-            folders.move(spark, path, target)
-            self._own_files.add(target)
-        folders.remove_own_folder(spark, aside)
-        if self.name is not None and self.log.partitions(spark) == known:
-            spark.catalog.refreshTable(f"{self.name}_log")
-        elif self.name is not None:
-            spark.catalog.recoverPartitions(f"{self.name}_log")
+    @property
+    def _slot(self) -> T.StructField:
+        return T.StructField("obs_hour", LONG) if self.hourly else T.StructField("obs_date", DATE)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        order = [F.desc_nulls_last(self.version), *filter(None, [self.tiebreak])]
-        return first_per_key(rows, self.key, order)
-
-    def _register(self, spark: SparkSession) -> None:
-        """Declare the files as the table ``<name>_log``, and their winners as the view ``name``."""
-        namespace, _, _ = self.name.rpartition(".")
-        location = folders.matching(spark, self.log.path)[0]
-        # Dropping a namespace deletes its folder, so it gets one that holds nothing else.
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}/_namespace'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_log ({self.log.stored_schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({self.log.partition_column}) LOCATION '{location}'"
-        )
-        described = spark.sql(f"DESCRIBE EXTENDED {self.name}_log").where("col_name = 'Location'")
-        if folders.matching(spark, described.first().data_type) != [location]:
-            raise ValueError(f"{self.name} already names a table in another folder")
+    @property
+    def _data_fields(self) -> list[T.StructField]:
+        return [column for column in self.schema if column.name != self._slot.name]
+
+    @property
+    def _bloom_filter(self) -> dict[str, str]:
+        """Parquet leaves the filter out where a column's dictionary already tells what it holds."""
+        if not self.buckets:
+            return {}
+        return {f"parquet.bloom.filter.enabled#{self.key[0]}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+    @property
+    def _writes_layout(self) -> Layout:
+        return Layout(self.writes.path, record(self.writes.schema, batch_name=TEXT), ["batch_name"])
+
+    def _layout(self, spark: SparkSession) -> Layout:
+        [path] = folders.matching(spark, f"{self.path}/compacted_*") or [f"{self.path}/compacted_{self.buckets}"]
+        schema = record(record(self._data_fields, batch_name=TEXT), [self._slot], generation=TEXT)
+        buckets = int(path.rpartition("_")[2])
+        return Layout(path, schema, [self._slot.name, "generation"], self.key, buckets, self._bloom_filter)
+
+    def _with_slot(self, rows: DataFrame) -> DataFrame:
+        if self.time is None:
+            return rows.withColumn(self._slot.name, F.lit(None).cast(self._slot.dataType))
+        if (kind := self.schema[self.time].dataType) == DATE:
+            return rows.withColumn(self._slot.name, F.col(self.time))
+        moment = parse_time(self.time) if kind == TEXT else self.time
+        return rows.withColumn(self._slot.name, period_number(moment, HOUR) if self.hourly else calendar_date(moment))
+
+    def _is_in(self, slots: Slots) -> Column:
+        if not self.hourly:
+            return is_on(slots)
+        listed = F.expr(f"obs_hour IN ({', '.join(sorted(filter(None, slots))) or 'NULL'})")
+        return (listed | F.col("obs_hour").isNull()) if None in slots else listed
+
+    def _markers(self, spark: SparkSession) -> dict[str, str]:
+        found = folders.matching(spark, f"{self.path}/markers/batch_name=*/generation=*")
+        return {folders.partition_value(posixpath.dirname(path)): path for path in found}
+
+    def _compacted_through(self, spark: SparkSession) -> Position:
+        markers = self._markers(spark)
+        return Position(max(map(_number, markers.values()), default=0)).after(markers)
+
+    def _state(self, spark: SparkSession) -> tuple[list[str], Position]:
+        """Listing writes, markers and generations in this order, a reader misses no row that moves."""
+        batches, compacted = self.writes.batches(spark), self._compacted_through(spark)
+        return [batch for batch in batches if not compacted.covers(batch)], compacted
+
+    def _generations(self, spark: SparkSession, slots: Slots | None = None) -> list[str]:
+        chosen = folders.partition_pattern(self._slot.name, slots)
+        return folders.matching(spark, f"{self.path}/compacted_*/{chosen}/generation=*")
+
+    def _replaced_batches(self, spark: SparkSession) -> list[str]:
+        return list(filter(self._compacted_through(spark).covers, self.writes.batches(spark)))
+
+    def _replaced_generations(self, spark: SparkSession, slots: Slots | None = None) -> list[str]:
+        """The outdated folders of the compacted rows, and of the markers."""
+        markers, generations = self._markers(spark), self._generations(spark, slots)
+        current = {*_latest(generations), *map(markers.get, Position().after(markers).batches.values())}
+        return [path for path in (*generations, *markers.values()) if path not in current]
+
+    def _scan(self, spark: SparkSession, generations: Sequence[str]) -> DataFrame:
+        layout = self._layout(spark)
+        return folders.read_partitions(spark, layout.path, generations, layout.schema).drop("generation")
+
+    def _current(self, spark: SparkSession, slots: Slots | None = None) -> DataFrame:
+        return self._merge(spark, self.backlog(spark), _latest(self._generations(spark, slots)))
+
+    def _merge(self, spark: SparkSession, backlog: Sequence[str], generations: Sequence[str]) -> DataFrame:
+        if not backlog:
+            return self._scan(spark, generations)
+        written = self.writes.scan(spark, backlog)
+        if not generations:
+            return self._winners(written)
+        merged = self._merge_sql("{compacted}", "{written}")
+        return spark.sql(merged, compacted=self._scan(spark, generations), written=written)
+
+    def _merge_sql(self, compacted: str, written: str) -> str:
+        """The slots with waiting writes are found as the query runs, and prune both scans."""
+        columns, slot = ", ".join(self.writes.schema.names), f"nvl(string({self._slot.name}), '')"
+        is_touched = f"array_contains((SELECT collect_set({slot}) FROM {written}), {slot})"
+        versions = f"SELECT {columns} FROM {compacted} WHERE {is_touched} UNION ALL SELECT {columns} FROM {written}"
+        return f"""
+            SELECT {columns} FROM {compacted} WHERE NOT {is_touched}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {self._rank} AS _rank FROM ({versions})) WHERE _rank = 1"""
+
+    @property
+    def _rank(self) -> str:
+        """Ranking within the slot too lets a filter on the slot reach the scan."""
+        same_key = ", ".join(dict.fromkeys([self._slot.name, *self.key]))
         order = ", ".join(filter(None, [f"{self.version} DESC NULLS LAST", self.tiebreak]))
-        ranked = (
-            f"SELECT *, row_number() OVER (PARTITION BY obs_date, {', '.join(self.key)} "
-            f"ORDER BY {order}) AS version_rank FROM {self.name}_log"
-        )
-        columns = ", ".join(dict.fromkeys([*self.log.schema.names, "obs_date"]))
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
-            f"SELECT {columns} FROM ({ranked}) WHERE version_rank = 1"
+        return f"row_number() OVER (PARTITION BY {same_key} ORDER BY {order})"
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_rank", F.expr(self._rank)).where("_rank = 1").drop("_rank")
+
+    def _add_generation(self, rows: DataFrame, number: int, batches: Sequence[str]) -> None:
+        spark, generation = rows.sparkSession, f"{number:012d}-{uuid.uuid4().hex[:12]}"
+        self._own_generations.add(generation)
+        self._layout(spark).write(rows.withColumn("generation", F.lit(generation)))
+        markers = spark.range(0, 1, numPartitions=1).select(
+            F.current_timestamp().alias("compacted_at"),
+            F.explode(F.lit(list(Position().after(batches).batches.values()))).alias("batch_name"),
+            F.lit(generation).alias("generation"),
         )
-        spark.catalog.recoverPartitions(f"{self.name}_log")
+        folders.write_partitions(markers, f"{self.path}/markers", ["batch_name", "generation"])
+        self._update_catalog(spark)
+
+    def _update_catalog(self, spark: SparkSession, verb: str = "ALTER") -> None:
+        """Show SQL the current folders. The dates are listed only after a compaction."""
+        if self.name is None:
+            return
+        (backlog, position), compacted, written = self._state(spark), f"{self.name}_compacted", f"{self.name}_writes"
+        if position.generation not in self._catalogued:
+            self._layout(spark).show_only(spark, compacted, _latest(self._generations(spark)))
+            self._catalogued.add(position.generation)
+        self._writes_layout.show_only(spark, written, map(self.writes.folder, backlog))
+        plain = f"SELECT {', '.join(self.writes.schema.names)} FROM {compacted}"
+        spark.sql(f"{verb} VIEW {self.name} AS {self._merge_sql(compacted, written) if backlog else plain}")

@@ -9,6 +9,7 @@ messages that are published to a folder, and ``seq`` alone places those.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ class FolderTopic:
         """All messages sent so far."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
+    def end_offsets(self, spark: SparkSession, since: datetime | None = None) -> dict[int, int]:
+        """Each partition's highest offset, in all files or in those written ``since``."""
+        messages = self.scan_messages(spark)
+        if since is not None:
+            messages = messages.where(F.col("_metadata.file_modification_time") >= since)
+        placed = messages.select("topic_partition", "topic_offset").dropna()
+        return dict(placed.groupBy("topic_partition").max("topic_offset").collect())
+
     def publish_messages(self, messages: DataFrame) -> None:
         """Append ``(seq, value)`` rows."""
         sent = messages.select("seq", F.current_timestamp().alias("received_at"), "value")
@@ -89,6 +98,10 @@ class KafkaTopic:
         reader = spark.read.format("kafka").options(**self.read_options, **_one_task_per_core(spark))
         return from_kafka(reader.load())
 
+    def end_offsets(self, spark: SparkSession, since: datetime | None = None) -> dict[int, int]:
+        """None are looked up: Spark reports a broker's end offsets with each batch's progress."""
+        return {}
+
     def publish_messages(self, messages: DataFrame) -> None:
         """Send each ``value``. There is no key, so a busy station fills no single partition."""
         to_kafka(messages).write.format("kafka").options(**self.write_options).save()

@@ -12,15 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.operators.readings import temperature_readings
 from aneroid.operators.series import Total, running_totals
 from aneroid.schema import FLOAT, LONG, TIMESTAMP, record
 from aneroid.session import cached
 from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch
+from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.runner import LIVE_VERSIONS, Job, for_each_batch
 
 _BEFORE_ANY_SEQ = -(2**63)
 _ALERT = record(
@@ -39,8 +38,7 @@ _CARRIED = record(
 
 def alert_table(folder: str) -> KeyedTable:
     """One row per alert. ``cleared_at`` is null while it is open."""
-    log = DatedTable(f"{folder}/alerts", _ALERT, time="opened_at", monthly=True)
-    return KeyedTable(log, key=["id", "opened_at"], version="batch_id")
+    return KeyedTable(f"{folder}/alerts", _ALERT, ["id", "opened_at"], version="batch_id", time="opened_at")
 
 
 def _accepted(rows: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def start_frost_alerts(
     every: float | None = None,
     open_at: float = 0.0,
     clear_at: float = 2.0,
-) -> StreamingQuery:
+) -> Job:
     """Write alerts as they open, at ``open_at`` degrees or less, and clear, at ``clear_at`` or more."""
     if clear_at <= open_at:
         raise ValueError("clear_at must be above open_at")
@@ -116,7 +114,7 @@ def start_frost_alerts(
             cached(_stretches(accepted, F.col("temp_celsius") >= clear_at)) as stretches,
         ):
             changed = stretches.where(F.col("changed") & F.col("opened_at").isNotNull())
-            alerts.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+            alerts.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
             carried.publish(_to_carry(stretches), version=batch_id)
 
     return for_each_batch(rows, update, f"{folder}/progress", every, compacts=[alerts])

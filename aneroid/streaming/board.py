@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.measures import plausible
 from aneroid.operators.readings import readings
 from aneroid.schema import DOUBLE, LONG, TEXT, TIMESTAMP, record
 from aneroid.sources.snapshots import Snapshots
-from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch
+from aneroid.streaming.runner import LIVE_VERSIONS, Job, for_each_batch
 
 _BOARD = record(
     country=TEXT,
@@ -45,7 +44,7 @@ def _board(current: DataFrame, stations: DataFrame) -> DataFrame:
 
 def start_country_board(
     writes: DataFrame, stations: DataFrame, folder: str, every: float | None = None
-) -> StreamingQuery:
+) -> Job:
     """Publish the board after each batch. The job's state is one row per station.
 
     A station's current row has its latest time, then the highest ``seq``, then the lowest ``pos``.

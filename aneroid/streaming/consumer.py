@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.operators.ingest import flat_conditions, storable
+from aneroid.operators.ingest import conditions_of, flat_conditions, message_fault, parse_messages, storable
 from aneroid.schema import INT, LONG, OBSERVATION, record
 from aneroid.sources.observations import ObservationTable
 from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import Topic
+from aneroid.streaming.ingest_log import LoggedRun, message_counts
 from aneroid.streaming.publisher import start_publisher
-from aneroid.streaming.runner import append_to_folder, for_each_batch
+from aneroid.streaming.runner import Job, append_to_folder, for_each_batch
+
+
+def _to_compact(table: ObservationTable) -> list[KeyedTable]:
+    return [table] if isinstance(table, KeyedTable) else []
 
 
 def upsert_sink(
@@ -19,23 +24,42 @@ def upsert_sink(
     table: ObservationTable,
     progress: str,
     every: float | None = None,
-    compact_every: int | None = None,
-) -> StreamingQuery:
+    compact_after: int | None = None,
+) -> Job:
     """Upsert a stream of flat rows into the table, creating it if absent.
 
-    Only a message's first condition is stored, and rows without a key are skipped. The table
-    keeps each key's highest ``seq``, so a batch that comes again after a failure changes nothing.
-    With ``compact_every``, a Parquet table is compacted in place after that many batches.
+    Only a message's first condition is stored, and rows without a key are skipped. A batch that
+    comes again after a failure changes nothing. A Parquet table is compacted in place whenever
+    ``compact_after`` batches wait for that, over however many runs they came.
     """
     table.ensure_table(conditions.sparkSession)
-    return for_each_batch(
-        storable(conditions, table.key),
-        lambda batch, _: table.upsert(batch),
-        progress,
-        every,
-        compacts=[table] if compact_every and isinstance(table, KeyedTable) else [],
-        compact_every=compact_every,
-    )
+    rows = storable(conditions, table.key)
+    return for_each_batch(rows, table.upsert, progress, every, "append", _to_compact(table), compact_after)
+
+
+def consume(
+    messages: DataFrame,
+    table: ObservationTable,
+    progress: str,
+    every: float | None = None,
+    compact_after: int | None = None,
+    run: LoggedRun | None = None,
+) -> Job:
+    """Upsert a stream of messages, and count in the same pass what each batch drops.
+
+    The counts go to the log of ``run``, or else to the query's progress, as the observed ``messages``.
+    """
+    screened = parse_messages(messages).drop("value").withColumn("fault", message_fault(table.key))
+    if run is None:
+        counted = screened.observe("messages", *message_counts())
+        return upsert_sink(conditions_of(counted), table, progress, every, compact_after)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        run.ingest(batch, table, batch_id)
+
+    table.ensure_table(messages.sparkSession)
+    tables = [*_to_compact(table), run.table]
+    return for_each_batch(screened, ingest, progress, every, "append", tables, compact_after, run.recorder)
 
 
 def start_consumer(
@@ -44,14 +68,16 @@ def start_consumer(
     table: ObservationTable,
     progress: str,
     every: float | None = None,
-    compact_every: int | None = None,
-) -> StreamingQuery:
+    compact_after: int | None = None,
+    log: str | None = None,
+) -> Job:
     """Ingest the topic from its start, or from where ``progress`` says the last run stopped.
 
-    The job keeps no state and has no watermark: a message is stored however late it is.
+    The job keeps no state and has no watermark: a message is stored however late it is. With a
+    ``log`` folder, it stores there what each batch dropped, replayed and left unread.
     """
-    conditions = flat_conditions(topic.read_messages(spark))
-    return upsert_sink(conditions, table, progress, every, compact_every)
+    run = None if log is None else LoggedRun(spark, topic, log)
+    return consume(topic.read_messages(spark), table, progress, every, compact_after, run)
 
 
 def start_condition_log(

@@ -1,224 +1,122 @@
-"""The dashboard's refresh loop: a history of readings and live views, fed by table polls.
+"""The dashboard's refresh loop: each station's summary and cards, kept current from table polls.
 
-Polls must arrive in rising order; a batch may hold any number of them, or part of one. The keys
-seen so far are looked up in Spark's state store, so a batch costs what it brings. They never
-expire, and a reading counts however late it comes.
+A station's running figures are keyed state of a streaming aggregate in ``update`` mode. A batch
+therefore looks up and writes only the stations that have gained a reading.
 """
 
 from __future__ import annotations
 
-import logging
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack, nullcontext
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from aneroid.functions.measures import hundredths, round_measures
-from aneroid.operators.readings import readings
-from aneroid.operators.summary import BY_STATION, label_cards, mean_of_hundredths, series_with_average
-from aneroid.schema import DOUBLE, LONG, OBSERVATION, TIMESTAMP, pick, record
-from aneroid.session import cached
-from aneroid.sources.folders import no_rows
-from aneroid.sources.observations import ObservationTable
-from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import LIVE_VERSIONS, for_each_batch, unfinished_batch
 
-logger = logging.getLogger(__name__)
+from aneroid.functions.measures import hundredths
+from aneroid.operators.summary import BY_STATION, CARD_LABELS, card_labels, mean_of_hundredths
+from aneroid.schema import DOUBLE, LONG, TEXT, TIMESTAMP, pick, record
+from aneroid.sources.observations import ObservationTable
+from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.chart import stream_chart
+from aneroid.streaming.history import HISTORY, SHOWN, first_seen, history_table, late_counter
+from aneroid.streaming.polling import Poller
+from aneroid.streaming.runner import PROMPTLY, Job, for_each_batch
 
 REFRESH_SECONDS = 2.0
-# What can be published beside the summary. The chart is as large as the whole history.
-VIEWS = ("cards", "chart")
-
-_COPIED = pick(
-    OBSERVATION,
-    "weather_icon",
-    "humidity",
-    "pressure",
-    "wind_speed",
-    "wind_deg",
-    "clouds_all",
-    "visibility",
-    "sys_sunrise",
-    "sys_sunset",
-)
-HISTORY = record(
-    record(id=LONG, observed_at=TIMESTAMP, first_poll=LONG, seq=LONG, temp_celsius=DOUBLE), _COPIED
+
+# Spark refuses an aggregate over another's updates, since it would count a key's row again and
+# again. ``first_seen`` lets each key through once, so here it cannot.
+_CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+_FIGURES = record(
+    n_obs=LONG,
+    first_dt=TIMESTAMP,
+    last_dt=TIMESTAMP,
+    avg_temp_celsius=DOUBLE,
+    last_poll=LONG,
+    latest=SHOWN,
+    card=record(**dict.fromkeys(CARD_LABELS, TEXT)),
 )
-_LATEST = record(record(temp_celsius=DOUBLE), _COPIED)
 
 
-def polls_of(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """The consumer's table as a stream of what is new in it, so that nothing is rescanned.
+def summary_table(folder: str, by: Sequence[str] = BY_STATION) -> KeyedTable:
+    """One row per series, with its ``latest`` values, their ``card`` and the poll that last changed it."""
+    return KeyedTable(f"{folder}/summary", record(pick(HISTORY, *by), _FIGURES), by, version="n_obs")
 
-    Each batch is one poll, in which the last write of a key wins as it does for any reader.
-    """
-    return table.log.follow(spark)
+
+def update_table(folder: str, by: Sequence[str] = BY_STATION) -> KeyedTable:
+    """Every row that the summary has had: its change feed, for a job that keeps its updates."""
+    schema = summary_table(folder, by).schema
+    return KeyedTable(f"{folder}/updates", schema, [*by, "n_obs"], version="n_obs", time="last_dt")
 
 
-def history_table(folder: str) -> DatedTable:
-    """Every reading once, as first seen, with the batch that brought it."""
-    return DatedTable(f"{folder}/history", record(HISTORY, batch_id=LONG), time="observed_at")
+def read_cards(spark: SparkSession, folder: str, by: Sequence[str] = BY_STATION) -> DataFrame:
+    """Each series' current-conditions cards as last published."""
+    return summary_table(folder, by).read(spark).select(*by, F.col("last_dt").alias("observed_at"), "card.*")
 
 
-def summary_table(folder: str, by: Sequence[str] = BY_STATION) -> Snapshots:
-    """One row per series. The struct ``latest`` holds everything that the cards show."""
-    figures = record(
-        n_obs=LONG,
-        first_dt=TIMESTAMP,
-        last_dt=TIMESTAMP,
-        avg_temp_celsius=DOUBLE,
-        latest=_LATEST,
-        n_temperatures=LONG,
-        sum_hundredths=DOUBLE,
+def running_summary(history: DataFrame, by: Sequence[str] = BY_STATION, zone: str = "UTC") -> DataFrame:
+    """The rows of ``summary_table`` for a table or stream that has each reading once."""
+    shown = hundredths("temp_celsius")
+    figures = history.groupBy(*by).agg(
+        F.count("*").alias("n_obs"),
+        F.min("observed_at").alias("first_dt"),
+        F.max("observed_at").alias("last_dt"),
+        mean_of_hundredths(F.sum(shown), F.count(shown)).alias("avg_temp_celsius"),
+        F.max("first_poll").alias("last_poll"),
+        F.max_by(F.struct(*SHOWN.names), "observed_at").alias("latest"),
     )
-    return Snapshots(f"{folder}/summary", record(pick(HISTORY, *by), figures), keep=LIVE_VERSIONS)
+    labelled = figures.select("*", "latest.*").withColumn("card", F.struct(*card_labels(zone)))
+    return labelled.where(F.col("n_obs") > 0).select(*by, *_FIGURES.names)
 
 
-def _shown_values(polls: DataFrame) -> DataFrame:
-    """The polled readings as the history keeps them. ``poll`` and ``seq`` are null if absent."""
-    poll, seq = (F.col(n) if n in polls.columns else F.lit(None) for n in ("poll", "seq"))
-    shown = {
-        "first_poll": poll.cast("long"),
-        "seq": seq.cast("long"),
-        "temp_celsius": round_measures("temp_celsius"),
-    }
-    return readings(polls).withColumns(shown).select(*HISTORY.names)
+def _publish(
+    changed: DataFrame, tables: Sequence[KeyedTable], progress: str, every: float | None, **options
+) -> Job:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if len(tables) > 1 else nullcontext(batch) as stations:
+            for table in tables:
+                table.upsert(stations, batch_id)
 
+    return for_each_batch(changed, upsert, progress, every, "update", tables, **options)
 
-def _add_to_summary(summary: DataFrame, added: DataFrame, by: Sequence[str]) -> DataFrame:
-    shown = hundredths("temp_celsius")
-    singles = added.select(
-        *by,
-        F.lit(1).alias("n_obs"),
-        F.col("observed_at").alias("first_dt"),
-        F.col("observed_at").alias("last_dt"),
-        F.struct(*_LATEST.names).alias("latest"),
-        shown.isNotNull().cast("int").alias("n_temperatures"),
-        shown.alias("sum_hundredths"),
-    )
-    merged = (
-        summary.drop("avg_temp_celsius")
-        .unionByName(singles)
-        .groupBy(*by)
-        .agg(
-            F.min("first_dt").alias("first_dt"),
-            F.max("last_dt").alias("last_dt"),
-            F.max_by("latest", "last_dt").alias("latest"),
-            *[F.sum(name).alias(name) for name in ("n_obs", "n_temperatures", "sum_hundredths")],
-        )
-    )
-    mean = mean_of_hundredths(F.col("sum_hundredths"), F.col("n_temperatures"))
-    return merged.where(F.col("n_obs") > 0).withColumn("avg_temp_celsius", mean)
-
-
-class LiveViews:
-    """The published summary, cards and chart of the dashboard that keeps its state in ``folder``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        by: Sequence[str] = BY_STATION,
-        views: Collection[str] = (),
-        zone: str = "UTC",
-    ) -> None:
-        if unknown := set(views) - set(VIEWS):
-            raise ValueError(f"no such view: {', '.join(sorted(unknown))}")
-        self._spark, self._by, self._zone = spark, by, zone
-        self.history = history_table(folder)
-        self.summary = summary_table(folder, by)
-        empty = no_rows(spark, self.summary.schema), no_rows(spark, self.history.schema)
-        self.tables = {
-            view: Snapshots(f"{folder}/{view}", self._view(view, *empty).schema, LIVE_VERSIONS)
-            for view in views
-        }
-
-    def _view(self, view: str, summary: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        if view == "cards":
-            latest = summary.select(*self._by, F.col("last_dt").alias("observed_at"), "latest.*")
-            return label_cards(latest, self._by, self._zone)
-        history = self.history.scan(self._spark) if history is None else history
-        return series_with_average(history, self._by, keep=("first_poll", "seq"))
-
-    def refresh(self, added: DataFrame, version: int) -> None:
-        """Publish the views with the readings that the history has just gained."""
-        spark = added.sparkSession
-        earlier = self.summary.read(spark, before=version)
-        self.summary.publish(_add_to_summary(earlier, added, self._by), version)
-        for view, table in self.tables.items():
-            table.publish(self._view(view, self.summary.read(spark)), version)
-
-    def poll(self, table: ObservationTable, number: int | None = None) -> bool:
-        """Read the whole table once and refresh the views. A poll that fails changes none of them."""
-        version = max(self.summary.versions(self._spark), default=-1) + 1
-        key, poll = [*self._by, "observed_at"], F.lit(version if number is None else number)
-        try:
-            polled = _shown_values(table.read(self._spark).withColumn("poll", poll))
-            unseen = polled.join(self.history.scan(self._spark), key, "left_anti")
-            self.history.append(unseen.withColumn("batch_id", F.lit(version)))
-        except (PySparkException, Py4JJavaError, OSError) as error:
-            logger.warning("the poll failed, and the dashboard stays as it is: %s", error)
-            return False
-        self.refresh(self.history.scan(self._spark).where(F.col("batch_id") == version), version)
-        return True
-
-
-def _follow_history(
+
+def stream_summary(
     polls: DataFrame,
     folder: str,
-    every: float | None,
-    by: Sequence[str],
-    on_added: Callable[[DataFrame, int], None],
-) -> StreamingQuery:
-    """Append each reading to the history when it is first seen, and hand on what a batch added.
-
-    ``dropDuplicates`` keeps any one of a batch's versions of a reading. So it only tells which keys
-    are new, and the version is then chosen among the batch's rows.
-    """
-    history, key, progress = history_table(folder), [*by, "observed_at"], f"{folder}/progress"
-    shown = _shown_values(polls)
-    new_keys = shown.select(*key).dropDuplicates().withColumn("is_new", F.lit(True))
-    repeated = unfinished_batch(polls.sparkSession, progress)
-    precedence = F.struct("first_poll", F.col("seq").isNull(), F.bitwise_not("seq"))
-
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct(*HISTORY.names), F.when(F.col("is_new").isNull(), precedence))
-        chosen = batch.groupBy(*key).agg(first.alias("row"), F.max("is_new").alias("is_new"))
-        numbered = {"first_poll": F.nvl("first_poll", F.lit(batch_id)), "batch_id": F.lit(batch_id)}
-        with cached(chosen.where("is_new").select("row.*").withColumns(numbered)) as added:
-            if batch_id == repeated:
-                history.append(added.join(history.scan_dates_of(added), key, "left_anti"))
-            else:
-                history.append(added)
-            on_added(added, batch_id)
-
-    marked = shown.unionByName(new_keys, allowMissingColumns=True)
-    return for_each_batch(marked, extend, progress, every)
-
-
-def stream_history(
-    polls: DataFrame, folder: str, every: float | None = None, by: Sequence[str] = BY_STATION
-) -> StreamingQuery:
-    """Append each reading to the history when it is first seen, and never again."""
-    return _follow_history(polls, folder, every, by, lambda *_: None)
+    every: float | None = REFRESH_SECONDS,
+    by: Sequence[str] = BY_STATION,
+    zone: str = "UTC",
+    horizon: int | None = None,
+    keep_updates: bool = False,
+) -> Job:
+    """Keep just the summary and the cards current, in one stateful pass that stores no history."""
+    changed = running_summary(first_seen(polls, by, horizon), by, zone)
+    options = {"settings": _CHAINED_AGGREGATES, "recorder": late_counter(polls.sparkSession, folder, horizon)}
+    tables = [summary_table(folder, by), *([update_table(folder, by)] if keep_updates else [])]
+    return _publish(changed, tables, f"{folder}/progress", every, **options)
 
 
-def stream_summary(
+def start_dashboard(
     polls: DataFrame,
     folder: str,
     every: float | None = REFRESH_SECONDS,
     by: Sequence[str] = BY_STATION,
-    views: Collection[str] = (),
     zone: str = "UTC",
-) -> StreamingQuery:
-    """Keep the history, and after each batch publish the summary and ``views`` with what it added."""
-    live = LiveViews(polls.sparkSession, folder, by, views, zone)
-    return _follow_history(polls, folder, every, by, live.refresh)
+    horizon: int | None = None,
+) -> Job:
+    """Keep the history, the chart, the summary and the cards current, reading the polls once.
+
+    A second query sums up the history's new batches. Each batch waits for it, so the history is
+    never compacted ahead of it, and a failure of either query ends both.
+    """
+    added = history_table(folder, by).writes.follow(polls.sparkSession)
+    changed, table = running_summary(added, by, zone), summary_table(folder, by)
+    with ExitStack() as started:
+        summing = started.enter_context(_publish(changed, [table], f"{folder}/summary_progress", PROMPTLY))
+        job = stream_chart(polls, folder, every, by, horizon, after_batch=summing.processAllAvailable)
+        job.helpers.enter_context(started.pop_all())
+    return job
 
 
 def poll_table(
@@ -227,16 +125,15 @@ def poll_table(
     folder: str,
     every: float | None = REFRESH_SECONDS,
     by: Sequence[str] = BY_STATION,
-    views: Collection[str] = VIEWS,
     zone: str = "UTC",
+    horizon: int | None = None,
 ) -> None:
-    """Poll any kind of table in full, with a pause of ``every`` seconds; with None, just once.
-
-    This is for tables that cannot be followed as a stream. A folder is used by one of the two ways.
-    """
-    live = LiveViews(spark, folder, by, views, zone)
-    while True:
-        live.poll(table)
-        if every is None:
-            return
-        time.sleep(every)
+    """Run the whole dashboard over polls of a table, one in ``every`` seconds; with None, just one."""
+    poller = Poller(spark, table, folder)
+    with start_dashboard(poller.polls(), folder, PROMPTLY, by, zone, horizon) as job:
+        while True:
+            began = time.monotonic()
+            poller.poll(job)
+            if every is None or not job.isActive:
+                return
+            time.sleep(max(began + every - time.monotonic(), 0))

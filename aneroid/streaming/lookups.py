@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.times import HOUR, period_number
 from aneroid.operators.joins import as_of_join
 from aneroid.operators.readings import readings
 from aneroid.schema import FLOAT, LONG, LOOKUP, TEXT, TIMESTAMP, pick, record
 from aneroid.session import cached
-from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import for_each_batch
+from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.runner import Job, for_each_batch
 
 _REQUEST = pick(LOOKUP, "lookup_id", "station_id", "wanted_at")
 _ANSWER = record(observed_at=TIMESTAMP, temp_celsius=FLOAT, weather_main=TEXT)
@@ -26,8 +25,8 @@ _READING = record(record(id=LONG), _ANSWER)
 
 def answer_table(folder: str) -> KeyedTable:
     """Every request with its best answer so far; nulls while it has none."""
-    log = DatedTable(f"{folder}/answers", record(_REQUEST, _ANSWER, batch_id=LONG), "wanted_at")
-    return KeyedTable(log, key=["lookup_id"], version="batch_id", slot_seconds=HOUR)
+    schema = record(_REQUEST, _ANSWER, batch_id=LONG)
+    return KeyedTable(f"{folder}/answers", schema, ["lookup_id"], "batch_id", time="wanted_at", hourly=True)
 
 
 def _could_answer(requests: DataFrame, arrived: DataFrame, wait: int) -> DataFrame:
@@ -49,14 +48,14 @@ def start_lookup_answers(
     folder: str,
     every: float | None = None,
     wait: int = HOUR,
-) -> StreamingQuery:
+) -> Job:
     """Answer each request with the first reading at most ``wait`` seconds after its moment.
 
     Either side may come first or late; a better reading replaces the stored answer.
     """
     answers = answer_table(folder)
-    log = DatedTable(f"{folder}/readings", record(_READING, batch_id=LONG), "observed_at", monthly=True)
-    known = KeyedTable(log, ["id", "observed_at"], version="batch_id", slot_seconds=HOUR)
+    schema, key = record(_READING, batch_id=LONG), ["id", "observed_at"]
+    known = KeyedTable(f"{folder}/readings", schema, key, "batch_id", time="observed_at", hourly=True)
     both = lookups.select(*_REQUEST.names).unionByName(
         readings(observations).select(*_READING.names), allowMissingColumns=True
     )
@@ -64,12 +63,12 @@ def start_lookup_answers(
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("batch_id", F.lit(batch_id))) as rows:
             arrived = rows.where(F.col("observed_at").isNotNull())
-            known.upsert(arrived)
+            known.upsert(arrived, batch_id)
             reopened = _could_answer(answers.read_near(arrived, "observed_at", back=wait), arrived, wait)
             new = rows.where(F.col("observed_at").isNull()).select(*_REQUEST.names)
             with cached(new.unionByName(reopened)) as asked:
                 nearby = known.read_near(asked, "wanted_at", ahead=wait + 1).drop("batch_id")
                 answered = as_of_join(asked, nearby, wait, forward=True)
-                answers.upsert(answered.withColumn("batch_id", F.lit(batch_id)))
+                answers.upsert(answered.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     return for_each_batch(both, update, f"{folder}/progress", every, compacts=[known, answers])

@@ -6,21 +6,21 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.operators.ingest import call_outcome, message_value, parse_responses
 from aneroid.schema import RESPONSE, TEXT, record
 from aneroid.session import cached
-from aneroid.sources.tables import DatedTable
+from aneroid.sources.batches import drain
+from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import Topic
-from aneroid.streaming.runner import for_each_batch, unfinished_batch
+from aneroid.streaming.runner import Job, for_each_batch
 
 logger = logging.getLogger(__name__)
 
 
-def call_log(folder: str) -> DatedTable:
+def call_log(folder: str) -> KeyedTable:
     """Every call that the publisher has handled, with its outcome. Skipped ones keep their body."""
-    return DatedTable(f"{folder}/calls", record(RESPONSE, outcome=TEXT), time="fetched_at")
+    return KeyedTable(f"{folder}/calls", record(RESPONSE, outcome=TEXT), ["seq"], "seq", time="fetched_at")
 
 
 def _with_outcome(responses: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _with_outcome(responses: DataFrame) -> DataFrame:
 
 def start_publisher(
     responses: DataFrame, topic: Topic, folder: str, every: float | None = None
-) -> StreamingQuery:
+) -> Job:
     """Publish each complete response, stamped with its fetch time and with its icon link.
 
     Other responses never stop the job: they are counted, and kept in the call log. A response
@@ -45,17 +45,17 @@ def start_publisher(
     logged after they are sent, so a failure in between repeats a message rather than losing it.
     """
     topic.ensure_topic(responses.sparkSession)
-    log, progress = call_log(folder), f"{folder}/progress"
-    repeated = unfinished_batch(responses.sparkSession, progress)
+    log = call_log(folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == repeated:
-            batch = batch.join(log.scan_dates_of(batch), "seq", "left_anti")
+        if log.holds(batch.sparkSession, batch_id):
+            drain(batch)
+            return
         with cached(_with_outcome(batch)) as calls:
             topic.publish_messages(calls.where(F.col("outcome") == "complete"))
             outcomes = dict(calls.groupBy("outcome").count().collect())
-            log.append(calls)
+            log.upsert(calls.drop("value").hint("rebalance"), batch_id)
         n_published = outcomes.pop("complete", 0)
         logger.info("batch %d: published %d, skipped %s", batch_id, n_published, outcomes or 0)
 
-    return for_each_batch(responses.dropDuplicates(["seq"]), publish, progress, every)
+    return for_each_batch(responses.dropDuplicates(["seq"]), publish, f"{folder}/progress", every, compacts=[log])

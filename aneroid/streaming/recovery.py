@@ -1,36 +1,50 @@
-"""A recovery drill: stop the consumer at the worst moment, restart it and keep the evidence."""
+"""Recovery drills: stop the consumer at the worst moment, restart it and keep the evidence."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from aneroid.functions.times import HOUR, shifted, utc_time
+from aneroid.functions.times import DAY, HOUR, period_number, shifted, utc_time
 from aneroid.operators.ingest import flat_conditions
-from aneroid.schema import INT, STATION_KEY, record
-from aneroid.sources.observations import observation_table
+from aneroid.schema import INT, MESSAGE, STATION_KEY, record
+from aneroid.sources.batches import BatchLog
+from aneroid.sources.observations import STORED_OBSERVATION, ObservationTable, observation_table
 from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import FolderTopic
-from aneroid.streaming.consumer import upsert_sink
+from aneroid.streaming.consumer import consume, upsert_sink
+from aneroid.streaming.ingest_log import LoggedRun, read_log
+from aneroid.streaming.runner import PROMPTLY, Job, in_turns
 
 _PLANNED_STOP = "planned stop between writing a batch and saving its progress"
 
 
 @dataclass(frozen=True)
 class _StopsAfterWriting(KeyedTable):
-    def upsert(self, rows: DataFrame) -> None:
-        super().upsert(rows)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, writer: str | None = None) -> None:
+        super().upsert(rows, batch_id, writer)
         raise RuntimeError(_PLANNED_STOP)
 
 
-def _await_planned_stop(query: StreamingQuery) -> None:
+class _StoppableRun(LoggedRun):
+    stops_after_next_batch = False
+
+    def ingest(self, messages: DataFrame, table: ObservationTable, batch_id: int) -> None:
+        super().ingest(messages, table, batch_id)
+        if self.stops_after_next_batch:
+            raise RuntimeError(_PLANNED_STOP)
+
+
+@contextmanager
+def _planned_stop() -> Iterator[None]:
     try:
-        query.awaitTermination()
+        yield
     except StreamingQueryException as error:
         if _PLANNED_STOP not in str(error):
             raise
@@ -46,14 +60,13 @@ def stop_and_resume(messages: DataFrame, stop_at: str, folder: str) -> DataFrame
     spark = messages.sparkSession
     topic = FolderTopic(f"{folder}/topic")
     topic.ensure_topic(spark)
-    usual_log = observation_table(f"{folder}/table").log
-    log = replace(usual_log, schema=record(usual_log.schema, run_no=INT))
     flat = flat_conditions(topic.read_messages(spark))
 
     def table_of(kind: Callable[..., KeyedTable]) -> KeyedTable:
-        return kind(log, STATION_KEY, version="seq", tiebreak="run_no")
+        schema = record(STORED_OBSERVATION, run_no=INT)
+        return kind(f"{folder}/table", schema, STATION_KEY, version="seq", time="dt", tiebreak="run_no")
 
-    def run(run_no: int, arrivals: DataFrame, table: KeyedTable) -> StreamingQuery:
+    def run(run_no: int, arrivals: DataFrame, table: KeyedTable) -> Job:
         arrivals.write.mode("append").parquet(topic.path)
         return upsert_sink(flat.withColumn("run_no", F.lit(run_no)), table, f"{folder}/progress")
 
@@ -61,6 +74,32 @@ def stop_and_resume(messages: DataFrame, stop_at: str, folder: str) -> DataFrame
     early = F.col("received_at") < shifted(utc_time(stop_at), -HOUR)
     table = table_of(KeyedTable)
     run(1, messages.where(early), table).awaitTermination()
-    _await_planned_stop(run(1, messages.where(before_stop & ~early), table_of(_StopsAfterWriting)))
+    with _planned_stop():
+        run(1, messages.where(before_stop & ~early), table_of(_StopsAfterWriting)).awaitTermination()
     run(2, messages.where(~before_stop), table).awaitTermination()
     return table.read(spark)
+
+
+def logged_restart(
+    spark: SparkSession, topic: FolderTopic, restart_on: str, folder: str, compact_after: int = 3
+) -> DataFrame:
+    """Ingest a stored topic day by day, in two runs, and return the log that they keep.
+
+    Run 1 takes the days of arrival before the date ``restart_on``, and dies once it has written and
+    logged the last of them. Run 2 gets that batch again and then the other days. The runs share
+    ``<folder>/table``, their progress and their log, and nothing else.
+    """
+    inbox = BatchLog(f"{folder}/inbox", MESSAGE)
+    days = dict(in_turns(topic.scan_messages(spark), period_number("received_at", DAY), f"{folder}/days"))
+    restart_day = (date.fromisoformat(restart_on) - date(1970, 1, 1)).days
+    for run_no in (1, 2):
+        own_days = [day for day in days if (day < restart_day) == (run_no == 1)]
+        run, table = _StoppableRun(spark, topic, f"{folder}/log", run_no), observation_table(f"{folder}/table")
+        job = consume(inbox.follow(spark), table, f"{folder}/progress", PROMPTLY, compact_after, run)
+        with _planned_stop(), job:
+            job.processAllAvailable()
+            for day in own_days:
+                run.stops_after_next_batch = run_no == 1 and day == own_days[-1]
+                inbox.append(days[day])
+                job.processAllAvailable()
+    return read_log(spark, f"{folder}/log")

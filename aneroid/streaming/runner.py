@@ -6,27 +6,64 @@ and then stop. Either way a restart continues from the saved progress.
 
 from __future__ import annotations
 
-import itertools
-import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aneroid.session import setting
-from aneroid.sources.folders import matching, stream_files
+from aneroid.sources.batches import BatchLog
+from aneroid.sources.folders import LISTING_THRESHOLD, stream_files
 from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.progress import ProgressRecorder
 
 # How many versions of a live table stay for readers that are still busy with an older one.
 LIVE_VERSIONS = 100
-# How many batches pass between two compactions of a job's keyed tables.
-COMPACT_EVERY = 30
+# The ``every`` of a job whose feeder waits for each batch to be taken in.
+PROMPTLY = 0.05
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-# State is kept on the executors' disks, and a batch saves only the keys that it changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS = {
+    # State is kept on the executors' disks, and a batch saves only the keys that it changed.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # A row is late by the watermark that all earlier batches leave, not by the one a batch before.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+
+
+class Job:
+    """A ``StreamingQuery`` whose helpers end with it. As a context, it is stopped on leaving."""
+
+    def __init__(self, query: StreamingQuery, helpers: ExitStack) -> None:
+        self._query = query
+        self.helpers = helpers
+
+    def __getattr__(self, name: str) -> Any:
+        return getattr(self._query, name)
+
+    def __enter__(self) -> Job:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        """Wait for the end, as ``StreamingQuery.awaitTermination`` does."""
+        try:
+            return self._query.awaitTermination(timeout)
+        finally:
+            if not self._query.isActive:
+                self.helpers.close()
+
+    def stop(self) -> None:
+        """Stop the query, and then its helpers."""
+        with self.helpers:
+            self._query.stop()
 
 
 def _writer(stream: DataFrame, progress: str, every: float | None) -> DataStreamWriter:
@@ -43,41 +80,32 @@ def for_each_batch(
     every: float | None = None,
     mode: str = "append",
     compacts: Sequence[KeyedTable] = (),
-    compact_every: int | None = None,
-) -> StreamingQuery:
+    compact_after: int | None = None,
+    recorder: ProgressRecorder | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> Job:
     """Call ``handle(batch, batch_id)`` for each batch; after a failure, again for the same one.
 
-    The tables in ``compacts`` are compacted between batches, after each ``compact_every`` of them.
-    The files that one compaction replaced are dropped at the next, which gives readers time.
+    Each table in ``compacts`` is compacted after a batch that brings its backlog to ``compact_after``
+    batches. ``settings`` hold for this job alone.
     """
-    spark, handled = stream.sparkSession, itertools.count()
+    spark = stream.sparkSession
     adaptive = spark.conf.get(_ADAPTIVE)
 
     def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
-        n_handled = next(handled)
         # A stateful stream turns adaptive execution off, but a small batch needs it to make few files.
         with setting(batch.sparkSession, _ADAPTIVE, adaptive):
-            if n_handled and n_handled % (compact_every or COMPACT_EVERY) == 0:
-                for table in compacts:
-                    table.drop_replaced(batch.sparkSession)
-                    table.compact(batch.sparkSession)
             handle(batch, batch_id)
+            for table in compacts:
+                table.compact_if_due(batch.sparkSession, compact_after)
 
     writer = _writer(stream, progress, every).outputMode(mode).foreachBatch(handle_and_compact)
-    with (
-        setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
-        setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
-    ):
-        return writer.start()
-
-
-def unfinished_batch(spark: SparkSession, progress: str) -> int | None:
-    """The batch that the last run began but did not record as done; the next run repeats it."""
-    begun, done = (
-        {int(posixpath.basename(path)) for path in matching(spark, f"{progress}/{log}/[0-9]*")}
-        for log in ("offsets", "commits")
-    )
-    return max(begun) if begun and max(begun) not in done else None
+    with ExitStack() as helpers, ExitStack() as while_starting:
+        if recorder is not None:
+            writer = writer.queryName(helpers.enter_context(recorder).query_name)
+        for name, value in [*_SETTINGS.items(), LISTING_THRESHOLD, *(settings or {}).items()]:
+            while_starting.enter_context(setting(spark, name, value))
+        return Job(writer.start(), helpers.pop_all())
 
 
 def append_to_folder(
@@ -91,7 +119,7 @@ def replay(
     rows: DataFrame,
     order: str,
     inbox: str,
-    start_job: Callable[[DataFrame], StreamingQuery],
+    start_job: Callable[[DataFrame], Job],
     n_batches: int = 2,
 ) -> None:
     """Feed all ``rows`` to a job whose result depends on their ``order``, a whole-number column.
@@ -107,3 +135,24 @@ def replay(
         in_range = F.col(order).between(first, min(first + step - 1, high))
         rows.where(in_range).write.mode("append").parquet(inbox)
         start_job(stream_files(rows.sparkSession, inbox, rows.schema)).awaitTermination()
+
+
+def in_turns(rows: DataFrame, turn: Column, folder: str) -> Iterator[tuple[int, DataFrame]]:
+    """Each value of the whole number ``turn`` in rising order, with its rows.
+
+    The rows are sorted into ``folder`` in one pass, so that a turn reads only its own.
+    """
+    spark, numbered = rows.sparkSession, rows.withColumn("turn", turn.cast("long")).dropna(subset=["turn"])
+    numbered.write.partitionBy("turn").parquet(folder)
+    turns = spark.read.schema(numbered.schema).parquet(folder).select("turn").distinct()
+    for (number,) in turns.orderBy("turn").toLocalIterator():
+        yield number, spark.read.schema(rows.schema).parquet(f"{folder}/turn={number}")
+
+
+def feed(rows: DataFrame, turn: Column, folder: str, start_job: Callable[[DataFrame], Job]) -> None:
+    """Give a running job all ``rows``, one batch per value of ``turn``, and then stop it."""
+    inbox = BatchLog(f"{folder}/inbox", rows.schema)
+    with start_job(inbox.follow(rows.sparkSession)) as job:
+        for _, arrivals in in_turns(rows, turn, f"{folder}/turns"):
+            inbox.append(arrivals)
+            job.processAllAvailable()

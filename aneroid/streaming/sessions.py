@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.times import HOUR, calendar_date, period_number, seconds_between
 from aneroid.operators.readings import readings
 from aneroid.operators.series import merge_spans
 from aneroid.schema import BOOLEAN, DATE, LONG, TIMESTAMP, record
 from aneroid.session import cached
-from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import for_each_batch
+from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.runner import Job, for_each_batch
 
 _SESSION = record(id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_readings=LONG)
 
@@ -25,8 +24,8 @@ _SESSION = record(id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_readings=LON
 def _session_table(folder: str) -> KeyedTable:
     """A session that has grown into another key is left behind as ``merged``."""
     schema = record(_SESSION, last_date=DATE, merged=BOOLEAN, batch_id=LONG)
-    log = DatedTable(f"{folder}/sessions", schema, time="last_date", monthly=True)
-    return KeyedTable(log, ["id", "last_date", "first_at"], version="batch_id", tiebreak="merged")
+    key = ["id", "last_date", "first_at"]
+    return KeyedTable(f"{folder}/sessions", schema, key, "batch_id", time="last_date", tiebreak="merged")
 
 
 def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,7 @@ def _add_to_sessions(sessions: DataFrame, added: DataFrame, max_gap: int) -> Dat
 
 def start_sessions(
     writes: DataFrame, folder: str, every: float | None = None, max_gap: int = 2 * HOUR
-) -> StreamingQuery:
+) -> Job:
     """Follow the sessions; a silence of more than ``max_gap`` seconds starts a new one.
 
     A late reading may join two sessions.
@@ -68,13 +67,13 @@ def start_sessions(
     times = readings(writes.where(F.col("id").isNotNull())).select("id", "observed_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch.sparkSession, before=batch_id)
+        stored = table.read(batch.sparkSession)
         with cached(batch) as added:
             old = _within_reach(stored, added, max_gap)
             new = _add_to_sessions(old, added, max_gap).withColumn("merged", F.lit(False))
             changed = new.unionByName(old.withColumn("merged", F.lit(True)))
             filed = {"last_date": calendar_date("last_at"), "batch_id": F.lit(batch_id)}
-            table.upsert(changed.withColumns(filed))
+            table.upsert(changed.withColumns(filed), batch_id)
 
     progress = f"{folder}/progress"
     return for_each_batch(times.dropDuplicates(), update, progress, every, compacts=[table])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.functions.documents import has_condition
 from aneroid.functions.measures import is_plausible, kelvin_to_celsius, plausible
@@ -13,8 +12,8 @@ from aneroid.operators.ingest import flatten_observation, parse_messages
 from aneroid.operators.readings import readings
 from aneroid.schema import DOUBLE, FLOAT, LONG, TIMESTAMP, record
 from aneroid.session import cached
-from aneroid.sources.tables import DatedTable, KeyedTable
-from aneroid.streaming.runner import for_each_batch
+from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.runner import Job, for_each_batch
 
 _TEMPERATURE = record(id=LONG, observed_at=TIMESTAMP, seq=LONG, celsius=DOUBLE)
 _HOUR = record(
@@ -33,15 +32,14 @@ _PEAK = record(
 
 def hourly_table(folder: str) -> KeyedTable:
     """Temperature statistics per station and hour."""
-    log = DatedTable(f"{folder}/hours", _HOUR, time="hour_start")
-    return KeyedTable(log, key=["id", "hour_start"], version="batch_id", slot_seconds=HOUR)
+    key = ["id", "hour_start"]
+    return KeyedTable(f"{folder}/hours", _HOUR, key, version="batch_id", time="hour_start", hourly=True)
 
 
 def peak_wind_table(folder: str) -> KeyedTable:
     """The strongest wind per station and window: a stronger or else earlier peak replaces it."""
-    log = DatedTable(f"{folder}/peaks", _PEAK, time="window_start")
-    key = ["id", "window_start"]
-    return KeyedTable(log, key, version="peak_wind_speed", tiebreak="peak_at", slot_seconds=HOUR)
+    key, order = ["id", "window_start"], {"version": "peak_wind_speed", "tiebreak": "peak_at"}
+    return KeyedTable(f"{folder}/peaks", _PEAK, key, **order, time="window_start", hourly=True)
 
 
 def _message_temperatures(messages: DataFrame) -> DataFrame:
@@ -56,15 +54,15 @@ def _message_temperatures(messages: DataFrame) -> DataFrame:
 
 def start_hourly_temperatures(
     messages: DataFrame, folder: str, every: float | None = None
-) -> StreamingQuery:
+) -> Job:
     """Keep the hourly table current straight from the topic.
 
     A correction can lower a maximum, which no running aggregate can undo. So the job stores each
     reading's latest version and recomputes the hours that a batch touches. It compacts those
     readings by the hour as it goes, so a batch opens no other hour's files but the newest few.
     """
-    log = DatedTable(f"{folder}/readings", _TEMPERATURE, time="observed_at")
-    versions = KeyedTable(log, key=["id", "observed_at"], version="seq", slot_seconds=HOUR)
+    key = ["id", "observed_at"]
+    versions = KeyedTable(f"{folder}/readings", _TEMPERATURE, key, "seq", time="observed_at", hourly=True)
     hours = hourly_table(folder)
     station_hour = ["id", "hour_start"]
 
@@ -73,7 +71,7 @@ def start_hourly_temperatures(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            versions.upsert(arrived)
+            versions.upsert(arrived, batch_id)
             touched = with_hour(arrived).select(*station_hour).distinct()
             current = with_hour(versions.read_near(arrived, "observed_at"))
             refreshed = (
@@ -86,7 +84,7 @@ def start_hourly_temperatures(
                     F.max("celsius").alias("max_celsius"),
                 )
             )
-            hours.upsert(refreshed.withColumn("batch_id", F.lit(batch_id)))
+            hours.upsert(refreshed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     temperatures, progress = _message_temperatures(messages), f"{folder}/progress"
     return for_each_batch(temperatures, update, progress, every, compacts=[versions, hours])
@@ -98,7 +96,7 @@ def start_peak_wind(
     every: float | None = None,
     length: str = "3 hours",
     slide: str = "1 hour",
-) -> StreamingQuery:
+) -> Job:
     """Keep each station's strongest wind, and when it first blew, over sliding windows.
 
     Every version of a reading counts. A batch upserts just its own peaks and the table keeps the
@@ -109,7 +107,7 @@ def start_peak_wind(
     windowed = winds.select("id", "observed_at", "wind_speed", F.window("observed_at", length, slide))
     strongest_first = F.struct((-F.col("wind_speed")).alias("negated"), "observed_at")
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         peaks = batch.groupBy("id", "window").agg(F.min(strongest_first).alias("peak"))
         table.upsert(
             peaks.select(
@@ -118,7 +116,8 @@ def start_peak_wind(
                 F.col("window.end").alias("window_end"),
                 (-F.col("peak.negated")).alias("peak_wind_speed"),
                 F.col("peak.observed_at").alias("peak_at"),
-            )
+            ),
+            batch_id,
         )
 
     return for_each_batch(windowed, update, f"{folder}/progress", every, compacts=[table])

@@ -103,3 +103,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     table = (result.select(*columns) if columns else result).toArrow()
     found = zip(*[column.to_pylist() for column in table.columns])
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def forget_last_batch(progress: Path) -> None:
+    """Leave the progress as a crash between writing a batch and recording it would."""
+    commits = progress / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -6,7 +6,7 @@ import pytest
 
 from aneroid import schema
 from aneroid.cli import main
-from aneroid.streaming import board, dashboard
+from aneroid.streaming import board, dashboard, settling
 from tests.builders import at, document, land, response, rows_of, station
 
 
@@ -27,15 +27,18 @@ def run(spark, tmp_path, capsys):
 def test_the_three_jobs_one_after_another(spark, run, tmp_path):
     assert "Avg Temp" not in run("dashboard --table @table")
     run("publish --responses @in --topic @topic --state @publisher")
-    run("ingest --topic @topic --table @table --progress @progress")
+    run("ingest --topic @topic --table @table --progress @progress --log @log")
+    assert "n_no_condition" in run("ingest-log --log @log")
     assert "Avg Temp: 15.50°C" in run("dashboard --table @table")
+    assert "15.50" not in run("dashboard --table @table --since 2024-04-01 --station 2")
     assert "12:01" in run("dashboard --table @table --view cards --zone Asia/Kolkata")
 
     run("live --table @table --state @live --once")
     summary = dashboard.summary_table(str(tmp_path / "live")).read(spark)
     assert rows_of(summary, "id", "n_obs") == [(1, 2), (2, 1)]
+    assert "21.0°C" in run("show cards --state @live") and "15.5" in run("show chart --state @live")
 
-    assert "part-" in run("compact --table @table")
+    assert "writes/batch_name=" in run("compact --table @table")
     run("dashboard --table @table --view chart --output @chart")
     assert spark.read.parquet(f"{tmp_path}/chart/*").count() == 3
 
@@ -53,6 +56,8 @@ def test_the_condition_log_feeds_the_live_jobs(spark, run, tmp_path):
     run("board --writes @log/conditions --stations @stations --state @board")
     current = board.board_table(str(tmp_path / "board")).read(spark)
     assert rows_of(current, "country", "warmest_id") == [(None, 1), ("XB", 2)]
+    run("settle --writes @log/conditions --state @settling --horizon 1")
+    assert rows_of(settling.settled_table(str(tmp_path / "settling")).read(spark), "seq") == [(0,), (1,)]
 
 
 def test_a_failed_read_gives_a_failure_status(run):

@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 SQL = expected_sql()
+FED_IN_TURNS = {"live_table_chart", "live_summary_updates", "bounded_history_report", "stream_settled_readings"}
 
 
 def _from(*modules) -> list[str]:
@@ -27,8 +28,8 @@ def test_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
 
 
-# The streaming jobs meet the awkward tables in test_streaming.py, batch by batch.
-@pytest.mark.parametrize("name", sorted(set(SQL) - set(_from(stages, live)) | {"live_table_chart"}))
+# The other streaming jobs meet the awkward tables in test_streaming.py, batch by batch.
+@pytest.mark.parametrize("name", sorted(set(SQL) - set(_from(stages, live)) | FED_IN_TURNS))
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
 
@@ -40,6 +41,9 @@ def test_on_awkward_tables(spark, awkward_dir, name):
         "responses_to_dashboard",
         "single_city_summary",
         "dashboard_live_summary",
+        "ingest_progress_log",
+        "stations_in_sql",
+        *sorted(FED_IN_TURNS),
         "archive_old_observations",
         "country_day_rollup",
         "clipped_mean_temperature",

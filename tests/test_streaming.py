@@ -7,38 +7,27 @@ import random
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from aneroid import schema
-from aneroid.operators import summary as views
-from aneroid.operators.readings import readings
 from aneroid.plans.catalog import expected_sql
+from aneroid.sources import folders, tables
 from aneroid.sources.datasets import TABLES, load
 from aneroid.sources.folders import stream_files
-from aneroid.sources.observations import STORED_OBSERVATION, observation_table
+from aneroid.sources.observations import observation_table
 from aneroid.sources.responses import stream_responses
-from aneroid.sources.tables import DatedTable
 from aneroid.sources.topics import FolderTopic
-from aneroid.streaming import alerts, board, consumer, dashboard, lookups, publisher, runner, sessions, windows
+from aneroid.streaming import alerts, board, consumer, dashboard, history, lookups, publisher, sessions, windows
 from tests import awkward_data
-from tests.builders import at, document, dt, frame, land, message, reading, response, rows_of
+from tests.builders import at, document, dt, forget_last_batch, land, message, reading, response, rows_of
 from tests.comparison import assert_matches_sql
 
 SQL = expected_sql()
 ROWS = awkward_data.tables()
 
 
-def _forget_last_batch(progress: Path) -> None:
-    """Leave the progress as a crash between writing a batch and recording it would."""
-    commits = progress / "commits"
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def _feed(spark, folder: Path, start: Callable, *, order: str | None = None, **arrivals: list[dict]):
     """Land each table in three parts, by ``order`` or at random; the second batch is repeated."""
     rng = random.Random(1)
@@ -51,7 +40,7 @@ def _feed(spark, folder: Path, start: Callable, *, order: str | None = None, **a
             streams.append(stream_files(spark, land(folder / name, third, TABLES[name]), TABLES[name]))
         start(*streams, str(folder)).awaitTermination()
         if part == 1:
-            _forget_last_batch(folder / "progress")
+            forget_last_batch(folder / "progress")
 
 
 def test_consumer(spark, tmp_path, awkward_dir):
@@ -75,23 +64,25 @@ def test_condition_log(spark, tmp_path, awkward_dir):
     assert_matches_sql(logged, SQL["stream_flat_conditions"], awkward_dir)
 
 
-def test_history_and_summary(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize("job", [dashboard.stream_summary, dashboard.start_dashboard])
+def test_history_and_summary(spark, tmp_path, awkward_dir, job):
     def start(polls, folder):
-        return dashboard.stream_summary(polls, folder, every=None, views=["cards"])
+        return job(polls, folder, every=None)
 
     _feed(spark, tmp_path, start, order="poll", table_polls=ROWS["table_polls"])
-    history = dashboard.history_table(str(tmp_path)).scan(spark).drop("batch_id", "seq")
-    history = history.withColumn("first_poll", F.col("first_poll").cast("int"))
-    assert_matches_sql(history, SQL["stream_history"], awkward_dir)
+    if job is dashboard.start_dashboard:
+        kept = history.history_table(str(tmp_path)).read(spark).drop("batch_id", "seq")
+        kept = kept.withColumn("first_poll", F.col("first_poll").cast("int"))
+        assert_matches_sql(kept, SQL["stream_history"], awkward_dir)
+        assert history.history_table(str(tmp_path)).writes.scan(spark).count() == kept.count()
 
     summaries = dashboard.summary_table(str(tmp_path))
     inbox = land(tmp_path / "table_polls", [], schema.POLL)
     start(stream_files(spark, inbox, schema.POLL), str(tmp_path)).awaitTermination()
-    assert list(summaries.versions(spark)) == [0, 1, 2, 3]
+    assert len(summaries.backlog(spark)) == 3 and not spark.streams.active
     after_empty_poll = summaries.read(spark).select("id", "n_obs", "last_dt", "avg_temp_celsius", "latest.*")
     assert_matches_sql(after_empty_poll, SQL["stream_summary"], awkward_dir)
-    cards = dashboard.LiveViews(spark, str(tmp_path), views=["cards"]).tables["cards"].read(spark)
-    assert_matches_sql(cards, SQL["live_dashboard_cards"], awkward_dir)
+    assert_matches_sql(dashboard.read_cards(spark, str(tmp_path)), SQL["live_dashboard_cards"], awkward_dir)
 
 
 def test_hourly_windows(spark, tmp_path, awkward_dir):
@@ -176,9 +167,9 @@ def test_publisher_sends_a_response_once_and_keeps_what_it_skips(spark, tmp_path
         responses = stream_responses(spark, land(tmp_path / "in", batch, schema.RESPONSE))
         publisher.start_publisher(responses, topic, str(tmp_path)).awaitTermination()
         if number == 1:
-            _forget_last_batch(tmp_path / "progress")
+            forget_last_batch(tmp_path / "progress")
     assert rows_of(topic.scan_messages(spark), "seq") == [(1,), (3,), (4,)]
-    calls = publisher.call_log(str(tmp_path)).scan(spark)
+    calls = publisher.call_log(str(tmp_path)).read(spark)
     assert rows_of(calls, "seq") == [(1,), (2,), (3,), (4,)]
     assert rows_of(calls.dropna(subset=["body"]), "body", "outcome") == [("made-up junk", "malformed")]
 
@@ -192,69 +183,6 @@ def test_responses_may_land_as_json_lines(spark, tmp_path):
     assert rows_of(table.read(spark), "id", "dt") == [(1, dt(at(7)))]
 
 
-def test_the_live_summary_follows_a_running_consumer(spark, tmp_path):
-    table, topic = observation_table(str(tmp_path / "table")), FolderTopic(str(tmp_path / "topic"))
-    topic.ensure_topic(spark)
-    queries = [
-        consumer.start_consumer(spark, topic, table, str(tmp_path / "progress"), every=0.1, compact_every=1),
-        dashboard.stream_summary(dashboard.polls_of(spark, table), str(tmp_path / "live"), every=0.1),
-    ]
-    try:
-        for seq, (second, kelvin) in enumerate([(10, 283.15), (10, 999.0), (0, 293.15)]):
-            land(tmp_path / "topic", [message(seq, document(1, at(second), kelvin))], schema.MESSAGE)
-            for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-    summary = dashboard.summary_table(str(tmp_path / "live")).read(spark)
-    assert rows_of(summary, "n_obs", "avg_temp_celsius", "latest.temp_celsius") == [(2, 15.0, 10.0)]
-    assert any(file.name.startswith("compact-") for file in (tmp_path / "table").rglob("*"))
-
-
-def test_live_views_of_a_finished_table_equal_the_batch_ones(spark, tmp_path):
-    table, folder = observation_table(str(tmp_path / "table")), str(tmp_path / "live")
-
-    def write_and_refresh(*rows: dict) -> dashboard.LiveViews:
-        for row in rows:
-            table.upsert(frame(spark, [row], STORED_OBSERVATION))
-        polls = dashboard.polls_of(spark, table)
-        dashboard.stream_summary(polls, folder, None, views=dashboard.VIEWS).awaitTermination()
-        return dashboard.LiveViews(spark, folder, views=dashboard.VIEWS)
-
-    live = write_and_refresh(
-        reading(1, at(), 1.0, seq=1), reading(1, at(), 3.0, seq=3), reading(1, at(9), 5.0, seq=2)
-    )
-    stored = readings(table.read(spark))
-    cards, chart = rows_of(views.cards(stored)), rows_of(views.temperature_chart(stored))
-    assert rows_of(live.summary.read(spark), "avg_temp_celsius") == [(4.0,)]
-    assert rows_of(live.tables["cards"].read(spark)) == cards
-
-    table.compact(spark)
-    live = write_and_refresh(reading(1, at(9), 50.0, seq=4))
-    assert rows_of(live.tables["cards"].read(spark)) == cards
-    assert rows_of(live.tables["chart"].read(spark).drop("first_poll", "seq")) == chart
-
-
-def test_any_table_can_be_polled_and_a_failed_poll_changes_nothing(spark, tmp_path):
-    polls = [[reading(1, at(), 1.0)], None, [], [reading(1, at(), 9.0), reading(1, at(-5), 2.0)]]
-
-    def read(session):
-        rows = polls.pop(0)
-        return session.read.parquet(str(tmp_path / "gone")) if rows is None else frame(session, rows)
-
-    for _ in range(4):
-        dashboard.poll_table(spark, SimpleNamespace(read=read), str(tmp_path), every=None, views=[])
-    summary = dashboard.summary_table(str(tmp_path)).read(spark)
-    assert rows_of(summary, "n_obs", "avg_temp_celsius", "latest.temp_celsius") == [(2, 1.5, 1.0)]
-
-
-def test_a_small_batch_adds_one_file_to_the_history(spark, tmp_path):
-    polls = land(tmp_path / "in", [reading(n, at(n), 1.0, poll=1) for n in range(50)], schema.POLL)
-    dashboard.stream_history(stream_files(spark, polls, schema.POLL), str(tmp_path)).awaitTermination()
-    assert len(dashboard.history_table(str(tmp_path)).scan(spark).inputFiles()) == 1
-
-
 def _publish(responses, folder: str, every: float):
     return publisher.start_publisher(responses, FolderTopic(f"{folder}/topic"), folder, every)
 
@@ -272,15 +200,22 @@ def _publish(responses, folder: str, every: float):
 def test_a_batch_opens_few_files_however_many_came_before(
     spark, tmp_path, monkeypatch, start, table, row, most_files
 ):
-    opened, scan = [], DatedTable.scan
+    opened, scan, compact = [], folders.read_partitions, tables.KeyedTable.compact
 
-    def counted_scan(*args, **options):
-        rows = scan(*args, **options)
+    def counted_scan(*args):
+        rows = scan(*args)
         opened.append(len(rows.inputFiles()))
         return rows
 
-    monkeypatch.setattr(DatedTable, "scan", counted_scan)
-    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    def small_compaction(*args):
+        before = len(opened)
+        compact(*args)
+        assert max(opened[before:]) <= 6
+        del opened[before:]
+
+    monkeypatch.setattr(folders, "read_partitions", counted_scan)
+    monkeypatch.setattr(tables.KeyedTable, "compact", small_compaction)
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
     inbox = land(tmp_path / "in", [], TABLES[table])
     query = start(stream_files(spark, inbox, TABLES[table]), str(tmp_path), 0.01)
     try:

@@ -14,6 +14,7 @@ from aneroid.analytics import feed, quality, repair
 from aneroid.schema import LONG, MESSAGE, OBSERVATION, STATION, WRITE, record
 from aneroid.sources import folders
 from aneroid.sources.cassandra import CassandraTable
+from aneroid.sources.dated import on_dates
 from aneroid.sources.observations import (
     STORED_OBSERVATION,
     TableReadError,
@@ -22,7 +23,6 @@ from aneroid.sources.observations import (
     scan_table,
 )
 from aneroid.sources.snapshots import Snapshots
-from aneroid.sources.tables import on_dates
 from aneroid.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from tests.builders import at, document, dt, frame, land, message, reading, rows_of, station
 
@@ -32,7 +32,11 @@ def _upsert(spark, table, *rows: dict) -> None:
 
 
 def _files(folder: Path) -> list[Path]:
-    return sorted(folder.rglob("*.parquet"))
+    return sorted(path for path in folder.rglob("*.parquet") if "markers" not in path.parts)
+
+
+def _all_stored(spark, folder: Path):
+    return spark.read.schema(STORED_OBSERVATION).parquet(*map(str, _files(folder)))
 
 
 def test_the_highest_seq_supplies_the_whole_row_in_any_order(spark, tmp_path):
@@ -46,7 +50,7 @@ def test_the_highest_seq_supplies_the_whole_row_in_any_order(spark, tmp_path):
 
     table.compact(spark)
     table.drop_replaced(spark)
-    assert rows_of(table.log.scan(spark), "id", "dt", "temp_celsius") == expected
+    assert rows_of(_all_stored(spark, tmp_path), "id", "dt", "temp_celsius") == expected
 
 
 def test_compaction_leaves_other_dates_and_the_files_of_other_runs_alone(spark, tmp_path):
@@ -62,7 +66,8 @@ def test_compaction_leaves_other_dates_and_the_files_of_other_runs_alone(spark,
     table.drop_replaced(spark)
     assert rows_of(table.read(spark), "seq", "temp_celsius") == [(5, 1.0), (6, 2.0), (7, 3.0)]
     assert len(first) == 2 and len(first & set(_files(tmp_path))) == 1
-    assert sorted(Path(path).name for path in table.replaced_files(spark)) == sorted(f.name for f in foreign)
+    assert {Path(path).name for path in table.replaced_folders(spark)} == {f.parent.name for f in foreign}
+    assert all(file.exists() for file in foreign)
 
 
 def test_an_interrupted_compaction_changes_nothing_for_readers(spark, tmp_path, monkeypatch):
@@ -70,8 +75,9 @@ def test_an_interrupted_compaction_changes_nothing_for_readers(spark, tmp_path,
     maintenance.seed_table(table, frame(spark, [reading(1, at(), 1.0), reading(2, at(), 2.0)]))
     _upsert(spark, table, reading(1, at(), 3.0, seq=1))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(folders, "write_text", lambda *_: 1 / 0)
+        patched.setattr(folders, "write_partitions", lambda *_: 1 / 0)
         table.compact(spark)
+    assert len(list(tmp_path.glob("compacted_*/*/generation=*"))) == 2 and table.backlog(spark)
     for _ in range(2):
         assert rows_of(table.read(spark), "id", "temp_celsius") == [(1, 3.0), (2, 2.0)]
         table.compact(spark)
@@ -95,20 +101,22 @@ def test_a_loaded_table_shuffles_only_the_dates_upserted_to_since(spark, tmp_pat
     assert rows_of(table.read(spark), "temp_celsius") == expected
     table.compact(spark)
     table.drop_replaced(spark)
-    assert rows_of(table.read(spark), "temp_celsius") == rows_of(table.log.scan(spark), "temp_celsius") == expected
+    assert rows_of(table.read(spark), "temp_celsius") == rows_of(_all_stored(spark, tmp_path), "temp_celsius") == expected
 
 
 def test_reading_some_dates_opens_only_their_folders(spark, tmp_path):
     table = observation_table(str(tmp_path))
     times = [at(), at(days=1), at(days=40), "not a time"]
     _upsert(spark, table, *[reading(1, time, seq=seq) for seq, time in enumerate(times)])
-    first_day = table.read(spark, {"2024-04-01"})
-    assert rows_of(first_day, "seq") == [(0,)]
-    assert all("obs_month=2024-04-01" in path for path in first_day.inputFiles())
-    assert rows_of(table.read(spark, {None, "2024-05-11"}), "seq") == [(2,), (3,)]
     _upsert(spark, table, reading(1, "1582-10-10 12:00:00", seq=4))
-    assert rows_of(table.read(spark, {"1582-10-10"}), "seq") == [(4,)]
-    assert table.read(spark, {"1999-01-01"}).isEmpty() and table.read(spark, set()).isEmpty()
+    for _ in range(2):
+        first_day = table.read(spark, {"2024-04-01"})
+        assert rows_of(first_day, "seq") == [(0,)]
+        assert rows_of(table.read(spark, {None, "2024-05-11"}), "seq") == [(2,), (3,)]
+        assert rows_of(table.read(spark, {"1582-10-10"}), "seq") == [(4,)]
+        assert table.read(spark, {"1999-01-01"}).isEmpty() and table.read(spark, set()).isEmpty()
+        table.compact(spark)
+    assert [Path(path).parts[-3] for path in first_day.inputFiles()] == ["obs_date=2024-04-01"]
 
 
 def test_creating_the_table_again_keeps_its_rows_even_for_a_new_catalog(spark, tmp_path):
@@ -117,7 +125,7 @@ def test_creating_the_table_again_keeps_its_rows_even_for_a_new_catalog(spark, t
     assert spark.table(table.name).isEmpty()
     _upsert(spark, table, reading(1, at(), 1.0, seq=1), reading(1, at(), 2.0, seq=2))
     for name in (table.name, "second_catalog.readings"):
-        observation_table(table.log.path, name=name).ensure_table(spark)
+        observation_table(table.path, name=name).ensure_table(spark)
         assert rows_of(spark.table(name), "id", "temp_celsius") == [(1, 2.0)]
 
 
@@ -128,7 +136,7 @@ def test_dropping_the_namespace_leaves_the_stored_rows(spark, tmp_path):
         _upsert(spark, table, reading(seq, at(), seq=seq))
         assert spark.table(table.name).count() == seq
     spark.sql("DROP DATABASE dropped CASCADE")
-    assert rows_of(scan_table(spark, table.log.path), "id") == [(1,), (2,)]
+    assert rows_of(scan_table(spark, table.path), "id") == [(1,), (2,)]
 
 
 def test_a_name_that_belongs_to_another_folder_is_refused(spark, tmp_path):
