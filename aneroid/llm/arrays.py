@@ -117,6 +117,26 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * inverses[starts] + mix((ends - starts).view(np.uint64)))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes ``data[start:end]`` for each start and later end.
+
+    Each eight bytes are scattered with their distance from the end before they are added. A plain
+    polynomial modulo 2^64 would make whole families of long words collide.
+    """
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def scattered(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        left = (limits - places).view(np.uint64)
+        return mix((eights[places] << (np.uint64(64) - 8 * np.minimum(left, 8))) ^ (left * np.uint64(_BASE)))
+
+    hashes, longer = scattered(starts, ends), np.flatnonzero(ends - starts > 8)
+    counts = (ends[longer] - starts[longer] - 1) // 8
+    places = np.repeat(starts[longer], counts) + 8 * ranges(np.ones_like(counts), counts)
+    hashes[longer] += np.add.reduceat(scattered(places, np.repeat(ends[longer], counts)), np.cumsum(counts) - counts)
+    return hashes
+
+
 def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` values from each place; meaningless near the end."""
     sums, inverses = _prefix_sums(np.append(values, np.zeros(length - 1, values.dtype)))

@@ -1,6 +1,6 @@
 """The text operators with their production settings, over the tables of a data folder.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``.
+It holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as ``<table>.parquet``.
 Where an operator returns whole texts or token ids, its query reports their sizes and checksums.
 """
 
@@ -22,11 +22,18 @@ from aneroid.llm import (
     secret_scan,
     substring_dedup,
     suffix_dedup,
+    token_alignment,
+    toxicity,
+    whitening,
 )
 from aneroid.session import new_workspace
 from aneroid.sources.datasets import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+# Embeddings are whitened as whole numbers: in steps of 1/1024, from this origin.
+EMBEDDING_STEPS, EMBEDDING_ORIGIN = 1024, 100_000
+N_COMPONENTS = 8
 
 # What repeated_words returns, as plain DuckDB SQL over a view named documents.
 REPEATED_WORDS_SQL = r"""
@@ -61,9 +68,9 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The vocabulary to pack with, in ``folder`` or else in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A vocabulary's file, in ``folder`` or else in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def held_out() -> Column:
@@ -170,3 +177,60 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     cleaned = suffix_dedup.remove_repeated_bytes(read(spark, data_dir))
     return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document group, and how usual its links are in the corpus."""
+    aligned = token_alignment.align(read(spark, data_dir), tokenizer_path(), tokenizer_path(file=PIECE_MODEL_FILE))
+    scores = token_alignment.score_links(aligned, token_alignment.translation_table(aligned))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    spelled = token_alignment.spell_groups(aligned).withColumn("groups_sha256", digest)
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return spelled.join(scores, "row_id").select("doc_id", *counts, "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the toxic ones in four fifths of the labels.
+
+    The other labels of those four fifths serve only to tell the share of toxic documents.
+    """
+    docs, is_held_out = read(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels, is_toxic = read(spark, data_dir, "labels").where(~is_held_out), F.col("toxic") == 1
+    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    return toxicity.score(docs, toxicity.fit(docs, labels.where(is_toxic), prior)).select(
+        "doc_id",
+        F.nvl(is_held_out, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """Exactly, the squared distance of ``count`` times ``x`` from the sum of all; null beyond a long."""
+    totals = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).orderBy("pos")
+    sums = F.lit([total for _, total in totals.collect()]).cast("array<bigint>")
+    apart = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(count)), total))
+    return F.aggregate(apart, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's whitened value on the leading components, with checks of the fit."""
+
+    def whole(entry: Column) -> Column:
+        return F.try_add(F.floor(entry.cast("double") * EMBEDDING_STEPS), F.lit(EMBEDDING_ORIGIN))
+
+    usable = read(spark, data_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    vectors = usable.select("vec_id", F.transform("embedding", whole).alias("x"))
+    model = whitening.fit(vectors, "x", N_COMPONENTS)
+    fitted = vectors.where(whitening.is_usable(F.col("x")) & (F.size("x") == len(model.mean)))
+    whitened = whitening.whiten(fitted.withColumn("deviation", _deviation(fitted, model.count)), model, "x")
+    values = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )

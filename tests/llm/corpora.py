@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 Doc = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING = "key digest checksum words blob language is_copy spans findings kept block start n_words"
+CLASHING = "key digest checksum words blob language is_copy spans findings kept block start n_words row_id toxicity"
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "a b c d", "é ü 😀 \x00 中文", "x" * 5000]
 
 
@@ -43,3 +44,10 @@ def documents(spark: SparkSession, rows: Iterable[Doc]) -> DataFrame:
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows as tuples in a fixed order, nulls included."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def data_folder(spark: SparkSession, folder: Path, rows: Iterable[Doc], **tables: DataFrame) -> str:
+    """A data folder with the rows as its documents, and any further tables."""
+    for name, table in {"documents": documents(spark, rows), **tables}.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
