@@ -1,6 +1,6 @@
-"""Preparing text for training language models: filters, deduplication, scans and packing.
+"""Preparing text for training language models: filters, deduplication, scans, tokens and embeddings.
 
-The operators take *documents*: a DataFrame with a ``doc_id`` BIGINT and a ``text`` STRING. Other
+The text operators take *documents*: a DataFrame with a ``doc_id`` BIGINT and a ``text`` STRING. Other
 columns are never read, whatever their names. A task holds a slice of a few megabytes at a time, or
 one whole document if that is longer.
 """

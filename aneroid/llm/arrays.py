@@ -11,9 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
-# Which byte values belong to a word: all but ASCII white space, or just letters and digits.
+# Which byte values belong to a word: all but ASCII white space.
 NOT_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
-ALPHANUMERIC = np.array([value > 127 or bytes([value]).isalnum() for value in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -152,11 +151,12 @@ def word_spans(text: Sequences, in_word: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
-def word_hashes(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Sequences:
-    """Each text as the 64-bit hashes of its words."""
+def word_hashes(texts: pa.Array, bits: int = 64) -> Sequences:
+    """Each text as the hashes of its words, which ASCII white space separates."""
     text = utf8_bytes(texts)
-    starts, ends = word_spans(text, in_word)
-    return Sequences(span_hashes(text.values, starts, ends), np.searchsorted(starts, text.bounds))
+    starts, ends = word_spans(text, NOT_SPACE)
+    hashes = byte_hashes(text.values, starts, ends) >> np.uint64(64 - bits)
+    return Sequences(hashes, np.searchsorted(starts, text.bounds))
 
 
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -2,14 +2,16 @@
 
 Every window of ``k`` words is an edge, from its first ``k - 1`` words to its last ``k - 1``. A path
 of repeated edges that no occurrence enters or leaves midway compacts into one *unitig*, whose
-source is the place where it first occurs. Each later occurrence is removed once its words have
-been verified against those at the source.
+source is the place where it first occurs. Edges are hashes, so the very words at the coordinates of
+every occurrence are read, and an occurrence goes only if an earlier one is spelled the same. Where
+hashes have collided, a unitig has several spellings, and those are compared window by window.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +25,13 @@ from aneroid.llm.staging import Workspace
 
 WINDOW_WORDS = 20
 _BYTES_PER_WORD = 6
-_UNITIG = pa.schema(
-    {
-        "edge": pa.int64(),
-        "multiplicity": pa.int64(),
-        "source_doc": pa.int64(),
-        "source_position": pa.int32(),
-        "n_words": pa.int32(),
-        "spelling": pa.binary(),
-    }
-)
 
 
 def _spelling(words: list[bytes], start: int, count: int) -> bytes:
     return hashlib.blake2b(b" ".join(words[start : start + count]), digest_size=16).digest()
 
 
-def edge_occurrences(originals: DataFrame, anchors: DataFrame, k: int, gram: int) -> DataFrame:
+def edge_occurrences(originals: DataFrame, anchors: DataFrame, k: int, gram: int, hash_bits: int) -> DataFrame:
     """``(edge, follower, doc_id, position)`` for each window that holds a shared anchor.
 
     ``follower`` is the edge one word on; null where the text ends or that edge cannot repeat.
@@ -47,7 +39,7 @@ def edge_occurrences(originals: DataFrame, anchors: DataFrame, k: int, gram: int
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches):
-            words = arrays.word_hashes(batch["text"])
+            words = arrays.word_hashes(batch["text"], hash_bits)
             rows, positions = arrays.list_items(batch["anchors"])
             at = words.bounds[rows] + positions.to_numpy()
             near = arrays.covered(len(words.values), np.maximum(at - (k - gram), 0), at + 1)
@@ -96,28 +88,45 @@ def unitigs(edges: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _spelled(paths: DataFrame, originals: DataFrame) -> DataFrame:
-    """The unitigs with a digest of the very words at their source coordinates."""
+def _spelled(spans: DataFrame, originals: DataFrame) -> DataFrame:
+    """The spans ``(edge, doc_id, position, n_words)`` with a digest of the very words there."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches):
-            rows = []
-            for doc in batch.to_pylist():
-                words = doc["text"].encode().split()
-                for path in doc["paths"]:
-                    spelling = _spelling(words, path["source_position"], path["n_words"])
-                    rows.append({**path, "source_doc": doc["doc_id"], "spelling": spelling})
-            yield pa.RecordBatch.from_pylist(rows, _UNITIG)
-
-    path = F.struct("edge", "multiplicity", F.col("position").alias("source_position"), "n_words")
-    by_doc = paths.groupBy("doc_id").agg(F.collect_list(path).alias("paths"))
-    schema = (
-        "edge BIGINT, multiplicity BIGINT, source_doc BIGINT, source_position INT, n_words INT, "
-        "spelling BINARY"
-    )
+            rows, listed = arrays.list_items(batch["spans"])
+            edge, position, n_words = listed.flatten()
+            spellings, split_row = [], None
+            for row, start, count in np.stack([rows, position, n_words], axis=1).tolist():
+                if row != split_row:
+                    words, split_row = batch["text"][row].as_py().encode().split(), row
+                spellings.append(_spelling(words, start, count))
+            columns = [edge, batch["doc_id"].take(rows), position, n_words, pa.array(spellings, pa.binary())]
+            yield pa.record_batch(columns, ["edge", "doc_id", "position", "n_words", "spelling"])
+
+    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("edge", "position", "n_words")).alias("spans"))
+    schema = "edge BIGINT, doc_id BIGINT, position INT, n_words INT, spelling BINARY"
     return originals.join(by_doc, "doc_id").mapInArrow(spell, schema)
 
 
+def _sources(spelled: DataFrame) -> DataFrame:
+    """The first span of each edge and spelling."""
+    first = F.min(F.struct("doc_id", "position", "n_words")).alias("first")
+    return spelled.groupBy("edge", "spelling").agg(first).select("edge", "first.*")
+
+
+def _verified_repeats(spans: DataFrame, originals: DataFrame, k: int, workspace: Workspace) -> DataFrame:
+    """Of the unitigs' occurrences, those or the windows of those whose words also stand earlier."""
+    place, spelled = ["doc_id", "position"], workspace.store("spelled", _spelled(spans, originals))
+    sources = workspace.store("sources", _sources(spelled))
+    repeats, collided = spelled.join(sources, place, "left_anti"), sources.groupBy("edge").count().where("count > 1")
+    if collided.isEmpty():
+        return repeats
+    starts = F.explode(F.sequence("position", F.col("position") + F.col("n_words") - k)).alias("position")
+    suspects = sources.join(collided, "edge", "left_semi").select("edge", "doc_id", starts, F.lit(k).alias("n_words"))
+    windows = workspace.store("windows", _spelled(suspects, originals))
+    return repeats.unionByName(windows.join(_sources(windows), place, "left_anti"))
+
+
 def _cut(rows: DataFrame, k: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches):
@@ -126,13 +135,9 @@ def _cut(rows: DataFrame, k: int) -> DataFrame:
             words = arrays.Sequences(starts, np.searchsorted(starts, text.bounds))
             n_words = np.diff(words.bounds)
             removed = np.repeat(batch["is_copy"].to_numpy(False) & (n_words >= k), n_words)
-            for row in np.flatnonzero(batch["spans"].is_valid()):
-                spelled = batch["text"][row].as_py().encode().split()
-                own = removed[words.bounds[row] : words.bounds[row + 1]]
-                spans = (field.to_pylist() for field in batch["spans"][row].values.flatten())
-                for start, count, spelling in zip(*spans):
-                    if _spelling(spelled, start, count) == spelling:
-                        own[start : start + count] = True
+            rows, spans = arrays.list_items(batch["spans"])
+            firsts = words.bounds[rows] + spans.field("position").to_numpy()
+            removed |= arrays.covered(len(removed), firsts, firsts + spans.field("n_words").to_numpy())
             places = np.flatnonzero(removed)
             owners = words.owners(places)
             ends = np.minimum(np.append(starts, len(text.values))[places + 1], text.bounds[owners + 1])
@@ -149,33 +154,35 @@ def _cut(rows: DataFrame, k: int) -> DataFrame:
     return rows.mapInArrow(cut, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING")
 
 
-def remove_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS, hash_bits: int = 64) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` that is left.
 
     A word goes, with the white space after it, if it lies in a window of ``k`` words that also
     starts earlier: in a document with a smaller id, or further up in the same one. Words are
-    separated by ASCII white space, and windows are judged on the input.
+    separated by ASCII white space, and windows are judged on the input. ``hash_bits`` per word
+    changes only the cost.
 
     A null text is empty. Repeated rows are one document and get the same result. Rows without an
-    id come back unchanged, as do all but one of different texts that share an id. An empty table
-    gives no rows.
+    id come back unchanged, as do all but one of different texts that share an id. A very long text
+    is searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if k < 2:
         raise ValueError("a window needs at least two words")
     workspace = Workspace(docs.sparkSession, "repeated_words")
     corpus = set_copies_aside(docs, workspace)
     gram, n_words = k // 2, corpus.n_bytes // _BYTES_PER_WORD
-    anchors = shared_anchors(corpus.originals, arrays.word_hashes, k, gram, n_words)
+    anchors = shared_anchors(corpus.originals, partial(arrays.word_hashes, bits=hash_bits), k, gram, n_words)
     anchors = workspace.store("anchors", anchors.drop("key"))
-    occurrences = workspace.store("occurrences", edge_occurrences(corpus.originals, anchors, k, gram))
+    occurrences = workspace.store("occurrences", edge_occurrences(corpus.originals, anchors, k, gram, hash_bits))
     edges = workspace.store("edges", repeated_edges(occurrences))
-    paths = workspace.store("unitigs", _spelled(unitigs(edges, k), corpus.originals))
-    workspace.discard("anchors", "edges", "originals")
+    paths = workspace.store("unitigs", unitigs(edges, k).select("edge", "multiplicity", "n_words"))
+    workspace.discard("anchors", "edges")
 
     place = F.struct("doc_id", "position")
     met = salted_join(occurrences.drop("follower"), paths, "edge", weight="multiplicity", spread=place)
-    later = met.where("doc_id != source_doc OR position != source_position")
-    span = F.struct("position", "n_words", "spelling")
-    spans = workspace.store("spans", later.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+    met = workspace.store("met", met.drop("multiplicity"))
     workspace.discard("occurrences", "unitigs")
+    repeats, span = _verified_repeats(met, corpus.originals, k, workspace), F.struct("position", "n_words")
+    spans = workspace.store("spans", repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+    workspace.discard("originals", "met", "spelled", "sources", "windows")
     return _cut(corpus.with_findings(spans), k)

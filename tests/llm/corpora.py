@@ -14,6 +14,8 @@ Doc = tuple[int | None, str | None]
 # Names that the operators use for columns of their own.
 CLASHING = "key digest checksum words blob language is_copy spans findings kept block start n_words row_id toxicity"
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "a b c d", "é ü 😀 \x00 中文", "x" * 5000]
+# Two words that every polynomial hash modulo 2^64 takes for the same.
+COLLIDING_WORDS = ["".join(letters[n.bit_count() % 2] for n in range(1024)) for letters in ("ab", "ba")]
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:

@@ -17,7 +17,7 @@ from aneroid.llm import arrays, queries, substring_dedup, suffix_dedup
 from aneroid.llm.repeats import minimizers, shared_anchors
 from aneroid.session import setting
 from tests.comparison import assert_same_table
-from tests.llm.corpora import documents, edited, in_order, odd_documents, prose
+from tests.llm.corpora import COLLIDING_WORDS, documents, edited, in_order, odd_documents, prose
 
 
 def _corpus() -> list[tuple]:
@@ -50,15 +50,15 @@ def _words(text: str) -> tuple[bytes, ...]:
     return tuple(text.encode().split())
 
 
-@pytest.mark.parametrize("k", [20, 3])
-def test_repeated_words_equal_brute_force(spark, k):
-    rows = _corpus()
+@pytest.mark.parametrize(("k", "hash_bits"), [(20, 64), (3, 64), (20, 1)])
+def test_repeated_words_equal_brute_force(spark, k, hash_bits):
+    rows = _corpus() + [(600 + n, f"{COLLIDING_WORDS[n > 0]} {prose(6, 19)}") for n in range(3)]
     removed, expected = _removed(rows, _words, k, True), []
     for doc_id, text in rows:
         words = _words(text or "")
         gone = removed.get(doc_id, [False] * len(words))
         expected.append((doc_id, len(words), sum(gone), tuple(w for w, g in zip(words, gone) if not g)))
-    result = substring_dedup.remove_repeated_words(documents(spark, rows), k).collect()
+    result = substring_dedup.remove_repeated_words(documents(spark, rows), k, hash_bits).collect()
     assert in_order((*row[:3], _words(row.text)) for row in result) == in_order(expected)
     assert {row.text for row in result if row.doc_id == -5} == {dict(rows)[-5]}
 
