@@ -5,10 +5,11 @@ lists of the retained values show which sketches overlap, the sketch of their un
 similarity, and the exact Jaccard similarity of the shingles decides every link.
 
 Only the groups are wanted, so a pair is never looked at once both are in one group. Each document
-first tries the list head that it overlaps most, then its best partner in another group for as long
-as that pays, and only what is still apart after that is compared exhaustively, in blocks. A link is
-missed only if its estimate falls five standard errors short: about once in a million pairs that sit
-on the threshold, and far more rarely above it.
+first tries the list head that it overlaps most. Sketches cannot tell pages that merely share a long
+template from near copies, so the documents that are still in doubt then pass an exact prefix filter
+on their full sets. Those left try their best partner in another group for as long as that pays, and
+only what is still apart after that is compared exhaustively, in blocks. A link is missed only if its
+estimate falls five standard errors short: about once in a million pairs that sit on the threshold.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aneroid.llm import arrays
@@ -45,6 +46,7 @@ class Likeness:
     words: int = 5
     percent: int = 75
     sketch_size: int = 128
+    word_hash_bits: int = 64
 
     @property
     def threshold(self) -> float:
@@ -55,6 +57,10 @@ class Likeness:
         """How far below the threshold a link's estimate from ``sampled`` values might fall."""
         return _STANDARD_ERRORS * (self.threshold * (1 - self.threshold) / sampled) ** 0.5
 
+    def is_enough(self, shared, size, other_size):
+        """Whether sets of these sizes are linked if they share that many shingles."""
+        return (100 + self.percent) * shared >= self.percent * (size + other_size)
+
     def shingles(self, text: str) -> frozenset[tuple[bytes, ...]]:
         """The text's distinct shingles; with too few words, all of them as one."""
         words = text.encode().lower().split()
@@ -67,31 +73,43 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text_of()).alias("checksum"), text_of().alias("text"))
 
 
+def _hashed_sets(texts: pa.Array, likeness: Likeness) -> Iterator[tuple[np.ndarray, int]]:
+    """For each text: its distinct shingle hashes in ascending order, and how many it has with repeats."""
+    for part in arrays.text_slices(texts):
+        words = arrays.word_hashes(pc.ascii_lower(texts[part]), likeness.word_hash_bits)
+        firsts, n_words = words.bounds[:-1], np.diff(words.bounds)
+        hashes = arrays.gram_hashes(words.values, likeness.words)
+        short = (n_words > 0) & (n_words < likeness.words)
+        if short.any():
+            starts = firsts[short]
+            hashes[starts] = arrays.span_hashes(words.values, starts, starts + n_words[short])
+        for first, count in zip(firsts, np.maximum(n_words - likeness.words + 1, short)):
+            values = np.sort(hashes[first : first + count].view(np.int64))
+            yield values[arrays.run_starts(values)], count
+
+
 def sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's ``n_shingles``, a ``digest`` of its whole set, and its ascending ``sketch``."""
+    """Each row's exact ``n_shingles``, a ``digest`` of its lower-cased text and its ascending ``sketch``.
+
+    ``n_merged`` of its shingles have the same hash as another of them.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches):
-            words = arrays.word_hashes(pc.ascii_lower(batch["text"]))
-            firsts, n_words = words.bounds[:-1], np.diff(words.bounds)
-            hashes = arrays.gram_hashes(words.values, likeness.words)
-            short = (n_words > 0) & (n_words < likeness.words)
-            if short.any():
-                starts = firsts[short]
-                hashes[starts] = arrays.span_hashes(words.values, starts, starts + n_words[short])
-            counts = np.maximum(n_words - likeness.words + 1, short)
-            ordered = (np.sort(hashes[at : at + n].view(np.int64)) for at, n in zip(firsts, counts))
-            sets = [values[arrays.run_starts(values)] for values in ordered]
+            texts, (sets, counts) = batch["text"].to_pylist(), zip(*_hashed_sets(batch["text"], likeness))
+            # Different hashes prove different shingles. Where two are equal, the words must tell.
+            sizes = [n if len(s) == n else len(likeness.shingles(text)) for s, n, text in zip(sets, counts, texts)]
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in _VERSION},
-                    "n_shingles": np.fromiter(map(len, sets), np.int64),
-                    "digest": [hashlib.blake2b(values, digest_size=16).digest() for values in sets],
+                    "n_shingles": np.array(sizes, np.int64),
+                    "n_merged": np.array(sizes, np.int64) - list(map(len, sets)),
+                    "digest": [hashlib.blake2b(text.encode().lower(), digest_size=20).digest() for text in texts],
                     "sketch": pa.array([s[: likeness.sketch_size] for s in sets], pa.list_(pa.int64())),
                 }
             )
 
-    schema = "doc_id BIGINT, checksum BIGINT, n_shingles BIGINT, digest BINARY, sketch ARRAY<BIGINT>"
+    schema = "doc_id BIGINT, checksum BIGINT, n_shingles BIGINT, n_merged BIGINT, digest BINARY, sketch ARRAY<BIGINT>"
     return _texts(docs).mapInArrow(sketch, schema)
 
 
@@ -188,8 +206,7 @@ def _confirmed(pairs: DataFrame, contenders: DataFrame, likeness: Likeness) -> D
             for row, pair in enumerate(zip(batch["src_doc"], batch["dst_doc"])):
                 if estimated or is_plausible(pair):
                     a, b = (shingles(doc["text"].as_py()) for doc in pair)
-                    shared = len(a & b)
-                    linked[row] = 100 * shared >= likeness.percent * (len(a) + len(b) - shared)
+                    linked[row] = likeness.is_enough(len(a & b), len(a), len(b))
             yield batch.select(["src", "dst"]).filter(linked)
 
     rows = pairs.select("src", "dst")
@@ -201,50 +218,122 @@ def _confirmed(pairs: DataFrame, contenders: DataFrame, likeness: Likeness) -> D
     return rows.mapInArrow(confirm, "src BIGINT, dst BIGINT")
 
 
-def _circles(contenders: DataFrame, groups: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """``(hub, doc_id, group)``: the members of the lists that still span several groups.
+def _with_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = docs.join(groups, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn("group", F.nvl("component", "doc_id")).drop("node", "component")
+
+
+def _in_doubt(contenders: DataFrame, groups: DataFrame, workspace: Workspace) -> DataFrame:
+    """The contenders that share one of their sketch's rarest values with another group."""
+    members = _with_groups(contenders, groups).select("doc_id", "group", F.explode("rarest").alias("key"))
+    lists = members.groupBy("key").agg(F.count("*").alias("size"), (F.min("group") < F.max("group")).alias("spans"))
+    spanning = workspace.store("spanning", lists.where("spans"))
+    doubted = salted_join(members, spanning, "key", weight="size", spread=F.col("doc_id"))
+    docs = contenders.select("doc_id", "n_shingles", "n_merged", "text")
+    return workspace.store("doubted", docs.join(doubted.select("doc_id").distinct(), "doc_id"))
+
+
+def _prefixes(docs: DataFrame, likeness: Likeness, workspace: Workspace) -> DataFrame:
+    """Each document's ``prefix``: its rarest shingles, of which every link must share one.
+
+    Shingles that no other document has are rarest of all, and are left out. ``reach`` is how many
+    the document has besides those.
+    """
+
+    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[Sightings]:
+        for batch in arrays.sliced(batches):
+            sets = [values for values, _ in _hashed_sets(batch["text"], likeness)]
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
+            yield Sightings(np.concatenate(sets), doc_ids, np.zeros_like(doc_ids))
+
+    n_shingles = docs.agg(F.sum("n_shingles")).first()[0] or 0
+    postings = repeated_sightings(docs.select("doc_id", "text"), sight, n_shingles).drop("position")
+    postings = workspace.store("shingles", postings)
+    lists = workspace.store("frequencies", postings.groupBy("key").agg(F.count("*").alias("size")))
+    by_doc = salted_join(postings, lists, "key", weight="size", spread=F.col("doc_id")).groupBy("doc_id")
+    shared = by_doc.agg(F.sort_array(F.collect_list(F.struct("size", "key")))["key"].alias("keys"))
+    reach = F.size("keys") + F.col("n_merged")
+    length = (reach - F.ceil(F.col("n_shingles") * likeness.percent / 100) + 1).cast("int")
+    hopeful = shared.join(docs.drop("text"), "doc_id").where(length > 0)
+    prefixes = hopeful.select("doc_id", "n_shingles", reach.alias("reach"), F.slice("keys", 1, length).alias("prefix"))
+    prefixes = workspace.store("prefixes", prefixes)
+    workspace.discard("shingles", "frequencies")
+    return prefixes
+
+
+def _circles(prefixes: DataFrame, groups: DataFrame, likeness: Likeness, workspace: Workspace, name: str) -> DataFrame:
+    """``(hub, doc_id, group)``: the members of the prefix lists that could still join two groups.
+
+    Two sets whose rarest common shingle is a list's share at most what either has from there on.
+    For the smaller that must be enough with a set of its own size, and for the larger with the
+    smallest such set. Pages that have only a template in common fail this.
 
     A list's *hub* is its largest group. The lists of one hub are merged into a *circle*, because
     similar documents share most of their lists and should be compared once, not once per list.
     """
-    members = contenders.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.nvl("component", "doc_id").alias("group"), F.explode("rarest").alias("key")
+    members = _with_groups(prefixes, groups).select("*", F.posexplode("prefix").alias("rank", "key")).drop("prefix")
+    onward, size = F.col("reach") - F.col("rank"), F.col("n_shingles")
+    by_group = members.groupBy("key", "group").agg(
+        F.count("*").alias("count"), F.min(F.when(likeness.is_enough(onward, size, size), size)).alias("smallest")
     )
-    lists = members.groupBy("key", "group").count().groupBy("key").agg(
-        F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("largest")
+    lists = by_group.groupBy("key").agg(
+        F.sum("count").alias("size"),
+        F.max(F.struct("count", "group")).alias("largest"),
+        F.min("smallest").alias("smallest"),
     )
-    spanning = lists.where("size > largest.count").selectExpr("key", "size", "largest.group hub")
-    spanning = workspace.store(f"{name}_lists", spanning)
+    spanning = lists.where("size > largest.count AND smallest IS NOT NULL")
+    spanning = workspace.store(f"{name}_lists", spanning.selectExpr("key", "size", "smallest", "largest.group hub"))
     joined = salted_join(members, spanning, "key", weight="size", spread=F.col("doc_id"))
-    return workspace.store(f"{name}_circles", joined.select("hub", "doc_id", "group").distinct())
+    hopeful = joined.where(likeness.is_enough(onward, size, F.col("smallest")))
+    return workspace.store(f"{name}_circles", hopeful.select("hub", "doc_id", "group").distinct())
 
 
-def _tile_pairs(tile: pa.Table, likeness: Likeness, best_only: bool) -> pa.Table:
-    """The plausible pairs of different groups between a tile's two blocks."""
-    doc_id, group, sizes, block, sketch = (
-        tile[name].to_numpy() for name in ("doc_id", "group", "n_shingles", "block", "sketch")
-    )
+def _tile_estimates(tile: pa.Table, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks, and the estimates between them; -1 within a group too."""
+    group, sizes, block, sketch = (tile[name].to_numpy() for name in ("group", "n_shingles", "block", "sketch"))
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     estimate = np.full((len(left), len(right)), -1.0)
     if estimate.size:
-        both = np.append(left, right)
-        estimate = union_estimates(sketch[left], sketch[right], sizes[both], likeness)
+        estimate = union_estimates(sketch[left], sketch[right], sizes[np.append(left, right)], likeness)
         estimate[group[left, None] == group[right]] = -1
+    return left, right, estimate
+
+
+def _best_in_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
+    """Each document's most promising partner in the tile's other block."""
+    (left, right, estimate), doc_id = _tile_estimates(tile, likeness), tile["doc_id"].to_numpy()
     i, j = np.nonzero(estimate >= 0)
-    if best_only and len(i):
+    if len(i):
         best = (j == estimate.argmax(axis=1)[i]) | (i == estimate.argmax(axis=0)[j])
         i, j = i[best], j[best]
     a, b = doc_id[left[i]], doc_id[right[j]]
     return pa.table({"src": np.minimum(a, b), "dst": np.maximum(a, b), "estimate": estimate[i, j]})
 
 
-def _pairs_across_groups(
-    circles: DataFrame, contenders: DataFrame, likeness: Likeness, best_only: bool
-) -> DataFrame:
-    """The plausible pairs that share a circle but no group; or just each document's best one.
-
-    A circle is cut into blocks, and each task compares two blocks. The hub's own members fill
-    blocks of their own, which never meet each other. A small circle is a single block.
+def _links_in_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
+    """Confirmed links that join all the groups which can be joined within the tile."""
+    left, right, estimate = _tile_estimates(tile, likeness)
+    doc_id, group, sizes = (tile[name].to_numpy().copy() for name in ("doc_id", "group", "n_shingles"))
+    texts, links = tile["text"], []
+    hashes = cache(lambda row: next(_hashed_sets(texts[row : row + 1].combine_chunks(), likeness))[0])
+    shingles = lru_cache(maxsize=4)(lambda row: likeness.shingles(texts[row].as_py()))
+    i, j = np.nonzero(estimate >= 0)
+    for a, b in zip(left[i].tolist(), right[j].tolist()):
+        if group[a] == group[b]:
+            continue
+        at_most = len(np.intersect1d(hashes(a), hashes(b), assume_unique=True)) + sizes[a] - len(hashes(a))
+        is_enough = partial(likeness.is_enough, size=sizes[a], other_size=sizes[b])
+        if is_enough(at_most) and is_enough(len(shingles(a) & shingles(b))):
+            group[group == group[b]] = group[a]
+            links.append((doc_id[a], doc_id[b]))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
+
+
+def _tiles(circles: DataFrame, docs: DataFrame) -> GroupedData:
+    """The ``docs`` of each circle, cut into blocks and grouped by the pairs of blocks to compare.
+
+    The hub's own members fill blocks of their own, which never meet each other. A small circle is
+    a single block.
     """
     in_hub, spread = F.col("group") == F.col("hub"), F.xxhash64("doc_id")
     sizes = circles.groupBy("hub").agg(
@@ -255,44 +344,50 @@ def _pairs_across_groups(
     small, n_inner, n_outer = F.col("size") <= BLOCK_SIZE, F.col("n_inner"), F.col("n_outer")
     block = F.when(small, 0).when(in_hub, n_outer + F.pmod(spread, n_inner))
     n_met = F.when(small, 1).when(in_hub, n_outer).otherwise(n_outer + n_inner)
-    tiles = (
-        salted_join(circles, sizes, "hub", weight="size", spread=F.col("doc_id"))
-        .join(contenders.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    return (
+        salted_join(circles, sizes.where(n_outer > 0), "hub", weight="size", spread=F.col("doc_id"))
+        .join(docs, "doc_id")
         .withColumn("block", block.otherwise(F.pmod(spread, n_outer)))
         .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), n_met - 1)))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .select("hub", "low", "high", "block", "doc_id", "group", "n_shingles", "sketch")
-    )
-    pairs = tiles.groupBy("hub", "low", "high").applyInArrow(
-        lambda tile: _tile_pairs(tile, likeness, best_only),
-        "src BIGINT, dst BIGINT, estimate DOUBLE",
+        .select("hub", "low", "high", "block", "group", *docs.columns)
+        .groupBy("hub", "low", "high")
     )
-    if best_only:
-        ends = pairs.withColumn("end", F.explode(F.array("src", "dst"))).groupBy("end")
-        pairs = ends.agg(F.max(F.struct("estimate", "src", "dst")).alias("best")).select("best.*")
-    return pairs.distinct()
+
+
+def _best_partners(circles: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each document, the plausible pair with the highest estimate that shares a circle but no group."""
+    tiles = _tiles(circles, contenders.select("doc_id", "n_shingles", "sketch"))
+    pairs = tiles.applyInArrow(lambda tile: _best_in_tile(tile, likeness), "src BIGINT, dst BIGINT, estimate DOUBLE")
+    ends = pairs.withColumn("end", F.explode(F.array("src", "dst"))).groupBy("end")
+    return ends.agg(F.max(F.struct("estimate", "src", "dst")).alias("best")).select("best.*").distinct()
 
 
 def _linked_groups(contenders: DataFrame, likeness: Likeness, workspace: Workspace) -> DataFrame:
     """``(node, component)`` for the contenders that are linked to some other."""
     heads = contenders.dropna(subset="head").selectExpr("head AS src", "doc_id AS dst")
     links = workspace.store("links", _confirmed(heads, contenders, likeness))
-    groups, circles, best_only = connected_components(links), None, True
+    groups, best_only = connected_components(links), True
+    prefixes = _prefixes(_in_doubt(contenders, groups, workspace), likeness, workspace)
+    workspace.discard("doubted")
     for step in itertools.count():
-        if circles is None:
-            circles = _circles(contenders, groups, workspace, f"step_{step}")
-        pairs = _pairs_across_groups(circles, contenders, likeness, best_only)
-        pairs = workspace.store(f"step_{step}_pairs", pairs)
+        circles = _circles(prefixes, groups, likeness, workspace, f"step_{step}")
+        largest = circles.where("group != hub").groupBy("hub").count().agg(F.max("count")).first()[0]
+        if not largest:
+            return groups
+        # Once each circle's outsiders fit one block, comparing them with all takes only linear work.
+        if not best_only or largest <= BLOCK_SIZE:
+            tiles = _tiles(circles, contenders.select("doc_id", "n_shingles", "sketch", "text"))
+            last = tiles.applyInArrow(lambda tile: _links_in_tile(tile, likeness), "src BIGINT, dst BIGINT")
+            last = workspace.store("last_links", last)
+            return groups if last.isEmpty() else connected_components(links.union(last))
+        pairs = workspace.store(f"step_{step}_pairs", _best_partners(circles, contenders, likeness))
         if not (n_pairs := pairs.count()):
             return groups
         found = workspace.store(f"step_{step}_links", _confirmed(pairs, contenders, likeness))
-        if n_found := found.count():
-            links = links.union(found)
-            groups, circles = connected_components(links), None
-        if not best_only:
-            return groups
+        links = links.union(found)
         # While most best partners prove right, large groups may be left that one link would join.
-        best_only = n_found >= max(BLOCK_SIZE, n_pairs / 2)
+        groups, best_only = connected_components(links), found.count() >= max(BLOCK_SIZE, n_pairs / 2)
 
 
 def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -303,13 +398,14 @@ def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
     A null or blank text has no shingles and no links. Repeated rows are one document and get the
     same result. If different texts share an id, one of them makes its links. A row without an id
-    has a null component and is kept. An empty table gives no rows.
+    has a null component and is kept. A very long text is compared whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     workspace = Workspace(docs.sparkSession, "near_copies")
     sketched = workspace.store("sketches", sketches(docs, likeness))
     owners = sketched.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id")
     owners = owners.agg(F.min(F.struct("digest", "checksum")).alias("set")).select("doc_id", "set.*")
-    # Documents with equal sets are represented by the first of them.
+    # Documents with equal texts are represented by the first of them.
     first = F.min(F.struct(*_VERSION)).alias("first")
     classes = owners.groupBy("digest").agg(first, F.count("*").alias("n"))
     classes = workspace.store("classes", classes.select("digest", "first.*", "n"))
@@ -318,6 +414,7 @@ def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     contenders = _contenders(docs, distinct_sets, likeness, workspace)
     workspace.discard("distinct_sets")
     groups = _linked_groups(contenders, likeness, workspace)
+    workspace.discard("contenders")
 
     sizes = groups.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     least = salted_join(groups, sizes, "component", weight="size", spread=F.col("node"))

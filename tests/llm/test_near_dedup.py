@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from aneroid.llm import near_dedup, queries
-from tests.llm.corpora import documents, edited, in_order, odd_documents, prose
+from tests.llm.corpora import COLLIDING_WORDS, documents, edited, in_order, odd_documents, prose
 
 
 def _shingles(text: str | None) -> set[str]:
@@ -35,14 +35,15 @@ def _corpus() -> list[tuple]:
     rows += [(500, prose(5, 8)), (501, prose(5, 7)), (502, prose(6, 404)), (503, prose(6, 304))]
     rows += [(504, prose(7, 404)), (505, prose(7, 303)), (506, "É b"), (507, "é B"), (508, "é  b")]
     rows += [(600, prose(8, 40_000)), (-600, edited(prose(8, 40_000), 1, 500))]
+    rows += [(700 + n, text) for n, text in enumerate([*COLLIDING_WORDS, *map(prose, range(40), [1] * 40)])]
     return rows + odd_documents() + [(70, base), (None, base)]
 
 
-@pytest.mark.parametrize("block_size", [near_dedup.BLOCK_SIZE, 8])
-def test_groups_equal_brute_force(spark, monkeypatch, block_size):
+@pytest.mark.parametrize(("block_size", "hash_bits"), [(near_dedup.BLOCK_SIZE, 64), (8, 64), (8, 4)])
+def test_groups_equal_brute_force(spark, monkeypatch, block_size, hash_bits):
     monkeypatch.setattr(near_dedup, "BLOCK_SIZE", block_size)
     rows = _corpus()
-    result = near_dedup.near_copies(documents(spark, rows)).collect()
+    result = near_dedup.near_copies(documents(spark, rows), near_dedup.Likeness(word_hash_bits=hash_bits)).collect()
     assert in_order(result) == in_order(_brute_force(rows))
 
 
@@ -65,6 +66,22 @@ def test_a_large_group_needs_few_comparisons_for_each_member(spark, monkeypatch,
     assert sum(compared) < (700 if has_centre else 3000)
 
 
+def test_pages_of_one_template_are_not_compared_and_links_on_the_threshold_are_found(spark, monkeypatch):
+    compared, confirm, tile = [], near_dedup._confirmed, near_dedup._tiles
+
+    def counted(step, id_column: str):
+        return lambda rows, *rest: compared.append(rows.where(f"{id_column} >= 0").count()) or step(rows, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted(confirm, "dst"))
+    monkeypatch.setattr(near_dedup, "_tiles", counted(tile, "doc_id"))
+    # Any two pages have a similarity of 0.70, and each pair of the other documents one of just 0.75.
+    pages = [(n, f"{prose(0, 244)} {prose(1 + n, 51)}") for n in range(1200)]
+    pairs = [(-1 - n, prose(5000 + n // 2, 404 if n % 2 else 304)) for n in range(1000)]
+    result = near_dedup.near_copies(documents(spark, pages + pairs)).collect()
+    assert {row.doc_id for row in result if row.kept} == {*range(1200), *range(-1000, 0, 2)}
+    assert sum(compared) < 1200
+
+
 def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     rows = list(map(tuple, queries.read(spark, sample_dir).select("doc_id", "text").collect()))
     assert in_order(queries.near_copy_groups(spark, sample_dir).collect()) == in_order(_brute_force(rows))
