@@ -3,11 +3,12 @@
 Each language is a distribution over hashed byte n-grams. A document is a mixture: every short
 segment of it is written in one language. Expectation-maximisation estimates the proportions, and
 a language joins the document's set only if it raises the likelihood by more than a penalty.
+Segments that no language explains better than random n-grams would are *foreign*, and lower the score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,22 +19,28 @@ from pyspark.sql import functions as F
 
 from aneroid.llm.arrays import Sequences, ranges, sliced, text_slices, utf8_bytes
 from aneroid.llm.columns import text_of
-from aneroid.session import ship_package
+from aneroid.llm.staging import Workspace
+from aneroid.session import materialize, ship_package
 
 UNDETERMINED = "und"
 ORDERS = (2, 4)
 BUCKET_BITS = 16
-MAX_LANGUAGES = 256
+# A language's table takes half a megabyte, and this many are broadcast at a time.
+LANGUAGES_PER_BLOCK = 128
 SEGMENT_BYTES = 32
 PENALTY = 4.0
 # The share of each language's probability that is spread evenly over all buckets.
 _SMOOTHING = 0.001
+_N_BUCKETS = 1 << BUCKET_BITS
+_DOCUMENTS_SLOT = len(ORDERS) * _N_BUCKETS
 _EM_STEPS = 12
 # Overlapping n-grams count each byte several times, which this undoes.
 _TEMPER = 1 / max(ORDERS)
 _LEAST_LIKELIHOOD = 1e-9
+_IMPOSSIBLE = -1e9
 _SPACE = ord(" ")
 _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
+_SHORTLIST = "ARRAY<ARRAY<DOUBLE>>"
 _VERDICT = "lang STRING, score DOUBLE, proportions MAP<STRING, DOUBLE>"
 
 
@@ -66,11 +73,13 @@ def _gram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The log probabilities of each language, and of each n-gram bucket by order and language."""
+class _Block:
+    """The log probability of each n-gram bucket, by order, in the languages with these ``numbers``."""
 
     languages: tuple[str, ...]
     log_prior: np.ndarray
+    floors: np.ndarray
+    numbers: np.ndarray
     log_grams: np.ndarray
 
     def segments(self, texts: pa.Array) -> tuple[Sequences, np.ndarray]:
@@ -78,7 +87,7 @@ class LanguageModel:
         buckets, bounds = _gram_buckets(texts)
         counts = -(-np.diff(bounds) // SEGMENT_BYTES)
         starts = np.repeat(bounds[:-1], counts) + SEGMENT_BYTES * ranges(counts * 0, counts)
-        scores = np.zeros((len(starts), len(self.languages)))
+        scores = np.zeros((len(starts), len(self.numbers)))
         for tables, bucket in zip(self.log_grams, buckets):
             bucket = bucket.astype(np.intp)
             for language, table in enumerate(tables):
@@ -87,14 +96,41 @@ class LanguageModel:
         return Sequences(scores * _TEMPER, np.append(0, np.cumsum(counts))), sizes
 
 
-def fit(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams of every row that has a ``lang`` and a ``text`` with a letter.
+@dataclass(frozen=True)
+class LanguageModel:
+    """The languages by name, their log probabilities, and the stored ``counts`` of their n-grams.
 
-    The model takes half a megabyte per language; more than ``MAX_LANGUAGES`` are refused.
+    A segment is foreign to a language if its log likelihood per byte is below the language's floor.
     """
-    ship_package(labelled.sparkSession)
-    n_buckets = 1 << BUCKET_BITS
-    documents_slot = len(ORDERS) * n_buckets
+
+    languages: tuple[str, ...]
+    log_prior: np.ndarray
+    floors: np.ndarray
+    counts: DataFrame
+
+    def block(self, first: int) -> _Block:
+        """The tables of the ``LANGUAGES_PER_BLOCK`` languages from that number on."""
+        names = self.languages[first : first + LANGUAGES_PER_BLOCK]
+        own = self.counts.where(F.col("lang").isin(*names)).groupBy("lang")
+        table = own.agg(F.collect_list(F.struct("slot", "n")).alias("counts")).toArrow()
+        counts = np.zeros((len(names), _DOCUMENTS_SLOT + 1))
+        for name, slots in zip(table["lang"].to_pylist(), table["counts"]):
+            counts[names.index(name), slots.values.field("slot").to_numpy()] = slots.values.field("n").to_numpy()
+        grams = counts[:, :-1].reshape(len(names), len(ORDERS), _N_BUCKETS).swapaxes(0, 1)
+        # Smoothing in proportion to a language's size keeps unseen n-grams neutral between languages.
+        shares = grams / grams.sum(axis=2, keepdims=True) + _SMOOTHING / _N_BUCKETS
+        log_grams = np.ascontiguousarray(np.log(shares), np.float32)
+        return _Block(self.languages, self.log_prior, self.floors, first + np.arange(len(names)), log_grams)
+
+
+def fit(labelled: DataFrame) -> LanguageModel:
+    """Count the n-grams of every row that has a ``lang`` and a ``text`` with a letter."""
+
+    def emptied(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
+            slots = np.flatnonzero(counts)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(slots)), "slot": slots, "n": counts[slots]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -102,34 +138,26 @@ def fit(labelled: DataFrame) -> LanguageModel:
             batch = batch.filter(_has_letter(batch["text"]))
             for lang in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                counts = [np.bincount(b, minlength=n_buckets) for b in _gram_buckets(texts)[0]]
+                counts = [np.bincount(b, minlength=_N_BUCKETS) for b in _gram_buckets(texts)[0]]
                 totals[lang] = totals.get(lang, 0) + np.concatenate([*counts, [len(texts)]])
-                _check_language_count(len(totals))
-        for lang, counts in totals.items():
-            slots = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(slots)), "slot": slots, "n": counts[slots]})
+                if len(totals) == LANGUAGES_PER_BLOCK:
+                    yield from emptied(totals)
+        yield from emptied(totals)
 
+    workspace = Workspace(labelled.sparkSession, "languages")
     known = labelled.where(F.col("lang").isNotNull()).select("lang", text_of().alias("text"))
     counted = known.mapInArrow(count, "lang STRING, slot BIGINT, n BIGINT")
-    summed = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n"))
-    rows = summed.groupBy("lang").agg(F.collect_list(F.struct("slot", "n")).alias("counts"))
-    table = rows.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    _check_language_count(len(table))
+    counts = workspace.store("counts", counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")))
 
-    counts = np.zeros((len(table), documents_slot + 1))
-    for row, slots in zip(counts, table["counts"]):
-        row[slots.values.field("slot").to_numpy()] = slots.values.field("n").to_numpy()
-    grams = counts[:, :-1].reshape(len(table), len(ORDERS), n_buckets).swapaxes(0, 1)
-    # Smoothing in proportion to a language's size keeps unseen n-grams neutral between languages.
-    shares = grams / grams.sum(axis=2, keepdims=True) + _SMOOTHING / n_buckets
-    log_prior = np.log(counts[:, -1] / max(counts[:, -1].sum(), 1))
-    log_grams = np.ascontiguousarray(np.log(shares), np.float32)
-    return LanguageModel(tuple(table["lang"].to_pylist()), log_prior, log_grams)
-
-
-def _check_language_count(count: int) -> None:
-    if count > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    # Random n-grams are spread evenly. But a language learned from little text will often meet
+    # n-grams that are new to it, about as often as it met single ones, so its floor lies lower.
+    kinds = counts.groupBy("lang", F.expr(f"slot div {_N_BUCKETS}").alias("kind"))
+    summary = sorted(kinds.agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect())
+    totals, singles = np.array([row[2:] for row in summary], float).reshape(-1, len(ORDERS) + 1, 2).T
+    novelty = np.maximum(singles[:-1] / totals[:-1] / _SMOOTHING, 1)
+    floors = -_TEMPER * np.log(_N_BUCKETS * novelty).sum(axis=0)
+    languages = tuple(dict.fromkeys(row.lang for row in summary))
+    return LanguageModel(languages, np.log(totals[-1] / max(totals[-1].sum(), 1)), floors, counts)
 
 
 def _expectation_maximisation(
@@ -146,18 +174,18 @@ def _expectation_maximisation(
     return shares, np.add.reduceat(np.log(mixed), firsts)
 
 
-def _mixtures(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _mixtures(segments: Sequences, sizes: np.ndarray, log_prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's proportions by language, and how sure its leading language is."""
-    (scores, bounds), sizes = model.segments(texts)
+    scores, bounds = segments
     firsts, counts = bounds[:-1], np.diff(bounds)
     likelihood = np.exp(scores - scores.max(axis=1, keepdims=True)) + _LEAST_LIKELIHOOD
     alone = np.add.reduceat(np.log(likelihood), firsts)
-    shares = np.eye(len(model.languages))[(alone + model.log_prior).argmax(axis=1)]
+    shares = np.eye(scores.shape[1])[(alone + log_prior).argmax(axis=1)]
     fitted, penalty = (alone * shares).sum(axis=1), PENALTY * (1 + np.log(counts))
 
     # No mixture can score above 0, so only documents further below it than the penalty can gain.
     growing = np.flatnonzero(-fitted > penalty)
-    for _ in range(len(model.languages) - 1):
+    for _ in range(scores.shape[1] - 1):
         if not len(growing):
             break
         own = ranges(firsts[growing], counts[growing])
@@ -174,41 +202,82 @@ def _mixtures(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.nda
     leader = shares.argmax(axis=1)
     joint = likelihood * np.repeat(shares, counts, axis=0)
     led = joint[np.arange(len(joint)), np.repeat(leader, counts)] / joint.sum(axis=1)
-    evidence = np.add.reduceat(scores * led[:, None], firsts) + model.log_prior
+    evidence = np.add.reduceat(scores * led[:, None], firsts) + log_prior
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     return shares, odds[np.arange(len(odds)), leader] / odds.sum(axis=1)
 
 
-def _verdicts(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    known = _has_letter(texts) & bool(model.languages)
-    shares, certainty = np.zeros((len(texts), len(model.languages) + 1)), np.zeros(len(texts))
+def _contest(block: _Block, texts: pa.Array, shortlists: pa.Array) -> tuple[np.ndarray, Sequences, np.ndarray]:
+    """For each text, the numbers of its shortlisted and the block's languages; and its segments in those."""
+    (scores, bounds), sizes = block.segments(texts)
+    width = pc.max(pc.list_value_length(shortlists)).as_py() or 0
+    numbers, carried = np.zeros((len(texts), width), int), np.full((len(scores), width), _IMPOSSIBLE)
+    for row, shortlist in enumerate(shortlists.to_numpy(zero_copy_only=False) if width else ()):
+        listed = np.stack(shortlist, axis=1)
+        numbers[row, : len(shortlist)], carried[bounds[row] : bounds[row + 1], : len(shortlist)] = listed[0], listed[1:]
+    numbers = np.hstack([numbers, np.tile(block.numbers, (len(texts), 1))])
+    return numbers, Sequences(np.hstack([carried, scores]), bounds), sizes
+
+
+def _shortlists(block: _Block, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """Each text's languages so far and their best rival, each as its number and its segments' scores."""
+    known, shortlists = _has_letter(texts), [[] for _ in texts]
     if known.any():
-        shares[known, :-1], certainty[known] = _mixtures(model, texts.filter(known))
-    names = pa.array([*model.languages, UNDETERMINED])
+        numbers, segments, sizes = _contest(block, texts.filter(known), earlier.filter(known))
+        stays = _mixtures(segments, sizes, block.log_prior[numbers])[0] > 0
+        rivals = np.where(stays, -np.inf, np.add.reduceat(segments.values, segments.bounds[:-1])).argmax(axis=1)
+        stays[np.arange(len(stays)), rivals] = True
+        for n, (row, scores) in enumerate(zip(np.flatnonzero(known), np.split(segments.values, segments.bounds[1:-1]))):
+            shortlists[row] = list(np.vstack([numbers[n], scores]).T[stays[n]])
+    return pa.array(shortlists, pa.list_(pa.list_(pa.float64())))
+
+
+def _verdicts(block: _Block, texts: pa.Array, shortlists: pa.Array) -> pa.Array:
+    known, names = _has_letter(texts) & bool(block.languages), pa.array([*block.languages, UNDETERMINED])
+    leader, score = np.full(len(texts), len(block.languages)), np.zeros(len(texts))
+    numbers, shares = np.zeros((0, 0), int), np.zeros((0, 0))
+    if known.any():
+        numbers, segments, sizes = _contest(block, texts.filter(known), shortlists.filter(known))
+        (scores, bounds), (shares, certainty) = segments, _mixtures(segments, sizes, block.log_prior[numbers])
+        floors = np.repeat(block.floors[numbers], np.diff(bounds), axis=0) * sizes[:, None]
+        familiar, whole = np.add.reduceat([sizes * (scores > floors).any(axis=1), sizes], bounds[:-1], axis=1)
+        leader[known] = numbers[np.arange(len(numbers)), shares.argmax(axis=1)]
+        score[known] = np.clip(shares.max(axis=1) * certainty * familiar / whole, 0, 1)
     rows, present = np.nonzero(shares)
-    offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-    columns = {
-        "lang": names.take(np.where(known, shares.argmax(axis=1), len(model.languages))),
-        "score": pa.array(np.clip(shares.max(axis=1) * certainty, 0, 1)),
-        "proportions": pa.MapArray.from_arrays(offsets, names.take(present), shares[rows, present]),
-    }
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    offsets = np.searchsorted(np.flatnonzero(known)[rows], np.arange(len(texts) + 1)).astype(np.int32)
+    proportions = pa.MapArray.from_arrays(offsets, names.take(numbers[rows, present]), shares[rows, present])
+    return pa.StructArray.from_arrays([names.take(leader), pa.array(score), proportions], ["lang", "score", "proportions"])
+
+
+def _judged(docs: DataFrame, block: _Block, judge: Callable[..., pa.Array], schema: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    @F.arrow_udf(schema)
+    def language(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        return pa.concat_arrays([judge(shared.value, texts[part], earlier[part]) for part in text_slices(texts)])
+
+    # Marked so that a later filter on the verdict does not compute it a second time.
+    judged = docs.withColumn("language", language.asNondeterministic()(text_of(), "language"))
+    if judge is _shortlists:
+        judged = materialize(judged)
+        shared.destroy()
+    return judged
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add, or replace, a ``language`` struct of ``lang``, ``score`` and ``proportions``.
 
-    ``lang`` has the largest proportion, the first by name on a tie. ``score`` is that proportion
-    times the probability that this part of the text is in ``lang`` and no other language. Only
-    ``text`` is read, row by row. If it is null or has no letter, or the model knows no language,
-    ``lang`` is ``und`` with score 0 and no proportions.
+    ``lang`` has the largest proportion, the first by name on a tie. ``score`` is that proportion,
+    times the probability that this part of the text is in ``lang`` and no other known language,
+    times the share of the text that is not foreign to them all. Each block of languages takes one
+    pass, in which it competes with a text's best languages so far.
+
+    Only ``text`` is read, row by row and whole however long. If it is null or has no letter, or the
+    model knows no language, ``lang`` is ``und`` with score 0 and no proportions. No rows give none.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf(_VERDICT)
-    def language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_verdicts(shared.value, texts[part]) for part in text_slices(texts)])
-
-    # Marked so that a later filter on the verdict does not compute it a second time.
-    return docs.withColumn("language", language.asNondeterministic()(text_of()))
+    docs = docs.withColumn("language", F.array().cast(_SHORTLIST))
+    *earlier, last = range(0, max(len(model.languages), 1), LANGUAGES_PER_BLOCK)
+    for first in earlier:
+        docs = _judged(docs, model.block(first), _shortlists, _SHORTLIST)
+    return _judged(docs, model.block(last), _verdicts, _VERDICT)

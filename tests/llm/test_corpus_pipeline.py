@@ -47,3 +47,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path, [])).collect() == []
+
+
+def test_without_any_label_no_language_is_known(spark, tmp_path):
+    docs = spark.createDataFrame([(1, prose(1, 50), None, None, None)], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect() == []

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +58,37 @@ def test_ties_and_nothing_to_learn_from(spark):
     verdict = _verdicts(spark, twins, [(1, "same")])[1]
     assert (twins.languages, verdict.lang, verdict.score) == (("a", "b"), "a", 0.5)
     assert _verdicts(spark, fitted([]), [(1, "words")])[1].lang == "und"
+
+
+def test_unknown_scripts_and_gibberish_score_low_and_good_documents_do_not(spark, sample_dir, model):
+    # Made-up sentences, and random consonants.
+    gibberish = "".join(random.Random(1).choices("bcdfghjklmnpqrstvwxz   ", k=600))
+    texts = ["今天的天气很好，我们去河边散步。" * 9, "Сегодня река вышла из берегов и затопила луга. " * 9, gibberish]
+    assert all(verdict.score < 0.2 for verdict in _verdicts(spark, model, enumerate(texts)).values())
+    good = queries.read(spark, sample_dir).join(queries.read(spark, sample_dir, "labels"), "doc_id").where("quality = 1")
+    assert language.identify(good, model).where("language.score < 1 / 3").count() <= 0.005 * good.count()
+
+
+def test_the_chosen_set_is_the_best_of_all_subsets_by_plain_em(spark, sample_dir, model):
+    long = [row.text for row in queries.read(spark, sample_dir).where("n_chars > 1500").orderBy("doc_id").head(30)]
+    texts = [" ".join(text[: 200 + 150 * k] for k, text in enumerate(long[n : n + 1 + n % 3])) for n in range(24)]
+    found, block = _verdicts(spark, model, enumerate(texts)), model.block(0)
+    for number, text in enumerate(texts):
+        (scores, _), sizes = block.segments(pa.array([text]))
+        likelihood, fits = np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-9, []
+        for subset in (s for size in range(1, 5) for s in combinations(range(4), size)):
+            own, shares = likelihood[:, subset], np.ones(len(subset)) / len(subset)
+            for _ in range(200):
+                shares = sizes @ (own * shares / (own @ shares)[:, None]) / sizes.sum()
+            penalised = np.log(own @ shares).sum() - len(subset) * language.PENALTY * (1 + np.log(len(sizes)))
+            fits.append((penalised, [model.languages[n] for n in subset], shares))
+        assert found[number].proportions == pytest.approx(dict(zip(*max(fits)[1:])), abs=0.01)
+
+
+def test_any_number_of_languages(spark):
+    # Each made-up language repeats a few words of its own.
+    texts = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz    ", k=40)) * 6 for n in range(300)]
+    model = language.fit(spark.createDataFrame([(f"l{n:03d}", t) for n, t in enumerate(texts)], "lang STRING, text STRING"))
+    found = _verdicts(spark, model, [*enumerate(texts), (-1, texts[3] + texts[140] * 2 + texts[299]), (-2, None)])
+    assert all(found[n].lang == f"l{n:03d}" and found[n].score > 0.9 for n in range(300)) and found[-2].lang == "und"
+    assert found[-1].proportions == pytest.approx({"l003": 0.25, "l140": 0.5, "l299": 0.25}, abs=0.05)
