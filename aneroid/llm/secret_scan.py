@@ -56,7 +56,7 @@ class Rule:
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The leftmost matches that do not overlap, less those that are too short or regular."""
         for match in re.finditer(self.pattern, text, re.ASCII):
-            value = match[match.re.groups]
+            value = match[match.re.groups] or ""
             if len(value) >= self.min_length and _entropy(value) >= self.min_entropy:
                 yield match.span()
 
@@ -78,7 +78,8 @@ RULES = (
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
-    Rule("jwt", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # A header alone matches too and is then dropped, so that the search does not begin again inside it.
+    Rule("jwt", r"\beyJ[\w-]{8,}(?:\.eyJ[\w-]{8,}\.([\w-]{8,}))?", min_length=8),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", min_length=6),
     Rule("bearer", r"\bBearer ([\w.~+/=-]{20,})", min_entropy=3.5),
 )
@@ -127,7 +128,8 @@ def scan_versions(
     an interrupted or concurrent run wrote twice do no harm.
 
     A null text is empty and has no findings. Every row comes back, repeated rows and null paths
-    included; an empty table gives none.
+    included; an empty table gives none. A very long text is scanned whole, in linear time by the
+    built-in rules, and other columns are ignored.
     """
     spark = versions.sparkSession
     workspace = Workspace(spark, "secrets")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from aneroid.llm import secret_scan
+from aneroid.llm import queries, secret_scan
 from aneroid.llm.secret_scan import BASE_RULES, Rule, read_ledger, scan_versions
-from tests.llm.corpora import documents, in_order, odd_documents, prose
+from tests.llm.corpora import data_folder, documents, in_order, odd_documents, prose
 
 HEX = "0123456789abcdef" * 2
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -72,3 +74,21 @@ def test_further_formats_are_found_and_masked(spark, tmp_path):
         4: None,
     }
     assert scan_versions(documents(spark, []), str(tmp_path / "other")).collect() == []
+
+
+def test_no_rule_stalls_on_a_megabyte_of_near_misses():
+    starts = ["eyJ-", "eyJ-aaaaaaaa.eyJ-", "token ", "://a:", "-----BEGIN A", "xoxb-", "AIza-", "Bearer ", "ghp_", "a" * 31 + " "]
+    for start in starts:
+        began = time.process_time()
+        for rule in secret_scan.RULES:
+            list(rule.spans(start * (1_000_000 // len(start))))
+        assert time.process_time() - began < 10
+
+
+def test_the_query_counts_and_lists_the_spans(spark, tmp_path):
+    text = f"é token={HEX} AKIA{'A' * 12} eyJ-aaaaaaaa.eyJaaaaaaaa.bbbbbbbb"
+    base = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in _brute_force(text))
+    assert in_order(queries.secret_spans(spark, data_folder(spark, tmp_path, [(1, text), (2, None)])).collect()) == [
+        (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},jwt:{text.index('eyJ')}:{len(text)}"),
+        (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+    ]
