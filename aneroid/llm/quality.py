@@ -174,12 +174,12 @@ def _splits(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[float, i
                     yield hits * math.log2(lift), misses, Condition(features[feature], above, threshold)
 
 
-def _grown(rows: DataFrame, features: Sequence[str], max_conditions: int) -> Rule:
+def _grown(rows: DataFrame, features: Sequence[str]) -> Rule:
+    """Add conditions until no good row is covered, or the best gains fewer bits than naming it takes."""
     rule: Rule = ()
-    while len(rule) < max_conditions:
-        splits = _splits(rows.where(_holds(rule)), features)
-        gain, misses, condition = max(splits, key=operator.itemgetter(0), default=(0, 0, None))
-        if gain <= 0:
+    while splits := list(_splits(rows.where(_holds(rule)), features)):
+        gain, misses, condition = max(splits, key=operator.itemgetter(0))
+        if gain <= (math.log2(len(splits)) if rule else 0):
             break
         rule += (condition,)
         if not misses:
@@ -206,16 +206,11 @@ def _pruned(rows: DataFrame, rule: Rule, min_support: int) -> Rule:
     return max(sound, default=((),))[-1]
 
 
-def learn_rules(
-    labelled: DataFrame,
-    features: Sequence[str] = FEATURES,
-    *,
-    max_rules: int = 12,
-    max_conditions: int = 4,
-    min_support: int = 3,
-) -> DecisionList:
+def learn_rules(labelled: DataFrame, features: Sequence[str] = FEATURES, *, min_support: int = 3) -> DecisionList:
     """Learn to reject the rows whose ``quality`` is 0 from whole-numbered ``features``.
 
+    Rules are added until one fails the pruning test.
+
     Rows with a null ``quality`` or feature are left out, and ``doc_id`` decides a row's fold. A tie
     goes to the earlier feature, the lower threshold and the shorter rule. Without bad rows or
     without good ones the list is empty, and rejects nothing.
@@ -225,8 +220,8 @@ def learn_rules(
     profiles = labelled.dropna(subset=["quality", *features]).groupBy(pruning, *features)
     left = materialize(profiles.agg(F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("good")))
     rules: list[Rule] = []
-    while len(rules) < max_rules:
-        grown = _grown(left.where(~F.col("pruning")), features, max_conditions)
+    while True:
+        grown = _grown(left.where(~F.col("pruning")), features)
         rule = grown and _pruned(left, grown, min_support)
         if not rule:
             break
@@ -239,7 +234,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows' statistics with ``kept``, and the learned rule that each was ``rejected_by``.
 
     ``labels`` holds ``doc_id`` and ``quality``, 0 for bad. The rules are learned from what the base
-    rule lets through, and a document labelled both ways counts as bad. An empty table gives no rows.
+    rule lets through, and a document labelled both ways counts as bad. A very long text is measured whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     statistics = materialize(text_statistics(docs))
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -63,3 +63,20 @@ def test_without_usable_labels_only_the_base_rule_applies(spark):
     kept = quality.judge(docs, labels).select("doc_id", "kept").collect()
     assert in_order(kept) == in_order([(1, True), (1, True), (2, False), (None, True)])
     assert quality.judge(documents(spark, []), labels).collect() == []
+
+
+def test_ties_go_to_the_earlier_feature_and_the_list_has_no_set_length(spark):
+    names = [f"f{n}" for n in range(14)]
+    columns = [f"int(id % 26 = {min(n, 12)}) * 10 AS {name}" for n, name in enumerate(names)]
+    table = spark.range(520).selectExpr("id AS doc_id", "int(id % 26 > 12) AS quality", *columns)
+    rules = quality.learn_rules(table, names).rules
+    assert sorted(" AND ".join(map(str, rule)) for rule in rules) == sorted(f"{name} > 5" for name in names[:13])
+
+
+def test_the_query_reports_the_statistics_and_keeps_nothing_that_the_base_rule_fails(spark, sample_dir):
+    texts = dict(queries.read(spark, sample_dir).select("doc_id", "text").collect())
+    verdicts = queries.quality_verdicts(spark, sample_dir).collect()
+    assert {row.doc_id: tuple(row[name] for name in COUNTS) for row in verdicts} == {
+        doc_id: _brute_force(text) for doc_id, text in texts.items()
+    }
+    assert all(row.kept == (not row.base_failed and row.rejected_by is None) for row in verdicts)
