@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -57,8 +58,11 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_inset: Callable[[str], bool]) -> None:
         super().__init__()
+        self._is_inset = is_inset
+        # For each open inset: how many elements are open around it, and the text that it interrupts.
+        self._interrupted: list[tuple[int, list[str], int]] = []
         self.blocks: list[Block] = []
         self.elements = [Element("", "", None)]
         # For each open element: its tag, the block-level element around its text, and if it shows.
@@ -92,8 +96,12 @@ class _BlockParser(HTMLParser):
             return
         _, element, shown = self._open[-1]
         attributes = dict(attrs)
-        if tag in _BLOCKS:
-            names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
+        names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES) if attrs else ""
+        names = f"{tag} {names}" if "-" in tag else names.strip()
+        if is_inset := tag not in _BLOCKS and self._is_inset(names):
+            self._interrupted.append((len(self._open), self._parts, self._link_chars))
+            self._parts, self._link_chars = [], 0
+        if is_inset or tag in _BLOCKS:
             element = Element(tag, names, element, element.depth + 1)
             self.elements.append(element)
         is_hidden = tag in _UNSEEN or bool(attrs) and _is_hidden(attributes)
@@ -108,11 +116,20 @@ class _BlockParser(HTMLParser):
                 if tag not in _BLOCKS and tag not in _UNSEEN and tag != "a":
                     return
                 self.end_block()
+            elif self._interrupted and self._interrupted[-1][0] == len(self._open) - 1:
+                self.end_block()
+                _, self._parts, self._link_chars = self._interrupted.pop()
             self._open.pop()
             self._open_tags[innermost] -= 1
             if innermost == tag:
                 return
 
+    def close(self) -> None:
+        super().close()
+        while self._interrupted:
+            self.handle_endtag(self._open[-1][0])
+        self.end_block()
+
     def handle_data(self, data: str) -> None:
         if self._open[-1][2]:
             self._parts.append(data)
@@ -124,14 +141,14 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(start)
 
 
-def parse(html: str) -> tuple[list[Block], list[Element]]:
+def parse(html: str, is_inset: Callable[[str], bool]) -> tuple[list[Block], list[Element]]:
     """The page's visible blocks in order, and its block-level elements, parents first.
 
     Character references are decoded and white space is made single. Two line breaks in a row end
-    a block, and missing end tags are supplied.
+    a block, and missing end tags are supplied. An inline or custom element whose names pass
+    ``is_inset`` makes a block of its own, and the text around it stays one block.
     """
-    parser = _BlockParser()
+    parser = _BlockParser(is_inset)
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
-    parser.end_block()
     return parser.blocks, parser.elements

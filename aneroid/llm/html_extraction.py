@@ -34,8 +34,12 @@ _WORST_LOOKS, _BEST_LOOKS = -5.5, 3.0
 # Log odds that the markup adds: in furniture, in or outside a marked article, in or outside the
 # densest container of a page that marks none.
 _FURNITURE, _IN_ARTICLE, _OUTSIDE_ARTICLE, _IN_CORE, _OUTSIDE_CORE = -9.0, 2.5, -4.0, 1.5, -2.0
+# What a mere name of furniture adds. The best looks and the ties to both neighbours outweigh it.
+_SUSPECT = -4.5
 _ADJACENT, _SIBLING = 2.0, 0.5
 _FAR = 6
+_A_SENTENCE = 60
+_ASIDE = frozenset({"furniture", "suspect", "header"})
 _UNITS_PER_NAT = 100
 
 # Element names, and words in classes, ids and roles, by which pages mark their parts.
@@ -49,44 +53,71 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset({"head", "header"})
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# The furniture that also turns up inside a line, and the words that begin a class which tells what
+# an element has or is filed under, not what it is.
+_INSET_WORDS = frozenset(
+    "ad ads advert adverts advertisement banner consent cookie cookies newsletter popup promo sponsored".split()
+)
+_MODIFIERS = frozenset("category has is no tag topic with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
+def _name_words(names: str) -> list[set[str]]:
+    """The words of each of an element's names, those names apart that begin with a modifier."""
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
+    return [set(words) for words in split if words and words[0] not in _MODIFIERS]
+
+
 @lru_cache(maxsize=4096)
-def _role(tag: str, names: str) -> str | None:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+def _is_inset(names: str) -> bool:
+    return any(words & _INSET_WORDS for words in _name_words(names))
+
+
+@lru_cache(maxsize=4096)
+def _roles(tag: str, names: str) -> frozenset[str]:
     if tag in ("html", "body"):
-        return None
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return "furniture"
-    if tag == "header" or words & _HEADER_WORDS:
-        return "header"
-    if tag in ("article", "main"):
-        return tag
-    return "named" if words & _ARTICLE_WORDS else None
+        return frozenset()
+    spelled = _name_words(names)
+    roles = {
+        "furniture": tag in _FURNITURE_TAGS,
+        "suspect": any(words & _FURNITURE_WORDS for words in spelled),
+        "header": tag == "header" or any(words & _HEADER_WORDS for words in spelled),
+        "article": tag == "article",
+        "main": tag == "main",
+        "named": any(words & _ARTICLE_WORDS and not words & (_FURNITURE_WORDS | _HEADER_WORDS) for words in spelled),
+    }
+    return frozenset(role for role, applies in roles.items() if applies)
 
 
 def _marks(own_prose: Counter[Element], elements: Sequence[Element]) -> dict[Element, frozenset]:
     """The roles of each element and its ancestors.
 
-    A wrapper around the headline and most of the text is no furniture, whatever its name. Nor is
-    the header that holds the headline within an article.
+    An element with most of the page's prose is the article's wrapper, whatever else it is called, if
+    it also holds the headline, if another of its names says so, or if next to no prose lies outside
+    it and the other furniture. A header is furniture unless it holds an article's headline.
     """
-    prose = own_prose.copy()
+    prose, unmarked = own_prose.copy(), {elements[0]}
     titled = {element for element in own_prose if element.tag == "h1"}
     for element in reversed(elements[1:]):
         prose[element.parent] += prose[element]
         if element in titled or element.tag == "main":
             titled.add(element.parent)
+    for element in elements[1:]:
+        if element.parent in unmarked and _roles(element.tag, element.names).isdisjoint(_ASIDE):
+            unmarked.add(element)
+    has_no_other = sum(own_prose[element] for element in unmarked if element.tag not in HEADINGS) < _A_SENTENCE
 
     marks = {elements[0]: frozenset()}
     for element in elements[1:]:
-        role, inherited = _role(element.tag, element.names), marks[element.parent]
-        if role == "header":
-            role = None if inherited and element in titled else "furniture"
-        if role == "furniture" and element in titled and 2 * prose[element] > prose[elements[0]]:
-            role = None
-        marks[element] = inherited | {role} if role else inherited
+        roles, inherited = _roles(element.tag, element.names), marks[element.parent]
+        if "header" in roles and not (inherited and element in titled):
+            roles |= {"furniture"}
+        if roles and 2 * prose[element] > prose[elements[0]]:
+            if element in titled:
+                roles -= _ASIDE
+            elif has_no_other or roles & {"named", "main"}:
+                roles -= {"suspect"}
+        marks[element] = inherited | roles if roles else inherited
     return marks
 
 
@@ -111,18 +142,23 @@ def _markup_evidence(blocks: Sequence[Block], elements: Sequence[Element]) -> li
     for block in blocks:
         own_prose[block.element] += len(block.text) - block.link_chars
     marks = _marks(own_prose, elements)
-    prose = {element: n for element, n in own_prose.items() if "furniture" not in marks[element]}
+    prose = {element: n for element, n in own_prose.items() if marks[element].isdisjoint(("furniture", "suspect"))}
     for mark in ("article", "main", "named"):
-        inside = {element for element in prose if mark in marks[element]}
-        if 4 * sum(map(prose.get, inside)) > sum(prose.values()):
+        inside = {element for element in own_prose if mark in marks[element]}
+        if 4 * sum(prose.get(element, 0) for element in inside) > sum(prose.values()):
             gain, loss = _IN_ARTICLE, _OUTSIDE_ARTICLE
             break
     else:
         inside, gain, loss = _densest_container(prose, elements), _IN_CORE, _OUTSIDE_CORE
-    return [
-        _FURNITURE if block.element not in prose else gain if block.element in inside else loss
-        for block in blocks
-    ]
+
+    def evidence(element: Element) -> float:
+        if "furniture" in marks[element]:
+            return _FURNITURE
+        if "suspect" in marks[element]:
+            return _SUSPECT + (0 if element in inside else loss)
+        return gain if element in inside else loss
+
+    return [evidence(block.element) for block in blocks]
 
 
 def _features(block: Block) -> tuple[float, ...]:
@@ -134,9 +170,9 @@ def _features(block: Block) -> tuple[float, ...]:
 
 def _examples(html: str) -> list[list[float]]:
     """Label and features of blocks that the markup puts in the article or in the furniture."""
-    blocks, elements = parse(html)
+    blocks, elements = parse(html, _is_inset)
     evidence = zip(blocks, _markup_evidence(blocks, elements))
-    marked = [(block, odds > 0) for block, odds in evidence if odds in (_FURNITURE, _IN_ARTICLE)]
+    marked = [(block, odds > 0) for block, odds in evidence if odds <= _SUSPECT or odds == _IN_ARTICLE]
     spaced_out = marked[:: len(marked) // TRAINING_BLOCKS_PER_PAGE + 1]
     return [list(map(float, (label, *_features(block)))) for block, label in spaced_out]
 
@@ -243,7 +279,7 @@ def _ties(blocks: Sequence[Block]) -> Iterable[tuple[int, int, int]]:
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The blocks of one page that the minimum cut labels as content, joined by blank lines."""
-    blocks, elements = parse(html)
+    blocks, elements = parse(html, _is_inset)
     if not blocks:
         return ""
     looks = np.array([_features(block) for block in blocks]) @ weights
@@ -256,7 +292,8 @@ def extract(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS) -> DataF
     """Add, or replace, ``text``: the main text of the whole ``html``.
 
     Rows are handled one by one, repeated or not. A null page, or one without content, has an empty
-    text. Broken markup is read as far as a lenient parser can. An empty table gives no rows.
+    text. Broken markup is read as far as a lenient parser can, and a very long page is read whole.
+    An empty table gives no rows.
     """
     ship_package(pages.sparkSession)
 

@@ -42,6 +42,32 @@ def test_layouts(page, weights):
     assert main_text(page) == main_text(page, weights) == EXPECTED
 
 
+BODY = f"<p>{LONG} {LONG}</p>" * 4
+ADVERTS = f"<span class=advert>{LONG}</span><cookie-banner>{CHATTER}</cookie-banner>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<h1>Flood</h1><article class='post tag-social'>{BODY}</article>",
+        f"<article class='post has-comments'><h2>Flood</h2>{BODY}</article>",
+        f"<main><h1>Flood</h1><div class='content with-sidebar'>{BODY}</div></main>",
+        f"<div class='post social'>{BODY}</div><div id=comments>{CHATTER}</div><div>{LINKS}{CHATTER}</div>",
+        f"<nav>{LINKS}</nav><div class=widget>{BODY}</div><div class=widget>{CHATTER}</div>",
+        f"<article><p>{LONG} <span class=ad>Buy <b>now</b>!</span> {LONG}</p>{ADVERTS}{BODY[len(BODY) // 4 :]}",
+        f"<article>{BODY[:-4]}<ins class=ads>never closed",
+    ],
+)
+def test_a_name_neither_loses_the_article_nor_lets_an_advert_in(page, weights):
+    for text in (main_text(page), main_text(page, weights)):
+        assert text.removeprefix("Flood\n\n") == "\n\n".join([f"{LONG} {LONG}"] * 4)
+
+
+def test_looks_and_ties_together_outweigh_a_name(weights):
+    page = f"<article>{BODY}<p class=social>{LONG * 6}</p>{BODY}</article>"
+    assert LONG * 6 in main_text(page, weights)
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     pages = queries.read(spark, sample_dir, "pages")
     for page in queries.page_texts(spark, sample_dir).join(pages, "page_id").collect():
