@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.llm.columns import let, text_of
+from aneroid.llm.licence_notices import NOTICES, Notice
 
 INDEXED_WORDS = 4
 MIN_SCORE = 0.5
@@ -23,61 +24,10 @@ MIN_SCORE = 0.5
 SLACK = 4
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _KELVIN_SIGN = "\u212a"
-
-
-class Notice(NamedTuple):
-    """A licence's wording in lower-case words. Without ``phrases`` it must occur word for word."""
-
-    label: str
-    wording: str
-    phrases: tuple[str, ...] = ()
-
-
-BASE_NOTICES = (
-    Notice("mit", "under the mit license"),
-    Notice("apache-2", "apache license version 2"),
-    Notice("cc-by-nc", "cc by nc"),
-)
-# Characteristic sentences of common licences and of their standard notices.
-NOTICES = (
-    *BASE_NOTICES,
-    Notice(
-        "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy",
-        ("hereby granted", "free of charge"),
-    ),
-    Notice("mit", "spdx license identifier mit", ("identifier mit",)),
-    Notice("apache-2", "www apache org licenses license 2 0", ("apache org", "license 2 0")),
-    Notice("apache-2", "spdx license identifier apache 2 0", ("identifier apache 2",)),
-    Notice("gpl", "gnu general public license", ("gnu general public",)),
-    Notice("gpl", "spdx license identifier gpl", ("identifier gpl",)),
-    Notice("lgpl", "gnu lesser general public license", ("lesser general public",)),
-    Notice("agpl", "gnu affero general public license", ("affero general public",)),
-    Notice("mpl-2", "mozilla public license v 2 0", ("mozilla public", "2 0")),
-    Notice(
-        "bsd",
-        "redistribution and use in source and binary forms with or without modification",
-        ("source and binary forms", "modification"),
-    ),
-    Notice(
-        "isc",
-        "use copy modify and or distribute this software for any purpose with or without fee",
-        ("distribute this software", "with or without fee"),
-    ),
-    Notice(
-        "unlicense",
-        "this is free and unencumbered software released into the public domain",
-        ("unencumbered software", "public domain"),
-    ),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", ("commons", "noncommercial")),
-    Notice("cc-by-sa", "creative commons attribution sharealike", ("attribution sharealike",)),
-    Notice("cc-by-sa", "cc by sa", ("cc by sa",)),
-    Notice("cc-by", "creative commons attribution 4 0 international", ("commons attribution 4",)),
-    Notice("cc-by", "cc by 4 0", ("cc by 4 0",)),
-    Notice("cc0", "cc0 1 0 universal", ("cc0 1 0",)),
-    Notice("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
-)
-_DOCUMENT = ("doc_id", "checksum", "n_words")
+# An SPDX tag with its expression, and in that the licences, after any exceptions are taken out.
+_SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t(]*+([\w.+-]++(?:[ )]++(?:AND|OR|WITH)[ (]++[\w.+-]++){0,99}+)"
+_SPDX_EXTRAS = r"(?<=[ )])(?:with[ (]+[\w.+-]+|and|or)(?![\w.+-])|-only\b|-or-later\b|\.0\b"
+_DOCUMENT = ("doc_id", "checksum", "n_words", "tags")
 _PLACE = (*_DOCUMENT, "notice", "label", "verbatim", "start")
 _POSTING = (
     "word STRING, notice INT, offset INT, weight DOUBLE, length INT, label STRING, "
@@ -102,6 +52,14 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
+def _tags() -> Column:
+    """The licences that SPDX tags name, spelled like labels and joined by commas."""
+    expressions = F.lower(F.array_join(F.regexp_extract_all(text_of(), F.lit(_SPDX_TAG), 1), " "))
+    names = F.regexp_extract_all(F.regexp_replace(expressions, _SPDX_EXTRAS, ""), F.lit(r"\w(?:[\w.-]*\w)?"), 0)
+    is_tagged = F.contains("text", F.lit("SPDX")) | F.contains("text", F.lit("spdx"))
+    return F.when(is_tagged, F.array_join(F.sort_array(F.array_distinct(names)), ",")).otherwise("")
+
+
 def _document_frequencies(docs: DataFrame, notices: Sequence[Notice]) -> tuple[int, dict[str, int]]:
     """The number of documents, and in how many each word of the notices occurs, if in any."""
     vocabulary = sorted({word for notice in notices for word in notice.wording.split()})
@@ -161,7 +119,7 @@ def _votes(docs: DataFrame, postings: list[_Posting]) -> DataFrame:
 
     # Each sighting takes the words around it along, and the whole text stays behind.
     read = F.inline(F.array(let(_words(), sightings)))
-    seen = docs.select("doc_id", F.xxhash64(text_of()).alias("checksum"), read)
+    seen = docs.select("doc_id", F.xxhash64(text_of()).alias("checksum"), _tags().alias("tags"), read)
     listed = F.from_json(F.lit(json.dumps([p._asdict() for p in postings])), f"ARRAY<STRUCT<{_POSTING}>>")
     index = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
     votes = seen.select(*_DOCUMENT, F.inline_outer("found")).join(index, "word", "left")
@@ -176,14 +134,15 @@ def _votes(docs: DataFrame, postings: list[_Posting]) -> DataFrame:
 
 
 def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
-    """Each document's ``doc_id``, ``n_words`` and ``notices`` in order of position.
+    """Each document's ``doc_id``, ``n_words``, SPDX ``tags`` and ``notices`` in order of position.
 
     A notice is ``(start, label, verbatim, score)``: its first word from 0, whether it is one that
     must occur word for word, and the share of its indexed weight that was found in place. Words
     are runs of ASCII letters, digits and non-ASCII characters; only A-Z are lower-cased.
 
     A null text has no words and no notices. Rows that agree in ``doc_id``, null or not, and in
-    ``text`` give one row. An empty table gives none.
+    ``text`` give one row. A very long text is scanned whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     places = _votes(docs, _postings(docs, notices)).groupBy(*_PLACE).agg(
         F.least(F.round(F.sum("weight"), 6), F.lit(1.0)).alias("score"),
@@ -192,4 +151,5 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     found = F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "verbatim", "score")
     accepted = F.when(F.col("verified") & (F.col("score") >= MIN_SCORE), found)
     notices_found = F.sort_array(F.collect_list(accepted)).alias("notices")
-    return places.groupBy(*_DOCUMENT).agg(notices_found).drop("checksum")
+    tags = F.array_remove(F.split("tags", ","), "")
+    return places.groupBy(*_DOCUMENT).agg(notices_found).withColumn("tags", tags).drop("checksum")

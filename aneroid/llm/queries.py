@@ -158,8 +158,8 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     found = licences.find_notices(read(spark, data_dir))
     base = F.filter("notices", lambda notice: notice["verbatim"])
 
-    def labels(notices: Column) -> Column:
-        return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     return found.select(
         "doc_id",
@@ -167,9 +167,9 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(base).cast("long").alias("n_base"),
         F.array_min(base["start"]).alias("first_word"),
         F.array_max(base["start"]).alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels(F.col("notices")).alias("labels"),
-        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat("notices.label", "tags")).alias("labels"),
+        F.greatest(F.array_max("notices.score"), (F.size("tags") > 0).cast("double")).alias("score"),
     )
 
 

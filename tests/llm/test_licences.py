@@ -5,15 +5,16 @@ from __future__ import annotations
 import random
 import re
 
-from aneroid.llm import licences
-from tests.llm.corpora import documents, in_order, odd_documents, prose
+from aneroid.llm import licences, queries
+from aneroid.llm.licence_notices import BASE_NOTICES
+from tests.llm.corpora import data_folder, documents, in_order, odd_documents, prose
 
 
 def _brute_force(text: str | None) -> tuple[int, list[tuple]]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     places = [
         (start, label)
-        for label, wording, _ in licences.BASE_NOTICES
+        for label, wording, _ in BASE_NOTICES
         for start in range(len(words))
         if words[start : start + len(wording.split())] == wording.split()
     ]
@@ -46,3 +47,17 @@ def test_notices_survive_edits_but_need_their_key_phrases(spark, tmp_path):
     assert labels == {0: ["mit"], 1: [], 2: ["lgpl"], 3: ["gpl", "all-rights-reserved"], 4: []}
     assert not re.search("Python|Arrow|Pandas|RDD", found._jdf.queryExecution().executedPlan().toString())
     assert licences.find_notices(documents(spark, [])).collect() == []
+
+
+def test_the_query_places_the_base_notices_and_reads_any_spdx_tag(spark, tmp_path):
+    texts = [
+        "CC BY-NC, or else under the MIT License. cc by nc",
+        "// SPDX-License-Identifier: BSD-3-Clause\nand more\n# SPDX-License-Identifier: LGPL-2.1-or-later.",
+        "SPDX-License-Identifier: (MPL-2.0 OR AGPL-3.0-only) AND GPL-2.0+ WITH Classpath-exception-2.0",
+        "Shared as CC BY-ND 4.0, and under the Eclipse Public Licence",
+        None,
+    ]
+    found = queries.licence_labels(spark, data_folder(spark, tmp_path, enumerate(texts))).orderBy("doc_id").collect()
+    assert tuple(found[0]) == (0, 12, 3, 0, 9, "cc-by-nc,mit", "cc-by-nc,mit", 1.0)
+    assert [row.labels for row in found[1:4]] == ["bsd-3-clause,lgpl-2.1", "agpl-3,gpl-2,mpl-2", "cc-by-nd,epl"]
+    assert tuple(found[4]) == (4, 0, 0, None, None, "", "", 0.0)
