@@ -4,6 +4,9 @@ Documents without a clear language go first, then all but one of each group of n
 those that hold a benchmark item. Secrets in the rest are masked, and the texts are packed. Each
 stage is written to the shared folder and read back, so a lost executor costs one stage at most.
 
+Every stage reads very long texts whole, leaves out any column beyond ``COLUMNS`` whatever its name,
+and gives no rows for an empty table.
+
     spark-submit --py-files aneroid.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -25,9 +28,10 @@ MIN_LANGUAGE_SCORE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or no clear main language, and fill in a null ``lang``.
+    """Drop the documents that are not clearly in one known language, and fill in a null ``lang``.
 
-    The languages are learned from the documents' own labels; without any, no document stays.
+    The languages are learned from the documents' own labels; without any, no document stays. A null
+    or empty text goes, a tie goes to the first language by name, and repeated rows stay or go alike.
     """
     identified = language.identify(docs.select(*COLUMNS), language.fit(docs.where(~held_out())))
     clear = identified.where(F.col("language.score") >= MIN_LANGUAGE_SCORE)
@@ -42,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose id is that of a document with a benchmark item; null is an id too."""
-    leaks = decontamination.find_overlaps(docs, read(spark, sf_dir, "benchmark"))
+    leaks = decontamination.find_overlaps(docs, read(spark, sf_dir, "benchmark"), every_item=False)
     leaks = leaks.select(F.col("doc_id").alias("leaked"))
     return docs.select(*COLUMNS).join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
 
