@@ -13,9 +13,9 @@ import pyarrow as pa
 from aneroid.llm.arrays import Sequences, binary_array, ranges, utf8_bytes
 
 TOKEN_ID = np.dtype("<u4")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 300_000
 _LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 2_000
 _SPACE = ord(" ")
 # SentencePiece puts a space before what it encodes. This private character takes that, and joins nothing.
 _GUARD = "\U0010fffd"

@@ -183,10 +183,10 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens of each document group, and how usual its links are in the corpus."""
     aligned = token_alignment.align(read(spark, data_dir), tokenizer_path(), tokenizer_path(file=PIECE_MODEL_FILE))
     scores = token_alignment.score_links(aligned, token_alignment.translation_table(aligned))
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    spelled = token_alignment.spell_groups(aligned).withColumn("groups_sha256", digest)
+    spelled = token_alignment.spell_groups(aligned, lambda groups: F.sha2(groups, 256))
+    digest = F.when(F.col("n_groups") > 0, F.col("groups")).otherwise("").alias("groups_sha256")
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return spelled.join(scores, "row_id").select("doc_id", *counts, "groups_sha256")
+    return spelled.join(scores, "row_id").select("doc_id", *counts, digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

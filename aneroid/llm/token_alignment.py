@@ -10,14 +10,14 @@ pair of ids is linked gives a translation table between the two vocabularies.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aneroid.llm import arrays
@@ -26,6 +26,7 @@ from aneroid.llm.columns import text_of
 from aneroid.llm.counting import Tally, count_keys, tally
 from aneroid.llm.paired_tokens import TOKEN_ID, tokenizer_pair
 from aneroid.llm.staging import Workspace
+from aneroid.session import setting, ship_package
 
 LINKS_AT_ONCE = 1 << 20
 MAX_BROADCAST_PAIRS = 1_000_000
@@ -36,6 +37,13 @@ _LOW_BITS = (1 << _BITS) - 1
 _PACKED = ("a_ids", "a_closes", "b_ids", "b_closes")
 _SCORES = ("n_links", "n_best", "count_sum")
 _SEPARATORS = (",", "|", ";", "")
+# Aligned rows are several times as large as their texts, so Python gets them in smaller batches.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    with setting(rows.sparkSession, *_SMALL_BATCHES):
+        return Workspace(rows.sparkSession, "token_alignment").store(name, rows)
 
 
 def _cuts_near_middle(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -97,10 +105,11 @@ def align(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
     """
     if max(map(len, tokenizer_pair(byte_level_path, piece_path).token_bytes)) > _LOW_BITS:
         raise ValueError(f"a vocabulary may have at most {_LOW_BITS} entries")
+    ship_package(docs.sparkSession)
 
     def align_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(byte_level_path, piece_path)
-        for batch in arrays.sliced(batches, 2 << 20):
+        for batch in arrays.sliced(batches, arrays.SLICE_BYTES // 2):
             sides = pair.encode(batch["text"])
             lengths = (Sequences(sizes.take(ids.values), ids.bounds) for ids, sizes in zip(sides, pair.token_bytes))
             closes = group_ends(*lengths)
@@ -115,9 +124,8 @@ def align(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
 
     sides = ", ".join(f"n_{name} BIGINT, {name}_ids BINARY, {name}_closes BINARY" for name in "ab")
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    workspace = Workspace(docs.sparkSession, "token_alignment")
     aligned = texts.mapInArrow(align_slices, f"doc_id BIGINT, n_groups BIGINT, {sides}")
-    return workspace.store("aligned", aligned.withColumn("row_id", F.monotonically_increasing_id()))
+    return _stored(aligned.withColumn("row_id", F.monotonically_increasing_id()), "aligned")
 
 
 class _Side(NamedTuple):
@@ -168,6 +176,7 @@ def translation_table(aligned: DataFrame) -> DataFrame:
 
     ``is_best`` marks the pairs with their A id's highest count, all of them where several tie.
     """
+    ship_package(aligned.sparkSession)
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         for _, a, b in _unpacked(batches):
@@ -183,7 +192,7 @@ def translation_table(aligned: DataFrame) -> DataFrame:
         "n AS n_docs",
         f"n = max(n) OVER (PARTITION BY key >> {_BITS}) AS is_best",
     )
-    return Workspace(aligned.sparkSession, "translation_table").store("pairs", table)
+    return _stored(table, "pairs")
 
 
 def _least_common_count(table: DataFrame, max_pairs: int) -> int:
@@ -202,6 +211,7 @@ def score_links(aligned: DataFrame, table: DataFrame, max_broadcast: int = MAX_B
     key of that join is hot. A pair that the table lacks counts 0, and a row without tokens has zeros.
     """
     spark, least = aligned.sparkSession, _least_common_count(table, max_broadcast)
+    ship_package(spark)
     keyed = table.selectExpr(f"(bigint(a_id) << {_BITS}) | b_id AS pair", "n_docs", "bigint(is_best) AS best")
     common = keyed.where(F.col("n_docs") >= least).toArrow()
     shared = spark.sparkContext.broadcast([common[name].to_numpy() for name in ("pair", "best", "n_docs")])
@@ -222,8 +232,7 @@ def score_links(aligned: DataFrame, table: DataFrame, max_broadcast: int = MAX_B
             yield pa.record_batch(scored, ["row_id", "pair", *_SCORES])
 
     schema = ", ".join(f"{name} BIGINT" for name in ("row_id", "pair", *_SCORES))
-    workspace = Workspace(spark, "link_scores")
-    parts = workspace.store("parts", aligned.select("row_id", *_PACKED).mapInArrow(score, schema))
+    parts = _stored(aligned.select("row_id", *_PACKED).mapInArrow(score, schema), "scores")
     shared.destroy()
     rare = parts.where(F.col("pair").isNotNull()).join(keyed.where(F.col("n_docs") < least), "pair", "left")
     rare = rare.selectExpr("row_id", "n_links", "n_links * nvl(best, 0)", "n_links * nvl(n_docs, 0)")
@@ -236,8 +245,12 @@ def _numerals(count: int) -> pa.Array:
     return pa.array([f"{number}{mark}" for number in range(count) for mark in _SEPARATORS])
 
 
-def spell_groups(aligned: DataFrame) -> DataFrame:
-    """The aligned rows with ``groups`` in place of the packed columns: ids as ``a1,a2|b1;a3|b2,b3``."""
+def spell_groups(aligned: DataFrame, condense: Callable[[Column], Column] = lambda text: text) -> DataFrame:
+    """The aligned rows with ``groups`` in place of the packed columns: ids as ``a1,a2|b1;a3|b2,b3``.
+
+    The result is stored, so pass ``condense`` to keep something shorter than those long texts.
+    """
+    ship_package(aligned.sparkSession)
     kept = aligned.drop(*_PACKED).schema
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,4 +265,5 @@ def spell_groups(aligned: DataFrame) -> DataFrame:
             groups = arrays.binary_array(Sequences(text.values, text.bounds[bounds])).view(pa.string())
             yield batch.select(kept.names).append_column("groups", groups)
 
-    return aligned.mapInArrow(spell, f"{kept.toDDL()}, groups STRING")
+    spelled = aligned.mapInArrow(spell, f"{kept.toDDL()}, groups STRING")
+    return _stored(spelled.withColumn("groups", condense(F.col("groups"))), "groups")
