@@ -246,7 +246,8 @@ def _verdicts(block: _Block, texts: pa.Array, shortlists: pa.Array) -> pa.Array:
     rows, present = np.nonzero(shares)
     offsets = np.searchsorted(np.flatnonzero(known)[rows], np.arange(len(texts) + 1)).astype(np.int32)
     proportions = pa.MapArray.from_arrays(offsets, names.take(numbers[rows, present]), shares[rows, present])
-    return pa.StructArray.from_arrays([names.take(leader), pa.array(score), proportions], ["lang", "score", "proportions"])
+    fields = [names.take(leader), pa.array(score), proportions]
+    return pa.StructArray.from_arrays(fields, ["lang", "score", "proportions"])
 
 
 def _judged(docs: DataFrame, block: _Block, judge: Callable[..., pa.Array], schema: str) -> DataFrame:

@@ -93,7 +93,9 @@ def presence(texts: pa.Array, vocabulary: pd.Index) -> Presence:
     return Presence(len(texts), np.concatenate(rows), np.concatenate(columns))
 
 
-def risks(parameters: np.ndarray, toxic: Presence, unlabelled: Presence, prior: float) -> list[tuple[float, np.ndarray]]:
+def risks(
+    parameters: np.ndarray, toxic: Presence, unlabelled: Presence, prior: float
+) -> list[tuple[float, np.ndarray]]:
     """The logistic risk on toxic text and the prior-corrected one on clean text, each with its gradient."""
     n_words, known, mixed = len(parameters) - 1, toxic.margins(parameters), unlabelled.margins(parameters)
     missed = np.logaddexp(0, -known).mean(), toxic.mean_gradient(-_sigmoid(-known), n_words)

@@ -166,8 +166,8 @@ def fit(rows: DataFrame, column: str = "embedding", n_components: int | None = N
     """
     count, mean, scatter = moments(rows, column)
     eigenvalues, axes = principal_axes(scatter)
-    divisor = max(count, 1)
-    return Whitening(count, mean, axes[:n_components], eigenvalues[:n_components] / divisor, np.trace(scatter) / divisor)
+    variances, total = eigenvalues / max(count, 1), np.trace(scatter) / max(count, 1)
+    return Whitening(count, mean, axes[:n_components], variances[:n_components], total)
 
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:

@@ -65,7 +65,8 @@ def test_unknown_scripts_and_gibberish_score_low_and_good_documents_do_not(spark
     gibberish = "".join(random.Random(1).choices("bcdfghjklmnpqrstvwxz   ", k=600))
     texts = ["今天的天气很好，我们去河边散步。" * 9, "Сегодня река вышла из берегов и затопила луга. " * 9, gibberish]
     assert all(verdict.score < 0.2 for verdict in _verdicts(spark, model, enumerate(texts)).values())
-    good = queries.read(spark, sample_dir).join(queries.read(spark, sample_dir, "labels"), "doc_id").where("quality = 1")
+    labels = queries.read(spark, sample_dir, "labels")
+    good = queries.read(spark, sample_dir).join(labels, "doc_id").where("quality = 1")
     assert language.identify(good, model).where("language.score < 1 / 3").count() <= 0.005 * good.count()
 
 
@@ -88,7 +89,8 @@ def test_the_chosen_set_is_the_best_of_all_subsets_by_plain_em(spark, sample_dir
 def test_any_number_of_languages(spark):
     # Each made-up language repeats a few words of its own.
     texts = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz    ", k=40)) * 6 for n in range(300)]
-    model = language.fit(spark.createDataFrame([(f"l{n:03d}", t) for n, t in enumerate(texts)], "lang STRING, text STRING"))
+    labelled = [(f"l{n:03d}", text) for n, text in enumerate(texts)]
+    model = language.fit(spark.createDataFrame(labelled, "lang STRING, text STRING"))
     found = _verdicts(spark, model, [*enumerate(texts), (-1, texts[3] + texts[140] * 2 + texts[299]), (-2, None)])
     assert all(found[n].lang == f"l{n:03d}" and found[n].score > 0.9 for n in range(300)) and found[-2].lang == "und"
     assert found[-1].proportions == pytest.approx({"l003": 0.25, "l140": 0.5, "l299": 0.25}, abs=0.05)

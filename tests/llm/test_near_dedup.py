@@ -62,6 +62,7 @@ def test_a_large_group_needs_few_comparisons_for_each_member(spark, monkeypatch,
     rows += [(n, edited(base, n, 2)) for n in range(1, 600)]
     result = near_dedup.near_copies(documents(spark, rows)).collect()
     assert len(result) == 601
+    assert len({row.component_id for row in result if row.doc_id == 7}) == 1
     assert sum(row.component_id == (0 if has_centre else 1) for row in result) >= 598
     assert sum(compared) < (700 if has_centre else 3000)
 

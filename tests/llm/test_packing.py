@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from aneroid.llm import packing, queries
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import data_folder, documents, odd_documents, prose
 
 PIECES = ["a", "é", "'s", " ", "  ", "\n", "\t", " ", "　", "1", ".", "я", "<|endoftext|>"]
 PIECES += ["the", "'", "ll", ",", "_", "*", "|>", "<", "\r", "²", "”"]
@@ -69,3 +69,11 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     [sequence] = packing.sequences(pieces).collect()
     assert len(sequence.boundaries) == 5 and len(_ids(sequence.ids)) == 8
     assert packing.pack(documents(spark, []), queries.tokenizer_path()).collect() == []
+
+
+def test_the_query_gives_the_checksum_of_each_piece(spark, tokenizer, tmp_path):
+    ids = tokenizer.encode(prose(1, 500), add_special_tokens=False).ids + [0]
+    pieces = queries.packed_pieces(spark, data_folder(spark, tmp_path, [(7, prose(1, 500))]))
+    parts = [np.array(ids[start : start + 1024], "<u4") for start in range(0, len(ids), 1024)]
+    expected = [(7, 1024 * n, len(part), zlib.crc32(part), len(ids), n, 0) for n, part in enumerate(parts)]
+    assert sorted(map(tuple, pieces.collect())) == expected

@@ -77,8 +77,8 @@ def test_further_formats_are_found_and_masked(spark, tmp_path):
 
 
 def test_no_rule_stalls_on_a_megabyte_of_near_misses():
-    starts = ["eyJ-", "eyJ-aaaaaaaa.eyJ-", "token ", "://a:", "-----BEGIN A", "xoxb-", "AIza-", "Bearer ", "ghp_", "a" * 31 + " "]
-    for start in starts:
+    starts = ["eyJ-", "eyJ-aaaaaaaa.eyJ-", "token ", "://a:", "-----BEGIN A", "xoxb-", "AIza-", "Bearer "]
+    for start in (*starts, "ghp_", "a" * 31 + " "):
         began = time.process_time()
         for rule in secret_scan.RULES:
             list(rule.spans(start * (1_000_000 // len(start))))

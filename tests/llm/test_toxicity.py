@@ -36,7 +36,8 @@ def test_the_corrected_risk_is_that_on_the_clean_rows_and_its_gradient_is_right(
     supervised = np.log1p(np.exp(-margins[:10])).sum() / 40, np.log1p(np.exp(margins[10:])).sum() / 40
     for part, (risk, gradient) in enumerate(risks(parameters)):
         assert risk == pytest.approx(supervised[part])
-        assert gradient == pytest.approx([(risks(parameters + s)[part][0] - risk) / 1e-7 for s in np.eye(6) * 1e-7], abs=1e-5)
+        slopes = [(risks(parameters + step)[part][0] - risk) / 1e-7 for step in np.eye(6) * 1e-7]
+        assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
 def test_learning_the_examples_by_heart_cannot_drive_the_risk_below_zero():
@@ -48,7 +49,8 @@ def test_learning_the_examples_by_heart_cannot_drive_the_risk_below_zero():
 
 @pytest.mark.parametrize("bounds", [{}, {"max_examples": 60, "max_unlabelled": 500}])
 def test_unconfirmed_toxic_documents_are_found_and_clean_ones_left(spark, bounds):
-    rows = _corpus() + odd_documents() + [(None, "SNÄRFLE!"), (-5, f"{prose(1, 200_000, 300)} “Зюзик”"), _corpus()[0]]
+    rows = _corpus() + odd_documents()
+    rows += [(None, "SNÄRFLE!"), (-5, f"{prose(1, 200_000, 300)} “Зюзик”"), _corpus()[0]]
     docs = documents(spark, rows)
     model = toxicity.fit(docs, _ids(spark, [*range(0, 500, 5), 0, None, 77_777]), 0.2, **bounds)
     scored = toxicity.score(docs, model).select("doc_id", "toxicity").collect()
@@ -67,7 +69,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     truth, held_out = (F.col("doc_id") % 5 == 0).cast("int"), F.expr("crc32(string(doc_id)) % 5 = 0")
     results = []
     for name, label in [("true", truth), ("flipped", F.when(held_out, 1 - truth).otherwise(truth))]:
-        folder = data_folder(spark, tmp_path / name, _corpus(), labels=_ids(spark, range(900)).withColumn("toxic", label))
+        labels = _ids(spark, range(900)).withColumn("toxic", label)
+        folder = data_folder(spark, tmp_path / name, _corpus(), labels=labels)
         results.append(in_order(queries.toxicity_scores(spark, folder).collect()))
     assert results[0] == results[1] and [row[3] for row in results[0]] == [row[0] % 5 == 0 for row in results[0]]
 
