@@ -2,15 +2,17 @@
 
     writes/batch_name=B/                      the rows of one upsert
     compacted_N/obs_date=D/generation=G/      each key's winner on a date, in N buckets
-    markers/batch_name=B/generation=G/        B and its writer's earlier batches are compacted
+    markers/generation=G/batch_name=B/        B and its writer's earlier batches are compacted
 
-Only the last generation of a date counts. Folders appear whole and never change, so a job that
-fails half way destroys nothing, and their names alone tell a reader what to open.
+A generation is numbered by how many batches the table has taken in with it, and only a date's highest
+counts. Folders appear whole and never change, so a job that fails half way destroys nothing, and
+their names alone tell a reader what to open.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -40,7 +42,7 @@ COMPACT_AFTER_BYTES = 1 << 30
 class Position(NamedTuple):
     """How far a table has come: the number of its last compaction, and each writer's last batch."""
 
-    generation: int = 0
+    generation: int = -1
     batches: Mapping[str, str] = {}
 
     def covers(self, batch: str) -> bool:
@@ -53,8 +55,12 @@ class Position(NamedTuple):
         return Position(self.generation, {writer_of(batch): batch for batch in known})
 
 
-def _number(generation_folder: str) -> int:
-    return int(folders.partition_value(generation_folder).partition("-")[0])
+def _generation(folder: str) -> str:
+    return re.findall("/generation=([^/]+)", folder)[-1]
+
+
+def _number(folder: str) -> int:
+    return int(_generation(folder).partition("-")[0])
 
 
 def _latest(generation_folders: Iterable[str]) -> list[str]:
@@ -69,7 +75,7 @@ class KeyedTable:
     nor the repetition of upserts matters. Rows are filed in *slots*, by the UTC date or else the
     hour of their ``time``, which must be the same for all rows of a key. ``compact`` stores the
     winners of the slots that were upserted to, and a read shuffles only those upserted to since.
-    Any number of jobs may upsert, but only one at a time may compact or load.
+    Any number of jobs may upsert and compact at the same time.
 
     A new table has that many ``buckets`` by its first key column; a stored one keeps its own number.
     With a ``name`` of the form ``namespace.table``, the table can also be queried in SQL.
@@ -132,7 +138,7 @@ class KeyedTable:
             self.upsert(rows)
         else:
             batch = name_batch(spark)
-            self._add_generation(self._with_slot(rows).withColumn("batch_name", F.lit(batch)), 1, [batch])
+            self._add_generation(self._with_slot(rows).withColumn("batch_name", F.lit(batch)), 0, [batch])
 
     def read(self, spark: SparkSession, slots: Slots | None = None) -> DataFrame:
         """The current rows, of some ``slots`` only if given. This lists folders but runs no job."""
@@ -198,7 +204,7 @@ class KeyedTable:
         touched = distinct_dates(written, F.col(self._slot.name))
         earlier = _latest(self._generations(spark, touched))
         self._rewritten_slots.update(touched)
-        number = max([compacted.generation, *map(_number, earlier)]) + 1
+        number = max(compacted.generation, 0) + len(backlog)
         self._add_generation(self._winners(written.unionByName(self._scan(spark, earlier))), number, backlog)
 
     def compact_if_due(self, spark: SparkSession, batches: int | None = None) -> None:
@@ -219,10 +225,10 @@ class KeyedTable:
         """Delete the replaced folders that this object wrote. Those of other runs are never touched."""
         self.writes.drop_own(spark, self._replaced_batches(spark))
         for path in self._replaced_generations(spark, self._rewritten_slots):
-            if folders.partition_value(path) in self._own_generations:
-                parent = posixpath.dirname(path)
-                is_marker = posixpath.basename(parent).startswith("batch_name=")
-                folders.remove_own_folder(spark, parent if is_marker else path)
+            if (generation := _generation(path)) in self._own_generations:
+                folders.remove_own_folder(spark, path)
+                if not folders.exists(spark, f"{self.path}/markers/generation={generation}/*"):
+                    folders.remove_own_folder(spark, f"{self.path}/markers/generation={generation}")
         self._rewritten_slots.clear()
 
     @property
@@ -264,13 +270,12 @@ class KeyedTable:
         listed = F.expr(f"obs_hour IN ({', '.join(sorted(filter(None, slots))) or 'NULL'})")
         return (listed | F.col("obs_hour").isNull()) if None in slots else listed
 
-    def _markers(self, spark: SparkSession) -> dict[str, str]:
-        found = folders.matching(spark, f"{self.path}/markers/batch_name=*/generation=*")
-        return {folders.partition_value(posixpath.dirname(path)): path for path in found}
+    def _markers(self, spark: SparkSession) -> list[str]:
+        return folders.matching(spark, f"{self.path}/markers/generation=*/batch_name=*")
 
     def _compacted_through(self, spark: SparkSession) -> Position:
         markers = self._markers(spark)
-        return Position(max(map(_number, markers.values()), default=0)).after(markers)
+        return Position(max(map(_number, markers), default=-1)).after(map(folders.partition_value, markers))
 
     def _state(self, spark: SparkSession) -> tuple[list[str], Position]:
         """Listing writes, markers and generations in this order, a reader misses no row that moves."""
@@ -287,8 +292,9 @@ class KeyedTable:
     def _replaced_generations(self, spark: SparkSession, slots: Slots | None = None) -> list[str]:
         """The outdated folders of the compacted rows, and of the markers."""
         markers, generations = self._markers(spark), self._generations(spark, slots)
-        current = {*_latest(generations), *map(markers.get, Position().after(markers).batches.values())}
-        return [path for path in (*generations, *markers.values()) if path not in current]
+        by_writer = {writer_of(folders.partition_value(path)): path for path in markers}
+        current = {*_latest(generations), *by_writer.values()}
+        return [path for path in (*generations, *markers) if path not in current]
 
     def _scan(self, spark: SparkSession, generations: Sequence[str]) -> DataFrame:
         layout = self._layout(spark)
@@ -335,7 +341,7 @@ class KeyedTable:
             F.explode(F.lit(list(Position().after(batches).batches.values()))).alias("batch_name"),
             F.lit(generation).alias("generation"),
         )
-        folders.write_partitions(markers, f"{self.path}/markers", ["batch_name", "generation"])
+        folders.write_partitions(markers, f"{self.path}/markers", ["generation", "batch_name"])
         self._update_catalog(spark)
 
     def _update_catalog(self, spark: SparkSession, verb: str = "ALTER") -> None:

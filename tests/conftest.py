@@ -23,6 +23,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.driver.memory": "4g",
+        # The tests write thousands of tiny files, and checksums would make that several times as many.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Their queries are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("aneroid-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

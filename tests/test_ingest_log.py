@@ -40,7 +40,7 @@ def test_the_log_outlives_a_restart_and_tells_replays_and_lag(spark, tmp_path):
         land(tmp_path / "topic", [message(10 * number, value)], schema.MESSAGE)
         if number != 1:
             topic, table = FolderTopic(str(tmp_path / "topic")), observation_table(str(tmp_path / "table"))
-            start_consumer(spark, topic, table, str(tmp_path / "progress"), log=str(tmp_path / "log")).awaitTermination()
+            start_consumer(spark, topic, table, f"{tmp_path}/progress", log=f"{tmp_path}/log").awaitTermination()
             forget_last_batch(tmp_path / "progress")
     log = read_log(spark, str(tmp_path / "log"))
     assert rows_of(log, "run_no", "batch_id", "replayed", "n_malformed", "n_accepted", "offset_lag") == [

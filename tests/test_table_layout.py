@@ -96,6 +96,24 @@ def test_a_write_that_lands_during_a_compaction_is_kept(spark, tmp_path, monkeyp
     assert len(table.backlog(spark)) == 1 and rows_of(table.read(spark), "temp_celsius") == [(2.0,)]
 
 
+def test_a_slow_compaction_does_not_undo_one_that_overtook_it(spark, tmp_path, monkeypatch):
+    slow, quick, write = observation_table(str(tmp_path)), observation_table(str(tmp_path)), tables.Layout.write
+
+    def write_after_being_overtaken(layout, rows):
+        monkeypatch.setattr(tables.Layout, "write", write)
+        _upsert(spark, quick, reading(2, at(), seq=2))
+        quick.compact(spark)
+        write(layout, rows)
+
+    _upsert(spark, slow, reading(1, at(), seq=1))
+    monkeypatch.setattr(tables.Layout, "write", write_after_being_overtaken)
+    slow.compact(spark)
+    for table in (slow, quick):
+        table.drop_replaced(spark)
+        assert table.backlog(spark) == [] and rows_of(table.read(spark), "seq") == [(1,), (2,)]
+    assert len(list(tmp_path.glob("compacted_*/*/*"))) == len(list(tmp_path.glob("markers/*"))) == 1
+
+
 def test_building_a_scan_runs_no_job_and_its_plan_does_not_grow_with_history(spark, tmp_path):
     context, shapes = spark.sparkContext, []
     for n_days in (2, 40):

@@ -101,7 +101,8 @@ def test_a_loaded_table_shuffles_only_the_dates_upserted_to_since(spark, tmp_pat
     assert rows_of(table.read(spark), "temp_celsius") == expected
     table.compact(spark)
     table.drop_replaced(spark)
-    assert rows_of(table.read(spark), "temp_celsius") == rows_of(_all_stored(spark, tmp_path), "temp_celsius") == expected
+    assert rows_of(table.read(spark), "temp_celsius") == expected
+    assert rows_of(_all_stored(spark, tmp_path), "temp_celsius") == expected
 
 
 def test_reading_some_dates_opens_only_their_folders(spark, tmp_path):
