@@ -33,8 +33,8 @@ class TableReadError(RuntimeError):
 def observation_table(
     path: str, key: Sequence[str] = STATION_KEY, name: str | None = None, buckets: int = BUCKETS
 ) -> KeyedTable:
-    """The keyed Parquet table at ``path``, in which the message of the highest ``seq`` wins."""
-    return KeyedTable(path, STORED_OBSERVATION, key, version="seq", time="dt", buckets=buckets, name=name)
+    """The keyed Parquet table at ``path``, in which the highest ``seq`` wins, and then the lowest ``pos``."""
+    return KeyedTable(path, STORED_OBSERVATION, key, "seq", time="dt", tiebreak="pos", buckets=buckets, name=name)
 
 
 def open_table(

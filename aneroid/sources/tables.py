@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aneroid.functions.times import DAY, HOUR, calendar_date, parse_time, period_number
-from aneroid.schema import DATE, LONG, TEXT, record
+from aneroid.schema import DATE, INT, LONG, TEXT, record
 from aneroid.sources import folders
 from aneroid.sources.batches import BatchLog, drain, name_batch, writer_of
 from aneroid.sources.catalog import Layout, create_namespace
@@ -77,6 +77,7 @@ class KeyedTable:
     winners of the slots that were upserted to, and a read shuffles only those upserted to since.
     Any number of jobs may upsert and compact at the same time.
 
+    A ``tiebreak`` that the schema lacks is a whole number, 0 unless given, which ``read`` leaves out.
     A new table has that many ``buckets`` by its first key column; a stored one keeps its own number.
     With a ``name`` of the form ``namespace.table``, the table can also be queried in SQL.
     """
@@ -237,7 +238,9 @@ class KeyedTable:
 
     @property
     def _data_fields(self) -> list[T.StructField]:
-        return [column for column in self.schema if column.name != self._slot.name]
+        stored = [column for column in self.schema if column.name != self._slot.name]
+        is_hidden = self.tiebreak not in (None, *self.schema.names)
+        return [*stored, T.StructField(self.tiebreak, INT)] if is_hidden else stored
 
     @property
     def _bloom_filter(self) -> dict[str, str]:
@@ -257,6 +260,8 @@ class KeyedTable:
         return Layout(path, schema, [self._slot.name, "generation"], self.key, buckets, self._bloom_filter)
 
     def _with_slot(self, rows: DataFrame) -> DataFrame:
+        if self.tiebreak not in (None, *rows.columns):
+            rows = rows.withColumn(self.tiebreak, F.lit(0))
         if self.time is None:
             return rows.withColumn(self._slot.name, F.lit(None).cast(self._slot.dataType))
         if (kind := self.schema[self.time].dataType) == DATE:

@@ -28,12 +28,13 @@ def upsert_sink(
 ) -> Job:
     """Upsert a stream of flat rows into the table, creating it if absent.
 
-    Only a message's first condition is stored, and rows without a key are skipped. A batch that
+    The table shows a message's first condition, and rows without a key are skipped. A batch that
     comes again after a failure changes nothing. A Parquet table is compacted in place whenever
     ``compact_after`` batches wait for that, over however many runs they came.
     """
     table.ensure_table(conditions.sparkSession)
-    rows = storable(conditions, table.key)
+    ranks_conditions = isinstance(table, KeyedTable) and table.tiebreak == "pos"
+    rows = conditions.dropna(subset=list(table.key)) if ranks_conditions else storable(conditions, table.key)
     return for_each_batch(rows, table.upsert, progress, every, "append", _to_compact(table), compact_after)
 
 
@@ -52,7 +53,7 @@ def consume(
     screened = parse_messages(messages).drop("value").withColumn("fault", message_fault(table.key))
     if run is None:
         counted = screened.observe("messages", *message_counts())
-        return upsert_sink(conditions_of(counted), table, progress, every, compact_after)
+        return upsert_sink(conditions_of(counted).where("pos = 0"), table, progress, every, compact_after)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         run.ingest(batch, table, batch_id)

@@ -75,7 +75,7 @@ def _publish(
     changed: DataFrame, tables: Sequence[KeyedTable], progress: str, every: float | None, **options
 ) -> Job:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if len(tables) > 1 else nullcontext(batch) as stations:
+        with cached(batch.hint("rebalance")) if len(tables) > 1 else nullcontext(batch) as stations:
             for table in tables:
                 table.upsert(stations, batch_id)
 

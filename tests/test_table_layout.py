@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from aneroid import maintenance, schema
 from aneroid.sources import tables
+from aneroid.sources.folders import stream_files
 from aneroid.sources.observations import STORED_OBSERVATION, observation_table, scan_table
 from aneroid.sources.topics import FolderTopic
-from aneroid.streaming.consumer import start_consumer
+from aneroid.streaming.consumer import start_consumer, upsert_sink
 from tests.builders import at, document, dt, forget_last_batch, frame, land, message, reading, rows_of
 
 
@@ -62,6 +63,15 @@ def test_a_replayed_batch_adds_no_file_even_after_its_folder_was_compacted_away(
     assert rows_of(table.read(spark), "seq") == [(1,), (2,)]
 
 
+def test_the_lowest_condition_that_was_written_wins_in_any_order(spark, tmp_path):
+    table = observation_table(str(tmp_path / "table"))
+    for positions in ([2], [1, 3]):
+        rows = [reading(1, at(), seq=5, pos=pos, weather_id=pos) for pos in positions]
+        writes = stream_files(spark, land(tmp_path / "in", rows, schema.WRITE), schema.WRITE)
+        upsert_sink(writes, table, str(tmp_path / "progress"), compact_after=1).awaitTermination()
+        assert rows_of(table.read(spark), "weather_id") == [(min(positions),)]
+
+
 def test_runs_that_catch_up_and_stop_compact_by_the_stored_backlog(spark, tmp_path, monkeypatch):
     backlogs = [len(_catch_up(spark, tmp_path, seq, compact_after=3).backlog(spark)) for seq in range(4)]
     assert backlogs == [1, 2, 0, 1]
