@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aneroid.functions.times import parse_time
+from aneroid.functions.times import calendar_date, parse_time
 from aneroid.schema import FLAT_COLUMNS, LONG, OBSERVATION, STATION_KEY, record
 from aneroid.sources import folders
 from aneroid.sources.cassandra import CassandraTable
@@ -63,13 +63,15 @@ def scan_table(
     since: str | None = None,
     until: str | None = None,
     stations: Collection[int] | None = None,
+    with_date: bool = False,
 ) -> DataFrame:
     """The 30 flat columns of a table that the consumer writes, or of a plain Parquet export.
 
     ``since`` and ``until`` are UTC dates, or times spelled like ``dt``. With either, the result has
     only the readings from ``since`` up to but excluding ``until``, and a keyed table's other dates
     are not even listed. ``stations``, like any later filter on ``id`` or ``dt``, is checked against
-    Parquet's statistics and bloom filters before rows are read.
+    Parquet's statistics and bloom filters before rows are read. ``with_date`` adds ``obs_date``, the
+    UTC date of ``dt`` or null, and any later filter on that prunes a keyed table's partitions.
 
     The result is empty while nothing is stored. A table that cannot be read raises
     ``TableReadError`` instead, so that an outage is never taken for an empty table.
@@ -92,4 +94,7 @@ def scan_table(
         rows = rows.where(F.col("dt") < until)
     if stations is not None:
         rows = rows.where(F.col("id").isin(*stations))
-    return rows.select(*FLAT_COLUMNS)
+    if not with_date:
+        return rows.select(*FLAT_COLUMNS)
+    date = F.col("obs_date") if "obs_date" in rows.columns else calendar_date(parse_time("dt"))
+    return rows.select(*FLAT_COLUMNS, date.alias("obs_date"))

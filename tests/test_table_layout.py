@@ -154,11 +154,18 @@ def test_times_prune_partitions_and_stations_reach_the_files(spark, tmp_path, ca
     own_filter = table.read_between(spark, None, None).where("obs_date > '2024-04-02' AND id = 0")
     assert rows_of(own_filter, "dt") == [(dt(at(days=2)),), (dt(at(days=3)),)]
 
+    wednesdays = scan_table(spark, table.path, with_date=True).where("dayofweek(obs_date) = 4")
+    assert rows_of(wednesdays, "id", "temp_celsius") == [(0, 1.0), (1, 9.0)]
+    wednesdays.explain("formatted")
+    assert re.search(r"PartitionFilters: .*dayofweek\(obs_date#\d+\) = 4", capsys.readouterr().out)
+
 
 def test_an_export_is_narrowed_as_a_keyed_table_is(spark, tmp_path):
     rows = [reading(1, at(days=day)) for day in range(3)] + [reading(1, "2024-04-02 x"), reading(2, at(days=1))]
     found = scan_table(spark, land(tmp_path, rows, schema.OBSERVATION), since="2024-04-02", stations=[1])
     assert rows_of(found, "dt") == [(dt(at(days=1)),), (dt(at(days=2)),)]
+    dated = scan_table(spark, str(tmp_path), with_date=True).where("obs_date = '2024-04-02'")
+    assert rows_of(dated, "id", "dt") == [(1, dt(at(days=1))), (2, dt(at(days=1)))]
 
 
 def test_files_of_many_stations_carry_a_bloom_filter(spark, tmp_path):
