@@ -21,6 +21,7 @@ from aneroid.sources.snapshots import store
 from aneroid.sources.tables import COMPACT_AFTER, KeyedTable
 from aneroid.sources.topics import open_topic
 from aneroid.streaming import alerts, board, chart, consumer, dashboard, history, lookups, sessions, settling, windows
+from aneroid.streaming.arrivals import without_future
 from aneroid.streaming.ingest_log import read_log
 from aneroid.streaming.publisher import start_publisher
 
@@ -44,6 +45,7 @@ _OPTIONS = {
     "buckets": {"type": int, "default": BUCKETS, "help": "how many buckets of stations a new Parquet table has"},
     "polls": {"required": True, "help": "folder of numbered reads of any table"},
     "horizon": {"type": int, "help": "forget readings this many seconds old, and count older ones as late"},
+    "max-lead": {"type": int, "help": "under a horizon, keep out readings dated over this many seconds ahead"},
     "zone": {"default": "UTC", "help": "time zone of the sun times on the cards"},
     "into": {"required": True, "help": "folder to write to"},
     "output": {"help": "store the result in this folder instead of printing its first rows"},
@@ -88,6 +90,16 @@ def _writes(spark: SparkSession, args: Arguments) -> DataFrame:
     return stream_files(spark, args.writes, schema.WRITE)
 
 
+def _max_lead(args: Arguments) -> int | None:
+    if args.max_lead is not None and args.horizon is None:
+        raise UsageError("--max-lead needs a --horizon; without one, every reading counts")
+    return args.max_lead
+
+
+def _polls(spark: SparkSession, args: Arguments) -> DataFrame:
+    return without_future(stream_files(spark, args.polls, schema.POLL), _max_lead(args))
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Turn landed responses into topic messages."""
     responses = stream_responses(spark, args.responses, args.format)
@@ -130,21 +142,20 @@ def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep the history, the summary, the cards and the chart current, from a table or from polls."""
     settings = (args.state, args.every, _by(args), args.zone, args.horizon)
     if args.table:
-        dashboard.poll_table(spark, open_table(args.table, _key(args)), *settings)
+        dashboard.poll_table(spark, open_table(args.table, _key(args)), *settings, _max_lead(args))
     else:
-        dashboard.start_dashboard(stream_files(spark, args.polls, schema.POLL), *settings).awaitTermination()
+        dashboard.start_dashboard(_polls(spark, args), *settings).awaitTermination()
 
 
 def _live_summary(spark: SparkSession, args: Arguments) -> None:
     """Keep just the summary and the cards current from polls, without storing the history."""
-    polls = stream_files(spark, args.polls, schema.POLL)
+    polls = _polls(spark, args)
     dashboard.stream_summary(polls, args.state, args.every, _by(args), args.zone, args.horizon).awaitTermination()
 
 
 def _history(spark: SparkSession, args: Arguments) -> None:
     """Store each polled reading once, as first seen."""
-    polls = stream_files(spark, args.polls, schema.POLL)
-    history.stream_history(polls, args.state, args.every, _by(args), args.horizon).awaitTermination()
+    history.stream_history(_polls(spark, args), args.state, args.every, _by(args), args.horizon).awaitTermination()
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
@@ -154,7 +165,8 @@ def _show(spark: SparkSession, args: Arguments) -> None:
 
 def _settle(spark: SparkSession, args: Arguments) -> None:
     """Release each reading once its time for corrections is over, and set later writes aside."""
-    settling.start_settling(_writes(spark, args), args.state, args.every, args.horizon).awaitTermination()
+    writes = _writes(spark, args)
+    settling.start_settling(writes, args.state, args.every, args.horizon, args.max_lead).awaitTermination()
 
 
 def _conditions(spark: SparkSession, args: Arguments) -> None:
@@ -176,7 +188,8 @@ def _peak_wind(spark: SparkSession, args: Arguments) -> None:
 
 def _sessions(spark: SparkSession, args: Arguments) -> None:
     """Follow each station's periods of unbroken reporting."""
-    sessions.start_sessions(_writes(spark, args), args.state, args.every).awaitTermination()
+    writes = without_future(_writes(spark, args), _max_lead(args))
+    sessions.start_sessions(writes, args.state, args.every, horizon=args.horizon).awaitTermination()
 
 
 def _frost(spark: SparkSession, args: Arguments) -> None:
@@ -244,22 +257,22 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--station", type=int, nargs="+", help="read only these stations")
     add("run-all", _run_all, "responses format topic table state name single-city output")
 
-    live = add("live", _live, "state single-city zone horizon")
+    live = add("live", _live, "state single-city zone horizon max-lead")
     source = live.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help=_OPTIONS["table"]["help"])
     source.add_argument("--polls", help=_OPTIONS["polls"]["help"])
-    for job in (live, add("live-summary", _live_summary, "polls state single-city zone horizon")):
+    for job in (live, add("live-summary", _live_summary, "polls state single-city zone horizon max-lead")):
         job.add_argument("--every", type=float, default=dashboard.REFRESH_SECONDS, help="seconds")
         job.add_argument("--once", dest="every", action="store_const", const=None, help="catch up and stop")
-    add("history", _history, "polls state every single-city horizon")
+    add("history", _history, "polls state every single-city horizon max-lead")
     add("show", _show, "state single-city output").add_argument("view", choices=_LIVE_VIEWS)
-    settle = add("settle", _settle, "writes state every")
+    settle = add("settle", _settle, "writes state every max-lead")
     settle.add_argument("--horizon", type=int, default=settling.HORIZON, help="seconds allowed for corrections")
 
     add("conditions", _conditions, "topic state every")
     add("hourly", _hourly, "topic state every")
     add("peak-wind", _peak_wind, "writes state every")
-    add("sessions", _sessions, "writes state every")
+    add("sessions", _sessions, "writes state every horizon max-lead")
     add("frost", _frost, "writes state every")
     add("board", _board, "writes stations state every")
     answer = add("answer", _answer, "state every")

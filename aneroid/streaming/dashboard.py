@@ -19,6 +19,7 @@ from aneroid.schema import DOUBLE, LONG, TEXT, TIMESTAMP, pick, record
 from aneroid.session import cached
 from aneroid.sources.observations import ObservationTable
 from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.arrivals import without_future
 from aneroid.streaming.chart import stream_chart
 from aneroid.streaming.history import HISTORY, SHOWN, first_seen, history_table, late_counter
 from aneroid.streaming.polling import Poller
@@ -128,10 +129,12 @@ def poll_table(
     by: Sequence[str] = BY_STATION,
     zone: str = "UTC",
     horizon: int | None = None,
+    max_lead: int | None = None,
 ) -> None:
     """Run the whole dashboard over polls of a table, one in ``every`` seconds; with None, just one."""
     poller = Poller(spark, table, folder)
-    with start_dashboard(poller.polls(), folder, PROMPTLY, by, zone, horizon) as job:
+    polls = without_future(poller.polls(), max_lead)
+    with start_dashboard(polls, folder, PROMPTLY, by, zone, horizon) as job:
         while True:
             began = time.monotonic()
             poller.poll(job)

@@ -19,6 +19,7 @@ from aneroid.operators.summary import BY_STATION
 from aneroid.schema import DOUBLE, LONG, OBSERVATION, TIMESTAMP, pick, record
 from aneroid.session import cached
 from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.arrivals import first_arrivals
 from aneroid.streaming.progress import ProgressRecorder, progress_table
 from aneroid.streaming.runner import Job, for_each_batch
 
@@ -47,8 +48,7 @@ def first_seen(polls: DataFrame, by: Sequence[str] = BY_STATION, horizon: int |
     """A stream, for the ``update`` mode, that has each reading in the first batch that polls it.
 
     Of that batch's versions the lowest ``poll`` counts, and then the highest ``seq``; either column
-    may be absent. ``dropDuplicates`` would keep any one, and would send all copies to one task.
-    An aggregate is emitted whenever a batch touches it, so it is new if only one batch ever has.
+    may be absent.
     """
     poll, seq = (F.col(name) if name in polls.columns else F.lit(None) for name in ("poll", "seq"))
     shown = readings(polls).withColumns(
@@ -56,19 +56,13 @@ def first_seen(polls: DataFrame, by: Sequence[str] = BY_STATION, horizon: int |
             "first_poll": poll.cast("long"),
             "seq": seq.cast("long"),
             "temp_celsius": round_measures("temp_celsius"),
-            "batch_time": F.current_timestamp(),
         }
     )
-    shown, key = shown.select(*HISTORY.names, "batch_time"), [*by, "observed_at"]
-    if horizon is not None:
-        shown = shown.withWatermark("observed_at", f"{horizon} seconds")
+    shown, key = shown.select(*HISTORY.names), [*by, "observed_at"]
     values = F.struct(*[name for name in HISTORY.names if name not in key])
     precedence = F.struct("first_poll", F.col("seq").isNull(), F.bitwise_not("seq"))
-    sightings = shown.groupBy(*key).agg(
-        F.min_by(values, precedence).alias("first"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return sightings.where("is_new").select(*key, "first.*")
+    first = F.min_by(values, precedence).alias("first")
+    return first_arrivals(shown, key, first, horizon=horizon).select(*key, "first.*")
 
 
 def keep_history(

@@ -16,6 +16,8 @@ from aneroid.operators.series import merge_spans
 from aneroid.schema import BOOLEAN, DATE, LONG, TIMESTAMP, record
 from aneroid.session import cached
 from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.arrivals import first_arrivals
+from aneroid.streaming.history import late_counter
 from aneroid.streaming.runner import Job, for_each_batch
 
 _SESSION = record(id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, n_readings=LONG)
@@ -57,11 +59,17 @@ def _add_to_sessions(sessions: DataFrame, added: DataFrame, max_gap: int) -> Dat
 
 
 def start_sessions(
-    writes: DataFrame, folder: str, every: float | None = None, max_gap: int = 2 * HOUR
+    writes: DataFrame,
+    folder: str,
+    every: float | None = None,
+    max_gap: int = 2 * HOUR,
+    horizon: int | None = None,
 ) -> Job:
     """Follow the sessions; a silence of more than ``max_gap`` seconds starts a new one.
 
-    A late reading may join two sessions.
+    A late reading may join two sessions. With a ``horizon`` the job remembers only the readings of
+    that many seconds before the latest; older ones are passed over, and counted in its ``batch_log``.
+    A session may still last any length of time.
     """
     table = _session_table(folder)
     times = readings(writes.where(F.col("id").isNotNull())).select("id", "observed_at")
@@ -75,5 +83,6 @@ def start_sessions(
             filed = {"last_date": calendar_date("last_at"), "batch_id": F.lit(batch_id)}
             table.upsert(changed.withColumns(filed), batch_id)
 
-    progress = f"{folder}/progress"
-    return for_each_batch(times.dropDuplicates(), update, progress, every, compacts=[table])
+    new_times = first_arrivals(times, times.columns, horizon=horizon)
+    recorder = late_counter(writes.sparkSession, folder, horizon)
+    return for_each_batch(new_times, update, f"{folder}/progress", every, "update", [table], recorder=recorder)

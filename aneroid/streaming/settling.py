@@ -6,7 +6,8 @@ where a higher ``seq`` replaces it, until the cutoff reaches its time. Then it i
 forgotten, so the state is bounded however long the stream runs. A write at or before an earlier
 round's cutoff is late, even if its key is new, and is set aside.
 
-One clock that runs far ahead moves the cutoff for all, so filter such rows out beforehand.
+One clock that runs far ahead would move the cutoff for all. With a ``max_lead``, a write dated more
+than that many seconds after its round's start is set aside too, and moves nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from aneroid.schema import INT, LONG, OBSERVATION, STATION_KEY, TIMESTAMP, recor
 from aneroid.session import cached
 from aneroid.sources.folders import no_rows, one_row
 from aneroid.sources.tables import KeyedTable
+from aneroid.streaming.arrivals import runs_ahead
 from aneroid.streaming.runner import Job, for_each_batch
 
 logger = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ HORIZON = 2 * HOUR
 _CLOCK_AHEAD = 1970 * 366 * DAY
 _MICROSECONDS = 1_000_000
 _WRITE = record(record(seq=LONG, round_no=INT, observed_at=TIMESTAMP), OBSERVATION)
-_ROUND = record(batch_id=LONG, round_no=INT, cutoff=TIMESTAMP, n_writes=LONG, n_late=LONG)
+_ROUND = record(batch_id=LONG, round_no=INT, cutoff=TIMESTAMP, n_writes=LONG, n_late=LONG, n_ahead=LONG)
 
 
 def settled_table(folder: str) -> KeyedTable:
@@ -48,8 +50,13 @@ def late_table(folder: str) -> KeyedTable:
     return KeyedTable(f"{folder}/late", _WRITE, ["seq"], version="seq", time="observed_at", tiebreak="round_no")
 
 
+def ahead_table(folder: str) -> KeyedTable:
+    """The writes that were dated too far ahead, each once. Their times are no guide to file them by."""
+    return KeyedTable(f"{folder}/ahead", _WRITE, ["seq"], version="seq", tiebreak="round_no")
+
+
 def round_table(folder: str) -> KeyedTable:
-    """Each round's cutoff, and how many different writes it had in all and too late."""
+    """Each round's cutoff, and how many different writes it had in all, too late and too far ahead."""
     return KeyedTable(f"{folder}/rounds", _ROUND, ["batch_id"], version="batch_id", time="cutoff")
 
 
@@ -71,7 +78,7 @@ def _round_before(spark: SparkSession, rounds: KeyedTable, batch_id: int) -> _Ro
     return _Round(*earlier.select("round_no", F.unix_micros("cutoff")).first() or ())
 
 
-def _released_and_arrived(writes: DataFrame, horizon: int) -> DataFrame:
+def _released_and_arrived(writes: DataFrame, horizon: int, max_lead: int | None) -> DataFrame:
     """The winners that the watermark releases, and beside them every write as it arrives.
 
     An aggregate drops late rows unseen, so they must be picked from the arrivals. Both branches
@@ -81,18 +88,28 @@ def _released_and_arrived(writes: DataFrame, horizon: int) -> DataFrame:
     usable = readings(storable(writes, STATION_KEY)).withColumn("round_no", round_no.cast("int"))
     partitions = int(writes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arrived = usable.select(*_WRITE.names).repartition(partitions)
-    timed = arrived.withColumn("clock", shifted("observed_at", _CLOCK_AHEAD))
+    is_ahead = runs_ahead(F.col("observed_at"), max_lead)
+    # At the watermark's start a row is dropped. A filter would sink below the shuffle and split it in two.
+    clock = F.when(is_ahead, F.timestamp_seconds(F.lit(0))).otherwise(shifted("observed_at", _CLOCK_AHEAD))
+    timed = arrived.withColumn("clock", clock)
     versions = timed.withWatermark("clock", f"{horizon} seconds").groupBy("id", "clock")
     released = versions.agg(F.max(F.struct(*_WRITE.names)).alias("write")).select("write.*")
-    return released.withColumn("is_released", F.lit(True)).union(arrived.withColumn("is_released", F.lit(False)))
+    released = released.withColumns({"is_released": F.lit(True), "is_ahead": F.lit(False)})
+    return released.union(arrived.withColumns({"is_released": F.lit(False), "is_ahead": is_ahead}))
 
 
-def start_settling(writes: DataFrame, folder: str, every: float | None = None, horizon: int = HORIZON) -> Job:
+def start_settling(
+    writes: DataFrame,
+    folder: str,
+    every: float | None = None,
+    horizon: int = HORIZON,
+    max_lead: int | None = None,
+) -> Job:
     """Settle a stream of flat rows with ``seq`` and ``pos``, allowing ``horizon`` seconds for corrections.
 
     Rounds are numbered from 0, unless the rows bring a ``round_no``; only then do they keep one.
     """
-    settled, late, rounds = settled_table(folder), late_table(folder), round_table(folder)
+    settled, late, ahead, rounds = settled_table(folder), late_table(folder), ahead_table(folder), round_table(folder)
     last: _Round | None = None
 
     def file_away(batch: DataFrame, batch_id: int) -> None:
@@ -100,23 +117,27 @@ def start_settling(writes: DataFrame, folder: str, every: float | None = None, h
         spark, is_released, micros = batch.sparkSession, F.col("is_released"), F.unix_micros("observed_at")
         last = last or _round_before(spark, rounds, batch_id)
         is_late = ~is_released & (micros <= F.lit(last.cutoff).cast("long"))
+        latest = F.max(F.when(~F.col("is_ahead"), micros))
         with cached(batch.dropDuplicates(["is_released", "seq"])) as rows:
             found = rows.agg(
                 F.count_if(is_released).alias("n_released"),
                 F.count_if(~is_released).alias("n_writes"),
                 F.count_if(is_late).alias("n_late"),
+                F.count_if("is_ahead").alias("n_ahead"),
                 F.max(F.when(~is_released, F.col("round_no"))).alias("round_no"),
-                F.greatest(F.max(micros) - horizon * _MICROSECONDS, F.lit(last.cutoff)).alias("cutoff"),
+                F.greatest(latest - horizon * _MICROSECONDS, F.lit(last.cutoff)).alias("cutoff"),
             ).first()
             # Spark releases a reading in the batch after the round that settles it.
             if found.n_released:
                 settled.upsert(rows.where(is_released).withColumn("settled_round", F.lit(last.round_no)), batch_id)
             if found.n_late:
                 late.upsert(rows.where(is_late), batch_id)
+            if found.n_ahead:
+                ahead.upsert(rows.where("is_ahead"), batch_id)
         if found.n_writes:
             last = _Round(last.round_no + 1 if found.round_no is None else found.round_no, found.cutoff)
             rounds.upsert(one_row(spark, {**found.asDict(), **last._asdict(), "batch_id": batch_id}, _ROUND), batch_id)
             logger.info("round %d: %d of %d writes were late", last.round_no, found.n_late, found.n_writes)
 
-    both, progress = _released_and_arrived(writes, horizon), f"{folder}/progress"
-    return for_each_batch(both, file_away, progress, every, compacts=[settled, late, rounds])
+    both, progress = _released_and_arrived(writes, horizon, max_lead), f"{folder}/progress"
+    return for_each_batch(both, file_away, progress, every, compacts=[settled, late, ahead, rounds])
