@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aneroid.llm.columns import digest_of, text_of
-from aneroid.llm.skew import salted_join
+from aneroid.llm.skew import salted_join, split_unlisted
 from aneroid.llm.staging import Workspace
 from aneroid.sources.folders import exists, no_rows
 
@@ -114,6 +114,26 @@ def _scanned(work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return work.mapInArrow(scan, LEDGER)
 
 
+def _unseen_texts(contents: DataFrame, blobs: DataFrame, wanted: Column) -> DataFrame | None:
+    """One text of each of the ``blobs`` that lack ``rules``, with those; None if there is no such blob.
+
+    A text that is wholly new and has one path is scanned where it lies. Only the others are shuffled,
+    to drop their copies and to meet their rules.
+    """
+    unseen = blobs.where(F.size("rules") > 0).select("blob", "rules")
+    if not (n_unseen := unseen.count()):
+        return None
+
+    def once(texts: DataFrame) -> DataFrame:
+        return texts.dropDuplicates(["blob"]).join(unseen, "blob")
+
+    if n_unseen <= MAX_BROADCAST_BLOBS:
+        return once(contents.join(F.broadcast(unseen.select("blob")), "blob", "left_semi"))
+    copied_or_known = blobs.where((F.col("n_paths") > 1) | (F.col("rules") != wanted))
+    fresh, others = split_unlisted(contents, copied_or_known, "blob")
+    return once(others).unionByName(fresh.withColumn("rules", wanted))
+
+
 def scan_versions(
     versions: DataFrame,
     ledger_path: str,
@@ -135,18 +155,13 @@ def scan_versions(
     workspace = Workspace(spark, "secrets")
     blob = digest_of(text_of()).alias("blob")
     paths = workspace.store("paths", versions.select(F.struct(*path).alias("path"), blob))
-    blobs = workspace.store("blobs", paths.groupBy("blob").agg(F.count("*").alias("n_paths")))
+    counted = paths.groupBy("blob").agg(F.count("*").alias("n_paths"))
 
     wanted = F.array(*(F.lit(rule.version).cast("long") for rule in rules))
     seen = read_ledger(spark, ledger_path).groupBy("blob").agg(_gathered("rules"))
     lacking = F.coalesce(F.array_except(wanted, "rules"), wanted).alias("rules")
-    unseen = blobs.join(seen, "blob", "left").select("blob", lacking).where(F.size("rules") > 0)
-    unseen = workspace.store("unseen", unseen)
-    if n_unseen := unseen.count():
-        contents = versions.select(blob, text_of().alias("text"))
-        if n_unseen <= MAX_BROADCAST_BLOBS:
-            contents = contents.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
-        work = contents.dropDuplicates(["blob"]).join(unseen, "blob")
+    blobs = workspace.store("blobs", counted.join(seen, "blob", "left").select("blob", "n_paths", lacking))
+    if (work := _unseen_texts(versions.select(blob, text_of().alias("text")), blobs, wanted)) is not None:
         _scanned(work, rules).write.mode("append").parquet(ledger_path)
 
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
@@ -161,7 +176,7 @@ def scan_versions(
     leaky = recorded.groupBy("blob").agg(_gathered("found")).join(blobs, "blob")
     findings = F.sort_array(F.transform(current, described)).alias("findings")
     leaky = workspace.store("leaky", leaky.select("blob", "n_paths", findings))
-    workspace.discard("blobs", "unseen")
+    workspace.discard("blobs")
     joined = salted_join(paths, leaky, "blob", weight="n_paths", spread=F.col("path"), how="left")
     return joined.select("path.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 

@@ -15,6 +15,8 @@ from aneroid.llm.arrays import mix, run_starts
 ROWS_PER_LANE = 256
 MAX_CROWDED_KEYS = 100_000
 RECORDS_PER_BUCKET = 500_000
+# The 64-bit words of the bitmap that tells listed keys from others; a power of two.
+BITMAP_WORDS = 1 << 20
 _RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("position", "<i4"), ("repeated", "?")])
 _PACK = ", ".join(["bucket INT", *(f"{name} BINARY" for name in _RECORD.names)])
 
@@ -49,6 +51,21 @@ def salted_join(
     return dealt.drop("_n").join(copies.drop("_n"), [key, "_lane"], how).drop("_lane")
 
 
+def split_unlisted(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is certainly not in ``listed``, and all others, without moving any.
+
+    Only the second part then needs a join. The listed keys, null among them, set bits in a broadcast
+    bitmap of at most ``BITMAP_WORDS`` rows. The fuller that is, the more unlisted rows fall in the
+    second part, so no result depends on its size. Both keys must have one type.
+    """
+    word = F.xxhash64(key).bitwiseAND(BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key).bitwiseAND(63))
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_unlisted = F.nvl("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.where(is_unlisted).select(*rows.columns), marked.where(~is_unlisted).select(*rows.columns)
+
+
 class Sightings(NamedTuple):
     """Where 64-bit keys were seen, as three arrays of one length."""
 

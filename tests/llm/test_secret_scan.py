@@ -7,9 +7,10 @@ import random
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from aneroid.llm import queries, secret_scan
+from aneroid.llm import queries, secret_scan, skew
 from aneroid.llm.secret_scan import BASE_RULES, Rule, read_ledger, scan_versions
 from tests.llm.corpora import data_folder, documents, in_order, odd_documents, prose
 
@@ -26,7 +27,23 @@ def _brute_force(text: str) -> list[tuple]:
     return sorted((m.start(), rank, kind, m.end()) for rank, (kind, ms) in enumerate(kinds) for m in ms)
 
 
-def test_findings_equal_brute_force(spark, tmp_path):
+@pytest.fixture(params=[None, skew.BITMAP_WORDS, 1], ids=["few blobs", "many blobs", "crowded bitmap"])
+def every_plan(request, monkeypatch) -> None:
+    if request.param:
+        monkeypatch.setattr(secret_scan, "MAX_BROADCAST_BLOBS", 0)
+        monkeypatch.setattr(skew, "BITMAP_WORDS", request.param)
+
+
+def test_unlisted_rows_are_split_off_and_no_listed_one_is_among_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BITMAP_WORDS", 8)
+    rows = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("key"))
+    parts = skew.split_unlisted(rows, rows.where("key IS NULL OR key < 50"), "key")
+    unlisted, others = ([key for (key,) in part.collect()] for part in parts)
+    assert {None, *range(1, 50)} < set(others) and len(others) < 200
+    assert sorted(key or 0 for key in unlisted + others) == list(range(1000))
+
+
+def test_findings_equal_brute_force(spark, tmp_path, every_plan):
     rng = random.Random(1)
     parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "ABCDEF", "abcd", HEX[:16]]
     rows = [(n, "".join(rng.choices(parts, k=60))) for n in range(300)] + odd_documents()
@@ -38,7 +55,7 @@ def test_findings_equal_brute_force(spark, tmp_path):
     )
 
 
-def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
+def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path, every_plan):
     ledger, schema = str(tmp_path / "ledger"), "commit STRING, path STRING, text STRING"
 
     def scan(rows: list[tuple], rules) -> tuple[dict, int]:
