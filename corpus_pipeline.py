@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aneroid.llm import decontamination, language, near_dedup, packing, secret_scan
 from aneroid.llm.columns import digest_of, text_of
 from aneroid.llm.queries import held_out, read, tokenizer_path
+from aneroid.llm.skew import split_unlisted
 from aneroid.llm.staging import Workspace
 from aneroid.session import build_session, new_workspace
 
@@ -54,12 +55,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a mask and correct ``n_chars``. Every row stays, and null stays null."""
     scanned = secret_scan.scan_versions(docs, new_workspace(spark, "ledger"))
-    leaky = scanned.where(F.size("findings") > 0).distinct().withColumnRenamed("doc_id", "leaked")
+    leaky = Workspace(spark, "masking").store("leaky", scanned.where(F.size("findings") > 0).distinct())
+    clean, suspect = split_unlisted(docs.select(*COLUMNS), leaky, "doc_id")
     same_version = F.col("doc_id").eqNullSafe(F.col("leaked")) & (digest_of(text_of()) == F.col("blob"))
-    rows = docs.select(*COLUMNS).join(leaky, same_version, "left")
+    rows = suspect.join(leaky.withColumnRenamed("doc_id", "leaked"), same_version, "left")
     masked = rows.withColumn("text", secret_scan.redact(F.col("text"), F.col("findings")))
     n_chars = F.when(F.col("findings").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-    return masked.withColumn("n_chars", n_chars).select(*COLUMNS)
+    return clean.unionByName(masked.withColumn("n_chars", n_chars).select(*COLUMNS))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
