@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from aneroid.llm.columns import digest_of, text_of
 from aneroid.llm.skew import salted_join, split_unlisted
-from aneroid.llm.staging import Workspace
+from aneroid.llm.staging import Workspace, small_batches
 from aneroid.sources.folders import exists, no_rows
 
 LEDGER = "blob BINARY, rules ARRAY<BIGINT>, found ARRAY<STRUCT<rule BIGINT, start INT, end INT>>"
@@ -162,7 +162,8 @@ def scan_versions(
     lacking = F.coalesce(F.array_except(wanted, "rules"), wanted).alias("rules")
     blobs = workspace.store("blobs", counted.join(seen, "blob", "left").select("blob", "n_paths", lacking))
     if (work := _unseen_texts(versions.select(blob, text_of().alias("text")), blobs, wanted)) is not None:
-        _scanned(work, rules).write.mode("append").parquet(ledger_path)
+        with small_batches(spark):
+            _scanned(work, rules).write.mode("append").parquet(ledger_path)
 
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
 

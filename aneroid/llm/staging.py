@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aneroid.session import new_workspace, setting, ship_package
 from aneroid.sources.folders import remove_own_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A little under 2 MiB, so that a batch's last row seldom doubles the buffers that carry it.
+BATCH_BYTES = 2_000_000
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, jobs hand rows to Python about ``BATCH_BYTES`` at a time; a longer row goes whole.
+
+    Each task buffers its batches outside the heap. With Spark's usual 10,000 rows of text, a run of
+    short tasks takes hundreds of megabytes there.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 class Workspace:
