@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aneroid import maintenance, schema
 from aneroid.operators import summary
@@ -22,6 +23,7 @@ from aneroid.sources.tables import COMPACT_AFTER, KeyedTable
 from aneroid.sources.topics import open_topic
 from aneroid.streaming import alerts, board, chart, consumer, dashboard, history, lookups, sessions, settling, windows
 from aneroid.streaming.arrivals import without_future
+from aneroid.streaming.dead_letters import redrive, waiting
 from aneroid.streaming.ingest_log import read_log
 from aneroid.streaming.publisher import start_publisher
 
@@ -39,6 +41,8 @@ _OPTIONS = {
     "stations": {"required": True, "help": "the list of stations, as Parquet"},
     "state": {"required": True, "help": "the job's own folder, for its progress and results"},
     "progress": {"required": True, "help": "folder in which the consumer saves its progress"},
+    "dead-letters": {"required": True, "help": "folder of the messages that the consumer dropped"},
+    "since": {"help": "first UTC date to read"},
     "every": {"type": float, "help": "seconds between batches; without it, catch up and stop"},
     "single-city": {"action": "store_true", "help": "key the table by time alone, as one series"},
     "compact-after": {"type": int, "help": f"compact once this many batches wait; by default {COMPACT_AFTER}"},
@@ -109,8 +113,20 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topic into the keyed table."""
     topic, table = open_topic(args.topic), open_table(args.table, _key(args), args.name, args.buckets)
-    job = consumer.start_consumer(spark, topic, table, args.progress, args.every, args.compact_after, args.log)
-    job.awaitTermination()
+    settings = (args.progress, args.every, args.compact_after, args.log, args.dead_letters)
+    consumer.start_consumer(spark, topic, table, *settings).awaitTermination()
+
+
+def _dead_letters(spark: SparkSession, args: Arguments) -> None:
+    """Show the dropped messages that have not been recovered, with their bytes read as text."""
+    letters = waiting(spark, args.dead_letters, args.since)
+    _deliver(letters.withColumn("value", F.make_valid_utf8(F.col("value").cast("string"))), args)
+
+
+def _redrive(spark: SparkSession, args: Arguments) -> None:
+    """Mend the dropped messages, and upsert those that can now be stored."""
+    table, mend = open_table(args.table, _key(args), args.name), F.expr(args.mend) if args.mend else None
+    _deliver(redrive(spark, args.dead_letters, table, mend, args.conditionless, args.since), args)
 
 
 def _ingest_log(spark: SparkSession, args: Arguments) -> None:
@@ -249,6 +265,11 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "responses format topic state every")
     ingest = add("ingest", _ingest, "topic table progress name single-city every compact-after buckets")
     ingest.add_argument("--log", help="folder in which to log each batch's counts and lag")
+    ingest.add_argument("--dead-letters", help="folder in which to keep the messages that are dropped")
+    add("dead-letters", _dead_letters, "dead-letters since output")
+    retry = add("redrive", _redrive, "dead-letters table name single-city since output")
+    retry.add_argument("--mend", help="SQL expression that makes a message's new text from its bytes, value")
+    retry.add_argument("--conditionless", action="store_true", help="also store readings that name no weather")
     add("ingest-log", _ingest_log, "output").add_argument("--log", required=True, help="the folder of that log")
     show = add("dashboard", _dashboard, "table single-city zone output")
     show.add_argument("--view", choices=["summary", "cards", "chart"], default="summary")

@@ -25,6 +25,9 @@ from aneroid.schema import (
     record,
 )
 
+# The results of ``message_fault`` that keep a message out of the table.
+DROPPED_FAULTS = ("malformed", "no_condition", "no_key")
+
 
 def decode_value(value: str = "value") -> Column:
     """A message's bytes as text; null unless they are valid UTF-8."""

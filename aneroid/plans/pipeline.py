@@ -27,6 +27,7 @@ from aneroid.streaming.consumer import (
     start_consumer,
     upsert_sink,
 )
+from aneroid.streaming.dead_letters import letter_table, redrive, waiting
 from aneroid.streaming.ingest_log import COUNTS
 from aneroid.streaming.publisher import start_publisher
 from aneroid.streaming.recovery import logged_restart, stop_and_resume
@@ -46,6 +47,14 @@ def _ingest(spark: SparkSession, data_dir: str, key: tuple[str, ...]) -> DataFra
     return table.read(spark)
 
 
+def _ingest_keeping_letters(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, str]:
+    workspace = new_workspace(spark, "dead_letters")
+    table, letters = observation_table(f"{workspace}/observations"), f"{workspace}/letters"
+    topic = FolderTopic(table_path(data_dir, "topic_messages"))
+    start_consumer(spark, topic, table, f"{workspace}/progress", dead_letters=letters).awaitTermination()
+    return table, letters
+
+
 def _load_and_upsert(spark: SparkSession, data_dir: str, table: KeyedTable) -> None:
     table.ensure_table(spark)
     maintenance.seed_table(table, load(spark, data_dir, "observations"))
@@ -81,6 +90,22 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, STATION_KEY).select(*FLAT_COLUMNS)
 
 
+def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the running consumer drops and keeps, each with its reason and a digest."""
+    letters = waiting(spark, _ingest_keeping_letters(spark, data_dir)[1])
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return letters.select("seq", "topic_partition", "topic_offset", "reason", digest)
+
+
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested table after the dropped readings that name no weather have been taken in too."""
+    table, letters = _ingest_keeping_letters(spark, data_dir)
+    redrive(spark, letters, table, conditionless=True)
+    recovered = letter_table(letters).read(spark).where("recovered").select("seq", "recovered").distinct()
+    rows = table.read(spark).join(recovered, "seq", "left").fillna({"recovered": False})
+    return rows.select("id", "dt", "seq", "weather_id", "temp", "humidity", "pressure", "recovered")
+
+
 def ingest_resume_after_stop(
     spark: SparkSession, data_dir: str, stop_at: str = "2024-04-08 06:00:00"
 ) -> DataFrame:

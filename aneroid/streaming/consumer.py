@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aneroid.operators.ingest import conditions_of, flat_conditions, message_fault, parse_messages, storable
 from aneroid.schema import INT, LONG, OBSERVATION, record
+from aneroid.session import cached
 from aneroid.sources.observations import ObservationTable
 from aneroid.sources.tables import KeyedTable
 from aneroid.sources.topics import Topic
+from aneroid.streaming.dead_letters import is_dropped, letter_table, letters_of
 from aneroid.streaming.ingest_log import LoggedRun, message_counts
 from aneroid.streaming.publisher import start_publisher
 from aneroid.streaming.runner import Job, append_to_folder, for_each_batch
 
 
-def _to_compact(table: ObservationTable) -> list[KeyedTable]:
-    return [table] if isinstance(table, KeyedTable) else []
+def _to_compact(*tables: ObservationTable | None) -> list[KeyedTable]:
+    return [table for table in tables if isinstance(table, KeyedTable)]
 
 
 def upsert_sink(
@@ -45,22 +50,35 @@ def consume(
     every: float | None = None,
     compact_after: int | None = None,
     run: LoggedRun | None = None,
+    letters: KeyedTable | None = None,
 ) -> Job:
     """Upsert a stream of messages, and count in the same pass what each batch drops.
 
     The counts go to the log of ``run``, or else to the query's progress, as the observed ``messages``.
+    The dropped messages themselves go to the table of dead ``letters``, if one is given.
     """
-    screened = parse_messages(messages).drop("value").withColumn("fault", message_fault(table.key))
+    screened = parse_messages(messages).withColumn("fault", message_fault(table.key))
+    if letters is None:
+        screened = screened.drop("value")
+    else:
+        screened = screened.withColumn("value", F.when(is_dropped(), F.col("value")))
     if run is None:
-        counted = screened.observe("messages", *message_counts())
-        return upsert_sink(conditions_of(counted).where("pos = 0"), table, progress, every, compact_after)
+        screened = screened.observe("messages", *message_counts())
+    if run is None and letters is None:
+        return upsert_sink(conditions_of(screened).where("pos = 0"), table, progress, every, compact_after)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        run.ingest(batch, table, batch_id)
+        with nullcontext(batch) if letters is None else cached(batch) as parsed:
+            if letters is not None:
+                letters.upsert(letters_of(parsed), batch_id)
+            if run is None:
+                table.upsert(storable(conditions_of(parsed), table.key), batch_id)
+            else:
+                run.ingest(parsed, table, batch_id)
 
     table.ensure_table(messages.sparkSession)
-    tables = [*_to_compact(table), run.table]
-    return for_each_batch(screened, ingest, progress, every, "append", tables, compact_after, run.recorder)
+    tables = _to_compact(table, letters, run and run.table)
+    return for_each_batch(screened, ingest, progress, every, "append", tables, compact_after, run and run.recorder)
 
 
 def start_consumer(
@@ -71,14 +89,17 @@ def start_consumer(
     every: float | None = None,
     compact_after: int | None = None,
     log: str | None = None,
+    dead_letters: str | None = None,
 ) -> Job:
     """Ingest the topic from its start, or from where ``progress`` says the last run stopped.
 
     The job keeps no state and has no watermark: a message is stored however late it is. With a
-    ``log`` folder, it stores there what each batch dropped, replayed and left unread.
+    ``log`` folder, it stores there what each batch dropped, replayed and left unread. With a
+    folder for ``dead_letters``, it keeps there the messages that it drops.
     """
     run = None if log is None else LoggedRun(spark, topic, log)
-    return consume(topic.read_messages(spark), table, progress, every, compact_after, run)
+    letters = None if dead_letters is None else letter_table(dead_letters)
+    return consume(topic.read_messages(spark), table, progress, every, compact_after, run, letters)
 
 
 def start_condition_log(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aneroid.operators.ingest import conditions_of, storable
+from aneroid.operators.ingest import DROPPED_FAULTS, conditions_of, storable
 from aneroid.schema import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, record
 from aneroid.sources.folders import one_row
 from aneroid.sources.observations import ObservationTable
@@ -24,8 +24,7 @@ from aneroid.streaming.progress import ProgressRecorder, progress_table
 
 logger = logging.getLogger(__name__)
 
-_DROPPED = ("malformed", "no_condition", "no_key")
-COUNTS = ("n_messages", *(f"n_{fault}" for fault in _DROPPED), "n_accepted", "n_bad_time")
+COUNTS = ("n_messages", *(f"n_{fault}" for fault in DROPPED_FAULTS), "n_accepted", "n_bad_time")
 _OFFSETS = T.MapType(INT, LONG)
 _BATCH = record(
     record(run_no=INT, run_id=TEXT, batch_id=LONG, logged_at=TIMESTAMP, replayed=BOOLEAN),
@@ -42,7 +41,7 @@ _LANDING_TIME = timedelta(minutes=10)
 def message_counts() -> list[Column]:
     """The ``COUNTS`` of messages with a ``fault`` column. Those with a bad time are also accepted."""
     fault = F.nvl("fault", F.lit(""))
-    tests = [F.lit(True), *(fault == name for name in _DROPPED), ~fault.isin(*_DROPPED), fault == "bad_time"]
+    tests = [F.lit(True), *(fault == name for name in DROPPED_FAULTS), ~fault.isin(*DROPPED_FAULTS), fault == "bad_time"]
     return [F.count_if(test).alias(name) for test, name in zip(tests, COUNTS)]
 
 

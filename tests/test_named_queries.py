@@ -42,6 +42,8 @@ def test_on_awkward_tables(spark, awkward_dir, name):
         "single_city_summary",
         "dashboard_live_summary",
         "ingest_progress_log",
+        "ingest_dead_letters",
+        "redrive_dead_letters",
         "stations_in_sql",
         *sorted(FED_IN_TURNS),
         "archive_old_observations",
