@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from aneroid.llm import arrays, queries, substring_dedup, suffix_dedup
 from aneroid.llm.repeats import minimizers, shared_anchors
+from aneroid.llm.staging import Workspace
 from aneroid.session import setting
 from tests.comparison import assert_same_table
 from tests.llm.corpora import COLLIDING_WORDS, documents, edited, in_order, odd_documents, prose
@@ -121,6 +122,53 @@ def test_periodic_text_fills_no_shard(spark):
     assert snippets.dropna(subset="key").count() < 50
 
 
+def _stored_snippets(spark, monkeypatch, rows: list[tuple]) -> list:
+    """The snippets that a run stores on its way to a result that equals brute force."""
+    snippets, store = [], Workspace.store
+
+    def watched(workspace, name, table):
+        stored = store(workspace, name, table)
+        if name == "snippets":
+            snippets.extend(stored.collect())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    result = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
+    actual = [(*row[:4], bytes(row.kept)) for row in result]
+    assert in_order(actual) == in_order(_without_repeated_bytes(rows))
+    return snippets
+
+
+def test_a_copied_passage_travels_in_few_pieces_and_about_once(spark, monkeypatch):
+    texts = [prose(n, 2000) for n in range(3)]
+    rows = list(enumerate(texts + [edited(text, n, 10) for n, text in enumerate(texts)]))
+    snippets, n_bytes = _stored_snippets(spark, monkeypatch, rows), sum(len(text) for _, text in rows)
+    assert 0 < len(snippets) < n_bytes / 200
+    assert sum(len(row.bytes or b"") for row in snippets) < 1.3 * n_bytes
+
+
+def test_long_periodic_text_leaves_few_rows(spark, monkeypatch):
+    rows = [(1, "=" * 250_000), (2, "ab " * 40_000 + "=" * 70_000), (3, "b " + "ab " * 25_000)]
+    snippets = _stored_snippets(spark, monkeypatch, rows)
+    assert 0 < len(snippets) < 200
+    assert sum(len(row.bytes or b"") for row in snippets) < 10_000
+
+
+def test_a_line_that_repeats_within_one_document_only_is_not_dealt(spark, monkeypatch):
+    rows = [(n, "\n".join([prose(n, 100)] * 3)) for n in range(4)]
+    assert _stored_snippets(spark, monkeypatch, rows) == []
+
+
+def test_a_passage_that_is_common_in_one_task_only_is_found_in_the_others(spark):
+    passage = prose(1, 30)
+    rows = [(n, f"{prose(10 + n, 20)} {passage} {prose(50 + n, 20)}") for n in range(6)]
+    rows.append((3000, " ".join(f"{passage} {n}" for n in range(20))))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        result = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
+    actual = [(*row[:4], bytes(row.kept)) for row in result]
+    assert in_order(actual) == in_order(_without_repeated_bytes(rows))
+
+
 def test_repeated_bytes_of_the_sample_documents(spark, sample_dir):
     rows = list(map(tuple, queries.read(spark, sample_dir).select("doc_id", "text").collect()))
     expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in _without_repeated_bytes(rows)]
@@ -145,6 +193,14 @@ def test_the_suffix_array_sorts_all_suffixes(symbols):
     assert suffix_dedup.suffix_array(np.array(symbols, np.int64)).tolist() == expected
 
 
+@given(st.lists(st.integers(1, 2), min_size=1, max_size=25), st.integers(1, 8), st.integers(1, 60))
+def test_the_suffix_array_sorts_to_a_depth(period, times, depth):
+    symbols = period * times + period[::-1] + period * times
+    order = suffix_dedup.suffix_array(np.array(symbols), depth).tolist()
+    prefixes = [symbols[start : start + depth] for start in order]
+    assert sorted(order) == list(range(len(symbols))) and prefixes == sorted(prefixes)
+
+
 def test_the_suffix_array_takes_a_large_alphabet():
     symbols = random.Random(1).choices([1, 7, 3_000_000], k=200)
     expected = sorted(range(200), key=lambda start: symbols[start:])
