@@ -82,22 +82,41 @@ def _released_and_arrived(writes: DataFrame, horizon: int, max_lead: int | None)
     """The winners that the watermark releases, and beside them every write as it arrives.
 
     An aggregate drops late rows unseen, so they must be picked from the arrivals. Both branches
-    read one even shuffle, and the source is scanned once.
+    read one even shuffle, and the source is scanned once. A ``write`` stays one value, as the state
+    keeps it, so that each step copies it whole instead of field by field.
     """
     round_no = F.col("round_no") if "round_no" in writes.columns else F.lit(None)
     usable = readings(storable(writes, STATION_KEY)).withColumn("round_no", round_no.cast("int"))
     partitions = int(writes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arrived = usable.select(*_WRITE.names).repartition(partitions)
-    is_ahead = runs_ahead(F.col("observed_at"), max_lead)
+    arrived = usable.select(F.struct(*_WRITE.names).alias("write")).repartition(partitions)
+    is_ahead = runs_ahead(F.col("write.observed_at"), max_lead)
     # At the watermark's start a row is dropped. A filter would sink below the shuffle and split it in two.
-    clock = F.when(is_ahead, F.timestamp_seconds(F.lit(0))).otherwise(shifted("observed_at", _CLOCK_AHEAD))
-    timed = arrived.withColumn("clock", clock)
+    clock = F.when(is_ahead, F.timestamp_seconds(F.lit(0))).otherwise(shifted("write.observed_at", _CLOCK_AHEAD))
+    timed = arrived.select("write", "write.id", clock.alias("clock"))
     versions = timed.withWatermark("clock", f"{horizon} seconds").groupBy("id", "clock")
-    released = versions.agg(F.max(F.struct(*_WRITE.names)).alias("write")).select("write.*")
+    released = versions.agg(F.max("write").alias("write")).select("write")
     released = released.withColumns({"is_released": F.lit(True), "is_ahead": F.lit(False)})
     return released.union(arrived.withColumns({"is_released": F.lit(False), "is_ahead": is_ahead}))
 
 
+def _judged(batch: DataFrame, cutoff: int | None) -> DataFrame:
+    """Each release and each arrival once, with ``is_late`` by the ``cutoff`` of the round before.
+
+    An arrival that is in time is in the state already and is only counted, so its ``write`` is null.
+    """
+    is_late = ~F.col("is_released") & (F.unix_micros("write.observed_at") <= F.lit(cutoff).cast("long"))
+    is_stored = F.col("is_released") | is_late | F.col("is_ahead")
+    return batch.select(
+        "is_released",
+        "is_ahead",
+        is_late.alias("is_late"),
+        "write.seq",
+        "write.round_no",
+        "write.observed_at",
+        F.when(is_stored, F.col("write")).alias("write"),
+    ).dropDuplicates(["is_released", "seq"])
+
+
 def start_settling(
     writes: DataFrame,
     folder: str,
@@ -116,24 +135,24 @@ def start_settling(
         nonlocal last
         spark, is_released, micros = batch.sparkSession, F.col("is_released"), F.unix_micros("observed_at")
         last = last or _round_before(spark, rounds, batch_id)
-        is_late = ~is_released & (micros <= F.lit(last.cutoff).cast("long"))
         latest = F.max(F.when(~F.col("is_ahead"), micros))
-        with cached(batch.dropDuplicates(["is_released", "seq"])) as rows:
+        with cached(_judged(batch, last.cutoff)) as rows:
             found = rows.agg(
                 F.count_if(is_released).alias("n_released"),
                 F.count_if(~is_released).alias("n_writes"),
-                F.count_if(is_late).alias("n_late"),
+                F.count_if("is_late").alias("n_late"),
                 F.count_if("is_ahead").alias("n_ahead"),
                 F.max(F.when(~is_released, F.col("round_no"))).alias("round_no"),
                 F.greatest(latest - horizon * _MICROSECONDS, F.lit(last.cutoff)).alias("cutoff"),
             ).first()
             # Spark releases a reading in the batch after the round that settles it.
             if found.n_released:
-                settled.upsert(rows.where(is_released).withColumn("settled_round", F.lit(last.round_no)), batch_id)
+                released = rows.where(is_released).select("write.*")
+                settled.upsert(released.withColumn("settled_round", F.lit(last.round_no)), batch_id)
             if found.n_late:
-                late.upsert(rows.where(is_late), batch_id)
+                late.upsert(rows.where("is_late").select("write.*"), batch_id)
             if found.n_ahead:
-                ahead.upsert(rows.where("is_ahead"), batch_id)
+                ahead.upsert(rows.where("is_ahead").select("write.*"), batch_id)
         if found.n_writes:
             last = _Round(last.round_no + 1 if found.round_no is None else found.round_no, found.cutoff)
             rounds.upsert(one_row(spark, {**found.asDict(), **last._asdict(), "batch_id": batch_id}, _ROUND), batch_id)

@@ -7,7 +7,7 @@ import os
 from aneroid import schema
 from aneroid.sources.folders import stream_files
 from aneroid.streaming import settling
-from tests.builders import at, forget_last_batch, land, reading, rows_of
+from tests.builders import at, forget_last_batch, frame, land, reading, rows_of
 
 
 def _write(seq: int, station: int, moment) -> dict:
@@ -53,3 +53,40 @@ def test_a_late_correction_loses_even_in_the_very_next_batch(spark, tmp_path):
     _run(spark, tmp_path, [_write(3, 1, at())], max_files_per_batch=1)
     assert rows_of(settling.settled_table(str(tmp_path)).read(spark), "seq", "settled_round") == [(1, 0)]
     assert rows_of(settling.late_table(str(tmp_path)).read(spark), "seq") == [(3,)]
+
+
+def test_copies_are_dropped_without_an_aggregate_for_each_column(spark, tmp_path, monkeypatch):
+    plans, cached = [], settling.cached
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return cached(rows)
+
+    monkeypatch.setattr(settling, "cached", noted)
+    _run(spark, tmp_path, [_write(1, 1, at())])
+    assert 0 < max(plan.count("first(") for plan in plans) <= 5
+
+
+def test_odd_writes_are_skipped_copies_count_once_and_stored_writes_keep_all_columns(spark, tmp_path):
+    def full(seq: int, station: int, moment) -> dict:
+        values = {field.name: field.name if field.dataType == schema.TEXT else seq for field in schema.OBSERVATION}
+        return values | _write(seq, station, moment)
+
+    final, bare, recent = full(1, 1, at()), reading(2, at(), seq=2, pos=0), full(3, 1, at(hours=3))
+    late, ahead = full(4, 1, at()), full(5, 1, "2999-01-01 00:00:00")
+    odd = [_write(6, None, at()), _write(7, 1, None), _write(8, 1, ""), reading(1, at(), seq=9, pos=1)]
+    folder = str(tmp_path)
+    for rows in ([final, bare, recent, *odd], [late, ahead, recent, *odd]):
+        writes = stream_files(spark, land(tmp_path / "in", rows * 2, schema.WRITE), schema.WRITE)
+        settling.start_settling(writes, folder, max_lead=600).awaitTermination()
+
+    columns = ("seq", *schema.FLAT_COLUMNS)
+    for stored, expected in [
+        (settling.settled_table(folder).writes.scan(spark), [final, bare]),
+        (settling.late_table(folder).writes.scan(spark), [late]),
+        (settling.ahead_table(folder).writes.scan(spark), [ahead]),
+        (settling.open_readings(spark, folder), [recent]),
+    ]:
+        assert rows_of(stored, *columns) == rows_of(frame(spark, expected, schema.WRITE), *columns)
+    counts = rows_of(settling.round_table(folder).read(spark), "round_no", "n_writes", "n_late", "n_ahead")
+    assert counts == [(0, 3, 0, 0), (1, 3, 1, 1)]
