temperature_at_point: find a station's cells before copying its readings

Symptom: Estimating temperatures at points shuffled four times the bytes of its input.
Evidence: Each station-day's readings were copied to all grid cells around the station and shuffled just to learn which of those hold requests. That was 168 of the 288 MB written and read on 0.07 GB, and 282,000 of the 475,000 copies were then dropped.
Fix: meet_nearby can match the bare stations with the cells that hold requests. The readings join these routes by station and day, the key they are already grouped by, and are copied only where they are needed. The station list is no longer broadcast.
Effect: at 1 GB of input CPU 712 -> 700 s, shuffle 1.35 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3294 -> 3126 s, shuffle 22.51 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 206 -> 153 MB; with hot keys, at 1 GB of input CPU 760 -> 665 s, shuffle 1.35 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -77,10 +77,9 @@ def at_point(
         .withColumn("block", F.explode(days_in_reach(F.unix_seconds("observed_at"), back=max_age)))
         .groupBy("id", "block")
         .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
-        .join(placed_stations(stations), "id")
     )
     estimate = partial(_estimates, reach=chord_of(km), max_age=max_age)
     schema = "lookup_id BIGINT, n_stations BIGINT, celsius DOUBLE"
-    estimates = meet_nearby(requests, series, km, F.col("lookup_id"), estimate, schema)
+    estimates = meet_nearby(requests, series, km, F.col("lookup_id"), estimate, schema, placed_stations(stations))
     answered = lookups.select("lookup_id").join(estimates, "lookup_id", "left")
     return answered.fillna({"n_stations": 0})

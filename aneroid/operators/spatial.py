@@ -188,12 +188,16 @@ def meet_nearby(
     lane_key: Column,
     combine: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    placed: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``combine(targets, sources)`` so that each target meets all sources within ``km`` once.
 
     Both have a ``point`` and a ``block`` of time, and only equal blocks meet. A target goes to the
     grid cell that holds it, and a source to the few cells within its reach, so no pairs are ever
     shuffled. The targets of a crowded cell are dealt over lanes by ``lane_key``.
+
+    Bulky sources can bring an ``id`` instead, whose ``point`` is in ``placed``. The cells that hold
+    targets are then found for the bare stations, and a source is never copied to any other.
     """
     ship_package(targets.sparkSession)
     reach, place = geo.chord_of(km), ["cell", "block"]
@@ -203,12 +207,18 @@ def meet_nearby(
     spread = F.xxhash64(lane_key)
     dealt = attach(located, lanes, place, F.pmod(spread, F.lit(COPY_LANES)))
     dealt = dealt.withColumn("lane", F.pmod(spread, F.col("n_lanes")))
-    copied = (
-        sources.withColumn("cell", F.explode(geo.grid_cells_around("point", reach, 2 * reach)))
-        .withColumn("cell", F.xxhash64("cell"))
-        .join(lanes, place)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1)))
-    )
+
+    def in_cells_around(points: DataFrame) -> DataFrame:
+        around = points.withColumn("cell", F.explode(geo.grid_cells_around("point", reach, 2 * reach)))
+        return around.withColumn("cell", F.xxhash64("cell"))
+
+    if placed is None:
+        copied = in_cells_around(sources).join(lanes, place)
+    else:
+        # Spark sizes the stations without their copies, and would broadcast eight times what it expects.
+        routes = in_cells_around(placed).hint("merge").join(lanes, "cell")
+        copied = sources.join(routes, ["id", "block"])
+    copied = copied.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1)))
     # Fresh names keep the two sides apart where both come from one table.
     left, right = (side.toDF(*side.columns).groupBy(*place, "lane") for side in (dealt, copied))
     nothing = to_arrow_schema(T.StructType.fromDDL(schema)).empty_table()
