@@ -17,15 +17,15 @@ def first_arrivals(rows: DataFrame, key: Sequence[str], *kept: Column, horizon:
     An aggregate is emitted whenever a batch touches it, so it is new if only one batch ever has.
     With a ``horizon`` the key must include ``observed_at``. Keys that many seconds before the latest
     are then forgotten, and passed over if they come again.
+
+    Do not coalesce the result lightly: a task then asks only for its state's host, and on another
+    executor there it has to load the whole state again.
     """
     stamped = rows.withColumn("batch_time", F.current_timestamp())
     if horizon is not None:
         stamped = stamped.withWatermark("observed_at", f"{horizon} seconds")
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    arrivals = stamped.groupBy(*key).agg(*kept, is_new).where("is_new").drop("is_new")
-    # This moves no row but hides the hash partitioning, with which a plan that uses a batch twice
-    # misses its cache, and so updates the state and counts the late keys again.
-    return arrivals.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return stamped.groupBy(*key).agg(*kept, is_new).where("is_new").drop("is_new")
 
 
 def runs_ahead(time: Column, max_lead: int | None) -> Column:

@@ -84,5 +84,8 @@ def start_sessions(
             table.upsert(changed.withColumns(filed), batch_id)
 
     new_times = first_arrivals(times, times.columns, horizon=horizon)
+    # This moves no row but hides the hash partitioning, with which a plan that uses a batch twice
+    # misses its cache, and so updates the state and counts the late keys again.
+    new_times = new_times.coalesce(int(writes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     recorder = late_counter(writes.sparkSession, folder, horizon)
     return for_each_batch(new_times, update, f"{folder}/progress", every, "update", [table], recorder=recorder)

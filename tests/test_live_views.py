@@ -143,3 +143,19 @@ def test_any_table_can_be_polled_as_one_city_and_a_failed_poll_changes_nothing(s
 def test_a_small_batch_adds_one_file_to_the_history(spark, tmp_path):
     _run(spark, tmp_path, history.stream_history, [reading(n, at(n), 1.0, poll=1) for n in range(50)])
     assert len(history.history_table(str(tmp_path)).read(spark).inputFiles()) == 1
+
+
+def test_no_coalesce_parts_the_charts_tasks_from_their_state(spark, tmp_path, capsys):
+    _run(spark, tmp_path, chart.stream_chart, [reading(1, at(), 1.0, poll=1)]).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Coalesce" not in plan
+
+
+def test_the_chart_takes_in_odd_and_repeated_rows_with_one_pass_over_its_state(spark, tmp_path):
+    rows = [reading(1, at(), 1.0, poll=1), reading(1, at(), 9.0, poll=2), reading(1, at(5), poll=1)]
+    rows += [reading(number, moment, 3.0, poll=1) for number, moment in [(None, at()), (1, None), (1, "")]]
+    [state] = _run(spark, tmp_path, chart.stream_chart, rows * 2).lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (3, 3)
+    assert rows_of(history.history_table(str(tmp_path)).writes.scan(spark), "id") == [(None,), (1,), (1,)]
+    points = chart.read_chart(spark, str(tmp_path))
+    assert rows_of(points, "point_no", "temp_celsius", "avg_temp_celsius") == [(1, 1.0, 1.0), (2, None, 1.0)]
